@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.cube.sales import CubeSource, open_cube
+from starmart.errors import InvalidRequest
 from starmart.functions.dates import month_keys
 from starmart.operators.totals import fill_gaps
 from starmart.warehouse.build import Source, WarehouseBuild
@@ -57,7 +58,7 @@ def territory_order_forecast(
     The actual orders and those of the same month a year earlier stand beside the forecast, to judge it by.
     """
     if not 1 <= months_ahead <= 12 or years_back < 1:
-        raise ValueError("forecast 1 to 12 months from at least one year")
+        raise InvalidRequest("forecast 1 to 12 months from at least one year")
     learning_years = range(year - years_back, year)
     month_ids = month_keys(learning_years) + month_keys([year])[:months_ahead]
     cells = open_cube(spark, source).query(["real_orders"], ["territory_id", "month_id"], {"month_id": month_ids})

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.cube.sales import PRICE_GAP, CubeSource, open_cube
+from starmart.errors import InvalidRequest
 from starmart.operators.sampling import stratified_sample
 from starmart.operators.totals import rollup_depth
 from starmart.sources.spec import TableSpec
@@ -60,7 +61,7 @@ def approx_heavy_products(
     A count is off by less than `error` of all lines, and no product below `share - error` is listed.
     """
     if not 0 < error < share:
-        raise ValueError("the error must be above 0 and below the share")
+        raise InvalidRequest("the error must be above 0 and below the share")
     # A sketch that tracks m items is off by at most 3.5 / m of the rows; this keeps that under error / 2.
     tracked, most_listed = ceil(7 / error), ceil(1 / (share - error))
     lines = WarehouseBuild.of(spark, source).extracts.read("order_line")

@@ -61,11 +61,10 @@ def _find_centres(points: DataFrame, count: int) -> list[Centre]:
 
 def segment_sellers(sellers: DataFrame, count: int) -> DataFrame:
     """Add each trait's deviation across sellers, and a `segment` from 1 that rises with the gap ratio."""
-    seller_count, *deviations = sellers.agg(F.count("*"), *map(F.stddev_pop, _TRAITS)).first()
-    scales = dict(zip(_TRAITS, deviations, strict=True))
+    scales = sellers.agg(*(F.stddev_pop(trait).alias(trait) for trait in _TRAITS)).first().asDict()
     features = F.array(*(F.col(trait) / scale if scale else F.lit(0.0) for trait, scale in scales.items()))
     points = sellers.withColumn("features", features)
-    segment = _nearest(_find_centres(points, count))["segment"] if seller_count else F.lit(1)
+    segment = _nearest(_find_centres(points, count))["segment"] if any(scales.values()) else F.lit(1)
     scaling = {f"{trait}_deviation": F.lit(scale).cast("double") for trait, scale in scales.items()}
     return points.withColumns({"segment": segment, **scaling}).drop("features")
 

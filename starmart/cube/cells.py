@@ -77,12 +77,14 @@ class Cells:
         sums = rows.columns[len(attributes) :]
         if len(groupings) > 1:
             rows = sum_by(rows, attributes, sums)
+        elif groupings == [attributes] and len(attributes) > 1:
+            return sum_by(rows, attributes, sums).withColumn("_level", F.lit(self._level_of(attributes)))
+        # Grouping sets also make `_level` a real column, so that windows and joins are never without a key.
         bits = [f"bigint(grouping({name})) * {1 << self.by.index(name)}" for name in attributes]
         level = F.expr(" + ".join(bits or ["grouping_id()"])) + self._level_of(attributes)
-        cells = rows.groupingSets([list(grouping) for grouping in groupings], *attributes).agg(
+        return rows.groupingSets([list(grouping) for grouping in groupings], *attributes).agg(
             level.alias("_level"), *(F.expr(f"sum({name}) as {name}") for name in sums)
         )
-        return self._spread_over_members(cells, attributes)
 
     def _spread_over_members(self, cells: DataFrame, attributes: Grouping) -> DataFrame:
         """Total each over-all measure across its attribute, and only then drop the filtered-out members."""
@@ -104,7 +106,10 @@ class Cells:
         facts = self.facts_by_reach()
         widest = [reach for reach in facts if not any(set(reach) < set(other) for other in facts)]
         wanted = {tuple(a for a in reach if a in grouping) for reach in widest for grouping in self.groupings}
-        totals = {reach: self._totals(facts[reach], reach, wanted) for reach in facts}
+        totals = {
+            reach: self._spread_over_members(self._totals(facts[reach], reach, wanted), reach)
+            for reach in facts
+        }
         if len(widest) == 1:
             cells = totals.pop(widest[0])
         else:

@@ -11,6 +11,7 @@ from starmart.cube.cells import Cells
 from starmart.cube.filters import selections
 from starmart.cube.model import CubeTables, Model
 from starmart.cube.star import UNKNOWN, Star
+from starmart.errors import InvalidRequest
 from starmart.operators.combine import stack
 from starmart.operators.totals import rollup_of
 
@@ -50,11 +51,11 @@ class Cube:
         ratios as display text.
         """
         if not measures:
-            raise ValueError("ask for at least one measure")
+            raise InvalidRequest("ask for at least one measure")
         if len(set(by)) < len(by):
-            raise ValueError(f"an attribute is repeated in {list(by)}")
+            raise InvalidRequest(f"an attribute is repeated in {list(by)}")
         if totals is not None and not (totals and all(set(grouping) <= set(by) for grouping in totals)):
-            raise ValueError(f"totals must list one or more subsets of {list(by)}")
+            raise InvalidRequest(f"totals must list one or more subsets of {list(by)}")
         star = Star(self.model, self.tables, route_unknown)
         cells = Cells(star, self.model.with_inputs(measures), list(by), selections(where), totals or [by])
         answer = cells.compute(formatted)
@@ -77,7 +78,7 @@ class Cube:
         rows = self.tables.fact(fact)
         unrelated = [name for name in columns if name not in known and name not in rows.columns]
         if unrelated:
-            raise ValueError(f"{fact} has no column or attribute {', '.join(unrelated)}")
+            raise InvalidRequest(f"{fact} has no column or attribute {', '.join(unrelated)}")
         attributes = [name for name in columns if name in known]
         return Star(self.model, self.tables).describe(rows, attributes, filters).select(*columns)
 

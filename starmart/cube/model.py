@@ -6,6 +6,8 @@ from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame
 
+from starmart.errors import InvalidRequest
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -120,7 +122,7 @@ class CubeTables(Protocol):
 
 def _named(kind: str, known: Mapping[str, Any], name: str) -> Any:
     if name not in known:
-        raise ValueError(f"unknown {kind} {name!r}; choose from {', '.join(known)}")
+        raise InvalidRequest(f"unknown {kind} {name!r}; choose from {', '.join(known)}")
     return known[name]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.cube.filters import Selection
 from starmart.cube.model import CubeTables, Model, Role
-from starmart.operators.combine import any_of
+from starmart.operators.combine import any_of, join_skewed
 
 UNKNOWN = "Unknown"
 
@@ -40,9 +40,11 @@ class Star:
         missing = set(attributes) - set(rows.columns)
         added = {name: stored for name, stored in role.attributes.items() if name in missing}
         members = self.tables.dimension(role.dimension.name, added.values()).selectExpr(
-            f"{role.dimension.key} as _member", *(f"{stored} as {name}" for name, stored in added.items())
+            f"{role.dimension.key} as {role.key}",
+            f"{role.dimension.key} as _member",
+            *(f"{stored} as {name}" for name, stored in added.items()),
         )
-        joined = rows.join(members, F.col(role.key) == F.col("_member"), "left")
+        joined = join_skewed(rows, members, [role.key])
         if self.route_unknown:
             texts = [name for name, kind in members.dtypes if name in added and kind == "string"]
             routed = {name: F.when(F.isnull("_member"), UNKNOWN).otherwise(F.col(name)) for name in texts}

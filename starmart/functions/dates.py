@@ -7,6 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.errors import InvalidRequest
+
 
 def key_of_day(day: date) -> int:
     """A day as the number YYYYMMDD."""
@@ -62,7 +64,7 @@ class Calendar:
 
     def __post_init__(self) -> None:
         if self.last_day < self.first_day:
-            raise ValueError(f"the calendar ends on {self.last_day}, before it starts on {self.first_day}")
+            raise InvalidRequest(f"the calendar ends on {self.last_day}, before it starts on {self.first_day}")
 
     @property
     def day_count(self) -> int:

@@ -10,7 +10,7 @@ def _column(value: Column | str) -> Column:
 
 def net_price(price: str, discount: str) -> Column:
     """The price after a fractional discount, at the four decimals of a money value."""
-    return F.round(F.col(price) * (1 - F.col(discount)), 4)
+    return F.expr(f"cast({price} * (1 - {discount}) as decimal(28,4))")
 
 
 def local_amount(amount: str, currency: str, base_currency: str) -> Column:

@@ -6,9 +6,10 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import LocationInUse
 from starmart.functions.dates import moment, month_of_key, year_of_key
 from starmart.functions.money import exact_sum
-from starmart.operators.combine import stack
+from starmart.operators.combine import join_skewed, stack
 from starmart.operators.diff import diff_rows
 from starmart.session import run_together
 from starmart.sources.folders import materialize
@@ -28,7 +29,7 @@ def append_new_lines(build: WarehouseBuild, store: Store) -> None:
     """
     progress = store.notes.get("appended_lines", {})
     if not progress and store.has(APPENDED_SALES) and not store.read(APPENDED_SALES).isEmpty():
-        raise ValueError(f"{store.location} holds sales from another kind of load, which this would repeat")
+        raise LocationInUse(f"{store.location} holds sales from another kind of load, which this would repeat")
     store.create_missing([APPENDED_SALES])
     lines, recorded = build.extracts.read("order_line"), F.col("recorded_at")
     if "recorded_through" in progress:
@@ -82,7 +83,7 @@ def restate_backdated_prices(
     then = now.replacing(price_history=read("price_history").where(known_then))
 
     backdated = read("price_history").where(~known_then & (F.col("start_date") < closed_on))
-    affected = read("order_line").join(backdated.select("product_id").distinct(), "product_id", "left_semi")
+    affected = join_skewed(read("order_line"), backdated.select("product_id").distinct(), ["product_id"], "inner")
     old, new = (
         version.replacing(order_line=affected).detail(FACT_PRICE_GAP).select("line_id", *FACT_PRICE_GAP.columns)
         for version in (then, now)

@@ -88,7 +88,7 @@ def refresh_diff(spark: SparkSession, source: Source) -> DataFrame:
     old, new = (
         describe_orders(headers, build.settings.labels).select(DIM_ORDER.columns)
         for headers in (
-            build.extracts.read("order_header").join(changes, "order_id", "left_semi"),
+            build.extracts.read("order_header").join(changes.select("order_id").distinct(), "order_id"),
             surviving_headers(winning_changes(changes)),
         )
     )

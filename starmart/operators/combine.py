@@ -1,4 +1,4 @@
-"""Stacking tables, and joining them on keys that may be null."""
+"""Stacking tables, and joining them on keys that may be null or hot."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -21,8 +21,22 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def _join_where(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match: str) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = " and ".join(match.format(left=key, right=other) for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner or left equi-join in which null is a key like any other."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    return _join_where(left, right, keys, how, "{left} <=> {right}")
+
+
+def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """An inner or left equi-join whose hot keys on the left are always split over several tasks.
+
+    Adaptive execution splits a hot key only if the join has both of its shuffles to itself. A side that was
+    just grouped by the key, or a next step that could reuse the partitioning, silently turns that off.
+    Comparing `greatest(key, key)`, which is the key, hides the match from the planner.
+    """
+    return _join_where(left, right, keys, how, "greatest({left}, {left}) = greatest({right}, {right})")

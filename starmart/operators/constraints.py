@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.combine import any_of, stack
+from starmart.operators.combine import any_of, join_skewed, stack
 from starmart.operators.conform import overflow_flag
 from starmart.sources.spec import TableSpec
 
@@ -92,11 +92,11 @@ def with_key_rules(
     if spec.primary_key:
         key = list(spec.primary_key)
         repeated = broken_keys(rows, key).select(*key, F.lit(True).alias("_repeated"))
-        marked = marked.join(repeated, key, "left")
+        marked = join_skewed(marked, repeated, key)
         rules["broken_key", "-".join(key)] = F.isnotnull("_repeated") | _has_null(key)
     for column, parent in parents.items():
         found = f"_found_{column}"
-        marked = marked.join(parent.select(column, F.lit(True).alias(found)), column, "left")
+        marked = join_skewed(marked, parent.selectExpr(column, f"true as {found}"), [column])
         rules["orphan", column] = F.isnotnull(column) & F.isnull(found)
     return marked, rules
 

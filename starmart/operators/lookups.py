@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.combine import join_skewed
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -22,8 +24,7 @@ class Lookup:
 
     def apply(self, rows: DataFrame, table: DataFrame) -> DataFrame:
         renamed = [f"{source} as {name}" for name, source in self.columns.items()]
-        entries = table.selectExpr(f"{self.key} as _lookup_key", *renamed)
-        found = rows.join(entries, F.col(self.on) == F.col("_lookup_key"), "left").drop("_lookup_key")
+        found = join_skewed(rows, table.selectExpr(f"{self.key} as {self.on}", *renamed), [self.on])
         if self.on_miss is None:
             return found
         return found.withColumns({name: F.coalesce(name, self.on_miss()) for name in self.columns})

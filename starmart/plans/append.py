@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import constraints
-from starmart.operators.combine import any_of
+from starmart.operators.combine import any_of, join_skewed
 from starmart.operators.conform import conform
 from starmart.sources.spec import TableSpec
 from starmart.sources.store import Store
@@ -42,8 +42,9 @@ def append_checked(
     rows, key_rules = constraints.with_key_rules(store.read_folders(spec, draft, "invalid"), spec, parents)
     violations = [F.col("invalid") == "true", *key_rules.values()]
     if key := list(spec.primary_key):
-        taken = store.read(spec).join(store.read_folders(spec, draft), key, "left_semi").select(key).distinct()
-        rows = rows.join(taken.withColumn("_taken", F.lit(True)), key, "left")
+        offered = store.read_folders(spec, draft).select(key).distinct()
+        taken = offered.join(store.read(spec), key, "left_semi")
+        rows = join_skewed(rows, taken.withColumn("_taken", F.lit(True)), key)
         violations.append(F.isnotnull("_taken"))
     outcome = AppendOutcome(*rows.agg(F.count("*"), F.count_if(any_of(violations))).first())
     if outcome.accepted:

@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import LoadRefused
 from starmart.operators import constraints
 from starmart.operators.combine import any_of
 from starmart.operators.conform import inline_rows
-from starmart.plans.create import create_warehouse, table_totals
+from starmart.plans.create import create_tables, table_totals
 from starmart.plans.refresh import publish_warehouse
 from starmart.session import run_together
 from starmart.sources.spec import TableSpec
@@ -25,14 +26,6 @@ _AUDIT = TableSpec.of(
 )
 
 
-class LoadRefused(RuntimeError):
-    """A load broke the warehouse's rules and changed nothing. `report` says where."""
-
-    def __init__(self, message: str, report: DataFrame):
-        super().__init__(message)
-        self.report = report
-
-
 def _write_draft(build: WarehouseBuild, store: Store, spec: TableSpec) -> Folders:
     """An overflowed number is stored as a plain null, so misfits are told apart by their folder."""
     misfit = any_of(constraints.fit_rules(spec).values())
@@ -60,7 +53,7 @@ def refresh_all_or_nothing(spark: SparkSession, source: Source, location: str |
     build, store = WarehouseBuild.of(spark, source), Store(spark, location)
     build.extracts.verify()
     if not store.table_names:
-        store = create_warehouse(spark, store.location)
+        create_tables(store)
     specs = schema.TABLES.values()
     written = run_together(spark, {spec: partial(_write_draft, build, store, spec) for spec in specs})
     drafts = {spec: store.read_folders(spec, written[spec], split_by="misfit") for spec in specs}

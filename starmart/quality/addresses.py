@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.combine import join_skewed
 from starmart.operators.components import connected_components
 from starmart.warehouse.build import Source, WarehouseBuild
 
@@ -18,7 +19,7 @@ def shared_address_groups(spark: SparkSession, source: Source) -> DataFrame:
     residents = links.groupBy("address_id").agg(
         F.min("entity_id").alias("lowest"), F.max("entity_id").alias("highest")
     )
-    edges = links.join(residents.where("lowest < highest"), "address_id")
+    edges = join_skewed(links, residents.where("lowest < highest"), ["address_id"], "inner")
     tangled = connected_components(edges, "entity_id", "lowest").withColumnRenamed("node", "entity_id")
 
     employees = extracts.read("person").where("is_employee").selectExpr("entity_id", "1 as employee")
@@ -32,7 +33,7 @@ def shared_address_groups(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     people = links.select("entity_id").distinct().join(employees, "entity_id", "left")
-    return people.join(tangled.join(groups, "component"), "entity_id", "left").selectExpr(
+    return people.join(join_skewed(tangled, groups, ["component"]), "entity_id", "left").selectExpr(
         "entity_id",
         "coalesce(group_id, entity_id) as group_id",
         "coalesce(group_size, 1) as group_size",

@@ -1,5 +1,7 @@
 """How far did selling prices fall from list price?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def rollup_time(spark: SparkSession, source: CubeSource) -> DataFrame:
     return open_cube(spark, source).rollup("time", _GAP).withColumnsRenamed(_HEADINGS)
 
 
-def slice_dice(spark: SparkSession, source: CubeSource, years: tuple[int, ...] = (2012, 2013)) -> DataFrame:
+def slice_dice(spark: SparkSession, source: CubeSource, years: Sequence[int] = (2012, 2013)) -> DataFrame:
     """The gap on black and red products that European and North American sellers shipped in some years."""
     cube = open_cube(spark, source)
     labels = cube.settings.labels

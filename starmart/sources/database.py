@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from starmart.errors import SchemaMismatch
 from starmart.sources.spec import TableSpec
 
 
@@ -27,7 +28,8 @@ class Database:
         return self.relations.get(spec.name, spec.name)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(url=self.url, fetchsize=self.batch_rows, **self.options)
+        reader = spark.read.format("jdbc").options(fetchsize=self.batch_rows, preferTimestampNTZ=True)
+        return reader.options(url=self.url, **self.options)
 
     def _key_ranges(self, spark: SparkSession, relation: str, key: str) -> dict[str, object]:
         """Reader options that give each connection its own range of a numeric key."""
@@ -51,7 +53,7 @@ class Database:
         names = {name.lower(): name for name in rows.columns}
         for column in spec.columns:
             if column not in names:
-                raise LookupError(f"{spec.name}.{column} is absent from the database")
+                raise SchemaMismatch(f"{spec.name}.{column} is absent from the database")
         if spec.fields[0].type == "bigint" and self.connections > 1:
             ranges = self._key_ranges(spark, relation, names[spec.columns[0]])
             rows = self._reader(spark).load(dbtable=relation, **ranges)

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.errors import InvalidRequest, SchemaMismatch
 from starmart.sources.database import Database
 from starmart.sources.folders import Folder
 from starmart.sources.spec import TableSpec
@@ -50,10 +51,6 @@ SOURCE_TABLES = {name: TableSpec.of(name, columns) for name, columns in _COLUMNS
 SNAPSHOT_TABLES = tuple(name for name in SOURCE_TABLES if name != "order_change")
 
 
-class SchemaMismatch(ValueError):
-    """A source table lacks a declared column or holds it with another type."""
-
-
 @dataclass(frozen=True)
 class Extracts:
     """The source tables, from a folder of `<table>.parquet` files or folders, or from a database."""
@@ -72,7 +69,7 @@ class Extracts:
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and those that arrive later."""
         if isinstance(self.origin, Database):
-            raise ValueError("only a folder of extracts can be read as a stream")
+            raise InvalidRequest("only a folder of extracts can be read as a stream")
         reader = self.spark.readStream.schema(SOURCE_TABLES[table].ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -13,16 +13,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import ConcurrentPublish, MissingTable
+from starmart.operators.combine import join_skewed
 from starmart.sources.folders import Folder, new_location
 from starmart.sources.spec import Field, TableSpec
 
 Folders = list[str]
 
 
-class ConcurrentPublish(RuntimeError):
-    """Another job published to the same location after this one had opened it."""
-
-
 def _write_of(folder: str) -> str:
     """The top folder, `<table>/<id>`, of the write that made a folder."""
     return "/".join(folder.split("/")[:2])
@@ -68,7 +66,7 @@ class Store:
     def folders(self, spec: TableSpec, partitions: Collection[int] | None = None) -> Folders:
         """The published folders of a table, or only those of some years or months."""
         if not self.has(spec):
-            raise LookupError(f"no table {spec.name} has been published at {self.location}")
+            raise MissingTable(f"no table {spec.name} has been published at {self.location}")
         folders = self._manifest["tables"][spec.name]
         if partitions is None:
             return list(folders)
@@ -138,12 +136,12 @@ class Store:
 
         Both arguments are read twice, so materialize them first if they are costly.
         """
-        leaving = self.read(spec).join(keys, keys.columns, "left_semi")
+        leaving = join_skewed(self.read(spec), keys, keys.columns, "left_semi")
         arriving = rows.select(spec.columns)
         touched = partitions_of(leaving.unionByName(arriving), spec)
         if not touched:
             return self.folders(spec)
-        staying = self.read(spec, touched).join(keys, keys.columns, "left_anti")
+        staying = join_skewed(self.read(spec, touched), keys, keys.columns, "left_anti")
         return self.write_partitions(spec, staying.unionByName(arriving), touched)
 
     def publish(self, tables: Mapping[TableSpec, Folders | None], **notes: Any) -> None:

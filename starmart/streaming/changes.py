@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.errors import InvalidRequest
 from starmart.functions.dates import hour_start
 from starmart.functions.money import ratio
 from starmart.incremental.feed import DELETE
@@ -151,7 +152,7 @@ def stream_stalled_orders(
     The feed's latest change is the clock. A late change withdraws or corrects the report that it disproves.
     """
     if days < 1:
-        raise ValueError("the silence must be at least one day")
+        raise InvalidRequest("the silence must be at least one day")
     store = Store(spark, location)
     feed = WarehouseBuild.of(spark, source).extracts.stream("order_change", pace.files_per_batch)
     empty = {STALLED_ORDERS: [], WATCHED_ORDERS: [], ACTIVE_DAYS: [], FEED_CLOCK: []}

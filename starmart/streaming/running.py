@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from starmart.errors import LocationInUse
 from starmart.incremental.feed import BatchWriter
 from starmart.sources.spec import TableSpec
 from starmart.sources.store import Folders, Store
@@ -49,7 +50,7 @@ def publish_batches(
         opening = write_opening()
         taken = [spec.name for spec in opening if store.has(spec) and not store.read(spec).isEmpty()]
         if taken:
-            raise ValueError(f"{store.location} already holds {', '.join(taken)} from another job")
+            raise LocationInUse(f"{store.location} already holds {', '.join(taken)} from another job")
         store.publish(opening, **{name: {"checkpoint": f"_checkpoints/{uuid4().hex}", "batch": -1}})
 
     def publish(batch: DataFrame, number: int) -> None:

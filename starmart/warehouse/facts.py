@@ -36,31 +36,28 @@ def list_price_periods(extracts: Extracts) -> DataFrame:
     return periods.where("exists").drop("exists")
 
 
-def _lines_of(extracts: Extracts, headers: DataFrame) -> DataFrame:
-    """The lines of those headers that have a seller, each with its net price and date key."""
+def _lines_with_seller(extracts: Extracts) -> DataFrame:
+    """The lines of the orders that have a seller, each with its net price and date key."""
     lines = extracts.read("order_line").withColumn("net_price", net_price("unit_price", "discount"))
-    sold = headers.where("seller_id is not null").drop("recorded_at")
-    return lines.join(sold.withColumn("date_id", date_key("order_date")), "order_id")
+    headers = extracts.read("order_header").where("seller_id is not null").drop("recorded_at")
+    return lines.join(headers, "order_id").withColumn("date_id", date_key("order_date"))
 
 
 def price_gaps(extracts: Extracts, settings: Settings) -> DataFrame:
     """One row per line with a seller whose list price on the order date is above 0 before rounding."""
-    lines = _lines_of(extracts, extracts.read("order_header"))
-    prices = list_price_periods(extracts).where("list_price > 0")
+    lines, prices = _lines_with_seller(extracts), list_price_periods(extracts).where("list_price > 0")
     priced = join_periods(lines, prices, ["product_id"], "order_date", settings.calendar, "inner")
     return conform(priced, schema.FACT_PRICE_GAP)
 
 
 def currency_sales(extracts: Extracts, settings: Settings) -> DataFrame:
     """One row per line with a seller, valued in its order's currency at the rate that the order names."""
-    headers = extracts.read("order_header").join(extracts.read("currency_rate"), "rate_id", "left")
-    rated = headers.withColumns(
-        {
-            "currency_id": F.coalesce("to_currency", F.lit(settings.base_currency)),
-            "rate": F.coalesce("average_rate", F.lit(1)),
-        }
-    )
-    return conform(_lines_of(extracts, rated), schema.FACT_CURRENCY_SALES)
+    lines = _lines_with_seller(extracts).join(extracts.read("currency_rate"), "rate_id", "left")
+    defaulted = {
+        "currency_id": F.coalesce("to_currency", F.lit(settings.base_currency)),
+        "rate": F.coalesce("average_rate", F.lit(1)),
+    }
+    return conform(lines.withColumns(defaulted), schema.FACT_CURRENCY_SALES)
 
 
 def totals_of_orders(orders: DataFrame) -> DataFrame:
