@@ -30,7 +30,7 @@ def frequent_product_sets(
 
     basket_count = baskets.count()
     if basket_count < threshold:
-        found = baskets.limit(0).selectExpr("items", "0L as freq")
+        found = baskets.where("false").selectExpr("items", "0L as freq")
     else:
         # The miner rounds support times baskets up to a count; aiming between two counts makes that exact.
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,7 @@
 """Explaining why the price gap changed from one year to another."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,30 +25,45 @@ def _contains(segment: Segment) -> Column:
     return all_of(F.col(attribute).eqNullSafe(member) for attribute, member in segment.items())
 
 
-def _strongest_segment(
-    cells: DataFrame, attributes: Sequence[str], combined: int, direction: int, min_lines: float
-) -> Segment | None:
-    """The segment whose change per line stands out most from that of the other cells, in one direction.
+def _segment_totals(cells: DataFrame, attributes: Sequence[str], combined: int) -> DataFrame:
+    """`lines` and `change` of every segment. Bit i of `used` says whether it names attribute i."""
+    subsets = subsets_of(attributes, combined)[1:]
+    masks = [sum(1 << attributes.index(name) for name in subset) for subset in subsets]
+    members = [F.expr(f"if(bit_get(used, {bit}) = 1, {name}, null) as {name}") for bit, name in enumerate(attributes)]
+    segments = cells.withColumn("used", F.explode(F.lit(masks))).groupBy("used", *members)
+    return segments.agg(F.sum("lines").alias("lines"), F.sum("change").alias("change"))
 
-    Strength is the squared error that splitting the segment off removes, as in a regression tree. So neither
-    a large segment that merely follows the whole, nor a handful of odd lines, comes first.
+
+def _strongest_segments(
+    cells: DataFrame, attributes: Sequence[str], combined: int, min_share: float
+) -> Iterator[Segment]:
+    """Again and again, the segment of the cells still unexplained that most pushes the way the whole moved.
+
+    Strength is the squared error that splitting the segment off removes from the change per line, as in a
+    regression tree. So neither a large segment that merely follows the whole, nor a few odd lines, come first.
     """
-    lines, change = cells.agg(F.sum("lines"), F.sum("change")).first()
-    if not lines:
-        return None
-    groupings = [list(grouping) for grouping in subsets_of(attributes, combined) if grouping]
-    segments = cells.groupingSets(groupings, *attributes).agg(
-        F.array(*map(F.grouping, attributes)).alias("unused"),
-        F.bit_count(F.grouping_id()).alias("simplicity"),
-        F.sum("lines").alias("lines"),
-        F.sum("change").alias("change"),
-    )
-    share = F.col("lines") / lines
-    excess = F.round((F.col("change") - share * float(change)) * direction, 2)
-    candidates = segments.where((F.col("lines") >= min_lines) & (F.col("lines") < lines) & (excess > 0))
-    strength = excess * excess / (share * (1 - share))
-    best = candidates.orderBy(strength.desc(), F.desc("simplicity"), "unused", *attributes).first()
-    return best and {name: best[name] for name, unused in zip(attributes, best.unused, strict=True) if not unused}
+    lines, change = cells.agg(F.zeroifnull(F.sum("lines")), F.zeroifnull(F.sum("change"))).first()
+    direction, min_lines = -1 if change < 0 else 1, min_share * lines
+    while lines:
+        share = F.col("lines") / lines
+        excess = F.round((F.col("change") - share * float(change)) * direction, 2)
+        strength = excess * excess / (share * (1 - share))
+        best = (
+            _segment_totals(cells, attributes, combined)
+            .where((F.col("lines") >= min_lines) & (F.col("lines") < lines) & (excess > 0))
+            .orderBy(strength.desc(), F.bit_count("used"), "used", *attributes)
+            .first()
+        )
+        if best is None:
+            return
+        segment = {name: best[name] for bit, name in enumerate(attributes) if best.used >> bit & 1}
+        yield segment
+        cells, lines, change = cells.where(~_contains(segment)), lines - best.lines, change - best.change
+
+
+def _label(place: int, segment: Segment) -> Column:
+    text = " and ".join(f"{name} = {UNKNOWN if member is None else member}" for name, member in segment.items())
+    return F.struct(F.lit(place).alias("place"), F.lit(text or REMAINDER).alias("segment"))
 
 
 def explain_change(
@@ -55,35 +71,24 @@ def explain_change(
 ) -> DataFrame:
     """Split the change in `cells` among its strongest segments and a remainder.
 
-    `cells` has the attributes, `lines_before`, `lines_after`, `gap_before` and `gap_after`. Each segment is
-    sought among the cells that the earlier ones left, so none overlap and the rows add up to the whole.
+    `cells` has the attributes, `lines_before`, `lines_after`, `gap_before` and `gap_after`. A cell belongs to
+    the first segment that contains it, so none overlap and the rows add up to the whole.
     """
     totals = {"lines": F.expr("lines_before + lines_after"), "change": F.expr("gap_after - gap_before")}
     cells = materialize(cells.withColumns(totals))
-    all_lines, whole_change = cells.agg(*(F.zeroifnull(F.sum(name)) for name in totals)).first()
-    direction = -1 if whole_change < 0 else 1
-    unexplained, labels = cells, []
-    while len(labels) < count:
-        segment = _strongest_segment(unexplained, attributes, combined, direction, min_share * all_lines)
-        if not segment:
-            break
-        text = " and ".join(f"{name} = {UNKNOWN if value is None else value}" for name, value in segment.items())
-        labels.append(F.when(_contains(segment), F.struct(F.lit(len(labels) + 1), F.lit(text))))
-        unexplained = unexplained.where(~_contains(segment))
-
-    label = F.coalesce(*labels, F.struct(F.lit(len(labels) + 1), F.lit(REMAINDER)))
+    segments = [*islice(_strongest_segments(cells, attributes, combined, min_share), count), {}]
+    labels = [F.when(_contains(segment), _label(place, segment)) for place, segment in enumerate(segments, 1)]
+
     sums = ["lines_before", "lines_after", "gap_before", "gap_after"]
-    parts = cells.groupBy(label.cast("struct<place:int,segment:string>").alias("label"))
+    parts = cells.groupBy(F.coalesce(*labels).alias("label"))
     parts = parts.agg(*(F.sum(name).alias(name) for name in [*sums, *totals]))
-    volume_effect = F.coalesce(
-        F.expr("lines_after - lines_before") * ratio("gap_before", "lines_before"), F.col("change").cast("double")
-    )
+    added_lines = F.expr("lines_after - lines_before")
+    volume_effect = F.coalesce(added_lines * ratio("gap_before", "lines_before"), F.expr("double(change)"))
     return parts.select(
         "label.*",
         *sums,
         F.col("change").alias("gap_change"),
-        ratio("change", F.lit(whole_change)).alias("share_of_change"),
-        ratio("lines", F.lit(all_lines)).alias("share_of_lines"),
+        *(ratio(name, cells.agg(F.sum(name)).scalar()).alias(f"share_of_{name}") for name in ("change", "lines")),
         volume_effect.alias("volume_effect"),
         (F.col("change") - volume_effect).alias("pricing_effect"),
     ).orderBy("place")

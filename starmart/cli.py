@@ -26,9 +26,9 @@ from starmart.warehouse.settings import Settings
 Job = Callable[..., DataFrame]
 
 _JOB_PACKAGES = ("plans", "quality", "reports", "incremental", "streaming", "analytics")
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _HELP = {
-    "source": "folder of source tables or a JDBC URL; for cube reports also a processed cube's folder",
+    "source": "folder of source tables, JDBC URL or connection .json; for cube reports also a processed cube",
+    "target": "JDBC URL or connection .json",
     "location": "folder of the tables that the job keeps",
     "warehouse": "folder of the stored warehouse",
     "pace": "run until stopped, one batch per interval such as '1 minute'; by default stop when caught up",
@@ -57,6 +57,16 @@ def _filter(text: str) -> tuple[str, list[str | None]]:
     return attribute, [member or None for member in members.split(",")]
 
 
+def _database(text: str) -> Database:
+    """Read a JDBC URL, or a JSON file of connection settings, which keeps a password off the command line."""
+    if text.startswith("jdbc:"):
+        return Database(text)
+    return Database(**json.loads(Path(text).read_text(encoding="utf-8")))
+
+
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Database: _database}
+
+
 def _plain_type(parameter: inspect.Parameter) -> Any:
     """The type of a parameter, or the first of its alternatives."""
     annotation = parameter.annotation
@@ -104,7 +114,8 @@ def build_parser() -> ArgumentParser:
 
 
 def _source(spark: SparkSession, options: Namespace) -> CubeSource:
-    origin = Database(options.source) if options.source.startswith("jdbc:") else options.source
+    is_database = options.source.startswith("jdbc:") or options.source.endswith(".json")
+    origin = _database(options.source) if is_database else options.source
     if not options.settings:
         return origin
     settings = Settings.from_json(json.loads(options.settings.read_text(encoding="utf-8")))

@@ -43,7 +43,8 @@ _DATE = Dimension(
     grows=False,
     lists_unknown=True,
 )
-_ORDER = Dimension("order", CUBE_DIMENSIONS["order"].columns, lists_unknown=True)
+# An order's date and seller are asked for through roles of their own.
+_ORDER = Dimension("order", ("order_id", "status", "channel", "placeholder_id"), lists_unknown=True)
 _CURRENCY = Dimension(
     "currency",
     CUBE_DIMENSIONS["currency"].columns,

@@ -34,7 +34,7 @@ _DIMENSION_COLUMNS = {
         "color string, size string, product_caption string"
     ),
     "date": f"{schema.DIM_DATE.ddl}, month_id int, weekday_number int",
-    "order": "order_id bigint, status string, channel string, placeholder_id bigint",
+    "order": "order_id bigint, date_id int, seller_id bigint, status string, channel string, placeholder_id bigint",
     "currency": "currency_id string, currency_name string, currency_caption string",
 }
 _ON_EVERY_FACT = "order_date_id int, order_seller_id bigint, status string, channel string, month_id int"

@@ -15,9 +15,9 @@ def key_of_day(day: date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
-def date_key(day: Column | str) -> Column:
+def date_key(day: str) -> Column:
     """A date column as the number YYYYMMDD."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
 def month_of_key(key: str = "date_id") -> Column:
@@ -35,9 +35,9 @@ def month_keys(years: Iterable[int]) -> list[int]:
     return [year * 100 + month for year in years for month in range(1, 13)]
 
 
-def semester(day: Column | str) -> Column:
+def semester(day: str) -> Column:
     """1 from January to June, 2 from July to December."""
-    return F.ceil(F.month(day) / 6).cast("int")
+    return F.expr(f"if(month({day}) <= 6, 1, 2)")
 
 
 def name_at(position: Column, names: Sequence[str]) -> Column:

@@ -8,10 +8,11 @@ execution. A row is compared with at most one period per day of its bucket, and
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import Calendar
+from starmart.operators.combine import join_skewed
 
 BUCKET_DAYS = 183
 
@@ -38,24 +39,16 @@ def join_periods(
     """
     last_bucket = (span.day_count - 1) // BUCKET_DAYS
 
-    def bucket(day: Column) -> Column:
-        position = F.floor(F.datediff(day, F.lit(span.first_day)) / BUCKET_DAYS).cast("int")
-        return F.least(F.greatest(position, F.lit(0)), F.lit(last_bucket))
+    def bucket(day: str) -> str:
+        position = f"int(datediff({day}, date'{span.first_day}') div {BUCKET_DAYS})"
+        return f"least(greatest({position}, 0), {last_bucket})"
 
-    day, valid_from, valid_to = F.col(at), F.col("valid_from"), F.col("valid_to")
-    buckets = F.sequence(
-        F.when(valid_from.isNull(), 0).otherwise(bucket(valid_from)),
-        F.when(valid_to.isNull(), last_bucket).otherwise(bucket(F.date_sub(valid_to, 1))),
-    )
-    renamed = {key: f"_period_{key}" for key in [*keys, "_bucket"]}
-    listed = periods.withColumn("_bucket", F.explode(buckets)).withColumnsRenamed(renamed)
-    in_force = [
-        *(F.col(key) == F.col(other) for key, other in renamed.items()),
-        valid_from.isNull() | (valid_from <= day),
-        valid_to.isNull() | (day < valid_to),
-    ]
-    joined = rows.withColumn("_bucket", bucket(day)).join(listed, in_force, how)
-    return joined.drop("_bucket", *renamed.values())
+    first = f"if(valid_from is null, 0, {bucket('valid_from')})"
+    last = f"if(valid_to is null, {last_bucket}, {bucket('date_sub(valid_to, 1)')})"
+    listed = periods.withColumn("_bucket", F.expr(f"explode(sequence({first}, {last}))"))
+    in_force = f"(valid_from is null or valid_from <= {at}) and (valid_to is null or {at} < valid_to)"
+    bucketed = rows.withColumn("_bucket", F.expr(bucket(at)))
+    return join_skewed(bucketed, listed, [*keys, "_bucket"], how, where=in_force).drop("_bucket")
 
 
 def join_asof(

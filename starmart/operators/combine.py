@@ -21,22 +21,25 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def _join_where(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match: str) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, conditions: list[str]) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = " and ".join(match.format(left=key, right=other) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" and ".join(conditions)), how)
+    return joined.drop(*renamed.values())
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner or left equi-join in which null is a key like any other."""
-    return _join_where(left, right, keys, how, "{left} <=> {right}")
+    return _join(left, right, keys, how, [f"{key} <=> _right_{key}" for key in keys])
 
 
-def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner or left equi-join whose hot keys on the left are always split over several tasks.
+def join_skewed(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
+) -> DataFrame:
+    """An inner or left equi-join, with a further condition `where`, whose hot keys can always be split.
 
     Adaptive execution splits a hot key only if the join has both of its shuffles to itself. A side that was
     just grouped by the key, or a next step that could reuse the partitioning, silently turns that off.
-    Comparing `greatest(key, key)`, which is the key, hides the match from the planner.
+    Comparing `greatest(key, key)`, which is the key, keeps the planner from sharing a shuffle.
     """
-    return _join_where(left, right, keys, how, "greatest({left}, {left}) = greatest({right}, {right})")
+    same = [f"greatest({key}, {key}) = greatest(_right_{key}, _right_{key})" for key in keys]
+    return _join(left, right, keys, how, [*same, f"({where})"])

@@ -10,7 +10,7 @@ from starmart.sources.spec import TableSpec
 
 
 def overflow_flag(column: str) -> str:
-    """The name of the column in which `conform` notes that a number was too large."""
+    """The name of the column in which `narrow` notes that a number was too large."""
     return f"{column}_overflowed"
 
 
@@ -18,23 +18,29 @@ def overflow_flags(spec: TableSpec) -> list[str]:
     return [overflow_flag(field.name) for field in spec.fields if field.can_overflow]
 
 
-def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Cast the table's columns to their declared types, then add its computed columns.
+def narrow(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Cast those of the table's columns that the rows already have to their declared types.
 
-    Decimals round halves away from zero, and formulas see the rounded values. A number too large for its
-    column becomes null and sets its `overflow_flag`. Other columns stay, for checks and audits to use.
+    Decimals round halves away from zero. A number too large for its column becomes null and sets its
+    `overflow_flag`, which a second call leaves alone. Narrowing before a join makes its shuffle smaller.
     """
     types = dict(rows.dtypes)
     converted = {}
-    for field in spec.fields:
-        if field.can_overflow:
+    for field in (field for field in spec.fields if field.name in types and not field.formula):
+        if field.can_overflow and overflow_flag(field.name) not in types:
             narrowed = f"try_cast({field.name} as {field.type})"
             converted[field.name] = F.expr(narrowed)
             converted[overflow_flag(field.name)] = F.expr(f"{field.name} is not null and {narrowed} is null")
-        elif field.formula is None and types[field.name] != field.type:
+        elif types[field.name] != field.type:
             converted[field.name] = F.col(field.name).cast(field.type)
+    return rows.withColumns(converted) if converted else rows
+
+
+def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Narrow the table's columns, then add its computed ones from the rounded values. Other columns stay."""
     computed = {field.name: F.expr(field.formula).cast(field.type) for field in spec.fields if field.formula}
-    return rows.withColumns(converted).withColumns(computed)
+    narrowed = narrow(rows, spec)
+    return narrowed.withColumns(computed) if computed else narrowed
 
 
 def inline_rows(spark: SparkSession, spec: TableSpec, rows: Sequence[Mapping[str, object]]) -> DataFrame:

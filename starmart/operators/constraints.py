@@ -5,6 +5,7 @@ is reduced inside each task before anything is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,9 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def key_values(parents: Mapping[str, DataFrame]) -> DataFrame:
-    """`column_name` and `value` as text of several key columns, each taken from its own table."""
+    """`column_name`, `value` as text and a true `found` for several key columns, each from its own table."""
     return stack(
-        rows.select(F.lit(key).alias("column_name"), F.col(key).cast("string").alias("value"))
+        rows.selectExpr(f"'{key}' as column_name", f"string({key}) as value", "true as found")
         for key, rows in parents.items()
     )
 
@@ -81,26 +82,47 @@ def count_by_rule(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def with_key_rules(
-    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
-) -> tuple[DataFrame, Rules]:
-    """Join to each row what is needed to tell a 'broken_key' and an 'orphan', and return those rules.
+def missing_keys(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The distinct non-null values of a foreign key that the parent lacks."""
+    return rows.select(column).dropna().distinct().join(parent, column, "left_anti")
 
-    `parents` gives, by foreign key column, a table in which that column is unique. Null foreign keys pass.
+
+@dataclass(frozen=True)
+class Screening:
+    """Rows together with the rules that each of them can be judged by.
+
+    A key rule joins the rows with a list of keys. Lists of faulty keys are usually short, so when they are
+    materialized first, Spark sees their size and broadcasts them, and the rows need no shuffle.
     """
-    marked, rules = rows, {}
-    if spec.primary_key:
-        key = list(spec.primary_key)
-        repeated = broken_keys(rows, key).select(*key, F.lit(True).alias("_repeated"))
-        marked = join_skewed(marked, repeated, key)
-        rules["broken_key", "-".join(key)] = F.isnotnull("_repeated") | _has_null(key)
-    for column, parent in parents.items():
-        found = f"_found_{column}"
-        marked = join_skewed(marked, parent.selectExpr(column, f"true as {found}"), [column])
-        rules["orphan", column] = F.isnotnull(column) & F.isnull(found)
-    return marked, rules
-
-
-def first_problem(rules: Rules) -> Column:
-    """Text like 'too_long.name' for the first rule that a row breaks, or null for a valid row."""
-    return F.coalesce(*(F.when(broken, f"{problem}.{column}") for (problem, column), broken in rules.items()))
+
+    rows: DataFrame
+    rules: Rules
+
+    def _marked(self, keys: DataFrame) -> tuple[DataFrame, Column]:
+        """The rows joined with distinct keys, and the condition that a row's key is among them."""
+        mark = f"_listed_{len(self.rules)}"
+        return join_skewed(self.rows, keys.withColumn(mark, F.lit(True)), keys.columns), F.isnotnull(mark)
+
+    def with_broken_keys(self, keys: DataFrame) -> "Screening":
+        """Add the rule 'broken_key': the row's primary key is one of `keys` or has a null part."""
+        rows, listed = self._marked(keys)
+        rule = {("broken_key", "-".join(keys.columns)): listed | _has_null(keys.columns)}
+        return Screening(rows, self.rules | rule)
+
+    def with_missing_keys(self, keys: DataFrame) -> "Screening":
+        """Add the rule 'orphan': the row's foreign key is one of `keys`."""
+        rows, listed = self._marked(keys)
+        return Screening(rows, self.rules | {("orphan", keys.columns[0]): listed})
+
+    def with_parent_keys(self, keys: DataFrame) -> "Screening":
+        """Add the rule 'orphan': the row's foreign key is neither null nor one of `keys`."""
+        (column,), (rows, listed) = keys.columns, self._marked(keys)
+        return Screening(rows, self.rules | {("orphan", column): F.isnotnull(column) & ~listed})
+
+    def has(self, *problems: str) -> Column:
+        """Whether a row has one of the named problems in any column, or with no names, any problem."""
+        return any_of(broken for (name, _), broken in self.rules.items() if name in problems or not problems)
+
+    def first_problem(self) -> Column:
+        """Text like 'too_long.name' for the first rule that a row breaks, or null for a valid row."""
+        return F.coalesce(*(F.when(broken, ".".join(rule)) for rule, broken in self.rules.items()))

@@ -32,7 +32,7 @@ def stratified_sample(
         .drop("count")
     )
     candidates = join_null_safe(drawn, materialize(cutoffs), [stratum], "inner").where("_bucket <= _last_bucket")
-    place = F.row_number().over(Window.partitionBy(stratum, "_bucket").orderBy("_draw", identity))
+    place = F.row_number().over(Window.partitionBy("_bucket", stratum).orderBy("_draw", identity))
     chosen = candidates.withColumn("_place", place).where("_bucket < _last_bucket or _place <= _still_wanted")
     weight = F.col("stratum_rows") / size_of(F.col("stratum_rows"))
     return chosen.select(*rows.columns, "stratum_rows", weight.alias("weight"))

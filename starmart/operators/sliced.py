@@ -125,7 +125,7 @@ class SlicedRows:
 
     def with_columns(self, **functions: SlicedFunction) -> "SlicedRows":
         """Add a column per function. What is broadcast has at most two rows per shuffle partition."""
-        part = ["_slice", *self.keys]
+        part = [*self.keys, "_slice"]
         across_slices = Window.partitionBy(*self.keys).orderBy("_slice")
         within_slice = Window.partitionBy(*part).orderBy(*self.order)
         summaries, carries, results = [], {}, {}

@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators import constraints
-from starmart.operators.combine import any_of, join_skewed
 from starmart.operators.conform import conform
+from starmart.operators.constraints import Screening, broken_keys, fit_rules, missing_keys, required_rules
 from starmart.sources.spec import TableSpec
 from starmart.sources.store import Store
 from starmart.warehouse.schema import TABLES
@@ -35,18 +34,18 @@ def append_checked(
     """
     if parents is None:
         parents = {key: store.read(TABLES[name]) for key, name in spec.foreign_keys.items()}
-    own_rules = constraints.required_rules(spec) | constraints.fit_rules(spec)
-    marked = conform(batch, spec).withColumn("invalid", any_of(own_rules.values()))
-    draft = store.write(spec, marked, split_by="invalid")
+    own = Screening(conform(batch, spec), required_rules(spec) | fit_rules(spec))
+    draft = store.write(spec, own.rows.withColumn("invalid", own.has()), split_by="invalid")
 
-    rows, key_rules = constraints.with_key_rules(store.read_folders(spec, draft, "invalid"), spec, parents)
-    violations = [F.col("invalid") == "true", *key_rules.values()]
+    rows = store.read_folders(spec, draft, split_by="invalid")
+    screening = Screening(rows, {})
     if key := list(spec.primary_key):
-        offered = store.read_folders(spec, draft).select(key).distinct()
-        taken = offered.join(store.read(spec), key, "left_semi")
-        rows = join_skewed(rows, taken.withColumn("_taken", F.lit(True)), key)
-        violations.append(F.isnotnull("_taken"))
-    outcome = AppendOutcome(*rows.agg(F.count("*"), F.count_if(any_of(violations))).first())
+        taken = store.read(spec).select(key).join(rows.select(key).distinct(), key, "left_semi")
+        screening = screening.with_broken_keys(broken_keys(rows.select(key).union(taken), key).select(key))
+    for column, parent in parents.items():
+        screening = screening.with_missing_keys(missing_keys(rows, column, parent))
+    violates = screening.has() | (F.col("invalid") == "true")
+    outcome = AppendOutcome(*screening.rows.agg(F.count("*"), F.count_if(violates)).first())
     if outcome.accepted:
         store.publish({spec: store.folders(spec) + draft})
     return outcome

@@ -7,7 +7,7 @@ WITH missing AS (
             'territory_id=' || territory_id, 'seller_id=' || seller_id, 'date_id=' || date_id,
             'order_id=' || order_id, 'product_id=' || product_id, 'currency_id=' || currency_id
         ])) AS orphan_rows,
-        count(*) FILTER (incomplete) AS incomplete_rows,
+        count(r.missing) AS incomplete_rows,
         count(*) FILTER (list_count(list_concat(too_long, overflow)) > 0) AS misfit_rows
     FROM warehouse_table_names t
     LEFT JOIN checked_rows r ON r.table_name = t.table_name

@@ -2,7 +2,7 @@
 WITH sound AS (
     SELECT *
     FROM checked_rows ANTI JOIN check_primary_keys USING (table_name, key_text)
-    WHERE incomplete IS NOT TRUE AND coalesce(list_count(list_concat(too_long, overflow)), 0) = 0
+    WHERE missing IS NULL AND coalesce(list_count(list_concat(too_long, overflow)), 0) = 0
 ), roots AS (
     SELECT * FROM sound
     WHERE table_name IN ('dim_country', 'dim_territory', 'dim_currency', 'dim_product', 'dim_date')

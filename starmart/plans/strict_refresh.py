@@ -10,14 +10,17 @@ from starmart.errors import LoadRefused
 from starmart.operators import constraints
 from starmart.operators.combine import any_of
 from starmart.operators.conform import inline_rows
+from starmart.operators.constraints import Screening, broken_keys, missing_keys, required_rules
 from starmart.plans.create import create_tables, table_totals
 from starmart.plans.refresh import publish_warehouse
 from starmart.session import run_together
+from starmart.sources.folders import Keep, scratch_tables
 from starmart.sources.spec import TableSpec
 from starmart.sources.store import Folders, Store
 from starmart.warehouse import schema
 from starmart.warehouse.build import Source, WarehouseBuild
 
+_GROWING_PARENTS = (schema.DIM_ORDER, schema.DIM_PRODUCT, schema.DIM_SELLER)
 _VIOLATIONS = ("key_rows", "orphan_rows", "incomplete_rows", "misfit_rows")
 _AUDIT = TableSpec.of(
     "audit",
@@ -32,17 +35,28 @@ def _write_draft(build: WarehouseBuild, store: Store, spec: TableSpec) -> Folder
     return store.write(spec, build.detail(spec).withColumn("misfit", misfit), split_by="misfit")
 
 
-def _audit(drafts: Mapping[TableSpec, DataFrame], spec: TableSpec) -> dict[str, object]:
-    parents = {key: drafts[schema.TABLES[name]].select(key).distinct() for key, name in spec.foreign_keys.items()}
-    rows, key_rules = constraints.with_key_rules(drafts[spec], spec, parents)
-    violations = {
-        "key_rows": any_of(broken for (problem, _), broken in key_rules.items() if problem == "broken_key"),
-        "orphan_rows": any_of(broken for (problem, _), broken in key_rules.items() if problem == "orphan"),
-        "incomplete_rows": any_of(constraints.required_rules(spec).values()),
-        "misfit_rows": F.col("misfit") == "true",
-    }
-    counts = [F.count_if(broken).alias(name) for name, broken in violations.items()]
-    return {"table_name": spec.name, **rows.agg(F.count("*").alias("rows_built"), *counts).first().asDict()}
+def _audit(drafts: Mapping[TableSpec, DataFrame], spec: TableSpec, keep: Keep) -> dict[str, object]:
+    """Count a table's rows and those with each kind of violation."""
+    rows = drafts[spec]
+    screening = Screening(rows, required_rules(spec))
+    if spec.primary_key:
+        broken = broken_keys(rows, spec.primary_key).drop("row_count")
+        screening = screening.with_broken_keys(keep(broken) if spec.partitioning else broken)
+    for key, name in spec.foreign_keys.items():
+        parent = schema.TABLES[name]
+        if spec.partitioning and parent in _GROWING_PARENTS:
+            screening = screening.with_missing_keys(keep(missing_keys(rows, key, drafts[parent])))
+        else:
+            screening = screening.with_parent_keys(drafts[parent].select(key).distinct())
+    audit = screening.rows.agg(
+        F.lit(spec.name).alias("table_name"),
+        F.count("*").alias("rows_built"),
+        F.count_if(screening.has("broken_key")).alias("key_rows"),
+        F.count_if(screening.has("orphan")).alias("orphan_rows"),
+        F.count_if(screening.has("null")).alias("incomplete_rows"),
+        F.count_if(F.col("misfit") == "true").alias("misfit_rows"),
+    )
+    return audit.first().asDict()
 
 
 def refresh_all_or_nothing(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
@@ -57,7 +71,8 @@ def refresh_all_or_nothing(spark: SparkSession, source: Source, location: str |
     specs = schema.TABLES.values()
     written = run_together(spark, {spec: partial(_write_draft, build, store, spec) for spec in specs})
     drafts = {spec: store.read_folders(spec, written[spec], split_by="misfit") for spec in specs}
-    audits = list(run_together(spark, {spec: partial(_audit, drafts, spec) for spec in specs}).values())
+    with scratch_tables(spark) as keep:
+        audits = list(run_together(spark, {spec: partial(_audit, drafts, spec, keep) for spec in specs}).values())
 
     unclean = [audit["table_name"] for audit in audits if any(audit[name] for name in _VIOLATIONS)]
     if not unclean:

@@ -6,69 +6,67 @@ Use the refresh jobs to load all tables with their keys and limits enforced.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.spec import TableSpec
 from starmart.sources.store import Store
 from starmart.warehouse import schema
 from starmart.warehouse.build import Source, WarehouseBuild
 
 
-def load_table(
-    spark: SparkSession, source: Source, spec: TableSpec, location: str | None = None
-) -> DataFrame:
-    """Load any of the twelve tables."""
+def load_table(spark: SparkSession, source: Source, table: str, location: str | None = None) -> DataFrame:
+    """Load any of the twelve tables by name, the calendar included."""
+    spec = schema.table(table)
     return Store(spark, location).replace(spec, WarehouseBuild.of(spark, source).read(spec))
 
 
 def dim_country(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Load the countries and the default country."""
-    return load_table(spark, source, schema.DIM_COUNTRY, location)
+    return load_table(spark, source, "dim_country", location)
 
 
 def dim_state(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Load the states and the default state."""
-    return load_table(spark, source, schema.DIM_STATE, location)
+    return load_table(spark, source, "dim_state", location)
 
 
 def dim_city(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Load the places where employees live, one per address link, and the default city."""
-    return load_table(spark, source, schema.DIM_CITY, location)
+    return load_table(spark, source, "dim_city", location)
 
 
 def dim_territory(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Load the sales territories under their translated names, and the default territory."""
-    return load_table(spark, source, schema.DIM_TERRITORY, location)
+    return load_table(spark, source, "dim_territory", location)
 
 
 def dim_currency(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Load the currencies."""
-    return load_table(spark, source, schema.DIM_CURRENCY, location)
+    return load_table(spark, source, "dim_currency", location)
 
 
 def dim_product(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Load the products with their production type, colour and size labels."""
-    return load_table(spark, source, schema.DIM_PRODUCT, location)
+    return load_table(spark, source, "dim_product", location)
 
 
 def dim_seller(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Load the sellers, and the default seller who stands for online sales."""
-    return load_table(spark, source, schema.DIM_SELLER, location)
+    return load_table(spark, source, "dim_seller", location)
 
 
 def dim_order(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Load the orders with their status and channel labels, and a placeholder per status."""
-    return load_table(spark, source, schema.DIM_ORDER, location)
+    return load_table(spark, source, "dim_order", location)
 
 
 def fact_price_gap(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Load each line's distance from the list price that was in force on its order date."""
-    return load_table(spark, source, schema.FACT_PRICE_GAP, location)
+    return load_table(spark, source, "fact_price_gap", location)
 
 
 def fact_currency_sales(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Load each line's value in the currency of its order."""
-    return load_table(spark, source, schema.FACT_CURRENCY_SALES, location)
+    return load_table(spark, source, "fact_currency_sales", location)
 
 
 def fact_orders(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Load each order's total, with orders that have no seller under the default one."""
-    return load_table(spark, source, schema.FACT_ORDERS, location)
+    return load_table(spark, source, "fact_orders", location)

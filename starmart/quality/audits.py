@@ -36,9 +36,7 @@ def unknown_member_routing(spark: SparkSession, source: CubeSource) -> DataFrame
     dimensions = {role.dimension.key: role.dimension.name for role in cube.model.roles}
     members = key_values({key: cube.tables.dimension(name, [key]) for key, name in dimensions.items()})
     listed = inline_rows(spark, _BINDINGS, bindings)
-    routed = used.join(listed, ["fact_name", "role_key"]).join(
-        members.withColumn("found", F.lit(True)), ["column_name", "value"], "left"
-    )
+    routed = used.join(listed, ["fact_name", "role_key"]).join(members, ["value", "column_name"], "left")
 
     def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("row_count"))))

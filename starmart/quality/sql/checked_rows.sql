@@ -1,20 +1,20 @@
--- Every built row with its keys, its amount, whether it lacks a required value, and the columns that misfit.
-SELECT 'dim_country' AS table_name, country_id AS key_text, name IS NULL AS incomplete,
+-- Every built row with its keys, its amount, the first required value it lacks, and the columns that misfit.
+SELECT 'dim_country' AS table_name, country_id AS key_text, if(name IS NULL, 'name', NULL) AS missing,
     [if(length(country_id) > 3, 'country_id', NULL), if(length(name) > 50, 'name', NULL)] AS too_long
 FROM dim_country
 UNION ALL BY NAME
 SELECT 'dim_state' AS table_name, state_id::VARCHAR AS key_text, country_id,
-    state_code IS NULL OR name IS NULL AS incomplete,
+    CASE WHEN state_code IS NULL THEN 'state_code' WHEN name IS NULL THEN 'name' END AS missing,
     [if(length(state_code) > 3, 'state_code', NULL), if(length(name) > 50, 'name', NULL),
         if(length(country_id) > 3, 'country_id', NULL)] AS too_long
 FROM dim_state
 UNION ALL BY NAME
 SELECT 'dim_city' AS table_name, city_id::VARCHAR AS key_text, state_id,
-    name IS NULL OR postal_code IS NULL AS incomplete,
+    CASE WHEN name IS NULL THEN 'name' WHEN postal_code IS NULL THEN 'postal_code' END AS missing,
     [if(length(name) > 30, 'name', NULL), if(length(postal_code) > 15, 'postal_code', NULL)] AS too_long
 FROM dim_city
 UNION ALL BY NAME
-SELECT 'dim_territory' AS table_name, territory_id::VARCHAR AS key_text, name IS NULL AS incomplete,
+SELECT 'dim_territory' AS table_name, territory_id::VARCHAR AS key_text, if(name IS NULL, 'name', NULL) AS missing,
     [if(length(name) > 100, 'name', NULL), if(length(group_name) > 50, 'group_name', NULL),
         if(length(country) > 50, 'country', NULL)] AS too_long
 FROM dim_territory

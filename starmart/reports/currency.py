@@ -40,6 +40,12 @@ def rollup_territory(spark: SparkSession, source: CubeSource) -> DataFrame:
     return open_cube(spark, source).rollup("territory", measures).withColumnsRenamed(_HEADINGS)
 
 
+def captioned_currency_sales(spark: SparkSession, source: CubeSource) -> DataFrame:
+    """Sales by the seller's country and by currency, ready to read: translated, formatted and sorted."""
+    cube, by = open_cube(spark, source), ["home_country", "currency_name"]
+    return cube.display(cube.query(["currency_sales", "average_rate"], by, formatted=True), by)
+
+
 def drill_through_cell(spark: SparkSession, source: CubeSource, year: int = 2013) -> DataFrame:
     """All the lines behind the foreign sales of a year's cancelled orders."""
     cube = open_cube(spark, source)

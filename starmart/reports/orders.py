@@ -10,7 +10,7 @@ from starmart.functions.money import ratio
 from starmart.operators import sliced
 from starmart.operators.totals import rollup_of, subsets_of
 from starmart.warehouse.build import Source, WarehouseBuild
-from starmart.warehouse.schema import DEFAULT_KEY
+from starmart.warehouse.schema import DEFAULT_KEY, DIM_DATE
 from starmart.warehouse.settings import CANCELLED, REJECTED
 
 _TOTALS = ["order_rows", "real_orders", "order_value"]
@@ -82,6 +82,14 @@ def status_crosstab_by_month(spark: SparkSession, source: CubeSource) -> DataFra
     return cells.groupBy(*rows).agg(*per_status, F.sum("real_orders").alias("real_orders"))
 
 
+def calendar_orders(spark: SparkSession, source: CubeSource) -> DataFrame:
+    """Every day of the calendar with its names and its orders, so that days without any stand out."""
+    cube = open_cube(spark, source)
+    days = cube.tables.dimension("date", DIM_DATE.columns).select(DIM_DATE.columns)
+    ordered = cube.query(["real_orders", "order_value"], by=["date_id"])
+    return days.join(ordered, "date_id", "left").fillna({"real_orders": 0})
+
+
 def seller_ranking_by_territory(spark: SparkSession, source: CubeSource) -> DataFrame:
     """Each seller's rank by order value within their territory and year, and their share of its total."""
     cells = open_cube(spark, source).query(

@@ -1,12 +1,16 @@
 """Parallel extracts from, and bulk loads into, a relational database over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from starmart.errors import SchemaMismatch
-from starmart.sources.spec import TableSpec
+from starmart.sources.spec import Field, TableSpec
 
 
 @dataclass(frozen=True)
@@ -24,8 +28,11 @@ class Database:
     batch_rows: int = 10_000
     relations: Mapping[str, str] = field(default_factory=dict)
 
-    def _relation(self, spec: TableSpec) -> str:
-        return self.relations.get(spec.name, spec.name)
+    def _relation(self, table: str) -> str:
+        return self.relations.get(table, table)
+
+    def _dialect(self, spark: SparkSession) -> Any:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.format("jdbc").options(fetchsize=self.batch_rows, preferTimestampNTZ=True)
@@ -33,8 +40,7 @@ class Database:
 
     def _key_ranges(self, spark: SparkSession, relation: str, key: str) -> dict[str, object]:
         """Reader options that give each connection its own range of a numeric key."""
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        quoted = dialect.quoteIdentifier(key)
+        quoted = self._dialect(spark).quoteIdentifier(key)
         bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {relation}"
         lowest, highest = self._reader(spark).load(query=bounds).first()
         if lowest is None:
@@ -48,7 +54,7 @@ class Database:
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """A table with its declared types. One whose first column is an id is read in parallel ranges."""
-        relation = self._relation(spec)
+        relation = self._relation(spec.name)
         rows = self._reader(spark).load(dbtable=relation)
         names = {name.lower(): name for name in rows.columns}
         for column in spec.columns:
@@ -57,16 +63,80 @@ class Database:
         if spec.fields[0].type == "bigint" and self.connections > 1:
             ranges = self._key_ranges(spark, relation, names[spec.columns[0]])
             rows = self._reader(spark).load(dbtable=relation, **ranges)
-        return rows.select([rows[names[f.name]].cast(f.type).alias(f.name) for f in spec.fields])
+        return rows.select([rows[names[column.name]].cast(column.type).alias(column.name) for column in spec.fields])
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Empty a table, keeping its definition where the database can truncate, and bulk-insert rows."""
-        writer = rows.select(spec.columns).write.format("jdbc").mode("overwrite")
+    def count(self, spark: SparkSession, spec: TableSpec) -> int:
+        """A table's number of rows, counted by the database."""
+        query = f"SELECT COUNT(*) AS row_count FROM {self._relation(spec.name)}"
+        return int(self._reader(spark).load(query=query).first()[0])
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[Any]:
+        """A JDBC connection whose statements take effect together when the block ends without an error."""
+        properties = spark._jvm.java.util.Properties()
+        properties.update(self.options)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _exists(self, spark: SparkSession, spec: TableSpec) -> bool:
+        try:
+            return bool(self._reader(spark).load(dbtable=self._relation(spec.name)).columns)
+        except (Py4JJavaError, PySparkException):
+            return False
+
+    def _column_definition(self, spark: SparkSession, column: Field, is_key: bool) -> str:
+        dialect = self._dialect(spark)
+        own_type = dialect.getJDBCType(spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(column.type))
+        kind = own_type.get().databaseTypeDefinition() if own_type.isDefined() else column.type
+        if column.type == "string" and (is_key or column.parent or not own_type.isDefined()):
+            # Few databases can index text of any length, so a key always gets its declared one.
+            kind = f"VARCHAR({column.max_length})"
+        elif column.type.startswith("decimal"):
+            # Where a database has fewer digits, Spark gives up decimals; we keep them and give up range.
+            kind = f"{kind.partition(',')[0]},{column.type.partition(',')[2]}"
+        return f"{dialect.quoteIdentifier(column.name)} {kind}" + (" NOT NULL" if is_key or column.required else "")
+
+    def create_statement(self, spark: SparkSession, spec: TableSpec) -> str:
+        """The table with its required columns, primary key and foreign keys, in this database's dialect."""
+        quoted = self._dialect(spark).quoteIdentifier
+        parts = [self._column_definition(spark, column, column.name in spec.primary_key) for column in spec.fields]
+        if spec.primary_key:
+            parts.append(f"PRIMARY KEY ({', '.join(map(quoted, spec.primary_key))})")
+        for key, parent in spec.foreign_keys.items():
+            parts.append(f"FOREIGN KEY ({quoted(key)}) REFERENCES {self._relation(parent)} ({quoted(key)})")
+        return f"CREATE TABLE {self._relation(spec.name)} ({', '.join(parts)})"
+
+    def create_or_empty(self, spark: SparkSession, specs: Sequence[TableSpec]) -> None:
+        """Leave related tables, given parents first, existing with their keys and empty."""
+        missing = [spec for spec in specs if not self._exists(spark, spec)]
+        with self._transaction(spark) as connection:
+            statement = connection.createStatement()
+            for spec in missing:
+                statement.execute(self.create_statement(spark, spec))
+            for spec in reversed(specs):
+                statement.execute(f"DELETE FROM {self._relation(spec.name)}")
+
+    def _write(self, spec: TableSpec, rows: DataFrame, mode: str) -> None:
+        writer = rows.select(spec.columns).write.format("jdbc").mode(mode)
         writer.options(
             url=self.url,
-            dbtable=self._relation(spec),
+            dbtable=self._relation(spec.name),
             truncate=True,
             batchsize=self.batch_rows,
             numPartitions=self.connections,
             **self.options,
         ).save()
+
+    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Bulk-insert rows, which the database checks against the table's constraints."""
+        self._write(spec, rows, "append")
+
+    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Empty a table, keeping its definition where the database can truncate, and bulk-insert rows."""
+        self._write(spec, rows, "overwrite")

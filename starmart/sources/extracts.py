@@ -2,10 +2,12 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import InvalidRequest, SchemaMismatch
+from starmart.session import run_together
 from starmart.sources.database import Database
 from starmart.sources.folders import Folder
 from starmart.sources.spec import TableSpec
@@ -80,13 +82,16 @@ class Extracts:
         """The same source with other rows for some tables, such as one batch of lines."""
         return replace(self, overrides={**self.overrides, **tables})
 
+    def _stored_types(self, table: str) -> dict[str, str]:
+        if table in self.overrides or isinstance(self.origin, Database):
+            return dict(self.read(table).dtypes)
+        return dict(self.spark.read.parquet(f"{self.origin}/{table}.parquet").dtypes)
+
     def verify(self, tables: Iterable[str] = SNAPSHOT_TABLES) -> None:
         """Raise SchemaMismatch before a load, since Spark would read an absent column as all nulls."""
         problems = []
-        for table in tables:
-            from_files = table not in self.overrides and not isinstance(self.origin, Database)
-            rows = self.spark.read.parquet(f"{self.origin}/{table}.parquet") if from_files else self.read(table)
-            found = dict(rows.dtypes)
+        stored = run_together(self.spark, {table: partial(self._stored_types, table) for table in tables})
+        for table, found in stored.items():
             for column in SOURCE_TABLES[table].fields:
                 if column.name not in found:
                     problems.append(f"{table}.{column.name} is absent")

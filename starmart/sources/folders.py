@@ -10,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 class Folder:
     """Listings and small JSON documents in one folder, through Hadoop's file system layer."""
@@ -91,7 +93,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Give a `materialize` whose tables are removed when the block ends."""
     with Folder(spark, shared_folder(spark)).temporary_child() as folder:
         yield partial(materialize, folder=folder)

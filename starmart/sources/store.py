@@ -83,7 +83,7 @@ class Store:
             spec = TableSpec(spec.name, (*spec.fields, Field(split_by, "string")))
         if not folders:
             nothing = [f"cast(null as {field.type}) as {field.name}" for field in spec.fields]
-            return self.spark.range(0).selectExpr(*nothing).limit(0)
+            return self.spark.range(0).selectExpr(*nothing).where("false")
         if split_by:
             reader = reader.option("basePath", f"{self.location}/{_write_of(folders[0])}")
         paths = [f"{self.location}/{folder}" for folder in folders]

@@ -11,8 +11,9 @@ from starmart.functions.dates import date_key
 from starmart.functions.money import net_price
 from starmart.operators.asof import close_periods, daily_versions, join_periods
 from starmart.operators.combine import stack
-from starmart.operators.conform import conform
+from starmart.operators.conform import conform, narrow
 from starmart.sources.extracts import Extracts
+from starmart.sources.spec import TableSpec
 from starmart.warehouse import dimensions, schema
 from starmart.warehouse.settings import Settings
 
@@ -36,23 +37,25 @@ def list_price_periods(extracts: Extracts) -> DataFrame:
     return periods.where("exists").drop("exists")
 
 
-def _lines_with_seller(extracts: Extracts) -> DataFrame:
+def _lines_with_seller(extracts: Extracts, fact: TableSpec) -> DataFrame:
     """The lines of the orders that have a seller, each with its net price and date key."""
     lines = extracts.read("order_line").withColumn("net_price", net_price("unit_price", "discount"))
     headers = extracts.read("order_header").where("seller_id is not null").drop("recorded_at")
-    return lines.join(headers, "order_id").withColumn("date_id", date_key("order_date"))
+    return narrow(lines, fact).join(headers, "order_id").withColumn("date_id", date_key("order_date"))
 
 
 def price_gaps(extracts: Extracts, settings: Settings) -> DataFrame:
     """One row per line with a seller whose list price on the order date is above 0 before rounding."""
-    lines, prices = _lines_with_seller(extracts), list_price_periods(extracts).where("list_price > 0")
+    lines = _lines_with_seller(extracts, schema.FACT_PRICE_GAP)
+    prices = narrow(list_price_periods(extracts).where("list_price > 0"), schema.FACT_PRICE_GAP)
     priced = join_periods(lines, prices, ["product_id"], "order_date", settings.calendar, "inner")
     return conform(priced, schema.FACT_PRICE_GAP)
 
 
 def currency_sales(extracts: Extracts, settings: Settings) -> DataFrame:
     """One row per line with a seller, valued in its order's currency at the rate that the order names."""
-    lines = _lines_with_seller(extracts).join(extracts.read("currency_rate"), "rate_id", "left")
+    lines = _lines_with_seller(extracts, schema.FACT_CURRENCY_SALES)
+    lines = lines.join(extracts.read("currency_rate"), "rate_id", "left")
     defaulted = {
         "currency_id": F.coalesce("to_currency", F.lit(settings.base_currency)),
         "rate": F.coalesce("average_rate", F.lit(1)),

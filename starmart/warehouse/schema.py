@@ -1,5 +1,6 @@
 """The twelve warehouse tables, parents before their children."""
 
+from starmart.errors import InvalidRequest
 from starmart.sources.spec import BY_YEAR, Field, TableSpec
 
 # The key of the member that stands for "none" in a dimension, such as the seller of an online order.
@@ -174,3 +175,10 @@ DIMENSIONS = (
 )
 FACTS = (FACT_PRICE_GAP, FACT_CURRENCY_SALES, FACT_ORDERS)
 TABLES = {spec.name: spec for spec in DIMENSIONS + FACTS}
+
+
+def table(name: str) -> TableSpec:
+    """The table that a user names."""
+    if name not in TABLES:
+        raise InvalidRequest(f"unknown table {name!r}; choose from {', '.join(TABLES)}")
+    return TABLES[name]

@@ -199,7 +199,8 @@ def test_a_planted_cause_of_a_change_is_found_first(spark, tmp_path):
         for key, (order, product) in enumerate(sales)
     ]
     tables = made_up.SHOP | {"order_header": headers, "order_line": lines, "price_history": []}
-    found = price_gap_drivers(spark, made_up.write_tables(tmp_path, **tables), attributes=["color", "territory_name", "status"])
+    source = made_up.write_tables(tmp_path, **tables)
+    found = price_gap_drivers(spark, source, attributes=["color", "territory_name", "status"])
     assert_same_rows(
         found.select("place", "segment", "gap_change", "share_of_change", "share_of_lines", "pricing_effect"),
         [(1, "color = Negro and territory_name = Francia", 495, 1.0, 0.25, 495.0), (2, REMAINDER, 0, 0.0, 0.75, 0.0)],

@@ -105,7 +105,11 @@ def test_restating_turns_the_stored_fact_into_the_one_the_whole_history_gives(sp
 
 
 def test_backdated_prices_add_remove_and_reprice_lines(spark, tmp_path):
-    late = [(3, "2011-01-01", "6", "2014-01-01"), (2, "2012-01-01", "0", "2014-05-01"), (1, "2012-01-01", "99", "2014-05-01")]
+    late = [
+        (3, "2011-01-01", "6", "2014-01-01"),
+        (2, "2012-01-01", "0", "2014-05-01"),
+        (1, "2012-01-01", "99", "2014-05-01"),
+    ]
     tables = made_up.SHOP | {"price_history": made_up.SHOP["price_history"] + late}
     corrections = restate_backdated_prices(spark, made_up.write_tables(tmp_path, **tables))
     assert_same_rows(

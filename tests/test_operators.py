@@ -13,6 +13,7 @@ from starmart.operators import constraints, sliced
 from starmart.operators.asof import join_asof
 from starmart.operators.components import connected_components
 from starmart.operators.conform import conform, inline_rows
+from starmart.operators.constraints import Screening
 from starmart.operators.diff import diff_rows
 from starmart.operators.latest import latest_per_key
 from starmart.operators.lookups import Lookup, flatten_snowflake
@@ -179,10 +180,12 @@ def test_each_row_is_marked_with_the_first_rule_it_breaks(spark):
         ((7, 2, "a", "1"), "orphan.depot_id"),
     ]
     rows = frame(spark, "parcel_id int, depot_id int, label string, fee decimal(19,4)", [row for row, _ in cases])
-    depots = {"depot_id": frame(spark, "depot_id bigint", [(1,)])}
-    marked, key_rules = constraints.with_key_rules(conform(rows, PARCEL), PARCEL, depots)
-    rules = constraints.required_rules(PARCEL) | constraints.fit_rules(PARCEL) | key_rules
-    found = marked.select("parcel_id", constraints.first_problem(rules))
+    screening = (
+        Screening(conform(rows, PARCEL), constraints.required_rules(PARCEL) | constraints.fit_rules(PARCEL))
+        .with_broken_keys(constraints.broken_keys(rows, ["parcel_id"]).drop("row_count"))
+        .with_parent_keys(frame(spark, "depot_id bigint", [(1,)]))
+    )
+    found = screening.rows.select("parcel_id", screening.first_problem())
     assert_same_rows(found, [(row[0], problem) for row, problem in cases])
 
 

@@ -6,13 +6,15 @@ from uuid import uuid4
 import pytest
 
 from starmart.errors import ConcurrentPublish, MissingTable, SchemaMismatch
-from starmart.plans.database_load import load_into_database
+from starmart.plans.database_load import export_warehouse, load_into_database
+from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.table_loads import fact_currency_sales
 from starmart.sources.database import Database
 from starmart.sources.extracts import SOURCE_TABLES, Extracts
 from starmart.sources.folders import materialize, scratch_tables, shared_folder
 from starmart.sources.spec import BY_YEAR, TableSpec
 from starmart.sources.store import Store
+from starmart.warehouse import schema
 from tests import made_up
 from tests.comparing import assert_as_defined, assert_same_rows, rows_of
 from tests.made_up import frame
@@ -142,3 +144,26 @@ def test_an_empty_database_table_reads_as_empty_and_a_missing_column_is_named(sp
     assert database.read(spark, DATED).isEmpty()
     with pytest.raises(SchemaMismatch, match="dated.note"):
         database.read(spark, TableSpec.of("dated", "k bigint, note string"))
+
+
+def test_an_exported_warehouse_is_whole_and_the_database_enforces_its_keys(spark, shop, database):
+    store = refresh_warehouse(spark, shop)
+    for _ in range(2):
+        assert ("fact_currency_sales", 4) in rows_of(export_warehouse(spark, store.location, database))
+    for spec in schema.TABLES.values():
+        assert_same_rows(database.read(spark, spec), rows_of(store.read(spec)))
+    for row, refusal in {(1, "Again", "A", 1): "duplicate key", (7, "Lost", "A", 9): "foreign key"}.items():
+        with pytest.raises(Exception, match=refusal):
+            database.append(schema.DIM_CITY, frame(spark, schema.DIM_CITY.ddl, [row]))
+
+
+def test_a_load_in_which_a_task_committed_twice_is_done_again(spark, shop, database, monkeypatch):
+    replace_rows, repeats = Database.replace, [True, False]
+
+    def replace_with_a_retried_task(target, spec, rows):
+        replace_rows(target, spec, rows)
+        if repeats.pop(0):
+            target.append(spec, rows.where("order_id > 0"))
+
+    monkeypatch.setattr(Database, "replace", replace_with_a_retried_task)
+    assert_as_defined(load_into_database(spark, shop, database), shop, "fact_orders")
