@@ -12,6 +12,7 @@ from pathlib import Path
 from types import UnionType
 from typing import Any, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.cube.sales import CubeSource
@@ -137,7 +138,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = options.job(spark, **_arguments(spark, options))
-    except StarmartError as refusal:
+    except (StarmartError, AnalysisException) as refusal:
         if isinstance(refusal, LoadRefused):
             refusal.report.show(options.show, truncate=False)
         print(f"starmart: {refusal}", file=sys.stderr)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from starmart.cube.cube import Cube
 from starmart.cube.model import Dimension, Model, OnMember, OverAll, Ratio, Role, Sum
 from starmart.cube.tables import CUBE_DIMENSIONS, CUBE_FACTS, DerivedTables, ProcessedTables
+from starmart.errors import InvalidRequest
 from starmart.functions.formats import as_currency, as_percent, as_rate
 from starmart.sources.store import Store
 from starmart.warehouse import schema
@@ -17,6 +18,13 @@ PRICE_GAP = schema.FACT_PRICE_GAP.name
 CURRENCY_SALES = schema.FACT_CURRENCY_SALES.name
 ORDERS = schema.FACT_ORDERS.name
 
+
+def _date_keys_of(year: int | str) -> tuple[int, int]:
+    if not str(year).isdigit():
+        raise InvalidRequest(f"{year!r} is not a year")
+    return int(f"{year}0101"), int(f"{year}1231")
+
+
 _SELLER = Dimension(
     "seller",
     CUBE_DIMENSIONS["seller"].columns,
@@ -39,7 +47,7 @@ _DATE = Dimension(
         "month_name": "month_number",
         "day_name": "weekday_number",
     },
-    key_ranges={"year": lambda year: (int(year) * 10000 + 101, int(year) * 10000 + 1231)},
+    key_ranges={"year": _date_keys_of},
     grows=False,
     lists_unknown=True,
 )

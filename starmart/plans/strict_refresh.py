@@ -41,10 +41,10 @@ def _audit(drafts: Mapping[TableSpec, DataFrame], spec: TableSpec, keep: Keep) -
     screening = Screening(rows, required_rules(spec))
     if spec.primary_key:
         broken = broken_keys(rows, spec.primary_key).drop("row_count")
-        screening = screening.with_broken_keys(keep(broken) if spec.partitioning else broken)
+        screening = screening.with_broken_keys(keep(broken) if spec in schema.ORDER_TABLES else broken)
     for key, name in spec.foreign_keys.items():
         parent = schema.TABLES[name]
-        if spec.partitioning and parent in _GROWING_PARENTS:
+        if spec in schema.ORDER_TABLES and parent in _GROWING_PARENTS:
             screening = screening.with_missing_keys(keep(missing_keys(rows, key, drafts[parent])))
         else:
             screening = screening.with_parent_keys(drafts[parent].select(key).distinct())

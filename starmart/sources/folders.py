@@ -10,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.errors import InvalidRequest
+
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -18,6 +20,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
+        if set(self.location) & set("*?[]{}\\"):
+            raise InvalidRequest(f"Spark would read {self.location} as a pattern; choose a plainer name")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path_class(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.sources.database import Database
 from starmart.sources.extracts import Extracts
 from starmart.sources.spec import TableSpec
+from starmart.sources.store import Store
 from starmart.warehouse import dimensions, facts, schema
 from starmart.warehouse.settings import Settings
 
@@ -51,5 +52,10 @@ class WarehouseBuild:
         """The same build with other rows for some source tables."""
         return WarehouseBuild(self.extracts.replacing(**tables), self.settings)
 
+    def as_stored_in(self, store: Store) -> "WarehouseBuild":
+        """The same source under the settings that a stored warehouse was refreshed with, if it records any."""
+        recorded = store.notes.get("settings")
+        return WarehouseBuild(self.extracts, Settings.from_json(recorded)) if recorded else self
+
 
 Source = str | Database | WarehouseBuild

@@ -174,6 +174,8 @@ DIMENSIONS = (
     DIM_ORDER,
 )
 FACTS = (FACT_PRICE_GAP, FACT_CURRENCY_SALES, FACT_ORDERS)
+# The large tables, whose rows belong to an order.
+ORDER_TABLES = (DIM_ORDER, *FACTS)
 TABLES = {spec.name: spec for spec in DIMENSIONS + FACTS}
 
 

@@ -39,3 +39,16 @@ def test_a_refused_load_prints_its_audit_and_fails(odd, location, capsys):
     assert "orphan_rows" in printed.out and "break the warehouse's rules" in printed.err
     assert main(["create_warehouse", "--location", location]) == 1
     assert main(["create_warehouse", "--location", location, "--replace"]) == 0
+
+
+@pytest.mark.parametrize(
+    ("options", "message"),
+    [
+        ("--where year=abc", "'abc' is not a year"),
+        ("--where year=2012 --without year=2013", "either keep or drop"),
+        ("--source /no/such/folder", "Path does not exist"),
+    ],
+)
+def test_a_mistake_is_explained_in_a_line(shop, capsys, options, message):
+    assert main(["adhoc_cube_query", "--source", shop, *options.split()]) == 1
+    assert message in capsys.readouterr().err

@@ -6,17 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.errors import LocationInUse
+from starmart.incremental.checked import refresh_changed_orders
 from starmart.incremental.history import status_periods
 from starmart.incremental.lines import append_currency_sales, reload_year, restate_backdated_prices
 from starmart.incremental.orders import merge_order_changes, propagate_order_changes
 from starmart.incremental.status_totals import incremental_cube_totals
+from starmart.plans.refresh import refresh_warehouse
+from starmart.plans.rejection import load_report, read_rejected
 from starmart.plans.table_loads import dim_order, fact_currency_sales, fact_price_gap
+from starmart.sources.extracts import SOURCE_TABLES
 from starmart.sources.store import Store
 from starmart.warehouse import schema
 from starmart.warehouse.build import WarehouseBuild
 from tests import made_up
 from tests.comparing import assert_as_defined, assert_same_rows, defined_rows, rows_of
-from tests.made_up import change
+from tests.made_up import change, frame
 from tests.stopping import stopped_at_publish
 
 
@@ -61,6 +65,19 @@ def test_propagating_changes_twice_changes_nothing_more(spark, odd, location):
     assert_as_defined(propagate_order_changes(spark, odd, location), odd, "propagate_order_changes")
 
 
+@pytest.mark.parametrize("tables", ["medium", "odd"])
+def test_refreshing_changed_orders_equals_a_full_refresh_of_the_changed_headers(spark, request, location, tables):
+    source = request.getfixturevalue(tables)
+    headers = frame(spark, SOURCE_TABLES["order_header"].ddl, defined_rows(source, "changed_headers"))
+    expected = refresh_warehouse(spark, WarehouseBuild.of(spark, source).replacing(order_header=headers))
+    refresh_changed_orders(spark, source, location)
+    assert_same_rows(refresh_changed_orders(spark, source, location), rows_of(load_report(expected)))
+    store = Store(spark, location)
+    for spec in schema.ORDER_TABLES:
+        assert_same_rows(store.read(spec), rows_of(expected.read(spec)))
+        assert_same_rows(read_rejected(store, spec), rows_of(read_rejected(expected, spec)))
+
+
 def entered_before(spark, source, year):
     build = WarehouseBuild.of(spark, source)
     return build.replacing(order_line=build.extracts.read("order_line").where(F.year("recorded_at") < year))

@@ -6,7 +6,8 @@ from starmart.errors import DimensionKeyError, LoadRefused, LocationInUse, Schem
 from starmart.plans.append import AppendOutcome, append_checked
 from starmart.plans.create import create_warehouse
 from starmart.plans.process import process_cube, refresh_and_report
-from starmart.plans.refresh import Refresh, refresh_warehouse, rejected_rows, rejection_reasons
+from starmart.plans.refresh import Refresh, refresh_warehouse, rejection_reasons
+from starmart.plans.rejection import rejected_rows
 from starmart.plans.strict_refresh import refresh_all_or_nothing
 from starmart.plans.table_loads import dim_city, dim_state, fact_orders
 from starmart.quality.checks import foreign_key_violations, primary_key_violations

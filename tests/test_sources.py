@@ -5,7 +5,7 @@ from uuid import uuid4
 
 import pytest
 
-from starmart.errors import ConcurrentPublish, MissingTable, SchemaMismatch
+from starmart.errors import ConcurrentPublish, InvalidRequest, MissingTable, SchemaMismatch
 from starmart.plans.database_load import export_warehouse, load_into_database
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.table_loads import fact_currency_sales
@@ -80,6 +80,11 @@ def test_an_unpublished_table_is_named_in_the_error(spark, location):
         Store(spark, location).read(DATED)
 
 
+def test_a_location_that_reads_as_a_pattern_is_refused(spark, location):
+    with pytest.raises(InvalidRequest):
+        Store(spark, f"{location}[2]")
+
+
 def test_scratch_tables_are_removed_and_their_neighbours_are_not(spark):
     neighbour = materialize(spark.range(2))
     with scratch_tables(spark) as keep:
