@@ -84,7 +84,7 @@ def count_by_rule(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def missing_keys(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """The distinct non-null values of a foreign key that the parent lacks."""
-    return rows.select(column).dropna().distinct().join(parent, column, "left_anti")
+    return rows.select(column).dropna().distinct().join(parent.select(column).distinct(), column, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -72,7 +72,8 @@ class Extracts:
         """A table as a stream of the files that it has and those that arrive later."""
         if isinstance(self.origin, Database):
             raise InvalidRequest("only a folder of extracts can be read as a stream")
-        reader = self.spark.readStream.schema(SOURCE_TABLES[table].ddl)
+        # By default Spark ignores a file that was last modified over a week before the newest one.
+        reader = self.spark.readStream.schema(SOURCE_TABLES[table].ddl).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, while a pattern may match a single file as well.
