@@ -1,5 +1,7 @@
 """How demand moves: over the months in each territory, and with the discount for each product."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,62 +15,78 @@ from starmart.warehouse.build import Source, WarehouseBuild
 # weigh as much as that of all territories together.
 _TREND_CREDIBILITY = 2000
 _SEASON_CREDIBILITY = 1000
+# A month with more than this many times its usual orders is a one-off, such as a bulk import.
+_SPIKE = 1.25
 
+_TERRITORY = ["territory_id"]
 
-def _forecast(months: DataFrame, learning_years: range) -> DataFrame:
-    """Add `forecast_orders` to a gapless table of monthly orders: a straight trend times a seasonal index.
 
-    The slope is fitted between whole years, so the seasons cannot tilt it. Small territories are noisy, and
-    are drawn towards the trend and the seasons of the whole.
-    """
-    territory, same_month = Window.partitionBy("territory_id"), Window.partitionBy("month_id")
-    season, own_season = Window.partitionBy("month"), Window.partitionBy("month", "territory_id")
-    orders, year = F.col("orders"), F.col("year") - sum(learning_years) / len(learning_years)
+def _sum(value: Column | str, keys: Sequence[str]) -> Column:
+    return F.sum(value).over(Window.partitionBy(*keys))
 
-    def learned(value: Column) -> Column:
-        return F.sum(F.when(F.col("year") < learning_years.stop, value))
 
-    def quotient(top: Column, bottom: Column) -> Column:
-        return F.coalesce(F.try_divide(top, bottom), F.lit(0.0))
+def _quotient(top: Column, bottom: Column) -> Column:
+    return F.zeroifnull(F.try_divide(top, bottom))
 
-    slope = quotient(learned(orders * year).over(territory), learned(year * year).over(territory))
-    seen, own = F.col("seen"), F.col("own_trend")
-    pooled = F.sum(own).over(same_month) * quotient(seen, F.sum(seen).over(same_month))
-    trend = (seen * own + _TREND_CREDIBILITY * pooled) / (seen + _TREND_CREDIBILITY)
-    pooled_index = quotient(learned(orders).over(season), learned(F.col("trend")).over(season))
-    index = (learned(orders).over(own_season) + _SEASON_CREDIBILITY * pooled_index) / (
-        learned(F.col("trend")).over(own_season) + _SEASON_CREDIBILITY
+
+def _without_spikes(months: DataFrame) -> DataFrame:
+    """Scale `past` down in months whose total stands far above what its year and its season suggest."""
+    total, level = F.col("total"), F.col("level")
+    usual = level * F.median(F.try_divide(total, level)).over(Window.partitionBy("month"))
+    return (
+        months.withColumn("total", _sum("past", ["month_id"]))
+        .withColumn("level", F.median(total).over(Window.partitionBy("year")))
+        .withColumn("past", F.col("past") * F.least(F.lit(1.0), F.try_divide(_SPIKE * usual, total)))
     )
+
+
+def _with_trend(months: DataFrame, years: range) -> DataFrame:
+    """Add `trend`: a straight line through the `past` of whole years, so that the seasons cannot tilt it."""
+    past, year = F.col("past"), F.col("year") - sum(years) / len(years)
+    seen, own = F.col("seen"), F.col("own_trend")
+    slope = _quotient(_sum(past * year, _TERRITORY), _sum(F.when(past.isNotNull(), year * year), _TERRITORY))
+    pooled = _sum(own, ["month_id"]) * _quotient(seen, _sum(seen, ["month_id"]))
+    blended = (seen * own + _TREND_CREDIBILITY * pooled) / (seen + _TREND_CREDIBILITY)
     return (
-        months.withColumns({"seen": learned(orders).over(territory), "slope": slope})
-        .where(seen > 0)
-        .withColumn(
-            "own_trend", seen / (12 * len(learning_years)) + F.col("slope") * (year + (F.col("month") - 6.5) / 12)
-        )
-        .withColumn("trend", F.greatest(trend, F.lit(0.0)))
-        .withColumn("forecast_orders", F.col("trend") * index)
+        months.withColumn("seen", _sum(past, _TERRITORY))
+        .withColumn("own_trend", seen / (12 * len(years)) + slope * (year + (F.col("month") - 6.5) / 12))
+        .withColumn("trend", F.greatest(blended, F.lit(0.0)))
     )
 
 
+def _seasonal_index() -> Column:
+    """How a calendar month's past orders compare with the trend."""
+    expected, own = F.when(F.isnotnull("past"), F.col("trend")), [*_TERRITORY, "month"]
+    pooled = _quotient(_sum("past", ["month"]), _sum(expected, ["month"]))
+    return (_sum("past", own) + _SEASON_CREDIBILITY * pooled) / (_sum(expected, own) + _SEASON_CREDIBILITY)
+
+
 def territory_order_forecast(
     spark: SparkSession, source: CubeSource, year: int = 2014, months_ahead: int = 6, years_back: int = 3
 ) -> DataFrame:
     """Forecast each territory's orders in the first months of a year from the years before it.
 
+    The model is a trend times a seasonal index, both drawn towards those of all territories where one is small.
     The actual orders and those of the same month a year earlier stand beside the forecast, to judge it by.
     """
     if not 1 <= months_ahead <= 12 or years_back < 1:
         raise InvalidRequest("forecast 1 to 12 months from at least one year")
-    learning_years = range(year - years_back, year)
-    month_ids = month_keys(learning_years) + month_keys([year])[:months_ahead]
-    cells = open_cube(spark, source).query(["real_orders"], ["territory_id", "month_id"], {"month_id": month_ids})
-    months = fill_gaps(cells, ["territory_id"], "month_id", month_ids, "real_orders").selectExpr(
-        "territory_id", "month_id", "month_id div 100 as year", "month_id % 100 as month", "real_orders as orders"
+    past_years = range(year - years_back, year)
+    month_ids = month_keys(past_years) + month_keys([year])[:months_ahead]
+    cells = open_cube(spark, source).query(["real_orders"], [*_TERRITORY, "month_id"], {"month_id": month_ids})
+    months = fill_gaps(cells, _TERRITORY, "month_id", month_ids, "real_orders").withColumns(
+        {
+            "year": F.expr("month_id div 100"),
+            "month": F.col("month_id") % 100,
+            "past": F.when(F.col("month_id") < year * 100, F.col("real_orders")),
+            "prior_year_orders": F.lag("real_orders", 12).over(Window.partitionBy(_TERRITORY).orderBy("month_id")),
+        }
     )
-    prior_year = F.lag("orders", 12).over(Window.partitionBy("territory_id").orderBy("month_id"))
-    forecast = _forecast(months.withColumn("prior_year_orders", prior_year), learning_years)
+    with_a_past = months.withColumn("seen", _sum("past", _TERRITORY)).where("seen > 0")
+    trends = _with_trend(_without_spikes(with_a_past), past_years)
+    forecast = trends.withColumn("forecast_orders", F.col("trend") * _seasonal_index())
     return forecast.where(F.col("year") == year).selectExpr(
-        "territory_id", "month_id", "orders as actual_orders", "prior_year_orders", "forecast_orders"
+        "territory_id", "month_id", "real_orders as actual_orders", "prior_year_orders", "forecast_orders"
     )
 
 

@@ -106,8 +106,7 @@ class Screening:
     def with_broken_keys(self, keys: DataFrame) -> "Screening":
         """Add the rule 'broken_key': the row's primary key is one of `keys` or has a null part."""
         rows, listed = self._marked(keys)
-        rule = {("broken_key", "-".join(keys.columns)): listed | _has_null(keys.columns)}
-        return Screening(rows, self.rules | rule)
+        return Screening(rows, self.rules | {("broken_key", "primary"): listed | _has_null(keys.columns)})
 
     def with_missing_keys(self, keys: DataFrame) -> "Screening":
         """Add the rule 'orphan': the row's foreign key is one of `keys`."""

@@ -6,11 +6,7 @@ WITH parents AS (
     SELECT r.table_name,
         coalesce(
             'null.' || missing, 'too_long.' || list_any_value(too_long), 'overflow.' || list_any_value(overflow),
-            CASE
-                WHEN k.key_text IS NULL THEN NULL
-                WHEN r.table_name = 'fact_price_gap' THEN 'broken_key.product_id-seller_id-order_id'
-                ELSE 'broken_key.' || replace(r.table_name, 'dim_', '') || '_id'
-            END,
+            if(k.key_text IS NULL, NULL, 'broken_key.primary'),
             'orphan.' || CASE
                 WHEN 'dim_country:' || country_id NOT IN (FROM parents) THEN 'country_id'
                 WHEN 'dim_state:' || state_id NOT IN (FROM parents) THEN 'state_id'

@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starmart.plans.process import write_cube
+from starmart.plans.refresh import refresh_warehouse
 from starmart.session import build_session
 from tests import made_up
 
@@ -55,6 +57,12 @@ def shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("shop"), **made_up.SHOP)
 
 
+@pytest.fixture(scope="session")
+def shop_cube(spark: SparkSession, shop: str) -> str:
+    """The folder of the shop's processed cube."""
+    return write_cube(spark, shop, refresh_warehouse(spark, shop).location).location
+
+
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables full of nulls, ties, dangling ids and values at the edge of their types."""

@@ -179,6 +179,14 @@ def test_the_forecast_beats_last_year_without_seeing_this_one(spark, request, si
     assert_same_rows(territory_order_forecast(spark, past), [(*row[:2], 0, *row[3:]) for row in rows])
 
 
+def test_a_third_of_all_orders_on_one_day_does_not_derail_the_forecast(spark, medium):
+    build = WarehouseBuild.of(spark, medium)
+    piled_up = F.expr("if(order_id % 3 = 0, date'2013-03-03', order_date)")
+    spiked = build.replacing(order_header=build.extracts.read("order_header").withColumn("order_date", piled_up))
+    rows = rows_of(territory_order_forecast(spark, spiked))
+    assert sum(row[4] for row in rows) == pytest.approx(sum(row[2] for row in rows), rel=0.15)
+
+
 def test_the_forecast_lists_the_territories_with_a_past_and_never_goes_negative(spark, tmp_path):
     dated = [("2011-03-01", 1)] * 90 + [("2013-02-01", 99), ("2014-02-01", 99), ("2014-02-02", 2)]
     headers = [(key, day, seller) for key, (day, seller) in enumerate(dated)]

@@ -8,19 +8,16 @@ from starmart.cube.filters import excluding
 from starmart.cube.sales import CURRENCY_SALES, ORDERS, PRICE_GAP, open_cube
 from starmart.errors import InvalidRequest
 from starmart.operators.totals import rollup_of, subsets_of
-from starmart.plans.process import write_cube
-from starmart.plans.refresh import refresh_warehouse
 from starmart.reports.across_facts import adhoc_cube_query
 from starmart.reports.members import ordered_members
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of
 
 
-@pytest.fixture(scope="module", params=["from the source", "processed"])
-def cube(request, spark, shop):
-    if request.param == "processed":
-        return open_cube(spark, write_cube(spark, shop, refresh_warehouse(spark, shop).location).location)
-    return open_cube(spark, shop)
+@pytest.fixture(scope="module", params=["shop", "shop_cube"])
+def cube(request, spark):
+    """The same cube, straight from the source and as processed."""
+    return open_cube(spark, request.getfixturevalue(request.param))
 
 
 def test_grand_totals_of_all_twenty_four_measures(cube):

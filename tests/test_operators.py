@@ -174,9 +174,9 @@ def test_each_row_is_marked_with_the_first_rule_it_breaks(spark):
         ((3, 1, None, "1"), "null.label"),
         ((4, 1, "abc ", "1"), "too_long.label"),
         ((5, 1, "a", "99.995"), "overflow.fee"),
-        ((6, 1, "a", "1"), "broken_key.parcel_id"),
-        ((6, 2, "a", "1"), "broken_key.parcel_id"),
-        ((None, 1, "a", "1"), "broken_key.parcel_id"),
+        ((6, 1, "a", "1"), "broken_key.primary"),
+        ((6, 2, "a", "1"), "broken_key.primary"),
+        ((None, 1, "a", "1"), "broken_key.primary"),
         ((7, 2, "a", "1"), "orphan.depot_id"),
     ]
     rows = frame(spark, "parcel_id int, depot_id int, label string, fee decimal(19,4)", [row for row, _ in cases])

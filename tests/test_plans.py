@@ -4,7 +4,7 @@ import pytest
 
 from starmart.errors import DimensionKeyError, LoadRefused, LocationInUse, SchemaMismatch
 from starmart.plans.append import AppendOutcome, append_checked
-from starmart.plans.create import create_warehouse
+from starmart.plans.create import create_warehouse, scan_warehouse, unused_folders
 from starmart.plans.process import process_cube, refresh_and_report
 from starmart.plans.refresh import Refresh, refresh_warehouse, rejection_reasons
 from starmart.plans.rejection import rejected_rows
@@ -52,7 +52,10 @@ def test_an_existing_warehouse_is_replaced_only_when_asked(spark, shop, location
 
 def test_loading_a_table_again_replaces_it(spark, shop, empty, location):
     fact_orders(spark, shop, location)
-    assert fact_orders(spark, empty, location).count() == 6
+    assert unused_folders(spark, location).isEmpty()
+    fact_orders(spark, empty, location)
+    assert scan_warehouse(spark, location, "fact_orders").count() == 6
+    assert unused_folders(spark, location).count() == 1
 
 
 def test_a_rejected_city_takes_its_seller_orders_and_facts_along(spark, long_city, location):

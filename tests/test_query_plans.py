@@ -7,8 +7,6 @@ import pytest
 from starmart.cli import jobs
 from starmart.cube.sales import open_cube
 from starmart.incremental.feed import winning_changes
-from starmart.plans.process import write_cube
-from starmart.plans.refresh import refresh_warehouse
 from starmart.sources.extracts import SOURCE_TABLES, Extracts
 from starmart.warehouse import schema
 from starmart.warehouse.build import WarehouseBuild
@@ -66,8 +64,8 @@ def test_the_latest_change_is_chosen_in_each_task_before_the_shuffle(spark, shop
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_year_filter_reaches_the_files_of_a_processed_cube(spark, shop, capsys):
-    cube = open_cube(spark, write_cube(spark, shop, refresh_warehouse(spark, shop).location).location)
+def test_a_year_filter_reaches_the_files_of_a_processed_cube(spark, shop_cube, capsys):
+    cube = open_cube(spark, shop_cube)
     plan = plan_of(cube.query(["total_gap"], ["channel"], {"year": 2012, "status": "Enviado"}), capsys)
     (scan,) = scans_of(plan, "cube_fact_price_gap")
     assert "GreaterThanOrEqual(date_id,20120101)" in scan and "EqualTo(status,Enviado)" in scan
