@@ -36,11 +36,9 @@ def approx_distinct_rollup(spark: SparkSession, source: CubeSource, location: st
         *(F.hll_sketch_agg(column, _SKETCH_BITS).alias(name) for name, column in counted.items()),
     )
     stored = Store(spark, location).replace(DISTINCT_SKETCHES, sketches)
-    return stored.rollup(levels).agg(
-        rollup_depth(levels),
-        F.sum("line_count").alias("line_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in counted),
-    ).select("depth", *levels, "line_count", *(f"approx_{name}" for name in counted))
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in counted]
+    cells = stored.rollup(levels).agg(rollup_depth(levels), F.sum("line_count").alias("line_count"), *estimates)
+    return cells.select("depth", *cells.drop("depth").columns)
 
 
 def approx_gap_quantiles(spark: SparkSession, source: CubeSource) -> DataFrame:

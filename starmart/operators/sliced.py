@@ -124,7 +124,11 @@ class SlicedRows:
         return self.marked.join(F.broadcast(ends), "_slice").where(at_an_end)
 
     def with_columns(self, **functions: SlicedFunction) -> "SlicedRows":
-        """Add a column per function. What is broadcast has at most two rows per shuffle partition."""
+        """Add a column per function.
+
+        Only the summaries, at most two per slice, meet in one window and are broadcast. With no keys Spark warns
+        that this window has a single partition, which is harmless at that size.
+        """
         part = [*self.keys, "_slice"]
         across_slices = Window.partitionBy(*self.keys).orderBy("_slice")
         within_slice = Window.partitionBy(*part).orderBy(*self.order)

@@ -59,6 +59,13 @@ def _audit(drafts: Mapping[TableSpec, DataFrame], spec: TableSpec, keep: Keep) -
     return audit.first().asDict()
 
 
+def _audit_all(store: Store, written: Mapping[TableSpec, Folders]) -> list[dict[str, object]]:
+    drafts = {spec: store.read_folders(spec, folders, split_by="misfit") for spec, folders in written.items()}
+    with scratch_tables(store.spark) as keep:
+        audits = run_together(store.spark, {spec: partial(_audit, drafts, spec, keep) for spec in drafts})
+    return list(audits.values())
+
+
 def refresh_all_or_nothing(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Replace the warehouse only if no row breaks a rule, and return the audit of each table.
 
@@ -68,11 +75,9 @@ def refresh_all_or_nothing(spark: SparkSession, source: Source, location: str |
     build.extracts.verify()
     if not store.table_names:
         create_tables(store)
-    specs = schema.TABLES.values()
-    written = run_together(spark, {spec: partial(_write_draft, build, store, spec) for spec in specs})
-    drafts = {spec: store.read_folders(spec, written[spec], split_by="misfit") for spec in specs}
-    with scratch_tables(spark) as keep:
-        audits = list(run_together(spark, {spec: partial(_audit, drafts, spec, keep) for spec in specs}).values())
+    writes = {spec: partial(_write_draft, build, store, spec) for spec in schema.TABLES.values()}
+    written = run_together(spark, writes)
+    audits = _audit_all(store, written)
 
     unclean = [audit["table_name"] for audit in audits if any(audit[name] for name in _VIOLATIONS)]
     if not unclean:

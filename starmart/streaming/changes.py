@@ -116,6 +116,13 @@ def _per_day(activity: DataFrame) -> DataFrame:
     return days.select("order_id", "first_at", "last.*")
 
 
+def _silences(active_days: DataFrame) -> DataFrame:
+    """Each day's last change that leaves its order open, with the time of the order's next change."""
+    resumed_at = F.lead("first_at").over(Window.partitionBy("order_id").orderBy("first_at"))
+    timed = active_days.withColumns({"stalled_since": F.col("changed_at"), "resumed_at": resumed_at})
+    return timed.where("status_code is not null").select(STALLED_ORDERS.columns)
+
+
 def write_stalled_orders(store: Store, days: int, changes: DataFrame) -> dict[TableSpec, Folders]:
     """Work out the silences of the orders in a batch anew, and report watched ones whose time has run out.
 
@@ -124,17 +131,17 @@ def write_stalled_orders(store: Store, days: int, changes: DataFrame) -> dict[Ta
     """
     is_open = (F.col("change_kind") != DELETE) & F.col("status").isin(IN_PROCESS, APPROVED, ON_HOLD)
     activity = {"first_at": F.col("changed_at"), "status_code": F.when(is_open, F.col("status"))}
+    deadline = F.expr(f"stalled_since + interval {24 * days} hours")
     with scratch_tables(store.spark) as keep:
         arrived = keep(_per_day(changes.withColumns(activity)))
         touched = arrived.select("order_id")
+        earlier = store.read(ACTIVE_DAYS).join(touched, "order_id", "left_semi")
+        still_watched = store.read(WATCHED_ORDERS).join(touched, "order_id", "left_anti")
+        candidates = _silences(_per_day(earlier.unionByName(arrived))).unionByName(still_watched)
+
         clock = stack([store.read(FEED_CLOCK), arrived]).agg(F.max("changed_at").alias("changed_at"))
-        history = _per_day(store.read(ACTIVE_DAYS).join(touched, "order_id", "left_semi").unionByName(arrived))
-        resumed_at = F.lead("first_at").over(Window.partitionBy("order_id").orderBy("first_at"))
-        silences = history.withColumns({"stalled_since": F.col("changed_at"), "resumed_at": resumed_at})
-        silences = silences.where("status_code is not null").select(STALLED_ORDERS.columns)
-        silences = silences.unionByName(store.read(WATCHED_ORDERS).join(touched, "order_id", "left_anti"))
-        overdue = F.coalesce("resumed_at", clock.scalar()) > F.expr(f"stalled_since + interval {24 * days} hours")
-        silences = keep(silences.withColumn("overdue", overdue).where("overdue or resumed_at is null"))
+        overdue = F.coalesce("resumed_at", clock.scalar()) > deadline
+        silences = keep(candidates.withColumn("overdue", overdue).where("overdue or resumed_at is null"))
         writes = {
             STALLED_ORDERS: partial(store.write_merged, STALLED_ORDERS, touched, silences.where("overdue")),
             WATCHED_ORDERS: partial(store.write, WATCHED_ORDERS, silences.where("not overdue")),

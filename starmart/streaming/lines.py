@@ -86,7 +86,7 @@ def _pairs(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def write_matches(store: Store, arrivals: DataFrame) -> dict[TableSpec, Folders]:
     """Pair a batch of lines and headers with each other and with the earlier arrivals near them in time.
 
-    An order has one header, so a line that has met it is settled. Only lines that come before it are kept.
+    An order has one header, so a line that has met it is settled. Only the other lines are kept.
     """
     headers = arrivals.where("line_id is null").select(ARRIVED_HEADERS.columns)
     lines = arrivals.where("line_id is not null").select(EARLY_LINES.columns)

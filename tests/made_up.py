@@ -51,7 +51,9 @@ def add_file(folder: Path | str, table: str, rows: Sequence[Row]) -> None:
     files = Path(folder) / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(files.iterdir())):04d}.parquet"
-    pq.write_table(_table(SOURCE_TABLES[table], rows), files / name)
+    # Spark skips names that start with a dot, so a running stream never sees half a file.
+    pq.write_table(_table(SOURCE_TABLES[table], rows), files / f".{name}")
+    (files / f".{name}").rename(files / name)
 
 
 def write_tables(folder: Path, **tables: Sequence[Row]) -> str:

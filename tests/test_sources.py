@@ -1,3 +1,4 @@
+import json
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -5,6 +6,7 @@ from uuid import uuid4
 
 import pytest
 
+from starmart.cli import main
 from starmart.errors import ConcurrentPublish, InvalidRequest, MissingTable, SchemaMismatch
 from starmart.plans.database_load import export_warehouse, load_into_database
 from starmart.plans.refresh import refresh_warehouse
@@ -172,3 +174,11 @@ def test_a_load_in_which_a_task_committed_twice_is_done_again(spark, shop, datab
 
     monkeypatch.setattr(Database, "replace", replace_with_a_retried_task)
     assert_as_defined(load_into_database(spark, shop, database), shop, "fact_orders")
+
+
+def test_the_command_line_reads_connection_settings_from_a_file(spark, shop, database, tmp_path):
+    connection = tmp_path / "connection.json"
+    connection.write_text(json.dumps({"url": database.url, "options": database.options}))
+    database.replace(SOURCE_TABLES["order_header"], Extracts(spark, shop).read("order_header"))
+    assert main(["load_into_database", "--source", str(connection), "--target", str(connection)]) == 0
+    assert_as_defined(database.read(spark, schema.FACT_ORDERS), shop, "fact_orders")

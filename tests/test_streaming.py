@@ -1,5 +1,7 @@
 """Streams end at the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from random import Random
 
@@ -93,3 +95,27 @@ def test_a_stream_refuses_to_start_on_another_job_s_rows(spark, shop, location):
     fact_currency_sales(spark, shop, location)
     with pytest.raises(LocationInUse):
         stream_currency_sales(spark, shop, location)
+
+
+def test_a_paced_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, location):
+    source = made_up.write_tables(tmp_path, order_change=[change(1, 1, "2014-10-01")])
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while Store(spark, location).notes.get("landing_stream", {}).get("batch") != number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_hourly_order_changes, spark, source, location, Pace("1 second"))
+        try:
+            wait_for_batch(0)
+            made_up.add_file(source, "order_change", [change(1, 1, "2014-10-01"), change(2, 1, "2014-10-01T00:59")])
+            wait_for_batch(1)
+        finally:
+            # The stream may not have started yet when a check fails, so keep looking until its job has ended.
+            while not running.done():
+                for query in spark.streams.active:
+                    query.stop()
+                time.sleep(0.2)
+    assert_same_rows(running.result(), [(datetime(2014, 10, 1), "U", 2, 0, 0)])
