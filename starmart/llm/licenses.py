@@ -71,7 +71,9 @@ def _passages(files: DataFrame, telling: Sequence[str]) -> DataFrame:
     return suspects.select(*_FILE, F.xxhash64("text").alias("text_hash"), candidates.alias("passage", "terms"))
 
 
-def match_templates(files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.8) -> DataFrame:
+def match_templates(
+    files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.8
+) -> DataFrame:
     """`doc_id`, `path`, `license` and `similarity` of each file's best match, if it reaches `min_similarity`.
 
     A term that no template has counts against a match with the templates' mean IDF. Of equal matches the first licence
@@ -125,7 +127,9 @@ def _nearest_licenses(files: DataFrame, matches: DataFrame) -> DataFrame:
     return covered.groupBy("directory").agg(F.max_by("grant", "depth").alias("inherited"))
 
 
-def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.8) -> DataFrame:
+def scan_licenses(
+    files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.8
+) -> DataFrame:
     """For each row of `doc_id`, `path` and `text`: `license`, `similarity`, `origin` and the `evidence_path`.
 
     `origin` is 'license_file' or 'notice' for a match in the file itself and 'inherited' otherwise. All four are null

@@ -25,7 +25,9 @@ _PIECES = pa.schema(
 _PIECES_AT_ONCE = 1024
 
 
-def token_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0, tokenizer_file: str | None = None) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, capacity: int = 2048, end_id: int = 0, tokenizer_file: str | None = None
+) -> DataFrame:
     """Each document's ids and `end_id`, as rows of `doc_id`, `piece`, `start`, `length` and `ids`.
 
     `ids` holds little-endian unsigned 32-bit numbers. Only a document over `capacity` is cut: its first piece takes

@@ -44,7 +44,7 @@ def enumerate_patterns(total: int, depth: int, largest: int) -> Iterator[tuple[i
 def fit_repeats(patterns: np.ndarray, demand: np.ndarray) -> dict[int, float]:
     """The positive repeats, by pattern number, that come closest to the demand for each length from 1 on.
 
-    This is Lawson and Hanson's active set method. It uses at most one pattern per length, so little is lost in rounding.
+    Lawson and Hanson's active set method uses at most one pattern per length, so little is lost in rounding.
     """
     chosen, repeats = np.empty(0, np.int64), np.empty(0)
     uses, gram = np.empty((0, len(demand))), np.empty((0, 0))

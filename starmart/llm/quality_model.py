@@ -45,6 +45,9 @@ def text_features(text: Column | str) -> Column:
     """The `FEATURES` of a whole text: logarithms of sizes and square roots of shares, which evens out their spread."""
     members = np.array([[chr(byte) in chosen for byte in range(256)] for chosen in _CHARACTER_CLASSES], np.int64)
 
+    def repeated_share(items: list) -> float:
+        return (len(items) - len(set(items))) / (len(items) + _DAMPING_WORDS)
+
     def measure(content: bytes) -> list[float]:
         words, lines = content.split(), [line for line in content.split(b"\n") if line.strip()]
         windows = list(zip(words, words[1:], words[2:], strict=False))
@@ -55,7 +58,7 @@ def text_features(text: Column | str) -> Column:
             log((len(content) + 6 * _DAMPING_WORDS) / size),
             log(size / (len(lines) + 1)),
             *(sqrt(count / size) for count in characters.tolist()),
-            *(sqrt((len(items) - len(set(items))) / (len(items) + _DAMPING_WORDS)) for items in (words, windows, lines)),
+            *(sqrt(repeated_share(items)) for items in (words, windows, lines)),
         ]
 
     @F.arrow_udf("array<double>")
@@ -78,12 +81,12 @@ class Gaussian:
         return np.linalg.cholesky(self.covariance)
 
     def log_density(self, features: str) -> Column:
-        """Up to a constant. The inverse factor goes into the plan as literals, so a row costs one triangular product."""
-        whitening = np.linalg.inv(self.cholesky)
-        squares = []
-        for axis, (weights, centre) in enumerate(zip(whitening.tolist(), (whitening @ self.mean).tolist(), strict=True)):
+        """Up to a constant. The inverse factor is part of the plan, so a row costs one triangular product."""
+        whitening, squares = np.linalg.inv(self.cholesky), []
+        centres = (whitening @ self.mean).tolist()
+        for axis, weights in enumerate(whitening.tolist()):
             whitened = " + ".join(f"{weights[index]!r}D * {features}[{index}]" for index in range(axis + 1))
-            squares.append(f"pow({whitened} - ({centre!r}D), 2)")
+            squares.append(f"pow({whitened} - ({centres[axis]!r}D), 2)")
         return -0.5 * F.expr(" + ".join(squares)) - float(np.log(np.diag(self.cholesky)).sum())
 
 

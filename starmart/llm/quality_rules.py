@@ -34,6 +34,9 @@ class Signal:
     least_spread: float
     two_sided: bool = False
 
+    def is_outside(self, limits: Column) -> Column:
+        return ~F.expr(self.ratio).between(limits["low"], limits["high"])
+
 
 SIGNALS = (
     Signal("word_length", "try_divide(word_chars, n_words)", 0.3, two_sided=True),
@@ -63,7 +66,10 @@ def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key, by which they sort first, is also another's."""
 
     def beside_their_like(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+        def has_twin(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return bind(F.sort_array(items), beside_their_like)
 
@@ -79,7 +85,8 @@ def _repeat_words(words: Column) -> Column:
 
     def spelled(window: Column) -> Column:
         start = window.bitwiseAND((1 << _START_BITS) - 1).cast("int")
-        return F.struct(F.concat_ws(" ", words[start], words[start + 1], words[start + 2]).alias("text"), start.alias("start"))
+        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(3)))
@@ -115,7 +122,7 @@ def text_statistics(text: Column | str) -> Column:
 
 
 def adaptive_limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """A struct `limits` per language and source, per language and for the corpus, which `depth` 2, 1 and 0 tell apart."""
+    """A struct `limits` per language and source, per language and for the corpus: at `depth` 2, 1 and 0."""
     limits = []
     for signal in rules.signals:
         quartiles = F.percentile_approx(F.expr(signal.ratio), [0.25, 0.75], rules.sketch_accuracy)
@@ -123,7 +130,8 @@ def adaptive_limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
         low = quartiles[0] - reach if signal.two_sided else F.lit(0.0)
         limits.append(F.struct(low.alias("low"), (quartiles[1] + reach).alias("high")).alias(signal.name))
     depth = len(GROUP) - F.bit_count(F.grouping_id())
-    groups = measured.rollup(*GROUP).agg(depth.alias("depth"), F.count("*").alias("n"), F.struct(*limits).alias("limits"))
+    summary = [depth.alias("depth"), F.count("*").alias("n"), F.struct(*limits).alias("limits")]
+    groups = measured.rollup(*GROUP).agg(*summary)
     return groups.where((F.col("n") >= rules.min_group) | (F.col("depth") == 0))
 
 
@@ -150,10 +158,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     corpus = limits.where("depth = 0").select("limits").scalar()
     limited = limited.withColumn("limits", F.coalesce(*(f"limits_{depth}" for depth in depths), corpus))
 
-    failures = [
-        F.when(F.expr(f"{signal.ratio} not between limits.{signal.name}.low and limits.{signal.name}.high"), signal.name)
-        for signal in rules.signals
-    ]
+    failures = [F.when(signal.is_outside(F.col("limits")[signal.name]), signal.name) for signal in rules.signals]
     judged = limited.select(*measured.columns, F.array_compact(F.array(*failures)).alias("failed_signals"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_signals") == 0))
 

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from starmart.errors import InvalidRequest
 from starmart.llm.batches import Batches, rows_of
 from starmart.llm.frames import DOCUMENT_KEY, document_order, keyed, unboxed, utf8
-from starmart.operators.combine import join_null_safe, join_skewed
+from starmart.operators.combine import join_skewed
 from starmart.operators.components import connected_components
 from starmart.sources.folders import materialize, scratch_tables
 
@@ -69,7 +69,8 @@ def _tiles(prints: DataFrame, masks: list[int], block_size: int) -> DataFrame:
     members = members.withColumn("shard", F.expr("xxhash64(mask, fingerprint & mask)"))
     sizes = members.groupBy("shard").count().where("count > 1")
     blocks = F.ceil(F.col("count") / block_size)
-    met = join_skewed(members, sizes, ["shard"], "inner").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    met = join_skewed(members, sizes, ["shard"], "inner").withColumn("other", every_block)
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     tile = F.xxhash64("shard", F.least(own, "other"), F.greatest(own, "other"))
     return met.select(tile.alias("tile"), "mask", "fingerprint")

@@ -4,7 +4,8 @@ WITH rules(verdict, rule_host, rule_path) AS (
         ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
 ), parsed AS (
     SELECT page_id,
-        translate(regexp_extract(url, '://([^/?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        translate(regexp_extract(url, '://([^/?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS host,
         regexp_extract(url, '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )

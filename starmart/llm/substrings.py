@@ -91,7 +91,8 @@ def _suspect_passages(docs: DataFrame, window: int, seed_words: int) -> DataFram
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             rows, starts, passages = [], [], []
-            for row, ((text,), windows) in enumerate(zip(rows_of(batch["text"]), lists_of(batch["spans"]), strict=True)):
+            documents = zip(rows_of(batch["text"]), lists_of(batch["spans"]), strict=True)
+            for row, ((text,), windows) in enumerate(documents):
                 words = text.split()
                 suspect = _covered(max(len(words) - window + 1, 0), windows)
                 borders = np.flatnonzero(np.diff(suspect, prepend=False, append=False))

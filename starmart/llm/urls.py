@@ -112,7 +112,8 @@ def _allow_probability(scored: DataFrame) -> Column:
     """A logistic curve over `score`, from the held-out scores of each verdict as Gaussians of one variance."""
     held_out = F.when(F.col("held_out"), F.col("score"))
     moments = [F.count(held_out).alias("n"), F.avg(held_out).alias("mean"), F.var_pop(held_out).alias("variance")]
-    classes = scored.where("verdict is not null").groupBy("verdict").agg(F.bool_and("held_out").alias("unlearnt"), *moments)
+    unlearnt = F.bool_and("held_out").alias("unlearnt")
+    classes = scored.where("verdict is not null").groupBy("verdict").agg(unlearnt, *moments)
     found = {row.verdict: row for row in classes.collect() if not row.unlearnt}
     if len(found) < len(VERDICTS):
         return F.lit(1.0)

@@ -25,13 +25,14 @@ def longest_wording(name: str) -> str:
 def test_files_take_their_own_notice_or_the_nearest_licence_file(spark):
     mit = f"Copyright 2020 Ann Example\nAll rights reserved.\n\n{longest_wording('MIT')}"
     header = indent(f"A small tool.\n\n{longest_wording('GPL-2.0')}\n", "# ", lambda line: True)
+    title = "Apache License\nVersion 2.0, January 2004"
     tree = {
         "app/LICENSE": (mit, "MIT", "license_file", "app/LICENSE"),
         "app/main.py": (prose(1, 50), "MIT", "inherited", "app/LICENSE"),
         "app/a/b/c/deep.py": (None, "MIT", "inherited", "app/LICENSE"),
         "app/a/tool.py": (f"{header}\n{prose(2, 500)}", "GPL-2.0", "notice", "app/a/tool.py"),
         "app/a/LICENSE": ("Ask us.", "MIT", "inherited", "app/LICENSE"),
-        "app/v/Copying.md": ("Apache License\nVersion 2.0, January 2004", "Apache-2.0", "license_file", "app/v/Copying.md"),
+        "app/v/Copying.md": (title, "Apache-2.0", "license_file", "app/v/Copying.md"),
         "app/v/x/lib.c": ("", "Apache-2.0", "inherited", "app/v/Copying.md"),
         "app/v/own.c": (f"{prose(3, 9000)}\nALL RIGHTS RESERVED", "LicenseRef-Proprietary", "notice", "app/v/own.c"),
         "app2/licensed.py": ("She keeps a driving license under the mat at MIT.", None, None, None),
@@ -53,7 +54,8 @@ def test_pruned_cosines_match_brute_force(spark):
         weights = {term: (1 + log(count)) * idf.get(term, mean) for term, count in Counter(text.split()).items()}
         return Counter({term: weight / hypot(*weights.values()) for term, weight in weights.items()})
 
-    best = [max(sum(vector(text)[term] * vector(one.text)[term] for term in idf) for one in templates) for text in texts]
+    known = [vector(template.text) for template in templates]
+    best = [max(sum(vector(text)[term] * one[term] for term in idf) for one in known) for text in texts]
     files = spark.createDataFrame([(number, "file", text) for number, text in enumerate(texts)], FILES)
     found = dict(match_templates(files, templates, 0.6).select("doc_id", "similarity").collect())
     assert found == pytest.approx({number: cosine for number, cosine in enumerate(best) if cosine >= 0.6})
@@ -69,11 +71,13 @@ def test_the_sample_corpus_has_exactly_its_notices_found(spark, medium):
     }
     noticed = {doc_id: re.search("|".join(phrases), text or "") for doc_id, text in stored_texts(medium).items()}
     scanned = scan_licenses(read_table(spark, medium).withColumn("path", F.lit("file")))
-    assert_same_rows(scanned.select("doc_id", "license"), [(n, found and phrases[found[0]]) for n, found in noticed.items()])
+    expected = [(doc_id, found and phrases[found[0]]) for doc_id, found in noticed.items()]
+    assert_same_rows(scanned.select("doc_id", "license"), expected)
 
 
 def test_odd_rows_inherit_from_the_top_and_ties_go_by_name(spark, odd_docs):
-    grants = [(None, "LICENSE-b", "Released under the MIT License."), *[(None, "LICENSE-c", "Released under the ISC License.")] * 2]
+    named = [("LICENSE-b", "MIT"), ("LICENSE-c", "ISC"), ("LICENSE-c", "ISC")]
+    grants = [(None, path, f"Released under the {name} License.") for path, name in named]
     files = odd_docs.withColumn("path", F.lit("/a//b")).unionByName(spark.createDataFrame(grants, FILES), True)
     found = scan_licenses(files).select("doc_id", "license")
     assert_same_rows(found, [(None, "MIT"), (None, "ISC"), (None, "ISC"), *((row[0], "ISC") for row in ODD)])

@@ -14,7 +14,8 @@ from tests.llm.stated import assert_as_stated
 
 
 def test_excess_is_reshared_until_no_target_is_above_its_ceiling(spark):
-    sizes = spark.createDataFrame([("B", 10), ("a", 100), ("é", 1000), (None, 890), ("ü", None)], "source string, n int")
+    rows = [("B", 10), ("a", 100), ("é", 1000), (None, 890), ("ü", None)]
+    sizes = spark.createDataFrame(rows, "source string, n int")
     rates = source_rates(sizes, (5, 2, 1), share=1.5, size=F.col("n")).select("source", "weight", "target", "rate")
     expected = [("B", 5.0, 20.0, 2.0), ("a", 2.0, 200.0, 2.0), ("é", 1.0, 1000.0, 1.0), ("ü", 5.0, 0.0, 0.0)]
     assert_same_rows(rates, [*expected, (None, 2.0, 1780.0, 2.0)])

@@ -73,7 +73,8 @@ def test_the_sample_corpus_is_packed_whole_and_tightly(spark, medium):
 
 
 def test_odd_rows_survive_a_round_trip_through_sequences(odd_docs):
-    tokenizer, packed = Tokenizer.from_str(read_tokenizer()), pack_pieces(token_pieces(odd_docs, 100, end_id=50256), 100)
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    packed = pack_pieces(token_pieces(odd_docs, 100, end_id=50256), 100)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
     pieces, restored = packed.collect(), defaultdict(dict)
     for piece in pieces:
@@ -87,7 +88,8 @@ def test_odd_rows_survive_a_round_trip_through_sequences(odd_docs):
 
 @pytest.mark.parametrize("capacity", [7, 1030])
 def test_a_hot_length_of_equal_rows_keeps_its_columns_and_reruns_agree(spark, capacity):
-    pieces = with_clashes(spark.range(3000).selectExpr(f"if(id % 2 = 0, 3, id % {capacity} + 1) as length", "'old' as offset"))
+    length = f"if(id % 2 = 0, 3, id % {capacity} + 1) as length"
+    pieces = with_clashes(spark.range(3000).selectExpr(length, "'old' as offset"))
     packed = pack_pieces(pieces, capacity)
     assert packed.columns == [*pieces.columns, "sequence_id"] and packed.count() == 3000
     count_sequences(packed.collect(), capacity)

@@ -23,7 +23,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     _, filtered, unique, cut, mixed = (result.collect() for result in results)
     assert sorted(row.doc_id for row in filtered) == [*range(40), *range(42, 47)]
     assert sorted(row.doc_id for row in unique) == [*range(40), 42, 45, 46]
-    assert [(row.doc_id, row.text, row.n_chars) for row in set(cut) - set(unique)] == [(46, prose(46, 70), len(prose(46, 70)))]
+    shortened = [(row.doc_id, row.text, row.n_chars) for row in set(cut) - set(unique)]
+    assert shortened == [(46, prose(46, 70), len(prose(46, 70)))]
     copies = Counter(row.doc_id for row in mixed)
     assert set(mixed) <= set(cut) and all(copies[seed] == 2 for seed in range(40))
     assert Counter(row.doc_id for row in run(spark, str(tmp_path)).where("piece = 0").collect()) == copies

@@ -53,5 +53,6 @@ def test_odd_rows_and_labels_give_a_score_per_row_from_the_text_alone(spark, odd
 
 @pytest.mark.parametrize(("labels", "share"), [([], 0.5), ([(4, 1), (8, 1)], 0.75)])
 def test_without_both_labels_every_score_is_the_smoothed_share(spark, odd_docs, no_docs, labels, share):
-    assert_same_rows(score_quality(odd_docs, spark.createDataFrame(labels, LABELS)).select("score").distinct(), [(share,)])
+    scored = score_quality(odd_docs, spark.createDataFrame(labels, LABELS))
+    assert_same_rows(scored.select("score").distinct(), [(share,)])
     assert score_quality(no_docs, spark.createDataFrame(labels, LABELS)).count() == 0

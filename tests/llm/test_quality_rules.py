@@ -46,7 +46,8 @@ def test_limits_follow_the_source_then_the_language_then_the_corpus(spark):
     probes = {900: ("en", "news"), 901: (None, "wiki"), 902: (None, "rare"), 903: ("en", None), 904: ("xx", "wiki")}
     rows += [(doc_id, marked_up(doc_id), *group) for doc_id, group in probes.items()]
     judged = judge_quality(frame(spark, rows), QualityRules(min_group=20))
-    assert_same_rows(judged.where("not kept").select("doc_id", "failed_signals"), [(n, ["symbols"]) for n in (900, 903, 904)])
+    rejected = judged.where("not kept").select("doc_id", "failed_signals")
+    assert_same_rows(rejected, [(doc_id, ["symbols"]) for doc_id in (900, 903, 904)])
 
 
 def test_odd_rows_are_kept_unchanged_or_dropped(odd_docs):

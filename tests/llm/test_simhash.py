@@ -36,7 +36,8 @@ def distance(one: int, other: int) -> int:
 def test_the_sample_corpus_matches_brute_force(spark, medium):
     prints = {doc_id: plain_simhash(text) for doc_id, text in stored_texts(medium).items()}
     links = [pair for pair in combinations(prints, 2) if distance(*map(prints.get, pair)) <= 3]
-    expected = [(doc_id, f"{prints[doc_id]:016x}", first) for doc_id, first in smallest_reachable(prints, links).items()]
+    firsts = smallest_reachable(prints, links)
+    expected = [(doc_id, f"{value:016x}", firsts[doc_id]) for doc_id, value in prints.items()]
     assert_same_rows(simhash_components(spark, medium), expected)
 
 
@@ -47,7 +48,9 @@ def test_some_layout_survives_any_changed_bytes(shard_bytes, max_distance):
         assert any(mask & sum(255 << 8 * position for position in changed) == 0 for mask in masks)
 
 
-@pytest.mark.parametrize(("max_distance", "shard_bytes", "block_size"), [(3, 3, 1024), (3, 3, 7), (3, 4, 30), (5, 0, 200)])
+@pytest.mark.parametrize(
+    ("max_distance", "shard_bytes", "block_size"), [(3, 3, 1024), (3, 3, 7), (3, 4, 30), (5, 0, 200)]
+)
 def test_crowded_shards_lose_no_link(spark, session_conf, monkeypatch, max_distance, shard_bytes, block_size):
     session_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
     monkeypatch.setattr(simhash, "_TALLIES_AT_ONCE", 500)
@@ -66,7 +69,8 @@ def test_odd_rows_get_fingerprints_and_groups(odd_docs):
     groups = near_duplicate_groups(odd_docs).select("doc_id", "fingerprint", "component_id")
     first = {2: 1, 3: 1, 7: 6}
     signed = [(plain_simhash(row[1]) + 2**63) % 2**64 - 2**63 for row in ODD]
-    assert_same_rows(groups, [(row[0], value, first.get(row[0], row[0])) for row, value in zip(ODD, signed, strict=True)])
+    expected = [(row[0], value, first.get(row[0], row[0])) for row, value in zip(ODD, signed, strict=True)]
+    assert_same_rows(groups, expected)
 
 
 def test_exactly_one_row_of_each_group_stays(odd_docs):

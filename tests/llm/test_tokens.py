@@ -31,7 +31,8 @@ def test_the_encoder_equals_encoding_each_text_whole(file):
     whole = Tokenizer.from_str(definition).encode_batch([text or "" for text in texts], add_special_tokens=False)
     encoder = Encoder(definition)
     assert [ids.tolist() for ids in encoder.ids(pa.array(texts))] == [one.ids for one in whole]
-    assert [list(zip(*spans, strict=True)) for spans in encoder.spans(pa.array(texts))] == [one.offsets for one in whole]
+    offsets = [list(zip(*spans, strict=True)) for spans in encoder.spans(pa.array(texts))]
+    assert offsets == [one.offsets for one in whole]
     assert [len(ids) for ids in encoder.ids(pa.array([None, ""]))] == [0, 0]
 
 
@@ -53,7 +54,8 @@ def test_overlapping_sections_with_gaps_match_brute_force(spark, tokenizer, rule
         starts = [random.randrange(-5, 120) for _ in range(random.randint(1, 6))]
         sections = [(f"part{number}", start, start + random.randrange(40)) for number, start in enumerate(starts)]
         rows.append((doc_id, f"😀 naïve {prose(doc_id, 20)}", sections))
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, parts array<struct<name:string,start:int,stop:int>>")
+    parts = "array<struct<name: string, start: int, stop: int>>"
+    docs = spark.createDataFrame(rows, f"doc_id bigint, text string, parts {parts}")
     expected = [
         (doc_id, *counts)
         for doc_id, text, sections in rows

@@ -55,7 +55,8 @@ def test_the_models_carry_the_rules_over_to_unlisted_hosts(spark):
         for truth, words in topics.items()
         for number in range(400)
     ]
-    judged = judge_urls(spark.createDataFrame(rows, "url string, truth string"), [Rule(ALLOW, "good.test"), Rule(BLOCK, "bad.test")])
+    rules = [Rule(ALLOW, "good.test"), Rule(BLOCK, "bad.test")]
+    judged = judge_urls(spark.createDataFrame(rows, "url string, truth string"), rules)
     assert judged.where("rule is null").select(F.avg(F.expr("int(verdict = truth)"))).first()[0] > 0.98
 
 

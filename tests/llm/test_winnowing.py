@@ -44,7 +44,8 @@ def test_odd_rows_match_brute_force(odd_docs):
 def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
     passages = [prose(seed, 30)[:64] for seed in range(100)]
     rows = [("Ω" * seed + passage + "!" * 70, "?" * 90 + passage + "Ж" * seed) for seed, passage in enumerate(passages)]
-    printed = spark.createDataFrame(rows, "one string, other string").withColumns({"a": winnowed("one"), "b": winnowed("other")})
+    pairs = spark.createDataFrame(rows, "one string, other string")
+    printed = pairs.withColumns({"a": winnowed("one"), "b": winnowed("other")})
     for one, other, found in printed.select("one", "other", matches(F.col("a"), F.col("b"))).collect():
         assert found and all(one[here : here + 16] == other[there : there + 16] for here, there in found)
 
