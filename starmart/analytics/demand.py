@@ -15,8 +15,6 @@ from starmart.warehouse.build import Source, WarehouseBuild
 # weigh as much as that of all territories together.
 _TREND_CREDIBILITY = 2000
 _SEASON_CREDIBILITY = 1000
-# A month with more than this many times its usual orders is a one-off, such as a bulk import.
-_SPIKE = 1.25
 
 _TERRITORY = ["territory_id"]
 
@@ -29,14 +27,14 @@ def _quotient(top: Column, bottom: Column) -> Column:
     return F.zeroifnull(F.try_divide(top, bottom))
 
 
-def _without_spikes(months: DataFrame) -> DataFrame:
-    """Scale `past` down in months whose total stands far above what its year and its season suggest."""
+def _without_spikes(months: DataFrame, limit: float) -> DataFrame:
+    """Scale `past` down in months whose total is over `limit` times what its year and its season suggest."""
     total, level = F.col("total"), F.col("level")
     usual = level * F.median(F.try_divide(total, level)).over(Window.partitionBy("month"))
     return (
         months.withColumn("total", _sum("past", ["month_id"]))
         .withColumn("level", F.median(total).over(Window.partitionBy("year")))
-        .withColumn("past", F.col("past") * F.least(F.lit(1.0), F.try_divide(_SPIKE * usual, total)))
+        .withColumn("past", F.col("past") * F.least(F.lit(1.0), F.try_divide(limit * usual, total)))
     )
 
 
@@ -62,12 +60,19 @@ def _seasonal_index() -> Column:
 
 
 def territory_order_forecast(
-    spark: SparkSession, source: CubeSource, year: int = 2014, months_ahead: int = 6, years_back: int = 3
+    spark: SparkSession,
+    source: CubeSource,
+    year: int = 2014,
+    months_ahead: int = 6,
+    years_back: int = 3,
+    spike_limit: float | None = None,
 ) -> DataFrame:
     """Forecast each territory's orders in the first months of a year from the years before it.
 
     The model is a trend times a seasonal index, both drawn towards those of all territories where one is small.
     The actual orders and those of the same month a year earlier stand beside the forecast, to judge it by.
+    Every past order counts in full. Where the past has a one-off such as a bulk import, a `spike_limit` like 1.25
+    clips each month to that many times its usual count, which also clips the first months of real growth.
     """
     if not 1 <= months_ahead <= 12 or years_back < 1:
         raise InvalidRequest("forecast 1 to 12 months from at least one year")
@@ -83,7 +88,7 @@ def territory_order_forecast(
         }
     )
     with_a_past = months.withColumn("seen", _sum("past", _TERRITORY)).where("seen > 0")
-    trends = _with_trend(_without_spikes(with_a_past), past_years)
+    trends = _with_trend(_without_spikes(with_a_past, spike_limit) if spike_limit else with_a_past, past_years)
     forecast = trends.withColumn("forecast_orders", F.col("trend") * _seasonal_index())
     return forecast.where(F.col("year") == year).selectExpr(
         "territory_id", "month_id", "real_orders as actual_orders", "prior_year_orders", "forecast_orders"

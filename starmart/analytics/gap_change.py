@@ -102,12 +102,12 @@ def price_gap_drivers(
     attributes: Sequence[str] = ATTRIBUTES,
     count: int = 5,
     combined: int = 3,
-    min_share: float = 0.01,
+    min_share: float = 0.0,
 ) -> DataFrame:
     """The `count` combinations of product, seller and order attributes that best explain the gap's change.
 
-    A combination has up to `combined` attributes and at least `min_share` of the lines. Its change is split
-    into the `volume_effect` of more or fewer lines and the `pricing_effect` of another gap per line.
+    A combination has up to `combined` attributes, and any share of the lines unless `min_share` sets a floor. Its
+    change is split into the `volume_effect` of more or fewer lines and the `pricing_effect` of another gap per line.
     """
     years = {"before": before, "after": after}
     cube = open_cube(spark, source)

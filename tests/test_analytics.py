@@ -179,11 +179,24 @@ def test_the_forecast_beats_last_year_without_seeing_this_one(spark, request, si
     assert_same_rows(territory_order_forecast(spark, past), [(*row[:2], 0, *row[3:]) for row in rows])
 
 
-def test_a_third_of_all_orders_on_one_day_does_not_derail_the_forecast(spark, medium):
+def test_every_order_of_a_lasting_step_up_counts_unless_spikes_are_clipped(spark, tmp_path):
+    months = [f"{year}-{month:02d}-01" for year in (2011, 2012, 2013) for month in range(1, 13)]
+
+    def forecast(last_months, **options):
+        days = [day for day in months for _ in range(last_months if day >= "2013-09" else 10)]
+        headers = [(key, day, 1) for key, day in enumerate(days)]
+        folder = tmp_path / f"{last_months}-{len(options)}"
+        source = made_up.write_tables(folder, **made_up.SHOP | {"order_header": headers})
+        return sum(row[-1] for row in rows_of(territory_order_forecast(spark, source, **options)))
+
+    assert 60 < forecast(30, spike_limit=1.25) < forecast(20) < forecast(30)
+
+
+def test_a_third_of_all_orders_on_one_day_does_not_derail_a_clipped_forecast(spark, medium):
     build = WarehouseBuild.of(spark, medium)
     piled_up = F.expr("if(order_id % 3 = 0, date'2013-03-03', order_date)")
     spiked = build.replacing(order_header=build.extracts.read("order_header").withColumn("order_date", piled_up))
-    rows = rows_of(territory_order_forecast(spark, spiked))
+    rows = rows_of(territory_order_forecast(spark, spiked, spike_limit=1.25))
     assert sum(row[4] for row in rows) == pytest.approx(sum(row[2] for row in rows), rel=0.15)
 
 
@@ -215,6 +228,15 @@ def test_a_planted_cause_of_a_change_is_found_first(spark, tmp_path):
     )
 
 
+def test_a_cause_under_one_percent_of_the_lines_is_named(spark, tmp_path):
+    headers = [(year, f"{year}-05-01", 1, 5) for year in (2012, 2013)]
+    lines = [(key, 2012 + key % 2, 1, 1, "99", "0") for key in range(400)] + [(400, 2013, 2, 100, "50", "0.9")]
+    tables = made_up.SHOP | {"order_header": headers, "order_line": lines, "price_history": []}
+    source = made_up.write_tables(tmp_path, **tables)
+    found = price_gap_drivers(spark, source, attributes=["color", "status"])
+    assert_same_rows(found.select("segment", "gap_change"), [("color = Rojo", 4500), (REMAINDER, 0)])
+
+
 @pytest.mark.parametrize("tables", ["odd", "empty"], indirect=True)
 def test_the_causes_and_the_remainder_add_up_to_the_whole_change(spark, tables):
     exact = """SELECT count(*), coalesce(sum(if(year = 2013, total_gap, -total_gap)), 0)
