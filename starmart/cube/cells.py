@@ -6,7 +6,7 @@ each attribute that it totals over, which keeps a subtotal apart from the null m
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from starmart.cube.filters import Selection
 from starmart.cube.model import Measure, OnMember, OverAll, Ratio, Sum
-from starmart.cube.star import Star, sum_by
+from starmart.cube.star import UNKNOWN, Star, sum_by
 from starmart.functions.money import ratio
-from starmart.operators.combine import all_of, join_null_safe, stack
+from starmart.operators.combine import all_of, any_of, join_null_safe, stack
 
 Grouping = tuple[str, ...]
 
@@ -30,6 +30,7 @@ class Cells:
     by: Sequence[str]
     where: Mapping[str, Selection]
     groupings: Sequence[Collection[str]]
+    as_text: bool = False
 
     def is_total(self, attribute: str) -> Column:
         """Whether a cell totals over all members of the attribute."""
@@ -48,14 +49,31 @@ class Cells:
             facts[self.star.model.reached(fact, self.by)].append(fact)
         return facts
 
-    def _addends(self, fact: str, attributes: Grouping) -> DataFrame:
-        """The attributes, and one column to add up for each base and over-all measure of a fact.
+    def _filters(self, fact: str) -> dict[str, Selection]:
+        return {name: self.where[name] for name in self.star.model.reached(fact, self.where)}
+
+    def _sources(self, facts: Sequence[str]) -> Iterator[tuple[DataFrame, Mapping[str, str]]]:
+        """Tables that hold the facts, with the condition for each fact's rows. Facts filtered alike may share one."""
+        alike = defaultdict(list)
+        for fact in facts:
+            alike[tuple(self._filters(fact))].append(fact)
+        for group in alike.values():
+            if shared := self.star.tables.together(group):
+                yield shared
+            for fact in (fact for fact in group if not shared or fact not in shared[1]):
+                yield self.star.tables.fact(fact, self.star.key_ranges(self._filters(fact))), {fact: "true"}
+
+    def _addends(self, rows: DataFrame, facts: Mapping[str, str], attributes: Grouping) -> DataFrame:
+        """The attributes, and one column to add up for each base and over-all measure of the facts in a table.
 
         A filter that an over-all measure must ignore drops no rows. It blanks the other measures instead.
         """
-        sums = {m.name: F.expr(m.value).cast(m.type) for m in self._of_kind(Sum) if m.fact == fact}
+        own = [measure for measure in self._of_kind(Sum) if measure.fact in facts]
+        sums = {m.name: F.expr(f"if({facts[m.fact]}, {m.value}, null)").cast(m.type) for m in own}
+        for measure in (measure for measure in self._of_kind(OnMember) if measure.measure in sums):
+            sums[f"_others_{measure.name}"] = (~F.col(measure.attribute).eqNullSafe(measure.member)).cast("bigint")
         overall = [measure for measure in self._of_kind(OverAll) if measure.measure in sums]
-        filters = {name: self.where[name] for name in self.star.model.reached(fact, self.where)}
+        filters = self._filters(next(iter(facts)))
         ignored = {measure.attribute for measure in overall}
         blanking = {name: filters.pop(name) for name in list(filters) if name in ignored}
 
@@ -63,9 +81,9 @@ class Cells:
             conditions = [selection.holds(name) for name, selection in blanking.items() if name != ignoring]
             return F.when(all_of(conditions), F.col(measure)) if conditions else F.col(measure)
 
-        rows = self.star.tables.fact(fact).withColumns(sums)
-        return self.star.describe(rows, [*attributes, *blanking], filters, sums).select(
-            *attributes,
+        texts = (F.expr(f"coalesce(string({name}), '{UNKNOWN}') as {name}") for name in attributes)
+        return self.star.describe(rows.withColumns(sums), [*attributes, *blanking], filters, sums).select(
+            *(texts if self.as_text else attributes),
             *(selected(name).alias(name) for name in sums),
             *(selected(m.measure, ignoring=m.attribute).alias(m.name) for m in overall),
         )
@@ -73,7 +91,7 @@ class Cells:
     def _totals(self, facts: Sequence[str], attributes: Grouping, wanted: Collection[Grouping]) -> DataFrame:
         """The cells of facts that are related to the same attributes."""
         groupings = sorted({tuple(name for name in attributes if name in grouping) for grouping in wanted})
-        rows = stack(self._addends(fact, attributes) for fact in facts)
+        rows = stack(self._addends(table, held, attributes) for table, held in self._sources(facts))
         sums = rows.columns[len(attributes) :]
         if len(groupings) > 1:
             rows = sum_by(rows, attributes, sums)
@@ -122,13 +140,11 @@ class Cells:
         return cells
 
     def _is_on_member(self, measure: OnMember) -> Column:
-        """Whether a cell belongs to the measure's member, by its own attribute or by a slice."""
-        selection = self.where.get(measure.attribute)
-        if selection and selection.is_only(measure.member):
-            return F.lit(True)
-        if measure.attribute in self.by:
-            return F.col(measure.attribute).eqNullSafe(measure.member)
-        return F.lit(False)
+        """Whether a cell belongs to the measure's member: it names a member of that role, and holds no other's rows."""
+        role = self.star.model.role_of(measure.attribute)
+        sliced = any(selection.is_single for name, selection in self.where.items() if name in role.attributes)
+        split = any_of(~self.is_total(name) for name in self.by if name in role.attributes)
+        return (split | sliced) & F.col(f"_others_{measure.name}").eqNullSafe(0)
 
     def compute(self, formatted: bool = False) -> DataFrame:
         """The cells, with calculated measures worked out after aggregation at every level."""

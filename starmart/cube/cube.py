@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.cube.cells import Cells
 from starmart.cube.filters import selections
-from starmart.cube.model import CubeTables, Model
+from starmart.cube.model import CubeTables, Model, Sum
 from starmart.cube.star import UNKNOWN, Star
 from starmart.errors import InvalidRequest
 from starmart.operators.combine import stack
@@ -41,6 +41,7 @@ class Cube:
         totals: Sequence[Collection[str]] | None = None,
         route_unknown: bool = False,
         formatted: bool = False,
+        as_text: bool = False,
     ) -> DataFrame:
         """One row per combination of the `by` attributes that has fact rows, with a column per measure.
 
@@ -48,7 +49,7 @@ class Cube:
         attributes and filters of dimensions that it is unrelated to. `totals` lists the subsets of `by` to
         group by. Wherever a cell may total over an attribute, a flag `all_<attribute>` says whether it does.
         `route_unknown` merges keys that their dimension lacks into the Unknown member, and `formatted` gives
-        ratios as display text.
+        ratios as display text. `as_text` groups by each member's text, in which a null is 'Unknown'.
         """
         if not measures:
             raise InvalidRequest("ask for at least one measure")
@@ -57,7 +58,7 @@ class Cube:
         if totals is not None and not (totals and all(set(grouping) <= set(by) for grouping in totals)):
             raise InvalidRequest(f"totals must list one or more subsets of {list(by)}")
         star = Star(self.model, self.tables, route_unknown)
-        cells = Cells(star, self.model.with_inputs(measures), list(by), selections(where), totals or [by])
+        cells = Cells(star, self.model.with_inputs(measures), list(by), selections(where), totals or [by], as_text)
         answer = cells.compute(formatted)
         unreached = {name: F.lit(None).cast(self._type_of(name)) for name in by if name not in answer.columns}
         flagged = by if totals or tuple(by) not in cells.facts_by_reach() else ()
@@ -70,17 +71,30 @@ class Cube:
         cells = self.query(measures, levels, where, totals=rollup_of(levels))
         return cells.select(depth_of(levels), *levels, *measures)
 
-    def drill_through(self, fact: str, columns: Sequence[str], where: Filters | None = None) -> DataFrame:
-        """Every row of a fact that passes the filters, with any of its own columns and its attributes."""
-        filters = selections(where)
+    def _described(self, fact: str, columns: Sequence[str], where: Filters | None, route_unknown: bool) -> DataFrame:
+        """The rows of a fact that pass the filters, with the attributes among `columns` and all it had as `_own`."""
+        star, filters = Star(self.model, self.tables, route_unknown), selections(where)
         filters = {name: filters[name] for name in self.model.reached(fact, filters)}
         known = {name for role in self.model.roles_of(fact) for name in role.attributes}
-        rows = self.tables.fact(fact)
+        rows = self.tables.fact(fact, star.key_ranges(filters))
         unrelated = [name for name in columns if name not in known and name not in rows.columns]
         if unrelated:
             raise InvalidRequest(f"{fact} has no column or attribute {', '.join(unrelated)}")
         attributes = [name for name in columns if name in known]
-        return Star(self.model, self.tables).describe(rows, attributes, filters).select(*columns)
+        return star.describe(rows.withColumn("_own", F.struct("*")), attributes, filters)
+
+    def drill_through(self, fact: str, columns: Sequence[str], where: Filters | None = None) -> DataFrame:
+        """Every row of a fact that passes the filters, with any of its own columns and its attributes."""
+        return self._described(fact, columns, where, route_unknown=False).select(*columns)
+
+    def rows_behind(self, measure: str, where: Filters | None = None, attributes: Sequence[str] = ()) -> DataFrame:
+        """The unchanged fact rows in a cell of a question with `route_unknown`, each with its `measure_value`."""
+        summed = self.model.measure(measure)
+        if not isinstance(summed, Sum):
+            raise InvalidRequest(f"{measure} is calculated; ask for the rows behind {' or '.join(summed.inputs)}")
+        rows = self._described(summed.fact, attributes, where, route_unknown=True)
+        added = [name for name in attributes if name not in rows.schema["_own"].dataType.names]
+        return rows.select("_own.*", *added).withColumn("measure_value", F.expr(summed.value))
 
     def _type_of(self, attribute: str) -> str:
         role = self.model.role_of(attribute)

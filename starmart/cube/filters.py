@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.errors import InvalidRequest
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -22,8 +24,9 @@ class Selection:
             listed |= F.isnull(attribute)
         return ~listed.eqNullSafe(True) if self.excluded else listed
 
-    def is_only(self, member: Any) -> bool:
-        return not self.excluded and set(self.members) == {member}
+    @property
+    def is_single(self) -> bool:
+        return not self.excluded and len(set(self.members)) == 1
 
 
 def excluding(*members: Any) -> Selection:
@@ -41,3 +44,11 @@ def selections(where: Mapping[str, Any] | None) -> dict[str, Selection]:
         return Selection(tuple(given) if several else (given,))
 
     return {attribute: selection(given) for attribute, given in (where or {}).items()}
+
+
+def kept_and_dropped(where: Mapping[str, Any] | None, without: Mapping[str, Any] | None) -> dict[str, Selection]:
+    """Filters that keep the members in `where` and drop those in `without`."""
+    kept, dropped = selections(where), selections(without)
+    if both := kept.keys() & dropped.keys():
+        raise InvalidRequest(f"either keep or drop members of {', '.join(sorted(both))}, not both")
+    return kept | {name: excluding(*selection.members) for name, selection in dropped.items()}

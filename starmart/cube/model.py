@@ -109,12 +109,21 @@ class OnMember:
 
 Measure = Sum | OverAll | Ratio | OnMember
 
+KeyRanges = Mapping[str, Sequence[tuple[Any, Any]]]
+"""For some of a fact's keys, ranges from a lowest to a highest value."""
+
 
 class CubeTables(Protocol):
     """Where a cube's rows come from."""
 
-    def fact(self, name: str) -> DataFrame:
-        """A fact with the keys of its roles. An attribute that it holds itself is never joined for."""
+    def fact(self, name: str, key_ranges: KeyRanges | None = None) -> DataFrame:
+        """A fact with the keys of its roles. An attribute that it holds itself is never joined for.
+
+        Rows outside the `key_ranges` are not wanted, and may be left out where that saves reading them.
+        """
+
+    def together(self, names: Collection[str]) -> tuple[DataFrame, Mapping[str, str]] | None:
+        """One table for several of the facts where that saves work, with the SQL condition for the rows of each."""
 
     def dimension(self, name: str, attributes: Collection[str]) -> DataFrame:
         """One row per key of a dimension, with at least the given attributes."""

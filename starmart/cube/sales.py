@@ -25,6 +25,12 @@ def _date_keys_of(year: int | str) -> tuple[int, int]:
     return int(f"{year}0101"), int(f"{year}1231")
 
 
+def _date_keys_of_month(month: int | str) -> tuple[int, int]:
+    if not str(month).isdigit():
+        raise InvalidRequest(f"{month!r} is not a month like 201307")
+    return int(f"{month}01"), int(f"{month}31")
+
+
 _SELLER = Dimension(
     "seller",
     CUBE_DIMENSIONS["seller"].columns,
@@ -47,7 +53,7 @@ _DATE = Dimension(
         "month_name": "month_number",
         "day_name": "weekday_number",
     },
-    key_ranges={"year": _date_keys_of},
+    key_ranges={"year": _date_keys_of, "month_id": _date_keys_of_month},
     grows=False,
     lists_unknown=True,
 )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cube.filters import Selection
-from starmart.cube.model import CubeTables, Model, Role
+from starmart.cube.model import CubeTables, KeyRanges, Model, Role
 from starmart.operators.combine import any_of, join_skewed
 
 UNKNOWN = "Unknown"
@@ -51,15 +51,15 @@ class Star:
             joined = joined.withColumns({role.key: F.col("_member"), **routed})
         return joined.drop("_member")
 
-    def _within_key_ranges(self, rows: DataFrame, where: Mapping[str, Selection]) -> DataFrame:
-        """Restate filters such as a year as ranges of the fact's own key, so that files can be skipped."""
+    def key_ranges(self, where: Mapping[str, Selection]) -> KeyRanges:
+        """Restate filters such as a year as ranges of the fact's own key, so that folders and files can be skipped."""
+        ranges = {}
         for attribute, selection in where.items():
             role = self.model.role_of(attribute)
             key_range = role.dimension.key_ranges.get(role.attributes[attribute])
             if key_range and not selection.excluded and None not in selection.members:
-                key = F.col(role.key)
-                rows = rows.where(any_of(key.between(*key_range(member)) for member in selection.members))
-        return rows
+                ranges[role.key] = list(map(key_range, selection.members))
+        return ranges
 
     def describe(
         self,
@@ -74,7 +74,8 @@ class Star:
         the join with the last growing dimension, which leaves a hot seller or product a handful of rows.
         """
         wanted = [*attributes, *where]
-        rows = self._within_key_ranges(rows, where)
+        for key, ranges in self.key_ranges(where).items():
+            rows = rows.where(any_of(F.col(key).between(*limits) for limits in ranges))
         roles = self._roles_to_join(rows, wanted)
         pending = dict(where)
         while True:

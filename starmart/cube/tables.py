@@ -4,21 +4,23 @@ The order dimension is as large as the order fact, so joining it at query time w
 Each fact therefore carries its order's status, channel, date key and seller key.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.cube.model import KeyRanges
 from starmart.functions.dates import month_of_key
 from starmart.functions.money import foreign_amount, local_amount
 from starmart.operators.latest import top_per_key
 from starmart.operators.lookups import Lookup, flatten_snowflake
-from starmart.sources.spec import BY_YEAR, TableSpec
+from starmart.sources.spec import BY_MONTH, TableSpec
 from starmart.sources.store import Store
 from starmart.warehouse import schema
 from starmart.warehouse.build import WarehouseBuild
 from starmart.warehouse.dimensions import code_list, order_labels
+from starmart.warehouse.facts import sales_with_gaps
 from starmart.warehouse.settings import Settings
 
 _DIMENSION_COLUMNS = {
@@ -44,9 +46,12 @@ _ADDED_TO_FACT = {
     schema.FACT_ORDERS: f"{_ON_EVERY_FACT}, real_order int",
 }
 
-CUBE_DIMENSIONS = {name: TableSpec.of(f"cube_{name}", ddl) for name, ddl in _DIMENSION_COLUMNS.items()}
+CUBE_DIMENSIONS = {
+    name: TableSpec.of(f"cube_{name}", ddl, BY_MONTH if name == "order" else None)
+    for name, ddl in _DIMENSION_COLUMNS.items()
+}
 CUBE_FACTS = {
-    fact.name: TableSpec.of(f"cube_{fact.name}", f"{fact.ddl}, {added}", BY_YEAR)
+    fact.name: TableSpec.of(f"cube_{fact.name}", f"{fact.ddl}, {added}", BY_MONTH)
     for fact, added in _ADDED_TO_FACT.items()
 }
 
@@ -81,18 +86,21 @@ def _lookups(settings: Settings) -> dict[str, list[Lookup]]:
 class DerivedTables:
     """The cube's tables computed on demand: from a stored `warehouse`, or else straight from the source.
 
-    Captions always come from the source's lookup lists.
+    Captions always come from the source's lookup lists. `months` limits a stored warehouse's order tables.
     """
 
     build: WarehouseBuild
     warehouse: Store | None = None
+    months: Collection[int] | None = None
 
     @property
     def settings(self) -> Settings:
         return self.build.settings
 
     def _read(self, spec: TableSpec) -> DataFrame:
-        return (self.warehouse or self.build).read(spec)
+        if self.warehouse:
+            return self.warehouse.read(spec, self.months if spec.partitioning else None)
+        return self.build.read(spec)
 
     def _lookup_table(self, name: str) -> DataFrame:
         if name not in schema.TABLES:
@@ -132,13 +140,15 @@ class DerivedTables:
                 "order_id", "date_id as order_date_id", "seller_id as order_seller_id", "status", "channel"
             )
             return self._read(spec).join(orders, "order_id", "left")
-        rows = self.build.detail(spec).withColumn("order_date_id", F.col("date_id"))
         if spec is schema.FACT_ORDERS:
-            return rows
-        return rows.withColumns({"order_seller_id": F.col("seller_id"), **order_labels(self.settings.labels)})
+            return self.build.detail(spec).withColumn("order_date_id", F.col("date_id"))
+        return self._with_own_order(self.build.detail(spec))
 
-    def fact(self, name: str) -> DataFrame:
-        spec = schema.TABLES[name]
+    def _with_own_order(self, lines: DataFrame) -> DataFrame:
+        keys = {"order_date_id": F.col("date_id"), "order_seller_id": F.col("seller_id")}
+        return lines.withColumns(keys | order_labels(self.settings.labels))
+
+    def _calculated(self, spec: TableSpec) -> dict[str, Column]:
         calculated = {"month_id": month_of_key()}
         if spec is schema.FACT_ORDERS:
             calculated["real_order"] = (F.col("order_id") >= 0).cast("int")
@@ -146,7 +156,20 @@ class DerivedTables:
             base_currency = self.settings.base_currency
             calculated["local_amount"] = local_amount("amount", "currency_id", base_currency)
             calculated["foreign_amount"] = foreign_amount("amount", "currency_id", base_currency)
-        return self._with_order(spec).withColumns(calculated).select(CUBE_FACTS[name].columns)
+        return calculated
+
+    def fact(self, name: str, key_ranges: KeyRanges | None = None) -> DataFrame:
+        spec = schema.TABLES[name]
+        return self._with_order(spec).withColumns(self._calculated(spec)).select(CUBE_FACTS[name].columns)
+
+    def together(self, names: Collection[str]) -> tuple[DataFrame, Mapping[str, str]] | None:
+        """From the source, both line facts come from one scan of the lines and one join with their headers."""
+        members = {schema.FACT_CURRENCY_SALES.name: "true", schema.FACT_PRICE_GAP.name: "is_listed"}
+        if self.warehouse or not members.keys() <= set(names):
+            return None
+        lines = self._with_own_order(sales_with_gaps(self.build.extracts, self.settings))
+        columns = dict.fromkeys(column for name in members for column in CUBE_FACTS[name].columns)
+        return lines.withColumns(self._calculated(schema.FACT_CURRENCY_SALES)).select(*columns, "is_listed"), members
 
 
 @dataclass(frozen=True)
@@ -158,5 +181,11 @@ class ProcessedTables:
     def dimension(self, name: str, attributes: Collection[str]) -> DataFrame:
         return self.store.read(CUBE_DIMENSIONS[name])
 
-    def fact(self, name: str) -> DataFrame:
-        return self.store.read(CUBE_FACTS[name])
+    def fact(self, name: str, key_ranges: KeyRanges | None = None) -> DataFrame:
+        spec = CUBE_FACTS[name]
+        if (dates := (key_ranges or {}).get("date_id")) is None:
+            return self.store.read(spec)
+        return self.store.read(spec, {month for first, last in dates for month in range(first // 100, last // 100 + 1)})
+
+    def together(self, names: Collection[str]) -> None:
+        """Each stored fact is cheapest to read on its own."""

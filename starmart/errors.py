@@ -31,6 +31,10 @@ class DimensionKeyError(StarmartError):
     """The stored warehouse repeats a dimension key, or uses one that its dimension lacks."""
 
 
+class ExportRefused(StarmartError):
+    """The database refused an export, and still holds the earlier one."""
+
+
 class LoadRefused(StarmartError):
     """The rows of a load break the warehouse's rules. `report` says where."""
 

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import moment
+from starmart.incremental.arrivals import Arrivals
+from starmart.operators.keys import KeySet
 from starmart.operators.latest import latest_per_key
-from starmart.sources.extracts import SOURCE_TABLES
-from starmart.sources.spec import TableSpec
+from starmart.sources.extracts import SOURCE_TABLES, Extracts
+from starmart.sources.folders import Keep, scratch_tables
+from starmart.sources.spec import BY_ORDER_RANGE, TableSpec
 from starmart.sources.store import Folders, Store
 
 DELETE = "D"
@@ -25,6 +28,9 @@ BATCH_BORDERS = (datetime(2014, 11, 1), datetime(2014, 12, 1))
 BatchWriter = Callable[[DataFrame], Mapping[TableSpec, Folders]]
 """Writes the effect of a batch, and returns the tables to publish."""
 
+ChangeWriter = Callable[[DataFrame, KeySet, Keep], Mapping[TableSpec, Folders]]
+"""The same for the winning changes of a batch, given also their orders and a place for working tables."""
+
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """The last change of each order: the latest, and among simultaneous ones the highest id."""
@@ -38,22 +44,49 @@ def surviving_headers(winners: DataFrame) -> DataFrame:
 
 
 def catch_up(
-    store: Store, feed: DataFrame, consumer: str, write_batch: BatchWriter, borders: Sequence[datetime]
+    store: Store, extracts: Extracts, consumer: str, write_batch: BatchWriter, borders: Sequence[datetime]
+) -> None:
+    """Apply the feed's files that a consumer has not read, in batches cut at `borders` of publication time.
+
+    Each batch is published together with its number, so a restart on the same files resumes after it, and the last
+    one also logs the files as read. A replayed change must do no harm.
+    """
+    note, borders = f"{consumer}_feed_progress", sorted(borders)
+    batch_number = sum(((F.col("published_at") >= moment(border)).cast("int") for border in borders), F.lit(0))
+    with scratch_tables(store.spark) as keep:
+        if not (arrivals := Arrivals.find(store, extracts, "order_change", consumer, keep)):
+            return
+        backlog = arrivals.digest and f"{arrivals.digest} {' '.join(map(datetime.isoformat, borders))}"
+        progress = store.notes.get(note, {})
+        applied = progress["batch"] if backlog and progress.get("backlog") == backlog else -1
+        numbers = sorted(row[0] for row in arrivals.rows.select(batch_number).distinct().collect())
+        for number in (number for number in numbers if number > applied):
+            tables = dict(write_batch(arrivals.rows.where(batch_number == number)))
+            tables |= arrivals.write_log(store) if number == numbers[-1] else {}
+            store.publish(tables, **{note: {"backlog": backlog, "batch": number}})
+
+
+def apply_new_changes(
+    store: Store, extracts: Extracts, consumer: str, write_changes: ChangeWriter, borders: Sequence[datetime]
 ) -> None:
-    """Apply what a consumer has not seen of the feed, in batches cut at `borders` of publication time.
+    """Catch up, passing on only each order's winning change, and only if no applied one has overtaken it.
 
-    Each batch is published together with the time it reaches, so a restart resumes after it. The newest
-    instant is read again by the next run, as more changes may yet be published in it.
+    Deletes are remembered too, so that an older change which arrives later cannot bring an order back.
     """
-    note = f"{consumer}_feed_position"
-    published = F.col("published_at")
-    newest = feed.agg(F.max(published)).first()[0]
-    if newest is None:
-        return
-    for border in [*sorted(border for border in borders if border <= newest), None]:
-        position = datetime.fromisoformat(store.notes[note]) if note in store.notes else None
-        if position and border and border <= position:
-            continue
-        batch = feed.where(published >= moment(position)) if position else feed
-        batch = batch.where(published < moment(border)) if border else batch
-        store.publish(write_batch(batch), **{note: (border or newest).isoformat()})
+    columns = "order_id bigint, changed_at timestamp_ntz, change_id bigint"
+    versions = TableSpec.of(f"changes_applied_to_{consumer}", columns, BY_ORDER_RANGE)
+
+    def write_batch(changes: DataFrame) -> Mapping[TableSpec, Folders]:
+        with scratch_tables(store.spark) as keep:
+            winners = keep(winning_changes(changes))
+            if store.has(versions):
+                applied = store.read_matching(versions, KeySet.of(winners.select("order_id")))
+                applied = applied.select(F.col("order_id").alias("applied_id"), F.struct(*VERSION).alias("applied"))
+                overtaken = (F.col("order_id") == F.col("applied_id")) & (F.struct(*VERSION) <= F.col("applied"))
+                winners = keep(winners.join(applied, overtaken, "left_anti"))
+            if not (keys := KeySet.of(winners.select("order_id"))):
+                return {}
+            remembered = store.write_compacted(versions, winners, condense=winning_changes)
+            return {**write_changes(winners, keys, keep), versions: remembered}
+
+    catch_up(store, extracts, consumer, write_batch, borders)

@@ -11,6 +11,7 @@ from starmart.incremental.feed import DELETE, VERSION
 from starmart.operators import sliced
 from starmart.operators.combine import stack
 from starmart.operators.latest import latest_per_key
+from starmart.sources.folders import Keep, materialize, scratch_tables
 from starmart.sources.spec import TableSpec
 from starmart.sources.store import Store
 from starmart.warehouse.build import Source, WarehouseBuild
@@ -26,7 +27,7 @@ STATUS_HISTORY = TableSpec.of(
 _DELETED = ""
 
 
-def status_periods(build: WarehouseBuild, slices: int | None = None) -> DataFrame:
+def status_periods(build: WarehouseBuild, slices: int | None = None, keep: Keep = materialize) -> DataFrame:
     """One row per stretch of time in which an order existed with the same status.
 
     Versions are ordered in slices, so an order with a flood of changes is spread over many tasks.
@@ -49,6 +50,7 @@ def status_periods(build: WarehouseBuild, slices: int | None = None) -> DataFram
         ["order_id"],
         order,
         slices,
+        keep,
     )
     starts = versions.with_columns(earlier=sliced.previous("status")).where("not status <=> earlier")
     periods = starts.with_columns(valid_to=sliced.following("valid_from"), number=sliced.running_sum("counts"))
@@ -59,7 +61,9 @@ def status_periods(build: WarehouseBuild, slices: int | None = None) -> DataFram
 
 def order_status_history(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Store each order's statuses as numbered validity periods, and return them."""
-    return Store(spark, location).replace(STATUS_HISTORY, status_periods(WarehouseBuild.of(spark, source)))
+    with scratch_tables(spark) as keep:
+        periods = status_periods(WarehouseBuild.of(spark, source), keep=keep)
+        return Store(spark, location).replace(STATUS_HISTORY, periods)
 
 
 def daily_status_snapshot(

@@ -2,45 +2,69 @@
 
 from dataclasses import replace
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import LocationInUse
-from starmart.functions.dates import moment, month_of_key, year_of_key
+from starmart.functions.dates import key_of_day, moment, month_keys, month_of_key, year_of_key
 from starmart.functions.money import exact_sum
+from starmart.incremental.arrivals import Arrivals
+from starmart.incremental.checked import rebuilt, stored, with_stored_orders, write_rejected, write_replaced
 from starmart.operators.combine import join_skewed, stack
+from starmart.operators.conform import conform
 from starmart.operators.diff import diff_rows
+from starmart.operators.keys import KeySet
 from starmart.session import run_together
-from starmart.sources.folders import materialize
-from starmart.sources.spec import Field
-from starmart.sources.store import Store
+from starmart.sources.extracts import SOURCE_TABLES
+from starmart.sources.folders import Keep, materialize, scratch_tables
+from starmart.sources.spec import Field, TableSpec
+from starmart.sources.store import Folders, Store
 from starmart.warehouse.build import Source, WarehouseBuild
+from starmart.warehouse.facts import lines_of, selling_headers
 from starmart.warehouse.schema import FACT_CURRENCY_SALES, FACT_PRICE_GAP
 
-APPENDED_SALES = replace(FACT_CURRENCY_SALES, fields=(*FACT_CURRENCY_SALES.fields, Field("load_run", "int")))
+APPENDED_SALES = replace(
+    FACT_CURRENCY_SALES, fields=(*FACT_CURRENCY_SALES.fields, Field("line_id", "bigint"), Field("load_run", "int"))
+)
+LINES_WITHOUT_HEADER = replace(SOURCE_TABLES["order_line"], name="lines_without_header")
+
+
+def _write_unloaded(
+    build: WarehouseBuild, store: Store, lines: DataFrame, run: int, keep: Keep
+) -> dict[TableSpec, Folders]:
+    """Write the sales of those lines whose id is not stored yet, and set aside the ones that have no header so far."""
+    headers = keep(KeySet.of(lines.select("order_id")).matching(build.extracts.read("order_header")))
+    sales = build.replacing(order_line=lines, order_header=headers).detail(FACT_CURRENCY_SALES)
+    sales = keep(sales.withColumn("load_run", F.lit(run)).select(APPENDED_SALES.columns))
+    loaded = KeySet.of(sales.select("line_id")).matching(store.read(APPENDED_SALES))
+    writes = {
+        APPENDED_SALES: partial(store.write_compacted, APPENDED_SALES, sales.join(loaded, "line_id", "left_anti")),
+        LINES_WITHOUT_HEADER: partial(store.write, LINES_WITHOUT_HEADER, lines.join(headers, "order_id", "left_anti")),
+    }
+    return run_together(store.spark, writes)
 
 
 def append_new_lines(build: WarehouseBuild, store: Store) -> None:
-    """Append the currency sales of the lines recorded since the last run, marked with this run's number.
+    """Append the currency sales of the lines that no earlier run loaded, marked with this run's number.
 
-    Progress follows the time of entry and not the order date, so a late line still reaches its old period.
-    Rows and progress are published together, so a run that stopped can simply be repeated.
+    Only new files are read, and a line is known by its id, so neither its time nor a second delivery matters. A line
+    that comes before its header is tried again by every run. Rows and progress are published together, so a run that
+    stopped can simply be repeated.
     """
-    progress = store.notes.get("appended_lines", {})
-    if not progress and store.has(APPENDED_SALES) and not store.read(APPENDED_SALES).isEmpty():
+    run = store.notes.get("append_runs", 0) + 1
+    if run == 1 and store.has(APPENDED_SALES) and not store.read(APPENDED_SALES).isEmpty():
         raise LocationInUse(f"{store.location} holds sales from another kind of load, which this would repeat")
-    store.create_missing([APPENDED_SALES])
-    lines, recorded = build.extracts.read("order_line"), F.col("recorded_at")
-    if "recorded_through" in progress:
-        lines = lines.where(recorded > moment(datetime.fromisoformat(progress["recorded_through"])))
-    tables, progress = {}, progress | {"run": progress.get("run", 0) + 1}
-    if newest := lines.agg(F.max(recorded)).first()[0]:
-        rows = build.replacing(order_line=lines.where(recorded <= moment(newest))).read(FACT_CURRENCY_SALES)
-        rows = rows.withColumn("load_run", F.lit(progress["run"]))
-        tables[APPENDED_SALES] = store.write_appended(APPENDED_SALES, rows)
-        progress["recorded_through"] = newest.isoformat()
-    store.publish(tables, appended_lines=progress)
+    with scratch_tables(store.spark) as keep:
+        arrivals = Arrivals.find(store, build.extracts, "order_line", "append", keep)
+        build.extracts.verify(["order_header", "currency_rate"])
+        store.create_missing([APPENDED_SALES, LINES_WITHOUT_HEADER])
+        lines, log = store.read(LINES_WITHOUT_HEADER), {}
+        if arrivals:
+            waiting = KeySet.of(lines.select("line_id"))
+            lines, log = stack([lines, waiting.others(arrivals.rows)]), arrivals.write_log(store)
+        store.publish(_write_unloaded(build, store, lines, run, keep) | log, append_runs=run)
 
 
 def append_currency_sales(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
@@ -52,12 +76,19 @@ def append_currency_sales(spark: SparkSession, source: Source, location: str | N
 
 
 def reload_year(spark: SparkSession, source: Source, location: str, year: int) -> DataFrame:
-    """Rebuild one year of the stored price gap fact, and compare each year's totals before and after."""
-    build, store = WarehouseBuild.of(spark, source), Store(spark, location)
-    before = store.read(FACT_PRICE_GAP)
+    """Rebuild one year of the stored price gap fact, and compare each year's totals before and after.
+
+    In a refreshed warehouse the rebuilt rows are checked, and the year's rejected rows are replaced too.
+    """
+    store = Store(spark, location)
+    build, before = with_stored_orders(WarehouseBuild.of(spark, source), store), store.read(FACT_PRICE_GAP)
     in_year = F.col("order_date").between(date(year, 1, 1), date(year, 12, 31))
-    rows = build.replacing(order_header=build.extracts.read("order_header").where(in_year)).read(FACT_PRICE_GAP)
-    store.publish({FACT_PRICE_GAP: store.write_partitions(FACT_PRICE_GAP, rows, [year])})
+    build = build.replacing(order_header=build.extracts.read("order_header").where(in_year))
+    with scratch_tables(spark) as keep:
+        loaded, rejected = rebuilt(build, store, FACT_PRICE_GAP, keep)
+        other_year = ~year_of_key().eqNullSafe(year)
+        tables = write_rejected(store, FACT_PRICE_GAP, lambda rows: rows.where(other_year), rejected)
+        store.publish(tables | {FACT_PRICE_GAP: store.write_partitions(FACT_PRICE_GAP, loaded, month_keys([year]))})
     versions = stack(
         fact.selectExpr("date_id", f"1 as rows_{when}", f"total_gap as gap_{when}")
         for when, fact in {"before": before, "after": store.read(FACT_PRICE_GAP)}.items()
@@ -68,35 +99,47 @@ def reload_year(spark: SparkSession, source: Source, location: str, year: int) -
     )
 
 
+def _as_stored(build: WarehouseBuild, gaps: DataFrame) -> DataFrame:
+    """A build's lines at the list price that stored rows give them, which all lines of a product in an order share."""
+    prices = gaps.select("order_id", "product_id", "list_price").distinct()
+    lines = lines_of(selling_headers(build.extracts), build.extracts)
+    return conform(join_skewed(lines, prices, ["order_id", "product_id"], "inner"), FACT_PRICE_GAP)
+
+
 def restate_backdated_prices(
     spark: SparkSession, source: Source, location: str | None = None, closed_on: date = date(2014, 1, 1)
 ) -> DataFrame:
     """Correct the stored gap of orders before `closed_on` for prices entered since with an earlier start.
 
-    Returns the lines added, removed or repriced. Only products with such a price are priced again. If the
-    location holds no price gap fact, it first gets the closed orders as they stood on that day.
+    Returns the lines added, removed or repriced against what is stored, so a second run finds none. Only products
+    with such a price are priced again, and in a refreshed warehouse the corrected rows are checked. If the location
+    holds no price gap fact, it first gets the closed orders as they stood on that day.
     """
-    build, store = WarehouseBuild.of(spark, source), Store(spark, location)
+    store = Store(spark, location)
+    build = with_stored_orders(WarehouseBuild.of(spark, source), store)
     read = build.extracts.read
     known_then = F.col("recorded_at") < moment(datetime.combine(closed_on, time()))
-    now = build.replacing(order_header=read("order_header").where(F.col("order_date") < closed_on))
-    then = now.replacing(price_history=read("price_history").where(known_then))
-
-    backdated = read("price_history").where(~known_then & (F.col("start_date") < closed_on))
-    affected = join_skewed(read("order_line"), backdated.select("product_id").distinct(), ["product_id"], "inner")
-    old, new = (
-        version.replacing(order_line=affected).detail(FACT_PRICE_GAP).select("line_id", *FACT_PRICE_GAP.columns)
-        for version in (then, now)
-    )
-    steps = {"corrections": lambda: materialize(diff_rows(old, new, ["line_id"], compared=["list_price"]))}
+    closed = build.replacing(order_header=read("order_header").where(F.col("order_date") < closed_on))
     if not store.has(FACT_PRICE_GAP):
-        steps["first_load"] = lambda: store.replace(FACT_PRICE_GAP, then.read(FACT_PRICE_GAP))
-    corrections = run_together(spark, steps)["corrections"]
+        then = closed.replacing(price_history=read("price_history").where(known_then))
+        store.replace(FACT_PRICE_GAP, then.read(FACT_PRICE_GAP))
 
-    # All lines of one product in one order share their list price, so they are corrected together.
-    keys = corrections.selectExpr("coalesce(old, new) as line").select("line.order_id", "line.product_id")
-    restated = corrections.where("new is not null").select("new.*")
-    store.publish({FACT_PRICE_GAP: store.write_merged(FACT_PRICE_GAP, keys.distinct(), restated)})
+    backdated = read("price_history").where(~known_then & (F.col("start_date") < closed_on))
+    products = KeySet.of(backdated.select("product_id"))
+    gaps = products.matching(stack(stored(store, FACT_PRICE_GAP)).where(F.col("date_id") < key_of_day(closed_on)))
+    with scratch_tables(spark) as keep:
+        lines = keep(products.matching(read("order_line")))
+        affected = closed.replacing(order_line=lines)
+        old, new = (
+            rows.select("line_id", *FACT_PRICE_GAP.columns)
+            for rows in (_as_stored(affected, gaps), affected.detail(FACT_PRICE_GAP))
+        )
+        corrections = materialize(diff_rows(old, new, ["line_id"], compared=["list_price"]))
+        corrected = corrections.selectExpr("coalesce(old, new) as line")
+        keys = KeySet.of(corrected.select("line.order_id", "line.product_id"))
+        if keys:
+            restated = rebuilt(closed.replacing(order_line=keys.matching(lines)), store, FACT_PRICE_GAP, keep)
+            store.publish(write_replaced(store, FACT_PRICE_GAP, keys, restated))
     return corrections.selectExpr(
         "line_id",
         "if(change_kind = 'changed', 'repriced', change_kind) as change_kind",

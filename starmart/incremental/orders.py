@@ -2,48 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact_sum
-from starmart.incremental.feed import BATCH_BORDERS, VERSION, catch_up, surviving_headers, winning_changes
+from starmart.incremental.checked import follow_order_changes
+from starmart.incremental.feed import BATCH_BORDERS, surviving_headers, winning_changes
 from starmart.operators.diff import diff_rows
-from starmart.session import run_together
-from starmart.sources.folders import scratch_tables
-from starmart.sources.spec import TableSpec
-from starmart.sources.store import Folders, Store
+from starmart.sources.store import Store
 from starmart.warehouse.build import Source, WarehouseBuild
 from starmart.warehouse.dimensions import describe_orders
-from starmart.warehouse.facts import totals_of_orders
 from starmart.warehouse.schema import DIM_ORDER, FACT_CURRENCY_SALES, FACT_ORDERS
-from starmart.warehouse.settings import Labels
-
-# Deletes are listed too, so that an older change which arrives later cannot bring an order back.
-MERGED_CHANGES = TableSpec.of("merged_changes", "order_id bigint, changed_at timestamp_ntz, change_id bigint")
-
-
-def load_missing(build: WarehouseBuild, store: Store, specs: Sequence[TableSpec]) -> None:
-    """Give a first load to those of the tables that the store does not hold yet."""
-    missing = {spec: partial(store.write, spec, build.read(spec)) for spec in specs if not store.has(spec)}
-    if missing:
-        store.publish(run_together(store.spark, missing))
-
-
-def write_order_changes(store: Store, labels: Labels, changes: DataFrame) -> dict[TableSpec, Folders]:
-    """Merge a batch into the order dimension and fact, skipping changes that merged ones have overtaken."""
-    merged = store.read(MERGED_CHANGES).select(F.col("order_id").alias("merged_id"), F.struct(*VERSION).alias("at"))
-    overtaken = (F.col("order_id") == F.col("merged_id")) & (F.struct(*VERSION) <= F.col("at"))
-    with scratch_tables(store.spark) as keep:
-        winners = keep(winning_changes(changes).join(merged, overtaken, "left_anti"))
-        keys, orders = winners.select("order_id"), describe_orders(surviving_headers(winners), labels)
-        writes = {
-            DIM_ORDER: partial(store.write_merged, DIM_ORDER, keys, orders),
-            FACT_ORDERS: partial(store.write_merged, FACT_ORDERS, keys, totals_of_orders(orders)),
-            MERGED_CHANGES: partial(store.write_compacted, MERGED_CHANGES, winners),
-        }
-        return run_together(store.spark, writes)
 
 
 def merge_order_changes(
@@ -52,12 +22,12 @@ def merge_order_changes(
     location: str | None = None,
     borders: Sequence[datetime] = BATCH_BORDERS,
 ) -> DataFrame:
-    """Upsert and delete orders in the stored dimension and fact, and return both as they then stand."""
-    build, store = WarehouseBuild.of(spark, source), Store(spark, location)
-    load_missing(build, store, [DIM_ORDER, FACT_ORDERS])
-    store.create_missing([MERGED_CHANGES])
-    write_batch = partial(write_order_changes, store, build.settings.labels)
-    catch_up(store, build.extracts.read("order_change"), "orders", write_batch, borders)
+    """Upsert and delete orders in the stored dimension and fact, and return both as they then stand.
+
+    In a refreshed warehouse the changed orders are checked, and their lines follow them.
+    """
+    store = Store(spark, location)
+    follow_order_changes(WarehouseBuild.of(spark, source), store, [DIM_ORDER, FACT_ORDERS], borders)
     totals = store.read(FACT_ORDERS).selectExpr("order_id", "seller_id as fact_seller_id", "order_total")
     return store.read(DIM_ORDER).drop("total_paid").join(totals, "order_id")
 
@@ -65,15 +35,11 @@ def merge_order_changes(
 def propagate_order_changes(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Rebuild the stored currency sales of the orders that changed, and total the fact by seller and currency.
 
-    Lines follow a new seller or rate, leave with a deleted order, and enter when their header arrives.
+    Lines follow a new seller or rate, leave with a deleted order, and enter when their header arrives. In a refreshed
+    warehouse they are checked, and the other order tables change with them.
     """
-    build, store = WarehouseBuild.of(spark, source), Store(spark, location)
-    load_missing(build, store, [FACT_CURRENCY_SALES])
-    with scratch_tables(spark) as keep:
-        winners = keep(winning_changes(build.extracts.read("order_change")))
-        rebuilt = keep(build.replacing(order_header=surviving_headers(winners)).read(FACT_CURRENCY_SALES))
-        folders = store.write_merged(FACT_CURRENCY_SALES, winners.select("order_id"), rebuilt)
-    store.publish({FACT_CURRENCY_SALES: folders})
+    store = Store(spark, location)
+    follow_order_changes(WarehouseBuild.of(spark, source), store, [FACT_CURRENCY_SALES])
     sales = store.read(FACT_CURRENCY_SALES).groupBy("seller_id", "currency_id")
     return sales.agg(F.count("*").alias("line_count"), exact_sum("amount", 6).alias("currency_sales"))
 

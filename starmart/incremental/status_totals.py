@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from starmart.incremental.feed import BATCH_BORDERS, DELETE, VERSION, catch_up, winning_changes
 from starmart.operators.combine import stack
+from starmart.operators.keys import KeySet
 from starmart.operators.latest import latest_per_key
 from starmart.session import run_together
 from starmart.sources.folders import scratch_tables
-from starmart.sources.spec import TableSpec
+from starmart.sources.spec import BY_ORDER_RANGE, TableSpec
 from starmart.sources.store import Folders, Store
 from starmart.warehouse.build import Source, WarehouseBuild
 from starmart.warehouse.dimensions import describe_orders
@@ -23,6 +24,7 @@ COUNTED_ORDERS = TableSpec.of(
     "counted_orders",
     "order_id bigint, changed_at timestamp_ntz, change_id bigint, is_present boolean, date_id int, "
     "status string, total_paid decimal(10,2)",
+    BY_ORDER_RANGE,
 )
 # `valued_orders` tells a cell whose totals add up to 0 from one that has no total left.
 DAILY_STATUS_TOTALS = TableSpec.of(
@@ -76,7 +78,7 @@ def write_changed_totals(store: Store, labels: Labels, changes: DataFrame) -> di
 
     winners = describe_orders(winning_changes(changes), labels)
     winners = winners.withColumn("is_present", F.col("change_kind") != DELETE)
-    counted = store.read(COUNTED_ORDERS).join(changes.select("order_id").distinct(), "order_id", "left_semi")
+    counted = store.read_matching(COUNTED_ORDERS, KeySet.of(changes.select("order_id")))
     in_force = latest_per_key(counted, ["order_id"], VERSION)
     moves = packed(winners, "new").join(packed(in_force, "old"), "order_id", "left")
     with scratch_tables(store.spark) as keep:
@@ -84,7 +86,7 @@ def write_changed_totals(store: Store, labels: Labels, changes: DataFrame) -> di
         old, new = moves.select("old.*"), moves.select("new.*")
         totals = _add_up([store.read(DAILY_STATUS_TOTALS), _contributions(old, -1), _contributions(new, 1)])
         writes = {
-            COUNTED_ORDERS: partial(store.write_compacted, COUNTED_ORDERS, new),
+            COUNTED_ORDERS: partial(store.write_compacted, COUNTED_ORDERS, new, condense=winning_changes),
             DAILY_STATUS_TOTALS: partial(store.write, DAILY_STATUS_TOTALS, totals),
         }
         return run_together(store.spark, writes)
@@ -99,7 +101,8 @@ def incremental_cube_totals(
     """Bring the stored count and value of orders per day and status up to date with the feed."""
     build, store = WarehouseBuild.of(spark, source), Store(spark, location)
     if not store.has(DAILY_STATUS_TOTALS):
+        build.extracts.verify(["order_change"])
         store.publish(write_opening_totals(store, build))
     write_batch = partial(write_changed_totals, store, build.settings.labels)
-    catch_up(store, build.extracts.read("order_change"), "totals", write_batch, borders)
+    catch_up(store, build.extracts, "totals", write_batch, borders)
     return store.read(DAILY_STATUS_TOTALS).drop("valued_orders")

@@ -2,8 +2,8 @@
 
 The history becomes periods that do not overlap, and each period is listed under the few time buckets it
 touches. The join is then a plain equi-join on key and bucket. The large side is read once and never enters
-a window, so it may be a stream, and a hot key is spread over its buckets and split further by adaptive
-execution. A row is compared with at most one period per day of its bucket, and matches at most one.
+a window, so it may be a stream. Keys with many periods get narrower buckets, so every row is compared with only
+a few periods and costs about the same. Adaptive execution, which splits a hot key by bytes, then evens out the work.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import Calendar
 from starmart.operators.combine import join_skewed
 
-BUCKET_DAYS = 183
+BUCKET_DAYS = 366
+BUSY_KEYS = 10_000
+# A key is busy if it has more periods than this in a bucket of the usual width.
+_BUSY_PERIODS = 8
 
 
 def daily_versions(history: DataFrame, keys: Sequence[str], start: str, value: str) -> DataFrame:
@@ -30,6 +33,13 @@ def close_periods(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _narrow_buckets(periods: DataFrame, keys: Sequence[str], span: Calendar) -> DataFrame:
+    """For the keys with the most periods, at most `BUSY_KEYS` of them, a bucket `_width` of about two periods."""
+    busy = periods.groupBy(*keys).count().where(F.col("count") * BUCKET_DAYS > _BUSY_PERIODS * span.day_count)
+    width = F.ceil(2 * span.day_count / F.col("count")).cast("int").alias("_width")
+    return F.broadcast(busy.orderBy(F.desc("count"), *keys).limit(BUSY_KEYS).select(*keys, width))
+
+
 def join_periods(
     rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, span: Calendar, how: str = "left"
 ) -> DataFrame:
@@ -37,18 +47,19 @@ def join_periods(
 
     `span` says where most dates lie and only affects speed: days outside it share the outermost buckets.
     """
-    last_bucket = (span.day_count - 1) // BUCKET_DAYS
+    widths, last_day = _narrow_buckets(periods, keys, span), span.day_count - 1
+
+    def bucket(day: str, if_null: int = 0) -> str:
+        position = f"coalesce(datediff({day}, date'{span.first_day}'), {if_null})"
+        return f"int(least(greatest({position}, 0), {last_day}) div coalesce(_width, {BUCKET_DAYS}))"
 
-    def bucket(day: str) -> str:
-        position = f"int(datediff({day}, date'{span.first_day}') div {BUCKET_DAYS})"
-        return f"least(greatest({position}, 0), {last_bucket})"
+    def bucketed(side: DataFrame, buckets: str) -> DataFrame:
+        return side.join(widths, list(keys), "left").selectExpr(*side.columns, f"{buckets} as _bucket")
 
-    first = f"if(valid_from is null, 0, {bucket('valid_from')})"
-    last = f"if(valid_to is null, {last_bucket}, {bucket('date_sub(valid_to, 1)')})"
-    listed = periods.withColumn("_bucket", F.expr(f"explode(sequence({first}, {last}))"))
+    touched = f"explode(sequence({bucket('valid_from')}, {bucket('date_sub(valid_to, 1)', last_day)}))"
     in_force = f"(valid_from is null or valid_from <= {at}) and (valid_to is null or {at} < valid_to)"
-    bucketed = rows.withColumn("_bucket", F.expr(bucket(at)))
-    return join_skewed(bucketed, listed, [*keys, "_bucket"], how, where=in_force).drop("_bucket")
+    joined = join_skewed(bucketed(rows, bucket(at)), bucketed(periods, touched), [*keys, "_bucket"], how, in_force)
+    return joined.drop("_bucket")
 
 
 def join_asof(

@@ -91,31 +91,31 @@ def missing_keys(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
 class Screening:
     """Rows together with the rules that each of them can be judged by.
 
-    A key rule joins the rows with a list of keys. Lists of faulty keys are usually short, so when they are
-    materialized first, Spark sees their size and broadcasts them, and the rows need no shuffle.
+    A key rule joins the rows with a list of keys, which Spark broadcasts if it sees that the list is short. The
+    rules stay valid for whatever the rows are joined to afterwards.
     """
 
     rows: DataFrame
     rules: Rules
 
-    def _marked(self, keys: DataFrame) -> tuple[DataFrame, Column]:
+    def _marked(self, keys: DataFrame, rule: str) -> tuple[DataFrame, Column]:
         """The rows joined with distinct keys, and the condition that a row's key is among them."""
-        mark = f"_listed_{len(self.rules)}"
+        mark = f"_listed_{rule}"
         return join_skewed(self.rows, keys.withColumn(mark, F.lit(True)), keys.columns), F.isnotnull(mark)
 
     def with_broken_keys(self, keys: DataFrame) -> "Screening":
         """Add the rule 'broken_key': the row's primary key is one of `keys` or has a null part."""
-        rows, listed = self._marked(keys)
+        rows, listed = self._marked(keys, "primary")
         return Screening(rows, self.rules | {("broken_key", "primary"): listed | _has_null(keys.columns)})
 
     def with_missing_keys(self, keys: DataFrame) -> "Screening":
         """Add the rule 'orphan': the row's foreign key is one of `keys`."""
-        rows, listed = self._marked(keys)
+        rows, listed = self._marked(keys, keys.columns[0])
         return Screening(rows, self.rules | {("orphan", keys.columns[0]): listed})
 
     def with_parent_keys(self, keys: DataFrame) -> "Screening":
         """Add the rule 'orphan': the row's foreign key is neither null nor one of `keys`."""
-        (column,), (rows, listed) = keys.columns, self._marked(keys)
+        (column,), (rows, listed) = keys.columns, self._marked(keys, keys.columns[0])
         return Screening(rows, self.rules | {("orphan", column): F.isnotnull(column) & ~listed})
 
     def has(self, *problems: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.operators.combine import join_null_safe
-from starmart.sources.folders import materialize
+from starmart.sources.folders import Keep, materialize
 
 
 @dataclass(frozen=True)
@@ -100,12 +100,17 @@ class SlicedRows:
 
     @classmethod
     def cut(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        slices: int | None = None,
+        keep: Keep = materialize,
     ) -> "SlicedRows":
         """Slice the rows and write them down, since the borders come from a sample and must not move."""
         arguments = [*([slices] if slices else []), *keys, *order]
         marked = rows.repartitionByRange(*arguments).withColumn("_slice", F.spark_partition_id())
-        return cls(materialize(marked), keys, order)
+        return cls(keep(marked), keys, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -7,9 +7,11 @@ from starmart.cube.filters import excluding
 from starmart.cube.sales import CURRENCY_SALES, CubeSource, open_cube
 from starmart.functions.dates import month_keys, month_of_key
 from starmart.functions.money import exact_sum, ratio
+from starmart.operators.asof import join_asof
+from starmart.operators.latest import latest_per_key
 from starmart.operators.totals import fill_gaps, rollup_of
 from starmart.warehouse.build import Source, WarehouseBuild
-from starmart.warehouse.schema import FACT_CURRENCY_SALES
+from starmart.warehouse.schema import DIM_CURRENCY, FACT_CURRENCY_SALES
 from starmart.warehouse.settings import CANCELLED
 
 _SALES = ["currency_sales", "local_sales", "foreign_sales"]
@@ -104,3 +106,36 @@ def constant_rate_sales(spark: SparkSession, source: Source) -> DataFrame:
             "weighted_rate": ratio("currency_sales", "base_sales"),
         }
     )
+
+
+def reporting_currency_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """Restate each month's sales in the base currency and every quoted one, so that local and foreign sales add up.
+
+    A line takes the latest plausible quote on or before its order date, whatever rate its order named. Lines older
+    than a currency's first quote count as unconverted. Sales are totalled per day before they meet the currencies.
+    """
+    build = WarehouseBuild.of(spark, source)
+    base, currency = build.settings.base_currency, F.col("reporting_currency")
+    rates = build.extracts.read("currency_rate").where("average_rate > 0 and average_rate < 1000000")
+    listed = rates.join(build.read(DIM_CURRENCY), F.expr("to_currency = currency_id"), "left_semi")
+    quotes = latest_per_key(listed, ["to_currency", "rate_date"], ["rate_id"]).selectExpr(
+        "to_currency as reporting_currency", "rate_date", "cast(average_rate as decimal(10,4)) as rate"
+    )
+    currencies = F.array_union(listed.agg(F.collect_set("to_currency")).scalar(), F.array(F.lit(base)))
+
+    lines = build.detail(FACT_CURRENCY_SALES).where("net_price is not null")
+    daily = lines.groupBy("order_date", "date_id", (F.col("currency_id") == base).alias("is_local")).agg(
+        F.count("*").alias("lines"), F.sum(F.col("quantity") * F.col("net_price")).cast("decimal(27,2)").alias("value")
+    )
+    each_currency = F.explode("currencies").alias("reporting_currency")
+    restated = daily.withColumn("currencies", currencies).select(*daily.columns, each_currency)
+    calendar = build.settings.calendar
+    rated = join_asof(restated, quotes, ["reporting_currency"], "order_date", "rate_date", "rate", calendar)
+    months = rated.withColumn("rate", F.when(currency == base, F.lit(1).cast("decimal(10,4)")).otherwise(F.col("rate")))
+    totals = months.groupBy(currency, month_of_key().alias("month_id")).agg(
+        F.expr("sum(if(rate is null, 0, lines)) as converted_lines"),
+        F.expr("sum(if(rate is null, lines, 0)) as unconverted_lines"),
+        F.expr("zeroifnull(sum(value * rate) filter (where is_local)) as local_sales"),
+        F.expr("zeroifnull(sum(value * rate) filter (where not is_local)) as foreign_sales"),
+    )
+    return totals.withColumn("foreign_share", ratio("foreign_sales", F.expr("local_sales + foreign_sales")))

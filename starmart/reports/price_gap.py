@@ -11,6 +11,7 @@ from starmart.operators import sliced
 from starmart.operators.combine import all_of
 from starmart.operators.latest import top_per_key
 from starmart.operators.totals import distinct_rollup
+from starmart.sources.folders import new_location
 from starmart.sources.spec import TableSpec
 from starmart.sources.store import Store
 from starmart.warehouse.build import Source, WarehouseBuild
@@ -72,12 +73,17 @@ def slice_dice(spark: SparkSession, source: CubeSource, years: Sequence[int] = (
 
 
 def price_gap_star(spark: SparkSession, source: CubeSource, location: str | None = None) -> DataFrame:
-    """Export the fact as one wide table, for tools that cannot join, and return it as stored."""
+    """Export the fact as one wide table, for tools that cannot join, and return it as stored.
+
+    `location` becomes a plain folder of Parquet files that any reader can open. One that exists is refused.
+    """
     keys = ["order_id", "product_id", "seller_id"]
     attributes = ["product_name", "color", "seller_name", "territory_name", "status", "channel"]
     columns = [*keys, *attributes, "year", "month_name", "quantity", "total_gap"]
     rows = open_cube(spark, source).drill_through(PRICE_GAP, columns)
-    return Store(spark, location).replace(TableSpec.from_schema("price_gap_star", rows.schema), rows)
+    folder = location or new_location(spark, "export")
+    rows.write.parquet(folder, mode="errorifexists")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def price_gap_decomposition(spark: SparkSession, source: Source) -> DataFrame:

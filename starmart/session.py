@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stored table has a folder per month, which is too few to be worth a Spark job to list.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

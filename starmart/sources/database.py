@@ -1,17 +1,31 @@
 """Parallel extracts from, and bulk loads into, a relational database over JDBC."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from starmart.errors import SchemaMismatch
+from starmart.errors import ExportRefused, SchemaMismatch
 from starmart.sources.spec import Field, TableSpec
 
+# The types under which databases hold a declared one. A whole number that is out of range fails its cast.
+_WHOLE_NUMBER = r"tinyint|smallint|int|bigint|decimal\(\d+,0\)"
+_STORED_AS = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "timestamp_ntz": "timestamp(_ntz)?"}
+
+
+def _holds(declared: str, found: str) -> bool:
+    """Whether casting a database's type to the declared one leaves every value as it is."""
+    if declared.startswith("decimal") and found.startswith("decimal"):
+        digits, scale, found_digits, found_scale = map(int, re.findall(r"\d+", declared + found))
+        return found_scale <= scale and found_digits - found_scale <= digits - scale
+    return bool(re.fullmatch(_STORED_AS.get(declared, declared), found))
+
 
 @dataclass(frozen=True)
 class Database:
@@ -56,10 +70,12 @@ class Database:
         """A table with its declared types. One whose first column is an id is read in parallel ranges."""
         relation = self._relation(spec.name)
         rows = self._reader(spark).load(dbtable=relation)
-        names = {name.lower(): name for name in rows.columns}
-        for column in spec.columns:
-            if column not in names:
-                raise SchemaMismatch(f"{spec.name}.{column} is absent from the database")
+        names, types = {name.lower(): name for name in rows.columns}, dict(rows.dtypes)
+        for column in spec.fields:
+            if column.name not in names:
+                raise SchemaMismatch(f"{spec.name}.{column.name} is absent from the database")
+            if not _holds(column.type, found := types[names[column.name]]):
+                raise SchemaMismatch(f"{spec.name}.{column.name} is {found} in the database, not {column.type}")
         if spec.fields[0].type == "bigint" and self.connections > 1:
             ranges = self._key_ranges(spark, relation, names[spec.columns[0]])
             rows = self._reader(spark).load(dbtable=relation, **ranges)
@@ -84,43 +100,83 @@ class Database:
             connection.rollback()
             connection.close()
 
-    def _exists(self, spark: SparkSession, spec: TableSpec) -> bool:
-        try:
-            return bool(self._reader(spark).load(dbtable=self._relation(spec.name)).columns)
-        except (Py4JJavaError, PySparkException):
-            return False
-
-    def _column_definition(self, spark: SparkSession, column: Field, is_key: bool) -> str:
+    def _catalogue(self, spark: SparkSession, spec: TableSpec, listing: str, column: str) -> list[str]:
+        """One column of a JDBC catalogue listing for a table. A failure to connect is raised as it is."""
+        with self._transaction(spark) as connection:
+            catalogue, name = connection.getMetaData(), self._relation(spec.name)
+            if catalogue.storesUpperCaseIdentifiers() or catalogue.storesLowerCaseIdentifiers():
+                name = name.upper() if catalogue.storesUpperCaseIdentifiers() else name.lower()
+            owner, _, table = name.rpartition(".")
+            more = [None] if listing == "getTables" else []
+            place = connection.getCatalog(), owner or connection.getSchema(), table
+            entries = getattr(catalogue, listing)(*place, *more)
+            return [entries.getString(column) for _ in iter(entries.next, False)]
+
+    def exists(self, spark: SparkSession, spec: TableSpec) -> bool:
+        # The listing takes an underscore for any character, so the names are compared once more.
+        listed = self._catalogue(spark, spec, "getTables", "TABLE_NAME")
+        return self._relation(spec.name).rpartition(".")[2].lower() in map(str.lower, listed)
+
+    def enforced_keys(self, spark: SparkSession, spec: TableSpec) -> tuple[list[str], list[str]]:
+        """The columns of a table's primary key and those of its foreign keys, as the database itself lists them."""
+        primary = self._catalogue(spark, spec, "getPrimaryKeys", "COLUMN_NAME")
+        return primary, self._catalogue(spark, spec, "getImportedKeys", "FKCOLUMN_NAME")
+
+    def _column_definition(self, spark: SparkSession, column: Field, is_indexed: bool = False) -> str:
         dialect = self._dialect(spark)
         own_type = dialect.getJDBCType(spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(column.type))
         kind = own_type.get().databaseTypeDefinition() if own_type.isDefined() else column.type
-        if column.type == "string" and (is_key or column.parent or not own_type.isDefined()):
+        if column.type == "string" and (is_indexed or not own_type.isDefined()):
             # Few databases can index text of any length, so a key always gets its declared one.
             kind = f"VARCHAR({column.max_length})"
         elif column.type.startswith("decimal"):
             # Where a database has fewer digits, Spark gives up decimals; we keep them and give up range.
             kind = f"{kind.partition(',')[0]},{column.type.partition(',')[2]}"
-        return f"{dialect.quoteIdentifier(column.name)} {kind}" + (" NOT NULL" if is_key or column.required else "")
+        return f"{dialect.quoteIdentifier(column.name)} {kind}"
 
     def create_statement(self, spark: SparkSession, spec: TableSpec) -> str:
         """The table with its required columns, primary key and foreign keys, in this database's dialect."""
-        quoted = self._dialect(spark).quoteIdentifier
-        parts = [self._column_definition(spark, column, column.name in spec.primary_key) for column in spec.fields]
+        quoted, parts = self._dialect(spark).quoteIdentifier, []
+        for column in spec.fields:
+            is_key = column.name in spec.primary_key
+            definition = self._column_definition(spark, column, is_key or bool(column.parent))
+            parts.append(f"{definition} NOT NULL" if is_key or column.required else definition)
         if spec.primary_key:
             parts.append(f"PRIMARY KEY ({', '.join(map(quoted, spec.primary_key))})")
         for key, parent in spec.foreign_keys.items():
             parts.append(f"FOREIGN KEY ({quoted(key)}) REFERENCES {self._relation(parent)} ({quoted(key)})")
         return f"CREATE TABLE {self._relation(spec.name)} ({', '.join(parts)})"
 
-    def create_or_empty(self, spark: SparkSession, specs: Sequence[TableSpec]) -> None:
-        """Leave related tables, given parents first, existing with their keys and empty."""
-        missing = [spec for spec in specs if not self._exists(spark, spec)]
+    def _execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
         with self._transaction(spark) as connection:
             statement = connection.createStatement()
-            for spec in missing:
-                statement.execute(self.create_statement(spark, spec))
-            for spec in reversed(specs):
-                statement.execute(f"DELETE FROM {self._relation(spec.name)}")
+            for sql in statements:
+                statement.execute(sql)
+
+    @contextmanager
+    def staging(self, spark: SparkSession, specs: Sequence[TableSpec]) -> Iterator["Database"]:
+        """The database with new tables without keys in place of some, which are dropped when the block ends."""
+        names = {spec.name: f"staged_{uuid4().hex[:20]}" for spec in specs}
+        define = partial(self._column_definition, spark)
+        columns = {names[spec.name]: ", ".join(map(define, spec.fields)) for spec in specs}
+        self._execute(spark, [f"CREATE TABLE {name} ({definitions})" for name, definitions in columns.items()])
+        try:
+            yield replace(self, relations={**self.relations, **names})
+        finally:
+            self._execute(spark, [f"DROP TABLE {name}" for name in columns])
+
+    def take_over(self, spark: SparkSession, specs: Sequence[TableSpec], staged: "Database") -> None:
+        """Give related tables, listed parents first, the staged rows in one transaction that their keys may refuse."""
+        self._execute(spark, [self.create_statement(spark, spec) for spec in specs if not self.exists(spark, spec)])
+        statements = [f"DELETE FROM {self._relation(spec.name)}" for spec in reversed(specs)]
+        for spec in specs:
+            columns = ", ".join(map(self._dialect(spark).quoteIdentifier, spec.columns))
+            rows = f"SELECT {columns} FROM {staged.relations[spec.name]}"
+            statements.append(f"INSERT INTO {self._relation(spec.name)} ({columns}) {rows}")
+        try:
+            self._execute(spark, statements)
+        except Py4JJavaError as refusal:
+            raise ExportRefused(refusal.java_exception.getMessage()) from refusal
 
     def _write(self, spec: TableSpec, rows: DataFrame, mode: str) -> None:
         writer = rows.select(spec.columns).write.format("jdbc").mode(mode)

@@ -1,6 +1,7 @@
 """The tables of the order system, read with declared schemas."""
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -10,6 +11,7 @@ from starmart.errors import InvalidRequest, SchemaMismatch
 from starmart.session import run_together
 from starmart.sources.database import Database
 from starmart.sources.folders import Folder
+from starmart.sources.footers import stored_types
 from starmart.sources.spec import TableSpec
 
 _HEADER = (
@@ -52,21 +54,58 @@ SOURCE_TABLES = {name: TableSpec.of(name, columns) for name, columns in _COLUMNS
 # What a full load reads: everything but the feed of later changes.
 SNAPSHOT_TABLES = tuple(name for name in SOURCE_TABLES if name != "order_change")
 
+FILE_COLUMNS = "path string, length bigint, modified bigint"
+
+
+def _require_declared_types(table: str, found: Mapping[str, str], where: str = "") -> None:
+    """Spark would read an absent column as all nulls, and fail on a mistyped one only once a job reaches it."""
+    problems = []
+    for column in SOURCE_TABLES[table].fields:
+        if column.name not in found:
+            problems.append(f"{table}.{column.name} is absent")
+        elif found[column.name] != column.type:
+            problems.append(f"{table}.{column.name} is {found[column.name]}, not {column.type}")
+    if problems:
+        raise SchemaMismatch("; ".join(problems) + where)
+
 
 @dataclass(frozen=True)
 class Extracts:
-    """The source tables, from a folder of `<table>.parquet` files or folders, or from a database."""
+    """The source tables, from a folder of `<table>.parquet` files or folders, or from a database.
+
+    No table is handed out before it is verified, so no job can publish rows that came from a wrong schema.
+    """
 
     spark: SparkSession
     origin: str | Database
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    _verified_files: set[str] = field(default_factory=set, repr=False, compare=False)
 
     def read(self, table: str) -> DataFrame:
         if table in self.overrides:
             return self.overrides[table]
         if isinstance(self.origin, Database):
             return self.origin.read(self.spark, SOURCE_TABLES[table])
-        return self.spark.read.schema(SOURCE_TABLES[table].ddl).parquet(f"{self.origin}/{table}.parquet")
+        return self._read_paths(table, [f"{self.origin}/{table}.parquet"])
+
+    def _read_paths(self, table: str, paths: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(SOURCE_TABLES[table].ddl).parquet(*paths)
+        if files := sorted(set(rows.inputFiles()) - self._verified_files):
+            for file, found in stored_types(self.spark, files):
+                _require_declared_types(table, found, f" in {file}")
+            self._verified_files.update(files)
+        return rows
+
+    def files(self, table: str) -> DataFrame | None:
+        """The `FILE_COLUMNS` of each file of a table, none of which is opened; None if it does not come from files."""
+        if table in self.overrides or isinstance(self.origin, Database):
+            return None
+        listing = self.spark.read.format("binaryFile").load(f"{self.origin}/{table}.parquet")
+        return listing.selectExpr("path", "length", "unix_millis(modificationTime) as modified")
+
+    def read_files(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's `files`."""
+        return self._read_paths(table, [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths])
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and those that arrive later."""
@@ -83,23 +122,10 @@ class Extracts:
         """The same source with other rows for some tables, such as one batch of lines."""
         return replace(self, overrides={**self.overrides, **tables})
 
-    def _stored_types(self, table: str) -> dict[str, str]:
-        if table in self.overrides or isinstance(self.origin, Database):
-            return dict(self.read(table).dtypes)
-        return dict(self.spark.read.parquet(f"{self.origin}/{table}.parquet").dtypes)
-
     def verify(self, tables: Iterable[str] = SNAPSHOT_TABLES) -> None:
-        """Raise SchemaMismatch before a load, since Spark would read an absent column as all nulls."""
-        problems = []
-        stored = run_together(self.spark, {table: partial(self._stored_types, table) for table in tables})
-        for table, found in stored.items():
-            for column in SOURCE_TABLES[table].fields:
-                if column.name not in found:
-                    problems.append(f"{table}.{column.name} is absent")
-                elif found[column.name] != column.type:
-                    problems.append(f"{table}.{column.name} is {found[column.name]}, not {column.type}")
-        if problems:
-            raise SchemaMismatch("; ".join(problems))
+        """Raise SchemaMismatch now, and not when a table is first read, if any of its files differs from the schema."""
+        for table, rows in run_together(self.spark, {table: partial(self.read, table) for table in tables}).items():
+            _require_declared_types(table, dict(rows.dtypes))
 
     def fingerprint(self) -> str | None:
         """Text that stays the same while the snapshot files do; None where that cannot be told."""

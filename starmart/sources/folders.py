@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and working space in the cluster's shared folder."""
 
+import atexit
 import json
 import tempfile
 from collections.abc import Callable, Iterator
@@ -28,9 +29,14 @@ class Folder:
     def _path(self, name: str) -> Any:
         return self._path_class(f"{self.location}/{name}")
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern, in ascending order."""
-        return [entry.getPath().getName() for entry in self._files.globStatus(self._path(pattern)) or ()]
+    def paths(self, pattern: str) -> list[str]:
+        """The paths within the folder that match a glob pattern, in ascending order."""
+        found = (entry.getPath().toString() for entry in self._files.globStatus(self._path(pattern)) or ())
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
+
+    def size(self, name: str) -> int:
+        """The bytes in a file or folder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
@@ -72,14 +78,19 @@ class Folder:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as the cluster names it in `spark.checkpoint.dir`."""
+    """The folder that every executor can reach, as the cluster names it in `spark.checkpoint.dir`.
+
+    A local session that names none gets a temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    own = tempfile.TemporaryDirectory(prefix="starmart-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

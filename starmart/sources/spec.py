@@ -2,8 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType
-
 
 @dataclass(frozen=True)
 class Field:
@@ -23,13 +21,23 @@ class Field:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a stored table is split into folders: their name, and SQL for each row's non-null number."""
+    """How a stored table is split into folders: their name, and SQL for each row's non-null number.
+
+    Folders named 'month' are numbered YYYYMM and lie in a folder per year.
+    """
 
     name: str
     expression: str
 
+    @property
+    def levels(self) -> dict[str, str]:
+        years = {"year": f"({self.expression}) div 100"} if self.name == "month" else {}
+        return years | {self.name: self.expression}
+
 
-BY_YEAR = Partitioning("year", "coalesce(date_id div 10000, 0)")
+BY_MONTH = Partitioning("month", "coalesce(date_id div 100, 0)")
+# Recent orders have neighbouring ids, so a batch meets few of these folders. Ranges wrap around to bound their number.
+BY_ORDER_RANGE = Partitioning("orders", "pmod(order_id div 4194304, 256)")
 
 
 def by_month_of(column: str) -> Partitioning:
@@ -52,13 +60,6 @@ class TableSpec:
         fields = tuple(Field(*column.split()) for column in columns.split(", "))
         return cls(name, fields, partitioning=partitioning)
 
-    @classmethod
-    def from_schema(
-        cls, name: str, schema: StructType, partitioning: Partitioning | None = None
-    ) -> "TableSpec":
-        fields = tuple(Field(field.name, field.dataType.simpleString()) for field in schema)
-        return cls(name, fields, partitioning=partitioning)
-
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -5,20 +5,22 @@ small JSON manifest names it. The same manifest carries the job's progress notes
 any point leaves either its rows and its progress, or neither.
 """
 
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.errors import ConcurrentPublish, MissingTable
-from starmart.operators.combine import join_skewed
+from starmart.operators.keys import KeySet
 from starmart.sources.folders import Folder, new_location
 from starmart.sources.spec import Field, TableSpec
 
 Folders = list[str]
+Condense = Callable[[DataFrame], DataFrame]
+
+FOLDER_LIMIT = 16
 
 
 def _write_of(folder: str) -> str:
@@ -31,7 +33,7 @@ def _partition_of(folder: str) -> int:
 
 
 def partitions_of(rows: DataFrame, spec: TableSpec) -> set[int]:
-    """The years or months of `spec` that the rows fall in."""
+    """The partitions of `spec`, such as months, that the rows fall in."""
     return {row[0] for row in rows.selectExpr(spec.partitioning.expression).distinct().collect()}
 
 
@@ -64,7 +66,7 @@ class Store:
         return spec.name in self._manifest["tables"]
 
     def folders(self, spec: TableSpec, partitions: Collection[int] | None = None) -> Folders:
-        """The published folders of a table, or only those of some years or months."""
+        """The published folders of a table, or only those of some partitions."""
         if not self.has(spec):
             raise MissingTable(f"no table {spec.name} has been published at {self.location}")
         folders = self._manifest["tables"][spec.name]
@@ -76,6 +78,13 @@ class Store:
         """A published table with its declared schema."""
         return self.read_folders(spec, self.folders(spec, partitions))
 
+    def read_matching(self, spec: TableSpec, keys: KeySet) -> DataFrame:
+        """The rows with some keys, from only their partitions of a table that is partitioned by those keys."""
+        return keys.matching(self.read(spec, partitions_of(keys.keys, spec)))
+
+    def partitions(self, spec: TableSpec) -> set[int]:
+        return set(map(_partition_of, self.folders(spec)))
+
     def read_folders(self, spec: TableSpec, folders: Folders, split_by: str | None = None) -> DataFrame:
         """The rows in some folders, published or not. `split_by` restores that column of a single write."""
         reader = self.spark.read
@@ -97,52 +106,71 @@ class Store:
 
     def write_empty(self, spec: TableSpec) -> Folders:
         """Write a file that holds nothing but the table's schema."""
-        folder = f"{spec.name}/{uuid4().hex}" + (f"/{spec.partitioning.name}=0" if spec.partitioning else "")
+        levels = spec.partitioning.levels if spec.partitioning else ()
+        folder = "/".join([spec.name, uuid4().hex, *(f"{level}=0" for level in levels)])
         self.read_folders(spec, []).write.parquet(f"{self.location}/{folder}")
         return [folder]
 
     def write(self, spec: TableSpec, rows: DataFrame, split_by: str | None = None) -> Folders:
         """Write rows to new, unpublished folders. `split_by` puts a folder per value of a column on top."""
-        levels = [split_by] if split_by else []
+        levels = ({split_by: split_by} if split_by else {}) | (spec.partitioning.levels if spec.partitioning else {})
+        rows = rows.selectExpr(*spec.columns, *(f"{value} as {level}" for level, value in levels.items()))
         if spec.partitioning:
-            rows = rows.withColumn(spec.partitioning.name, F.expr(spec.partitioning.expression))
-            levels.append(spec.partitioning.name)
-        folders = [f"{spec.name}/{uuid4().hex}"]
-        rows.select(*spec.columns, *levels).write.partitionBy(levels).parquet(f"{self.location}/{folders[0]}")
-        for level in levels:
-            folders = [f"{top}/{name}" for top in folders for name in self._root.names(f"{top}/{level}=*")]
-        return folders
-
-    def write_appended(self, spec: TableSpec, rows: DataFrame) -> Folders:
-        """Write more rows, and return the folders of the table with them added."""
-        return self.folders(spec) + self.write(spec, rows)
-
-    def write_compacted(self, spec: TableSpec, rows: DataFrame, folder_limit: int = 32) -> Folders:
-        """Like `write_appended`, for frequent small batches: a partition at the limit is merged into one."""
-        partition = {folder: _partition_of(folder) if spec.partitioning else 0 for folder in self.folders(spec)}
-        sizes = Counter(partition.values())
-        crowded = [folder for folder in partition if sizes[partition[folder]] >= folder_limit]
-        if crowded:
-            rows = self.read_folders(spec, crowded).unionByName(rows.select(spec.columns))
-        return [folder for folder in partition if folder not in crowded] + self.write(spec, rows)
+            # Gives each partition a few well-sized files, and not a small one from every task.
+            rows = rows.hint("rebalance", *levels)
+        top = f"{spec.name}/{uuid4().hex}"
+        rows.write.partitionBy(*levels).parquet(f"{self.location}/{top}")
+        return self._root.paths("/".join([top, *(f"{level}=*" for level in levels)]))
+
+    def write_compacted(
+        self, spec: TableSpec, rows: DataFrame, folder_limit: int = FOLDER_LIMIT, condense: Condense | None = None
+    ) -> Folders:
+        """Write more rows, and return the `compacted` folders of the table, which may be new, with them added."""
+        return self.compacted(spec, folder_limit, condense) + self.write(spec, rows)
+
+    def compacted(self, spec: TableSpec, folder_limit: int = FOLDER_LIMIT, condense: Condense | None = None) -> Folders:
+        """The folders of a table after merging the small ones in each partition that has reached the limit.
+
+        `condense` may drop the superseded rows among those that are merged.
+        """
+        folders, partitions = self.folders(spec) if self.has(spec) else [], defaultdict(list)
+        for folder in folders:
+            partitions[_partition_of(folder) if spec.partitioning else 0].append(folder)
+        crowded = (group for group in partitions.values() if len(group) >= folder_limit)
+        if not (small := [folder for group in crowded for folder in self._small_folders(group)]):
+            return folders
+        rows = self.read_folders(spec, small)
+        merged = self.write(spec, condense(rows) if condense else rows.hint("rebalance"))
+        return [folder for folder in folders if folder not in small] + merged
+
+    def _small_folders(self, folders: Folders) -> Folders:
+        """The smaller half, and each next one that is no larger than all before it. Large ones thus seldom move."""
+        chosen, total = [], 0
+        for size, folder in sorted((self._root.size(folder), folder) for folder in folders):
+            if len(chosen) > len(folders) // 2 and size > total:
+                break
+            chosen.append(folder)
+            total += size
+        return chosen
 
     def write_partitions(self, spec: TableSpec, rows: DataFrame, partitions: Collection[int]) -> Folders:
-        """Write rows, and return the folders of the table with them in place of some years or months."""
+        """Write rows, and return the folders of the table with them in place of some partitions."""
         replaced = set(self.folders(spec, partitions))
         return [folder for folder in self.folders(spec) if folder not in replaced] + self.write(spec, rows)
 
-    def write_merged(self, spec: TableSpec, keys: DataFrame, rows: DataFrame) -> Folders:
+    def write_merged(
+        self, spec: TableSpec, keys: KeySet, rows: DataFrame, partitions: Collection[int] | None = None
+    ) -> Folders:
         """Drop the stored rows that match `keys` and add `rows`, rewriting only the partitions touched.
 
-        Both arguments are read twice, so materialize them first if they are costly.
+        If the caller knows in which `partitions` the keys lie, no others are searched. `rows` are read twice, so
+        materialize them first if they are costly.
         """
-        leaving = join_skewed(self.read(spec), keys, keys.columns, "left_semi")
         arriving = rows.select(spec.columns)
-        touched = partitions_of(leaving.unionByName(arriving), spec)
+        touched = partitions_of(keys.matching(self.read(spec, partitions)).unionByName(arriving), spec)
         if not touched:
             return self.folders(spec)
-        staying = join_skewed(self.read(spec, touched), keys, keys.columns, "left_anti")
-        return self.write_partitions(spec, staying.unionByName(arriving), touched)
+        return self.write_partitions(spec, keys.others(self.read(spec, touched)).unionByName(arriving), touched)
 
     def publish(self, tables: Mapping[TableSpec, Folders | None], **notes: Any) -> None:
         """Switch some tables to other folders, or unlist them with None, and update notes, in one step."""
@@ -177,5 +205,5 @@ class Store:
         """Superseded or abandoned writes. A retention job may drop them while no job uses the location."""
         tables = self._manifest["tables"]
         used = {_write_of(folder) for folders in tables.values() for folder in folders}
-        written = [f"{table}/{name}" for table in tables for name in self._root.names(f"{table}/*")]
+        written = [folder for table in tables for folder in self._root.paths(f"{table}/*")]
         return [f"{self.location}/{folder}" for folder in written if folder not in used]

@@ -12,15 +12,18 @@ from starmart.functions.money import ratio
 from starmart.incremental.feed import DELETE
 from starmart.incremental.status_totals import DAILY_STATUS_TOTALS, write_changed_totals, write_opening_totals
 from starmart.operators.combine import stack
+from starmart.operators.keys import KeySet
 from starmart.session import run_together
 from starmart.sources.extracts import SOURCE_TABLES
 from starmart.sources.folders import scratch_tables
-from starmart.sources.spec import TableSpec, by_month_of
+from starmart.sources.spec import BY_ORDER_RANGE, TableSpec, by_month_of
 from starmart.sources.store import Folders, Store, partitions_of
 from starmart.streaming.running import CATCH_UP, Pace, publish_batches
 from starmart.warehouse.build import Source, WarehouseBuild
 from starmart.warehouse.settings import APPROVED, CANCELLED, IN_PROCESS, ON_HOLD
 
+_FEED = ["order_change"]
+
 STATUS_SHARES = TableSpec.of(
     "status_shares",
     "status string, real_orders bigint, order_value decimal(38,2), order_share double, value_share double",
@@ -37,6 +40,7 @@ HOURLY_CHANGES = TableSpec.of(
 ACTIVE_DAYS = TableSpec.of(
     "active_days",
     "order_id bigint, first_at timestamp_ntz, changed_at timestamp_ntz, change_id bigint, status_code int",
+    BY_ORDER_RANGE,
 )
 _SILENCE = (
     "change_id bigint, order_id bigint, status_code int, stalled_since timestamp_ntz, resumed_at timestamp_ntz"
@@ -64,7 +68,8 @@ def stream_order_status_shares(
         return tables | {STATUS_SHARES: store.write(STATUS_SHARES, shares)}
 
     publish_batches(
-        build.extracts.stream("order_change", pace.files_per_batch),
+        build.extracts,
+        _FEED,
         store,
         "status_share_stream",
         lambda: with_shares(write_opening_totals(store, build)),
@@ -79,7 +84,8 @@ def write_landed_changes(store: Store, delivered: DataFrame) -> dict[TableSpec,
 
     All copies of a change share its time, so only the months that the batch touches are searched for them.
     """
-    landed = store.read(LANDED_CHANGES, partitions_of(delivered, LANDED_CHANGES))
+    nearby = store.read(LANDED_CHANGES, partitions_of(delivered, LANDED_CHANGES))
+    landed = KeySet.of(delivered.select("change_id")).matching(nearby)
     with scratch_tables(store.spark) as keep:
         new = keep(delivered.distinct().join(landed, "change_id", "left_anti"))
         counts = new.groupBy(hour_start("changed_at").alias("hour_start"), "change_kind").agg(
@@ -100,10 +106,9 @@ def stream_hourly_order_changes(
     spark: SparkSession, source: Source, location: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Land each change once, and count per hour all changes, cancellations and those over an hour late."""
-    store = Store(spark, location)
-    feed = WarehouseBuild.of(spark, source).extracts.stream("order_change", pace.files_per_batch)
+    extracts, store = WarehouseBuild.of(spark, source).extracts, Store(spark, location)
     empty = {LANDED_CHANGES: [], HOURLY_CHANGES: []}
-    publish_batches(feed, store, "landing_stream", lambda: empty, partial(write_landed_changes, store), pace)
+    publish_batches(extracts, _FEED, store, "landing_stream", lambda: empty, partial(write_landed_changes, store), pace)
     return store.read(HOURLY_CHANGES)
 
 
@@ -134,18 +139,20 @@ def write_stalled_orders(store: Store, days: int, changes: DataFrame) -> dict[Ta
     deadline = F.expr(f"stalled_since + interval {24 * days} hours")
     with scratch_tables(store.spark) as keep:
         arrived = keep(_per_day(changes.withColumns(activity)))
-        touched = arrived.select("order_id")
-        earlier = store.read(ACTIVE_DAYS).join(touched, "order_id", "left_semi")
-        still_watched = store.read(WATCHED_ORDERS).join(touched, "order_id", "left_anti")
+        touched = KeySet.of(arrived.select("order_id"))
+        earlier = keep(store.read_matching(ACTIVE_DAYS, touched))
+        reported_in = partitions_of(earlier.selectExpr("changed_at as stalled_since"), STALLED_ORDERS)
+        still_watched = touched.others(store.read(WATCHED_ORDERS))
         candidates = _silences(_per_day(earlier.unionByName(arrived))).unionByName(still_watched)
 
         clock = stack([store.read(FEED_CLOCK), arrived]).agg(F.max("changed_at").alias("changed_at"))
         overdue = F.coalesce("resumed_at", clock.scalar()) > deadline
         silences = keep(candidates.withColumn("overdue", overdue).where("overdue or resumed_at is null"))
+        stalled = silences.where("overdue")
         writes = {
-            STALLED_ORDERS: partial(store.write_merged, STALLED_ORDERS, touched, silences.where("overdue")),
+            STALLED_ORDERS: partial(store.write_merged, STALLED_ORDERS, touched, stalled, reported_in),
             WATCHED_ORDERS: partial(store.write, WATCHED_ORDERS, silences.where("not overdue")),
-            ACTIVE_DAYS: partial(store.write_compacted, ACTIVE_DAYS, arrived),
+            ACTIVE_DAYS: partial(store.write_compacted, ACTIVE_DAYS, arrived, condense=_per_day),
             FEED_CLOCK: partial(store.write, FEED_CLOCK, clock),
         }
         return run_together(store.spark, writes)
@@ -160,9 +167,8 @@ def stream_stalled_orders(
     """
     if days < 1:
         raise InvalidRequest("the silence must be at least one day")
-    store = Store(spark, location)
-    feed = WarehouseBuild.of(spark, source).extracts.stream("order_change", pace.files_per_batch)
+    extracts, store = WarehouseBuild.of(spark, source).extracts, Store(spark, location)
     empty = {STALLED_ORDERS: [], WATCHED_ORDERS: [], ACTIVE_DAYS: [], FEED_CLOCK: []}
     write_batch = partial(write_stalled_orders, store, days)
-    publish_batches(feed, store, "stalled_order_stream", lambda: empty, write_batch, pace)
+    publish_batches(extracts, _FEED, store, "stalled_order_stream", lambda: empty, write_batch, pace)
     return store.read(STALLED_ORDERS)

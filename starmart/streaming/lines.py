@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.combine import stack
+from starmart.operators.keys import KeySet
 from starmart.session import run_together
-from starmart.sources.folders import new_location
+from starmart.sources.folders import scratch_tables
 from starmart.sources.spec import TableSpec, by_month_of
 from starmart.sources.store import Folders, Store, partitions_of
-from starmart.streaming.running import CATCH_UP, Pace, publish_batches, run_stream
+from starmart.streaming.running import CATCH_UP, Pace, publish_batches
+from starmart.warehouse import facts
 from starmart.warehouse.build import Source, WarehouseBuild
-from starmart.warehouse.schema import FACT_CURRENCY_SALES, FACT_PRICE_GAP
+from starmart.warehouse.schema import FACT_CURRENCY_SALES
 
 DAILY_CURRENCY_SALES = TableSpec.of(
     "daily_currency_sales",
     "date_id int, currency_id string, line_count bigint, units bigint, currency_sales decimal(38,6)",
 )
+PRICE_GAP_ALERTS = TableSpec.of(
+    "price_gap_alerts",
+    "line_id bigint, order_id bigint, product_id bigint, seller_id bigint, list_price decimal(10,2), "
+    "net_price decimal(10,2), total_gap decimal(22,2)",
+)
 ARRIVED_HEADERS = TableSpec.of(
     "arrived_headers",
     "order_id bigint, seller_id bigint, order_date date, recorded_at timestamp_ntz",
@@ -37,44 +44,57 @@ MATCHED_LINES = TableSpec.of(
 _MATCH_WITHIN = "interval 24 hours"
 
 
+def _for_batch(build: WarehouseBuild, lines: DataFrame) -> WarehouseBuild:
+    """The build with a batch of lines and only their headers, so that the others never enter a shuffle."""
+    headers = KeySet.of(lines.select("order_id")).matching(build.extracts.read("order_header"))
+    return build.replacing(order_line=lines, order_header=headers)
+
+
 def stream_currency_sales(
     spark: SparkSession, source: Source, location: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append arriving lines to the currency sales fact, and keep its totals per order date and currency."""
     build, store = WarehouseBuild.of(spark, source), Store(spark, location)
+    static = build.replacing(**{table: build.extracts.read(table) for table in ("order_header", "currency_rate")})
 
     def write_batch(lines: DataFrame) -> dict[TableSpec, Folders]:
-        added = store.write(FACT_CURRENCY_SALES, build.replacing(order_line=lines).read(FACT_CURRENCY_SALES))
+        added = store.write(FACT_CURRENCY_SALES, _for_batch(static, lines).read(FACT_CURRENCY_SALES))
         sales = store.read_folders(FACT_CURRENCY_SALES, added).selectExpr(
             "date_id", "currency_id", "1 as line_count", "quantity as units", "amount as currency_sales"
         )
         days = stack([store.read(DAILY_CURRENCY_SALES), sales]).groupBy("date_id", "currency_id")
         totals = days.agg(*(F.sum(name).alias(name) for name in ("line_count", "units", "currency_sales")))
         return {
-            FACT_CURRENCY_SALES: store.folders(FACT_CURRENCY_SALES) + added,
+            FACT_CURRENCY_SALES: store.compacted(FACT_CURRENCY_SALES) + added,
             DAILY_CURRENCY_SALES: store.write(DAILY_CURRENCY_SALES, totals),
         }
 
-    arriving = build.extracts.stream("order_line", pace.files_per_batch)
     empty = {FACT_CURRENCY_SALES: [], DAILY_CURRENCY_SALES: []}
-    publish_batches(arriving, store, "currency_sales_stream", lambda: empty, write_batch, pace)
+    publish_batches(build.extracts, ["order_line"], store, "currency_sales_stream", lambda: empty, write_batch, pace)
     return store.read(DAILY_CURRENCY_SALES)
 
 
 def stream_price_gap_alerts(
     spark: SparkSession, source: Source, location: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Store an alert for each arriving line that sells at half its list price or less."""
-    build, location = WarehouseBuild.of(spark, source), location or new_location(spark, "alerts")
-    arriving = build.replacing(order_line=build.extracts.stream("order_line", pace.files_per_batch))
-    alerts = (
-        arriving.detail(FACT_PRICE_GAP)
-        .where("list_price > 0 and net_price * 2 <= list_price")
-        .select("line_id", "order_id", "product_id", "seller_id", "list_price", "net_price", "total_gap")
-    )
-    folder = f"{location}/price_gap_alerts"
-    run_stream(alerts.writeStream.format("parquet").option("path", folder), f"{location}/_checkpoints/alerts", pace)
-    return spark.read.schema(alerts.schema).parquet(folder)
+    """Store an alert for each arriving line that sells at half its list price or less.
+
+    The price periods are worked out once when the stream starts, and a batch takes those of its own products.
+    """
+    build, store = WarehouseBuild.of(spark, source), Store(spark, location)
+    static = build.replacing(order_header=build.extracts.read("order_header"))
+
+    def write_batch(periods: DataFrame, lines: DataFrame) -> dict[TableSpec, Folders]:
+        extracts, prices = _for_batch(static, lines).extracts, KeySet.of(lines.select("product_id")).matching(periods)
+        gaps = facts.at_list_price(facts.lines_of(facts.selling_headers(extracts), extracts), prices, build.settings)
+        alerts = gaps.where("list_price > 0 and net_price * 2 <= list_price")
+        return {PRICE_GAP_ALERTS: store.write_compacted(PRICE_GAP_ALERTS, alerts)}
+
+    with scratch_tables(spark) as keep:
+        write = partial(write_batch, keep(facts.list_price_periods(build.extracts)))
+        empty = {PRICE_GAP_ALERTS: []}
+        publish_batches(build.extracts, ["order_line"], store, "alert_stream", lambda: empty, write, pace)
+    return store.read(PRICE_GAP_ALERTS)
 
 
 def _pairs(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -92,10 +112,11 @@ def write_matches(store: Store, arrivals: DataFrame) -> dict[TableSpec, Folders]
     lines = arrivals.where("line_id is not null").select(EARLY_LINES.columns)
     reach = f"explode(array(recorded_at - {_MATCH_WITHIN}, recorded_at + {_MATCH_WITHIN})) as recorded_at"
     months = partitions_of(arrivals.selectExpr(reach), ARRIVED_HEADERS)
-    known = store.read(ARRIVED_HEADERS, months).unionByName(headers)
-    matched = _pairs(lines, known).unionByName(_pairs(store.read(EARLY_LINES, months), headers))
+    orders = KeySet.of(arrivals.select("order_id"))
+    known = orders.matching(store.read(ARRIVED_HEADERS, months)).unionByName(headers)
+    matched = _pairs(lines, known).unionByName(_pairs(orders.matching(store.read(EARLY_LINES, months)), headers))
     writes = {
-        MATCHED_LINES: partial(store.write_appended, MATCHED_LINES, matched),
+        MATCHED_LINES: partial(store.write_compacted, MATCHED_LINES, matched),
         ARRIVED_HEADERS: partial(store.write_compacted, ARRIVED_HEADERS, headers),
         EARLY_LINES: partial(store.write_compacted, EARLY_LINES, lines.join(known, "order_id", "left_anti")),
     }
@@ -107,10 +128,6 @@ def stream_order_line_match(
 ) -> DataFrame:
     """Pair each line with its header if they were entered within a day, whichever of them arrives first."""
     extracts, store = WarehouseBuild.of(spark, source).extracts, Store(spark, location)
-    arrivals = stack(
-        extracts.stream(table, pace.files_per_batch).select(spec.columns)
-        for table, spec in {"order_header": ARRIVED_HEADERS, "order_line": EARLY_LINES}.items()
-    )
-    empty = {MATCHED_LINES: [], ARRIVED_HEADERS: [], EARLY_LINES: []}
-    publish_batches(arrivals, store, "line_match_stream", lambda: empty, partial(write_matches, store), pace)
+    empty, tables = {MATCHED_LINES: [], ARRIVED_HEADERS: [], EARLY_LINES: []}, ["order_header", "order_line"]
+    publish_batches(extracts, tables, store, "line_match_stream", lambda: empty, partial(write_matches, store), pace)
     return store.read(MATCHED_LINES)

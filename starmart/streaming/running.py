@@ -1,14 +1,16 @@
 """Starting streams so that they can be stopped at any point and resumed."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.errors import LocationInUse
+from starmart.errors import LocationInUse, StarmartError
 from starmart.incremental.feed import BatchWriter
+from starmart.operators.combine import stack
+from starmart.sources.extracts import Extracts
 from starmart.sources.spec import TableSpec
 from starmart.sources.store import Folders, Store
 
@@ -24,38 +26,46 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def publish_batches(
-    rows: DataFrame,
+    extracts: Extracts,
+    tables: Sequence[str],
     store: Store,
     name: str,
     write_opening: Callable[[], Mapping[TableSpec, Folders]],
     write_batch: BatchWriter,
     pace: Pace,
 ) -> None:
-    """Publish the tables that each batch of a stream leads to, exactly once.
+    """Stream some source tables, one above the other, and publish what each batch leads to exactly once.
 
     A batch's number is published with its tables, so one that Spark delivers again after a stop is skipped.
     `write_opening` gives the tables that the stream starts from the first time it runs at a location.
     """
+    rows = stack(extracts.stream(table, pace.files_per_batch) for table in tables)
     if name not in store.notes:
+        extracts.verify(tables)
         opening = write_opening()
         taken = [spec.name for spec in opening if store.has(spec) and not store.read(spec).isEmpty()]
         if taken:
             raise LocationInUse(f"{store.location} already holds {', '.join(taken)} from another job")
         store.publish(opening, **{name: {"checkpoint": f"_checkpoints/{uuid4().hex}", "batch": -1}})
+    refusals = []
 
     def publish(batch: DataFrame, number: int) -> None:
         if number > store.notes[name]["batch"]:
-            store.publish(write_batch(batch), **{name: store.notes[name] | {"batch": number}})
+            try:
+                extracts.verify(tables)
+                store.publish(write_batch(batch), **{name: store.notes[name] | {"batch": number}})
+            except StarmartError as refusal:
+                refusals.append(refusal)
+                raise
 
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     checkpoint = f"{store.location}/{store.notes[name]['checkpoint']}"
-    run_stream(rows.writeStream.foreachBatch(publish), checkpoint, pace)
+    query = rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as failure:
+        # Spark passes on only the text of what a batch raised.
+        raise refusals[0] if refusals else failure from None
+    finally:
+        query.stop()

@@ -13,7 +13,6 @@ from starmart.operators.asof import close_periods, daily_versions, join_periods
 from starmart.operators.combine import stack
 from starmart.operators.conform import conform, narrow
 from starmart.sources.extracts import Extracts
-from starmart.sources.spec import TableSpec
 from starmart.warehouse import dimensions, schema
 from starmart.warehouse.settings import Settings
 
@@ -37,30 +36,48 @@ def list_price_periods(extracts: Extracts) -> DataFrame:
     return periods.where("exists").drop("exists")
 
 
-def _lines_with_seller(extracts: Extracts, fact: TableSpec) -> DataFrame:
-    """The lines of the orders that have a seller, each with its net price and date key."""
+def selling_headers(extracts: Extracts) -> DataFrame:
+    """The headers of the orders that have a seller, whose lines alone reach the facts."""
+    return extracts.read("order_header").where("seller_id is not null").drop("recorded_at")
+
+
+def with_rate(headers: DataFrame, extracts: Extracts, settings: Settings) -> DataFrame:
+    """Add the currency and the rate that each order names, or else the base currency at par."""
+    rated = headers.join(extracts.read("currency_rate"), "rate_id", "left")
+    defaulted = {
+        "currency_id": F.coalesce("to_currency", F.lit(settings.base_currency)),
+        "rate": F.coalesce("average_rate", F.lit(1)),
+    }
+    return narrow(rated.withColumns(defaulted), schema.FACT_CURRENCY_SALES)
+
+
+def lines_of(headers: DataFrame, extracts: Extracts) -> DataFrame:
+    """The lines of some orders, each with its header, net price and date key."""
     lines = extracts.read("order_line").withColumn("net_price", net_price("unit_price", "discount"))
-    headers = extracts.read("order_header").where("seller_id is not null").drop("recorded_at")
-    return narrow(lines, fact).join(headers, "order_id").withColumn("date_id", date_key("order_date"))
+    return narrow(lines, schema.FACT_PRICE_GAP).join(headers, "order_id").withColumn("date_id", date_key("order_date"))
 
 
-def price_gaps(extracts: Extracts, settings: Settings) -> DataFrame:
-    """One row per line with a seller whose list price on the order date is above 0 before rounding."""
-    lines = _lines_with_seller(extracts, schema.FACT_PRICE_GAP)
-    prices = narrow(list_price_periods(extracts).where("list_price > 0"), schema.FACT_PRICE_GAP)
-    priced = join_periods(lines, prices, ["product_id"], "order_date", settings.calendar, "inner")
+def at_list_price(lines: DataFrame, periods: DataFrame, settings: Settings, how: str = "inner") -> DataFrame:
+    """Add the gap of each line that `is_listed`: whose list price on the order date is above 0 before rounding."""
+    prices = narrow(periods.where("list_price > 0"), schema.FACT_PRICE_GAP).withColumn("is_listed", F.lit(True))
+    priced = join_periods(lines, prices, ["product_id"], "order_date", settings.calendar, how)
     return conform(priced, schema.FACT_PRICE_GAP)
 
 
+def price_gaps(extracts: Extracts, settings: Settings) -> DataFrame:
+    """One row per line with a seller and a list price."""
+    return at_list_price(lines_of(selling_headers(extracts), extracts), list_price_periods(extracts), settings)
+
+
 def currency_sales(extracts: Extracts, settings: Settings) -> DataFrame:
     """One row per line with a seller, valued in its order's currency at the rate that the order names."""
-    lines = _lines_with_seller(extracts, schema.FACT_CURRENCY_SALES)
-    lines = lines.join(extracts.read("currency_rate"), "rate_id", "left")
-    defaulted = {
-        "currency_id": F.coalesce("to_currency", F.lit(settings.base_currency)),
-        "rate": F.coalesce("average_rate", F.lit(1)),
-    }
-    return conform(lines.withColumns(defaulted), schema.FACT_CURRENCY_SALES)
+    headers = with_rate(selling_headers(extracts), extracts, settings)
+    return conform(lines_of(headers, extracts), schema.FACT_CURRENCY_SALES)
+
+
+def sales_with_gaps(extracts: Extracts, settings: Settings) -> DataFrame:
+    """Both line facts from one pass: the currency sales, of which the rows that are listed are the price gaps."""
+    return at_list_price(currency_sales(extracts, settings), list_price_periods(extracts), settings, "left")
 
 
 def totals_of_orders(orders: DataFrame) -> DataFrame:

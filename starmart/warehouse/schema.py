@@ -1,7 +1,7 @@
 """The twelve warehouse tables, parents before their children."""
 
 from starmart.errors import InvalidRequest
-from starmart.sources.spec import BY_YEAR, Field, TableSpec
+from starmart.sources.spec import BY_MONTH, Field, TableSpec
 
 # The key of the member that stands for "none" in a dimension, such as the seller of an online order.
 DEFAULT_KEY = -1
@@ -115,7 +115,7 @@ DIM_ORDER = TableSpec(
         Field("total_paid", "decimal(10,2)"),
     ),
     primary_key=("order_id",),
-    partitioning=BY_YEAR,
+    partitioning=BY_MONTH,
 )
 
 FACT_PRICE_GAP = TableSpec(
@@ -132,7 +132,7 @@ FACT_PRICE_GAP = TableSpec(
         Field("total_gap", "decimal(22,2)", formula="(list_price - net_price) * quantity"),
     ),
     primary_key=("product_id", "seller_id", "order_id"),
-    partitioning=BY_YEAR,
+    partitioning=BY_MONTH,
 )
 
 FACT_CURRENCY_SALES = TableSpec(
@@ -147,7 +147,7 @@ FACT_CURRENCY_SALES = TableSpec(
         Field("rate", "decimal(10,4)"),
         Field("amount", "decimal(32,6)", formula="quantity * net_price * rate"),
     ),
-    partitioning=BY_YEAR,
+    partitioning=BY_MONTH,
 )
 
 FACT_ORDERS = TableSpec(
@@ -159,7 +159,7 @@ FACT_ORDERS = TableSpec(
         Field("order_total", "decimal(10,2)"),
     ),
     primary_key=("order_id",),
-    partitioning=BY_YEAR,
+    partitioning=BY_MONTH,
 )
 
 DIMENSIONS = (
@@ -173,7 +173,8 @@ DIMENSIONS = (
     DIM_SELLER,
     DIM_ORDER,
 )
-FACTS = (FACT_PRICE_GAP, FACT_CURRENCY_SALES, FACT_ORDERS)
+LINE_FACTS = (FACT_PRICE_GAP, FACT_CURRENCY_SALES)
+FACTS = (*LINE_FACTS, FACT_ORDERS)
 # The large tables, whose rows belong to an order.
 ORDER_TABLES = (DIM_ORDER, *FACTS)
 TABLES = {spec.name: spec for spec in DIMENSIONS + FACTS}

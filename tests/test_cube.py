@@ -9,6 +9,7 @@ from starmart.cube.sales import CURRENCY_SALES, ORDERS, PRICE_GAP, open_cube
 from starmart.errors import InvalidRequest
 from starmart.operators.totals import rollup_of, subsets_of
 from starmart.reports.across_facts import adhoc_cube_query
+from starmart.reports.browsing import cell_rows, open_members
 from starmart.reports.members import ordered_members
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of
@@ -130,6 +131,46 @@ def test_a_slice_on_the_base_currency_makes_every_cell_local(cube):
     assert_same_rows(cube.query(measures, where={"currency_id": ["USD", "CAD"]}), [(0, Decimal("567.5"))])
 
 
+def test_the_base_currency_is_local_under_its_name_too(cube):
+    measures = ["local_member_sales", "foreign_member_sales"]
+    expected = [("US Dollar", 140, 0), ("Canadian Dollar", 0, Decimal("427.5")), ("Euro", 0, Decimal("144.036"))]
+    assert_same_rows(cube.query(measures, ["currency_name"]), expected)
+    assert_same_rows(cube.query(measures, where={"currency_name": "US Dollar"}), [(140, 0)])
+    assert_same_rows(cube.query(measures, where={"year": 2011}), [(0, 140)])
+
+
+def test_opened_members_show_their_children_with_their_share_of_the_parent(spark, cube):
+    rows = open_members(spark, cube, "time", ["2012"], ["gap_lines", "real_orders"], without={"seller_id": -1})
+    assert_same_rows(
+        rows.drop("level_3", "level_4"),
+        [
+            ("2011", None, 1, 1, 1, 1 / 3),
+            ("2012", None, 2, 2, 2, 2 / 3),
+            ("2012", "1er Semestre", 1, 1, 1, 0.5),
+            ("2012", "2do Semestre", 1, 1, 1, 0.5),
+        ],
+    )
+    with pytest.raises(InvalidRequest):
+        open_members(spark, cube, "territory", ["*/*/*"])
+
+
+def test_the_rows_behind_a_cell_carry_their_value_and_any_attributes(spark, cube):
+    rows = cell_rows(spark, cube, "units_sold", {"order_year": 2012, "color": "none"}, attributes=["currency_name"])
+    expected = [(11, "Canadian Dollar", 3), (12, "Euro", 4)]
+    assert_same_rows(rows.select("order_id", "currency_name", "measure_value"), expected)
+    with pytest.raises(InvalidRequest, match="rate_sum"):
+        cell_rows(spark, cube, "average_rate")
+
+
+def test_unlisted_sellers_become_one_unknown_member_whose_rows_keep_their_keys(spark, tmp_path):
+    headers = [(1, "2012-01-01", 1, 5), (2, "2012-01-01", 98, 5), (3, "2012-01-01", 99, 5)]
+    source = made_up.write_tables(tmp_path, **made_up.SHOP | {"order_header": headers})
+    cells = adhoc_cube_query(spark, source, ["real_orders"], ["seller_id"], subtotals="none", route_unknown=True)
+    assert_same_rows(cells, [(-1, 0), (1, 1), (None, 2)])
+    rows = cell_rows(spark, source, "real_orders", {"seller_id": None})
+    assert_same_rows(rows.select("order_id", "seller_id", "measure_value"), [(2, 98, 1), (3, 99, 1)])
+
+
 def test_hierarchies_exist_in_the_roles_reached_through_the_order(cube):
     cells = cube.rollup("order_seller_home", ["gap_lines"], where={"order_month_name": "Julio"})
     path = ["Canada", "Flatland", "Oakbridge"]

@@ -1,20 +1,26 @@
 """Incremental loads end where a full rebuild would, however they are cut up, stopped or repeated."""
 
 from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.cube.tables import CUBE_DIMENSIONS, CUBE_FACTS
 from starmart.errors import LocationInUse
+from starmart.functions.dates import month_keys
 from starmart.incremental.checked import refresh_changed_orders
+from starmart.incremental.deliveries import load_delivery
 from starmart.incremental.history import status_periods
 from starmart.incremental.lines import append_currency_sales, reload_year, restate_backdated_prices
 from starmart.incremental.orders import merge_order_changes, propagate_order_changes
 from starmart.incremental.status_totals import incremental_cube_totals
+from starmart.plans.process import write_cube
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.rejection import load_report, read_rejected
 from starmart.plans.table_loads import dim_order, fact_currency_sales, fact_price_gap
 from starmart.sources.extracts import SOURCE_TABLES
+from starmart.sources.spec import TableSpec
 from starmart.sources.store import Store
 from starmart.warehouse import schema
 from starmart.warehouse.build import WarehouseBuild
@@ -45,12 +51,12 @@ def test_a_late_older_change_undoes_neither_a_delete_nor_a_newer_change(spark, t
     ]
     source = made_up.write_tables(tmp_path, **made_up.SHOP, order_change=feed)
     dim_order(spark, source, location)
-    other_years = Store(spark, location).folders(schema.DIM_ORDER, [2011, 2013, 2014])
+    other_years = Store(spark, location).folders(schema.DIM_ORDER, month_keys([2011, 2013, 2014]))
     merged = merge_order_changes(spark, source, location).where("order_id > 0").select("order_id", "status")
     assert_same_rows(merged, [(10, "Enviado"), (12, "Aprobado"), (13, "Enviado")])
     store = Store(spark, location)
     assert store.read(schema.FACT_ORDERS).count() == store.read(schema.DIM_ORDER).count() == 9
-    assert store.folders(schema.DIM_ORDER, [2011, 2013, 2014]) == other_years
+    assert other_years and store.folders(schema.DIM_ORDER, month_keys([2011, 2013, 2014])) == other_years
 
 
 def test_a_cell_whose_last_total_leaves_has_no_value_and_an_emptied_cell_disappears(spark, tmp_path):
@@ -65,17 +71,138 @@ def test_propagating_changes_twice_changes_nothing_more(spark, odd, location):
     assert_as_defined(propagate_order_changes(spark, odd, location), odd, "propagate_order_changes")
 
 
+def folders_at(spark, location):
+    store = Store(spark, location)
+    return {name: store.folders(TableSpec(name, ())) for name in store.table_names}
+
+
+def assert_same_orders(store, expected):
+    for spec in schema.ORDER_TABLES:
+        assert_same_rows(store.read(spec), rows_of(expected.read(spec)))
+        assert_same_rows(read_rejected(store, spec), rows_of(read_rejected(expected, spec)))
+
+
+def refreshed_after_the_feed(spark, source):
+    headers = frame(spark, SOURCE_TABLES["order_header"].ddl, defined_rows(source, "changed_headers"))
+    return refresh_warehouse(spark, WarehouseBuild.of(spark, source).replacing(order_header=headers))
+
+
+@pytest.fixture(scope="module")
+def odd_after_the_feed(spark, odd):
+    return refreshed_after_the_feed(spark, odd)
+
+
+@pytest.mark.parametrize("job", [merge_order_changes, incremental_cube_totals, propagate_order_changes])
+def test_a_feed_file_that_lands_after_a_newer_one_is_applied_and_a_rerun_writes_nothing(spark, tmp_path, location, job):
+    tables = made_up.odd_tables(seed=3)
+    by_publication = sorted(tables.pop("order_change"), key=lambda row: row[4])
+    source = made_up.write_tables(tmp_path, **tables, order_change=by_publication[90:])
+    job(spark, source, location)
+    made_up.add_file(source, "order_change", by_publication[:90])
+    assert_as_defined(job(spark, source, location), source, job.__name__)
+    before = folders_at(spark, location)
+    job(spark, source, location)
+    assert folders_at(spark, location) == before
+
+
 @pytest.mark.parametrize("tables", ["medium", "odd"])
 def test_refreshing_changed_orders_equals_a_full_refresh_of_the_changed_headers(spark, request, location, tables):
     source = request.getfixturevalue(tables)
-    headers = frame(spark, SOURCE_TABLES["order_header"].ddl, defined_rows(source, "changed_headers"))
-    expected = refresh_warehouse(spark, WarehouseBuild.of(spark, source).replacing(order_header=headers))
+    expected = refreshed_after_the_feed(spark, source)
     refresh_changed_orders(spark, source, location)
+    before = folders_at(spark, location)
     assert_same_rows(refresh_changed_orders(spark, source, location), rows_of(load_report(expected)))
-    store = Store(spark, location)
-    for spec in schema.ORDER_TABLES:
-        assert_same_rows(store.read(spec), rows_of(expected.read(spec)))
-        assert_same_rows(read_rejected(store, spec), rows_of(read_rejected(expected, spec)))
+    assert_same_orders(Store(spark, location), expected)
+    assert folders_at(spark, location) == before
+
+
+def test_one_changed_order_rewrites_only_its_months(spark, tmp_path, location):
+    source = made_up.write_tables(tmp_path, **made_up.SHOP)
+    refresh_changed_orders(spark, source, location)
+    before = folders_at(spark, location)
+    made_up.add_file(source, "order_change", [change(1, 12, "2014-10-02", seller_id=2, order_date="2012-08-01")])
+    refresh_changed_orders(spark, source, location)
+    after = folders_at(spark, location)
+    rewritten = {(name, folder[-6:]) for name in before for folder in set(before[name]) ^ set(after[name])}
+    assert rewritten == {(spec.name, month) for spec in schema.ORDER_TABLES for month in ("201207", "201208")}
+
+
+@pytest.mark.parametrize("job", [merge_order_changes, propagate_order_changes])
+def test_a_refreshed_warehouse_stays_valid_under_the_feed_and_a_reload(spark, odd, odd_after_the_feed, location, job):
+    refresh_warehouse(spark, odd, location)
+    job(spark, odd, location)
+    assert_same_orders(Store(spark, location), odd_after_the_feed)
+    reload_year(spark, odd, location, 2013)
+    assert restate_backdated_prices(spark, odd, location).isEmpty()
+    assert_same_orders(Store(spark, location), odd_after_the_feed)
+    write_cube(spark, odd, location)
+
+
+def test_restating_a_refreshed_warehouse_equals_a_refresh_with_the_whole_history(spark, odd, location):
+    build = WarehouseBuild.of(spark, odd)
+    build = build.replacing(order_header=build.extracts.read("order_header").where("year(order_date) < 2014"))
+    known_then = build.extracts.read("price_history").where("year(recorded_at) < 2014")
+    refresh_warehouse(spark, build.replacing(price_history=known_then), location)
+    assert_as_defined(restate_backdated_prices(spark, odd, location), odd, "restate_backdated_prices")
+    assert_same_orders(Store(spark, location), refresh_warehouse(spark, build))
+    write_cube(spark, odd, location)
+
+
+def test_deliveries_in_any_order_equal_a_refresh_of_all_received_so_far(spark, tmp_path):
+    tables, warehouse, cube = made_up.odd_tables(seed=4), str(tmp_path / "warehouse"), str(tmp_path / "cube")
+    arriving = {table: tables.pop(table) for table in ("order_header", "order_line", "price_history")}
+    for rows in arriving.values():
+        Random(0).shuffle(rows)
+
+    def source(name, *tenths):
+        """Of each arriving table, the rows from one tenth of it up to another."""
+        spans = zip(arriving.items(), tenths, strict=True)
+        parts = {table: rows[len(rows) * low // 10 : len(rows) * high // 10] for (table, rows), (low, high) in spans}
+        return made_up.write_tables(tmp_path / name, **tables, **parts)
+
+    # The second delivery overlaps the first, and the third has nothing but prices.
+    deliveries = [[(0, 5), (0, 9), (0, 4)], [(4, 10), (8, 10), (3, 9)], [(10, 10), (10, 10), (9, 10)]]
+    for number, tenths in enumerate(deliveries):
+        load_delivery(spark, source(f"new{number}", *tenths), warehouse, cube)
+        if number:
+            expected = refresh_warehouse(spark, whole := source(f"all{number}", *((0, stop) for _, stop in tenths)))
+            assert_same_orders(Store(spark, warehouse), expected)
+
+    before = folders_at(spark, warehouse), folders_at(spark, cube)
+    load_delivery(spark, str(tmp_path / "new1"), warehouse, cube)
+    assert (folders_at(spark, warehouse), folders_at(spark, cube)) == before
+    processed = write_cube(spark, whole, expected.location)
+    for spec in (CUBE_FACTS | CUBE_DIMENSIONS).values():
+        assert_same_rows(Store(spark, cube).read(spec), rows_of(processed.read(spec)))
+    with pytest.raises(LocationInUse):
+        load_delivery(spark, whole, expected.location, cube)
+
+
+def test_a_late_repeat_rejects_the_loaded_line_and_a_stop_before_the_cube_is_made_good(spark, shop, tmp_path):
+    warehouse, cube = str(tmp_path / "warehouse"), str(tmp_path / "cube")
+    load_delivery(spark, shop, warehouse, cube)
+    untouched = Store(spark, cube).folders(CUBE_FACTS["fact_price_gap"], [201106, 201207])
+    late = {"order_header": [], "price_history": [], "order_line": [(6, 11, 1, 1, "95", "0")]}
+    delivery = made_up.write_tables(tmp_path / "late", **made_up.SHOP | late)
+    with stopped_at_publish("after"):
+        load_delivery(spark, delivery, warehouse, cube)
+    assert ("fact_price_gap", 2, 2) in rows_of(load_delivery(spark, delivery, warehouse, cube).drop("amount_loaded"))
+    assert Store(spark, cube).folders(CUBE_FACTS["fact_price_gap"]) == untouched
+
+
+def test_lines_with_tied_or_older_times_or_a_late_header_are_appended_once(spark, tmp_path, location):
+    headers, lines = made_up.SHOP["order_header"], made_up.SHOP["order_line"]
+    source = made_up.write_tables(tmp_path, **made_up.SHOP | {"order_header": headers[1:]})
+    append_currency_sales(spark, source, location)
+    tied, older = (6, 11, 2, 1, "7", "0", "2011-01-01"), (7, 12, 1, 1, "8", "0", "2010-01-01")
+    made_up.add_file(source, "order_line", [tied, older])
+    made_up.add_file(source, "order_header", headers[:1])
+    expected = defined_rows(source, "fact_currency_sales")
+    made_up.add_file(source, "order_line", lines)
+    for _ in range(2):
+        report = append_currency_sales(spark, source, location)
+        assert_same_rows(Store(spark, location).read(schema.FACT_CURRENCY_SALES), expected)
+    assert_same_rows(report.groupBy("load_run").sum("line_count"), [(1, 2), (2, 4)])
 
 
 def entered_before(spark, source, year):
@@ -104,20 +231,21 @@ def test_appending_refuses_a_fact_whose_lines_it_cannot_tell_from_new_ones(spark
 def test_reloading_a_year_leaves_the_files_of_the_others(spark, odd, empty, location):
     fact_price_gap(spark, entered_before(spark, odd, 2014), location)
     before = Store(spark, location)
-    others = set(before.folders(schema.FACT_PRICE_GAP)) - set(before.folders(schema.FACT_PRICE_GAP, [2013]))
+    months = month_keys([2013])
+    others = set(before.folders(schema.FACT_PRICE_GAP)) - set(before.folders(schema.FACT_PRICE_GAP, months))
     expected = defined_rows(odd, "fact_price_gap", "SELECT * FROM {} WHERE date_id // 10000 = 2013")
     for grown_years in ([(2013,)], []):
         report = reload_year(spark, odd, location, 2013)
         assert_same_rows(report.where("rows_before != rows_after").select("year"), grown_years)
-        assert_same_rows(Store(spark, location).read(schema.FACT_PRICE_GAP, [2013]), expected)
+        assert_same_rows(Store(spark, location).read(schema.FACT_PRICE_GAP, months), expected)
     reload_year(spark, empty, location, 2013)
     assert set(Store(spark, location).folders(schema.FACT_PRICE_GAP)) == others
 
 
 def test_restating_turns_the_stored_fact_into_the_one_the_whole_history_gives(spark, odd, location):
     expected = defined_rows(odd, "fact_price_gap", "SELECT * FROM {} WHERE date_id < 20140101")
-    for _ in range(2):
-        restate_backdated_prices(spark, odd, location)
+    for is_first in (True, False):
+        assert restate_backdated_prices(spark, odd, location).isEmpty() != is_first
         assert_same_rows(Store(spark, location).read(schema.FACT_PRICE_GAP), expected)
 
 

@@ -32,6 +32,7 @@ def test_asof_join_finds_the_latest_version_wherever_the_span_lies(spark, first_
         return dice.choice([date(2010, 6, 1) + timedelta(dice.randrange(0, 1900, 61))] * 9 + [None])
 
     history = [(dice.choice([1, 1, 1, 2, 3, None]), day(), dice.choice([1, 2, 3, None])) for _ in range(90)]
+    history += [(3, date(2011, 1, 1) + timedelta(days), days) for days in range(1, 1400, 4)]
     history += [(5, date(1700, 1, 1), 7), (5, date(9999, 12, 31), 8)]
     events = [(number, dice.choice([1, 1, 2, 3, 4, 5, None]), day()) for number in range(400)]
 

@@ -1,6 +1,10 @@
 """What the load plans promise about the stored warehouse, above all when something goes wrong."""
 
+from decimal import Decimal
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from starmart.errors import DimensionKeyError, LoadRefused, LocationInUse, SchemaMismatch
 from starmart.plans.append import AppendOutcome, append_checked
@@ -11,7 +15,9 @@ from starmart.plans.rejection import rejected_rows
 from starmart.plans.strict_refresh import refresh_all_or_nothing
 from starmart.plans.table_loads import dim_city, dim_state, fact_orders
 from starmart.quality.checks import foreign_key_violations, primary_key_violations
+from starmart.quality.faults import source_fault_impact
 from starmart.reports.across_facts import yearly_summary
+from starmart.reports.price_gap import price_gap_star
 from starmart.sources.store import Store
 from starmart.warehouse import schema
 from starmart.warehouse.build import WarehouseBuild
@@ -58,6 +64,19 @@ def test_loading_a_table_again_replaces_it(spark, shop, empty, location):
     assert unused_folders(spark, location).count() == 1
 
 
+def test_the_wide_export_is_plain_parquet_and_never_overwrites(spark, shop, location):
+    price_gap_star(spark, shop, location)
+    with pytest.raises(AnalysisException, match="already exists"):
+        price_gap_star(spark, shop, location)
+    assert_as_defined(spark.read.parquet(location), shop, "price_gap_star")
+    assert pq.read_table(location).num_rows == 3
+
+
+def test_a_faulty_city_is_named_as_the_sole_cause_of_its_seller_s_orders(spark, long_city):
+    impact = source_fault_impact(spark, long_city)
+    assert_same_rows(impact, [("dim_city", "2", 1, Decimal("39.96"), 1, 1, 100, 1, 100)])
+
+
 def test_a_rejected_city_takes_its_seller_orders_and_facts_along(spark, long_city, location):
     assert_same_rows(
         rejection_reasons(spark, long_city, location),

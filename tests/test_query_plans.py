@@ -1,13 +1,20 @@
 """The shape of the physical plans when, as on a cluster, nothing that grows is small enough to broadcast."""
 
 import re
+from functools import partial
 
 import pytest
 
 from starmart.cli import jobs
 from starmart.cube.sales import open_cube
+from starmart.incremental.checked import stored
 from starmart.incremental.feed import winning_changes
+from starmart.operators.asof import BUSY_KEYS
+from starmart.plans.refresh import refresh_warehouse
+from starmart.plans.rejection import judge
+from starmart.reports.across_facts import adhoc_cube_query, drill_across_seller_month, measures_by_attribute
 from starmart.sources.extracts import SOURCE_TABLES, Extracts
+from starmart.sources.folders import materialize
 from starmart.warehouse import schema
 from starmart.warehouse.build import WarehouseBuild
 
@@ -36,8 +43,9 @@ def scans_of(plan, table):
 def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, shop, capsys, name):
     plan = plan_of(LAZY_JOBS[name](spark, shop), capsys)
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
-    # Only the per-slice summaries of a sliced window are ever forced into a broadcast.
-    assert all("_slice" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+    # Only a sliced window's summaries and an as-of join's limited list of busy keys are forced into a broadcast.
+    forced = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "_slice" not in line]
+    assert len(forced) == plan.count(f"TakeOrderedAndProject(limit={BUSY_KEYS},")
 
 
 def test_the_price_gap_reads_the_lines_once_and_never_windows_them(spark, shop, capsys):
@@ -48,6 +56,29 @@ def test_the_price_gap_reads_the_lines_once_and_never_windows_them(spark, shop,
     assert plan.index(lines) < plan.index("Window")
 
 
+def shuffles_above(plan, scan):
+    """How many exchanges lie on the way from a scan up to the root of the printed plan."""
+    lines, shuffles, depth = plan.splitlines(), 0, len(scan)
+    for line in reversed(lines[: lines.index(scan) + 1]):
+        node = line.lstrip(" :+-")
+        if len(line) - len(node) < depth:
+            shuffles, depth = shuffles + node.startswith("Exchange"), len(line) - len(node)
+    return shuffles
+
+
+def test_checking_the_line_facts_adds_no_shuffle_or_scan_of_the_lines(spark, shop, capsys):
+    build, parent = WarehouseBuild.of(spark, shop), partial(stored, refresh_warehouse(spark, shop))
+    for spec, shuffles in {schema.FACT_PRICE_GAP: 2, schema.FACT_CURRENCY_SALES: 1}.items():
+        plan = plan_of(judge(build, spec, parent, materialize), capsys)
+        (lines,) = scans_of(plan, "order_line")
+        assert shuffles_above(plan, lines) == shuffles
+
+
+@pytest.mark.parametrize("report", [drill_across_seller_month, measures_by_attribute, adhoc_cube_query])
+def test_both_line_facts_come_from_one_scan_of_the_lines(spark, shop, capsys, report):
+    assert len(scans_of(plan_of(report(spark, shop), capsys), "order_line")) == 1
+
+
 def test_a_question_reads_only_the_tables_it_needs(spark, shop, capsys):
     plan = plan_of(open_cube(spark, shop).query(["order_share"], ["territory_name", "status"]), capsys)
     read = {table: len(scans_of(plan, table)) for table in SOURCE_TABLES if scans_of(plan, table)}
@@ -70,3 +101,12 @@ def test_a_year_filter_reaches_the_files_of_a_processed_cube(spark, shop_cube, c
     (scan,) = scans_of(plan, "cube_fact_price_gap")
     assert "GreaterThanOrEqual(date_id,20120101)" in scan and "EqualTo(status,Enviado)" in scan
     assert not scans_of(plan, "cube_order")
+
+
+@pytest.mark.parametrize(
+    ("where", "months"), [({"year": 2012}, ["201201", "201207"]), ({"month_id": 201106}, ["201106"])]
+)
+def test_a_date_filter_opens_only_its_folders_of_a_processed_cube(spark, shop_cube, where, months):
+    cube = open_cube(spark, shop_cube)
+    for rows in (cube.query(["total_gap"], ["channel"], where), cube.rows_behind("total_gap", where)):
+        assert sorted(re.findall(r"month=(\d+)", " ".join(rows.inputFiles()))) == months

@@ -4,24 +4,30 @@ from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.cli import main
-from starmart.errors import ConcurrentPublish, InvalidRequest, MissingTable, SchemaMismatch
-from starmart.plans.database_load import export_warehouse, load_into_database
+from starmart.errors import ConcurrentPublish, ExportRefused, InvalidRequest, MissingTable, SchemaMismatch
+from starmart.incremental.lines import append_currency_sales
+from starmart.operators import keys as key_sets
+from starmart.operators.keys import KeySet
+from starmart.plans.database_load import audit_export, export_warehouse, load_into_database
 from starmart.plans.refresh import refresh_warehouse
-from starmart.plans.table_loads import fact_currency_sales
+from starmart.plans.table_loads import fact_currency_sales, fact_price_gap
 from starmart.sources.database import Database
 from starmart.sources.extracts import SOURCE_TABLES, Extracts
 from starmart.sources.folders import materialize, scratch_tables, shared_folder
-from starmart.sources.spec import BY_YEAR, TableSpec
+from starmart.sources.spec import BY_MONTH, TableSpec
 from starmart.sources.store import Store
+from starmart.streaming.lines import stream_currency_sales
 from starmart.warehouse import schema
 from tests import made_up
 from tests.comparing import assert_as_defined, assert_same_rows, rows_of
 from tests.made_up import frame
 
-DATED = TableSpec.of("dated", "k bigint, date_id int", BY_YEAR)
+DATED = TableSpec.of("dated", "k bigint, date_id int", BY_MONTH)
 
 
 def dated(spark, *rows):
@@ -31,7 +37,7 @@ def dated(spark, *rows):
 def test_written_rows_are_invisible_until_published(spark, location):
     store = Store(spark, location)
     store.replace(DATED, dated(spark, (1, 20110101)))
-    folders = store.write_appended(DATED, dated(spark, (2, None)))
+    folders = store.write_compacted(DATED, dated(spark, (2, None)))
     assert_same_rows(Store(spark, location).read(DATED), [(1, 20110101)])
     store.publish({DATED: folders}, progress=2)
     reopened = Store(spark, location)
@@ -39,25 +45,37 @@ def test_written_rows_are_invisible_until_published(spark, location):
     assert reopened.notes == {"progress": 2}
 
 
-def test_a_merge_rewrites_only_the_years_it_touches(spark, location):
+@pytest.mark.parametrize("broadcast_keys", [0, key_sets.BROADCAST_KEYS])
+def test_a_merge_rewrites_only_the_months_it_touches(spark, location, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(key_sets, "BROADCAST_KEYS", broadcast_keys)
     store = Store(spark, location)
-    store.replace(DATED, dated(spark, (1, 20110101), (2, 20120101), (3, 20130101), (4, 20130102)))
-    untouched = store.folders(DATED, [2011])
-    keys = frame(spark, "k bigint", [(2,), (3,), (9,)])
+    store.replace(DATED, dated(spark, (1, 20130201), (2, 20120101), (3, 20130101), (4, 20130102)))
+    (untouched,) = store.folders(DATED, [201302])
+    keys = KeySet.of(frame(spark, "k bigint", [(2,), (3,), (3,), (9,)]))
     store.publish({DATED: store.write_merged(DATED, keys, dated(spark, (3, 20140101)))})
-    assert_same_rows(store.read(DATED), [(1, 20110101), (3, 20140101), (4, 20130102)])
-    assert store.folders(DATED, [2011, 2012]) == untouched
+    assert_same_rows(store.read(DATED), [(1, 20130201), (3, 20140101), (4, 20130102)])
+    assert store.folders(DATED, [201302, 201201]) == [untouched] and untouched.endswith("/year=2013/month=201302")
 
 
 def test_small_appends_are_merged_once_a_partition_is_crowded(spark, location):
     store = Store(spark, location)
     store.replace(DATED, dated(spark, (0, 20110101)))
-    untouched = store.folders(DATED, [2011])
+    (untouched,) = store.folders(DATED, [201101])
     for key in range(1, 6):
         store.publish({DATED: store.write_compacted(DATED, dated(spark, (key, 20120101)), folder_limit=2)})
-        assert len(store.folders(DATED, [2012])) <= 2
+        assert 1 <= len(store.folders(DATED, [201201])) <= 2
     assert_same_rows(store.read(DATED).select("k"), [(key,) for key in range(6)])
-    assert store.folders(DATED, [2011]) == untouched
+    assert store.folders(DATED, [201101]) == [untouched]
+
+
+def test_compaction_leaves_a_large_folder_alone_and_drops_superseded_rows(spark, location):
+    store = Store(spark, location)
+    store.replace(DATED, spark.range(1, 50_000).selectExpr("id as k", "20120101 as date_id"))
+    (large,) = store.folders(DATED)
+    for _ in range(4):
+        folders = store.write_compacted(DATED, dated(spark, (0, 20120101)), 3, lambda rows: rows.distinct())
+        store.publish({DATED: folders})
+    assert len(folders) == 3 and large in folders and store.read(DATED).where("k = 0").count() == 2
 
 
 def test_the_slower_of_two_writers_is_refused(spark, location):
@@ -74,7 +92,7 @@ def test_replaced_rows_stay_readable_and_are_listed_for_retention(spark, locatio
     assert store.unused_folders() == []
     store.replace(DATED, dated(spark, (2, 20110101)))
     assert_same_rows(earlier, [(1, 20110101)])
-    assert_same_rows(spark.read.parquet(*store.unused_folders()), [(1, 20110101, 2011)])
+    assert_same_rows(spark.read.parquet(*store.unused_folders()), [(1, 20110101, 2011, 201101)])
 
 
 def test_an_unpublished_table_is_named_in_the_error(spark, location):
@@ -112,6 +130,34 @@ def test_schema_check_names_each_absent_and_mistyped_column(spark, tmp_path):
         Extracts(spark, str(tmp_path)).verify(["entity_address"])
 
 
+def add_damaged_lines(source: str, discount: pa.DataType | None) -> None:
+    """A second file of lines in which the discount is, on purpose, absent or of another type."""
+    folder = Path(source) / "order_line.parquet"
+    lines = pq.read_table(folder)
+    damaged = lines.drop_columns("discount")
+    damaged = damaged.append_column("discount", lines["discount"].cast(discount)) if discount else damaged
+    pq.write_table(damaged, folder / "part-9999 [late].parquet")
+
+
+@pytest.mark.parametrize(("discount", "problem"), [(None, "absent"), (pa.float64(), "double")])
+@pytest.mark.parametrize("job", [fact_price_gap, refresh_warehouse, append_currency_sales, stream_currency_sales])
+def test_one_wrong_file_stops_a_job_before_it_publishes(spark, tmp_path, location, job, discount, problem):
+    source = made_up.write_tables(tmp_path, **made_up.SHOP)
+    add_damaged_lines(source, discount)
+    with pytest.raises(SchemaMismatch, match=f"order_line.discount is {problem}.*part-9999"):
+        job(spark, source, location)
+    assert Store(spark, location).table_names == []
+
+
+def test_a_wrong_file_that_arrives_later_stops_a_stream(spark, tmp_path, location):
+    source = made_up.write_tables(tmp_path, **made_up.SHOP)
+    stream_currency_sales(spark, source, location)
+    add_damaged_lines(source, None)
+    with pytest.raises(SchemaMismatch, match="order_line.discount is absent"):
+        stream_currency_sales(spark, source, location)
+    assert Store(spark, location).read(schema.FACT_CURRENCY_SALES).count() == 4
+
+
 def test_the_fingerprint_follows_the_files(spark, tmp_path):
     extracts = Extracts(spark, made_up.write_tables(tmp_path))
     before = extracts.fingerprint()
@@ -153,12 +199,34 @@ def test_an_empty_database_table_reads_as_empty_and_a_missing_column_is_named(sp
         database.read(spark, TableSpec.of("dated", "k bigint, note string"))
 
 
+@pytest.mark.parametrize("stored_as", ["string", "double", "decimal(20,6)", "decimal(25,2)"])
+def test_a_database_column_that_a_cast_would_change_is_named(spark, database, stored_as):
+    database.replace(TableSpec.of("prices", f"price {stored_as}"), frame(spark, f"price {stored_as}", []))
+    with pytest.raises(SchemaMismatch, match="prices.price is"):
+        database.read(spark, TableSpec.of("prices", "price decimal(19,4)"))
+
+
+def test_an_unreachable_database_is_not_taken_for_an_absent_table(spark, database):
+    database.replace(DATED, dated(spark))
+    assert database.exists(spark, DATED) and not database.exists(spark, replace(DATED, name="da_ed"))
+    with pytest.raises(Exception, match="not found"):
+        replace(database, url="jdbc:derby:memory:never_created").exists(spark, DATED)
+
+
 def test_an_exported_warehouse_is_whole_and_the_database_enforces_its_keys(spark, shop, database):
     store = refresh_warehouse(spark, shop)
+    store.replace(schema.DIM_STATE, store.read(schema.DIM_STATE).replace("CA", None, "country_id"))
     for _ in range(2):
-        assert ("fact_currency_sales", 4) in rows_of(export_warehouse(spark, store.location, database))
-    for spec in schema.TABLES.values():
-        assert_same_rows(database.read(spark, spec), rows_of(store.read(spec)))
+        audit = export_warehouse(spark, store.location, database).drop("amount_loaded")
+    assert ("fact_currency_sales", 4, 0, 4, 0) in rows_of(audit)
+    exported = {spec: rows_of(store.read(spec)) for spec in schema.TABLES.values()}
+    store.replace(schema.FACT_ORDERS, frame(spark, schema.FACT_ORDERS.ddl, [(-7, -1, 20110101, "0")]))
+    with pytest.raises(ExportRefused, match="foreign key"):
+        export_warehouse(spark, store.location, database)
+    for spec, rows in exported.items():
+        assert_same_rows(database.read(spark, spec), rows)
+    differing = audit_export(spark, store.location, database).where("rows_differing > 0")
+    assert_same_rows(differing.select("table_name", "rows_differing"), [("fact_orders", 11)])
     for row, refusal in {(1, "Again", "A", 1): "duplicate key", (7, "Lost", "A", 9): "foreign key"}.items():
         with pytest.raises(Exception, match=refusal):
             database.append(schema.DIM_CITY, frame(spark, schema.DIM_CITY.ddl, [row]))

@@ -10,7 +10,7 @@ import pytest
 from starmart.errors import LocationInUse
 from starmart.plans.table_loads import fact_currency_sales
 from starmart.sources.extracts import Extracts
-from starmart.sources.store import Store
+from starmart.sources.store import FOLDER_LIMIT, Store
 from starmart.streaming.changes import (
     LANDED_CHANGES,
     stream_hourly_order_changes,
@@ -48,8 +48,7 @@ def test_shuffled_deliveries_and_stops_lose_and_double_nothing(spark, tmp_path,
     for table, rows in arriving.items():
         made_up.add_file(source, table, rows[1::3])
         made_up.add_file(source, table, rows[2::3])
-    # Alerts go through Spark's own file sink, which keeps its commit log itself.
-    for when in () if job is stream_price_gap_alerts else ("before", "after"):
+    for when in ("before", "after"):
         with stopped_at_publish(when):
             job(spark, source, location, FILE_BY_FILE)
     assert_as_defined(job(spark, source, location, FILE_BY_FILE), source, job.__name__)
@@ -61,6 +60,16 @@ def test_shuffled_deliveries_and_stops_lose_and_double_nothing(spark, tmp_path,
         assert_same_rows(store.read(LANDED_CHANGES), set(rows_of(Extracts(spark, source).read("order_change"))))
 
 
+def test_many_small_batches_leave_few_folders(spark, tmp_path, location):
+    source = made_up.write_tables(tmp_path, **made_up.SHOP | {"order_line": []})
+    for line_id in range(FOLDER_LIMIT + 2):
+        made_up.add_file(source, "order_line", [(line_id, 11, 1, 1, "10", "0")])
+    assert_as_defined(stream_currency_sales(spark, source, location, FILE_BY_FILE), source, "stream_currency_sales")
+    store = Store(spark, location)
+    assert len(store.folders(schema.FACT_CURRENCY_SALES)) < FOLDER_LIMIT
+    assert_as_defined(store.read(schema.FACT_CURRENCY_SALES), source, "fact_currency_sales")
+
+
 def test_a_report_is_raised_by_the_clock_then_corrected_and_withdrawn_by_late_changes(spark, tmp_path, location):
     source = made_up.write_tables(tmp_path)
     stalled = (1, 1, 3, datetime(2014, 10, 1))
