@@ -89,14 +89,17 @@ class _Layout:
         return _Range(room - each * length, first, filled), _Range(room, first + filled, size - filled)
 
     def repeat(self, pattern: list[range], times: int) -> list[_Range]:
-        """Open sequences with a piece from each range of lengths, as often as asked or as the pieces last."""
+        """Open sequences with a piece from each range of lengths, as often as asked or as the pieces last.
+
+        The last piece may be longer than its range by as much as the others were shorter than theirs.
+        """
         for lengths, needed in Counter(pattern).items():
             times = min(times, sum(self.waiting[length] for length in lengths) // needed)
         ranges = [self.open(times)]
-        for lengths in pattern:
+        for place, lengths in enumerate(pattern, start=1):
             parts = []
             for rest in ranges:
-                for length in lengths:
+                for length in range(rest.room, lengths.stop, -1) if place == len(pattern) else lengths:
                     filled, rest = self.fill(rest, length, 1)
                     parts.append(filled)
             ranges = [part for part in parts if part.size]
