@@ -5,10 +5,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
 _ROWS_AT_ONCE = 128
+_PORTION_BYTES = 1 << 20
+
+
+def portions(batches: Batches, column: str) -> Batches:
+    """The batches cut into about a megabyte of a text column each, for steps whose output is many times their input."""
+    for batch in batches:
+        numbers = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // _PORTION_BYTES
+        for start, stop in pairwise([*np.unique(numbers, return_index=True)[1], len(numbers)]):
+            yield batch.slice(start, stop - start)
 
 
 def rows_of(*columns: pa.Array) -> Iterator[tuple]:

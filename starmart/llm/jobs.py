@@ -62,10 +62,11 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     size = F.size(words_of("text")).cast("bigint").alias("size")
-    sized = materialize(read_table(spark, folder).select("doc_id", "source", size))
+    serial = F.monotonically_increasing_id().alias("serial")
+    sized = materialize(read_table(spark, folder).select("doc_id", "source", size, serial))
     rates = source_rates(sized, size=F.col("size"), **MIX)
-    taken = mix_sources(sized, rates).groupBy("doc_id").agg(F.sum("size").alias("taken"))
-    reported = join_lookup(sized, rates, ["source"]).join(taken, "doc_id", "left")
+    taken = mix_sources(sized, rates).groupBy("serial").agg(F.sum("size").alias("taken"))
+    reported = join_lookup(sized, rates, ["source"]).join(taken, "serial", "left")
     return reported.select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source")
 
 

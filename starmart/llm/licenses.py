@@ -135,7 +135,8 @@ def scan_licenses(
     `origin` is 'license_file' or 'notice' for a match in the file itself and 'inherited' otherwise. All four are null
     where nothing applies. Paths are separated by '/', and a licence file that matches no template is passed over. A
     null or empty text can only inherit, and a null path never does. Rows equal in id and path are one file, and each
-    gets its result. Other columns are ignored.
+    gets its result. Long texts are searched whole, ties go to the first licence by name, other columns are ignored,
+    and no rows give no rows.
     """
     files = files.select(*_FILE, "text")
     matches = materialize(match_templates(files, templates, min_similarity))

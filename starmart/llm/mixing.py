@@ -46,14 +46,15 @@ def source_rates(
     The targets share `share` times the corpus by weight. None exceeds `max_epochs` times its source, and the excess
     goes to the others. `weights` maps sources to weights, with 0 for those it omits, or is a list that is dealt to
     them in turn in code point order. Null is a source like any other, and the last. `size` gives a document's
-    tokens, by default its words; a null counts 0. A source without tokens has rate 0.
+    tokens, by default all its words; a null or empty one counts 0, and repeated rows each count. A source without
+    tokens has rate 0, and no rows give no sources.
     """
     if not weights or min(share, max_epochs, *(weights.values() if isinstance(weights, Mapping) else weights)) < 0:
         raise InvalidRequest("a mix needs weights, and no weight, share or number of epochs may be negative")
     tokens = F.size(words_of("text")) if size is None else F.zeroifnull(size)
     ceiling = F.col("source_size") * float(max_epochs)
     with scratch_tables(docs.sparkSession) as keep:
-        sizes = keep(docs.groupBy("source").agg(F.sum(tokens).alias("source_size")))
+        sizes = keep(docs.groupBy(F.col("source").cast("string")).agg(F.sum(tokens).alias("source_size")))
         sources = keep(_weighted(sizes, weights))
         target = F.least(F.col("weight") * _size_per_weight(sources, share, ceiling), ceiling)
         rate = F.zeroifnull(F.try_divide(target, "source_size"))
@@ -64,7 +65,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, identity: Sequ
     """Each row floor(rate) times, and once more with the rate's fraction as its probability.
 
     The draw is a hash of `seed` and the `identity` columns, so rows that are equal or null in those share it, and
-    each of them is copied. Copies have exactly the input's columns. A source that `rates` lacks is left out.
+    each of them is copied. Copies are whole, however long or empty, and have exactly the input's columns, whatever
+    their names. A source that `rates` lacks is left out.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(1 << 53)
     rated = join_lookup(boxed(docs, "source", draw.alias("draw")), rates.select("source", "rate"), ["source"], "inner")

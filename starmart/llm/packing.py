@@ -32,7 +32,7 @@ def token_pieces(
 
     `ids` holds little-endian unsigned 32-bit numbers. Only a document over `capacity` is cut: its first piece takes
     the remainder and the others are full. A null or empty text is the end id alone. Every row is encoded, whether
-    its id is null or repeated, and other columns are ignored.
+    its id is null or repeated. Other columns are ignored, and no rows give no rows.
     """
     definition = read_tokenizer(tokenizer_file)
 
@@ -62,7 +62,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, depth: int = 3) -> Data
 
     Sequences are numbered from 0 and filled without gaps. All columns stay, except earlier ones of those two names.
     Each of several equal rows gets a slot of its own, and pieces of one length are dealt in the order of their hash,
-    so reruns agree. A length that is null, below 1 or above `capacity` raises InvalidRequest.
+    so reruns agree. No rows give no rows. A length that is null, below 1 or above `capacity` raises InvalidRequest.
     """
     spark = pieces.sparkSession
     with scratch_tables(spark) as keep:

@@ -144,8 +144,9 @@ def fit_discriminant(
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`doc_id` and `score`, the probability of label 1, for each row, learnt from `doc_id` and `label` in `labels`.
 
-    A score depends on the text alone, and a null text scores as an empty one. Null ids and labels teach nothing, a
-    repeated label counts once and a repeated document each time. Other columns are ignored.
+    A score depends on the whole text alone, so equal texts tie, and a null text scores as an empty one. Null ids and
+    labels teach nothing, a repeated label counts once and a repeated document each time. Other columns are ignored,
+    and no rows give no rows.
     """
     measured = materialize(docs.select("doc_id", text_features("text").alias("features")))
     model = fit_discriminant(join_skewed(measured, labels.select("doc_id", "label").distinct(), ["doc_id"], "inner"))

@@ -136,14 +136,15 @@ def adaptive_limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
-    return keyed(docs).withColumns({name: F.col("row")[name] for name in GROUP})
+    return keyed(docs).withColumns({name: F.col("row")[name].cast("string") for name in GROUP})
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For each row its key, `lang`, `source`, `text_statistics`, `base_failed`, `failed_signals` and `kept`.
 
     A null or empty text fails the base rules, and length alone never fails a long one. A value on a limit passes.
-    Null is a language or source like any other, repeated rows each count, and other columns are ignored.
+    Null is a language or source like any other, repeated rows each count, other columns are ignored, and no rows give
+    no rows.
     """
     measures = _grouped(docs).select(*DOCUMENT_KEY, *GROUP, F.inline(F.array(text_statistics("row.text"))))
     too_short = F.col("n_words") < rules.min_words
@@ -164,7 +165,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_quality` keeps, unchanged and as often as they occur."""
+    """The rows that `judge_quality` keeps, as often as they occur and with all their columns, whatever their names."""
     keys = [*DOCUMENT_KEY, *GROUP]
     rejected = materialize(judge_quality(docs, rules).where("not kept").select(keys).distinct())
     return unboxed(join_lookup(_grouped(docs), rejected, keys, "left_anti"))

@@ -151,7 +151,8 @@ def near_duplicate_groups(
 
     A group is all that can be reached over links of at most `max_distance` bits. Its smallest id leads and names it;
     null ids come last, and the text's hash breaks ties. Texts without words have fingerprint 0 and link like any
-    other. Rows equal in id and text get equal results.
+    other, and long ones are hashed whole. Rows equal in id and text get equal results. Other columns are ignored, and
+    no rows give no rows.
     """
     fingerprint = simhash("row.text", shingle_words).alias("fingerprint")
     prints = materialize(keyed(docs).select(*DOCUMENT_KEY, fingerprint))
@@ -169,7 +170,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row, with all its columns, of each of the `near_duplicate_groups`: that of its leader."""
+    """Exactly one row of each of the `near_duplicate_groups`: its leader's, once even if that is repeated.
+
+    The row keeps all its columns, whatever their names.
+    """
     leaders = near_duplicate_groups(docs, shingle_words, max_distance).where("leads").select(*DOCUMENT_KEY).distinct()
     key = F.struct(*DOCUMENT_KEY).alias("key")
     # One struct key lets the join reuse the shuffle that drops repeated rows, so the texts move once.

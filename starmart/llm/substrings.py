@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from starmart.errors import InvalidRequest
-from starmart.llm.batches import Batches, lists_of, rows_of
+from starmart.llm.batches import Batches, lists_of, portions, rows_of
 from starmart.llm.frames import DOCUMENT_KEY, document_order, freeing_shuffles, keyed, unboxed, utf8
 from starmart.llm.winnowing import BASE, rolling_hashes, window_minima
 from starmart.operators.combine import join_null_safe, join_skewed
@@ -113,17 +113,16 @@ def _visits(passages: DataFrame, window: int) -> DataFrame:
     """The `node` at each `step` of each passage's walk, and as `turn` the edges by which it comes and goes."""
 
     def walk(batches: Batches) -> Batches:
-        for batch in batches:
-            for part in pa.Table.from_batches([batch]).to_batches(max_chunksize=500):
-                walks = []
-                for passage, words in rows_of(*part.columns):
-                    hashes = _word_hashes(words.split())
-                    nodes = rolling_hashes(hashes, window - 1)
-                    # Given its node, an edge is told by its one further word. Zero stands for no edge.
-                    further = np.concatenate([np.zeros(1, np.uint64), hashes, np.zeros(1, np.uint64)])
-                    turns = (further[:-window] * np.uint64(BASE) + further[window:]).view(np.int64)
-                    walks.append(np.stack([nodes, turns, np.full(len(nodes), passage), np.arange(len(nodes))]))
-                yield pa.record_batch(list(np.concatenate(walks, axis=1)), ["node", "turn", "passage", "step"])
+        for batch in portions(batches, "words"):
+            walks = []
+            for passage, words in rows_of(*batch.columns):
+                hashes = _word_hashes(words.split())
+                nodes = rolling_hashes(hashes, window - 1)
+                # Given its node, an edge is told by its one further word. Zero stands for no edge.
+                further = np.concatenate([np.zeros(1, np.uint64), hashes, np.zeros(1, np.uint64)])
+                turns = (further[:-window] * np.uint64(BASE) + further[window:]).view(np.int64)
+                walks.append(np.stack([nodes, turns, np.full(len(nodes), passage), np.arange(len(nodes))]))
+            yield pa.record_batch(list(np.concatenate(walks, axis=1)), ["node", "turn", "passage", "step"])
 
     return passages.select("passage", "words").mapInArrow(walk, "node bigint, turn bigint, passage bigint, step bigint")
 
@@ -136,18 +135,17 @@ def _paths(passages: DataFrame, window: int) -> DataFrame:
     cuts = at_junctions.groupBy("passage").agg(F.collect_list("step").alias("cuts"))
 
     def spell(batches: Batches) -> Batches:
-        for batch in batches:
-            for part in pa.Table.from_batches([batch]).to_batches(max_chunksize=500):
-                paths, walks = [], zip(rows_of(part["start"], part["words"]), lists_of(part["cuts"]), strict=True)
-                for row, ((start, text), steps) in enumerate(walks):
-                    words = text.split()
-                    for first, last in pairwise(sorted({0, *steps.tolist(), len(words) - window + 1})):
-                        digest = sha256(b" ".join(words[first : last + window - 1])).digest()[:_DIGEST_BYTES]
-                        paths.append((row, start + first, start + last + window - 1, digest))
-                rows, starts, stops, digests = zip(*paths, strict=True)
-                keys = part.select(DOCUMENT_KEY).take(pa.array(rows))
-                columns = [*keys.columns, pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), pa.array(digests)]
-                yield pa.record_batch(columns, [*DOCUMENT_KEY, "start", "stop", "digest"])
+        for batch in portions(batches, "words"):
+            paths, walks = [], zip(rows_of(batch["start"], batch["words"]), lists_of(batch["cuts"]), strict=True)
+            for row, ((start, text), steps) in enumerate(walks):
+                words = text.split()
+                for first, last in pairwise(sorted({0, *steps.tolist(), len(words) - window + 1})):
+                    digest = sha256(b" ".join(words[first : last + window - 1])).digest()[:_DIGEST_BYTES]
+                    paths.append((row, start + first, start + last + window - 1, digest))
+            rows, starts, stops, digests = zip(*paths, strict=True)
+            keys = batch.select(DOCUMENT_KEY).take(pa.array(rows))
+            columns = [*keys.columns, pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), pa.array(digests)]
+            yield pa.record_batch(columns, [*DOCUMENT_KEY, "start", "stop", "digest"])
 
     schema = "doc_id bigint, text_hash bigint, start int, stop int, digest binary"
     return passages.join(cuts, "passage", "left").mapInArrow(spell, schema)
@@ -192,10 +190,10 @@ def _without_spans(text: Column, spans: Column) -> Column:
 def remove_repeated_spans(docs: DataFrame, window: int = 20, count_as: str | None = None) -> DataFrame:
     """The documents without the words of their `repeated_spans`. The first occurrence of a passage stays.
 
-    Every row and column stays, and `count_as` names a column for the number of words removed. A text without
-    repeats, such as a null, empty or short one, is unchanged; others keep the white space after each word that
-    is left, and may end up empty. Rows equal in id and text are one document and get the same result. Null ids
-    come last, and different texts under one id are ordered by their hash.
+    Every row stays with all its columns, whatever their names, and `count_as` names one for the number of words
+    removed. A text without repeats, such as a null, empty or short one, is unchanged. Others, of any length, keep the
+    white space after each word that is left, and may end up empty. Rows equal in id and text are one document and get
+    the same result. Null ids come last, and texts that tie on an id are ordered by their hash. No rows give no rows.
     """
     spans = repeated_spans(docs, window).groupBy(*DOCUMENT_KEY).agg(_gathered_spans())
     marked = join_null_safe(keyed(docs), spans, DOCUMENT_KEY)

@@ -94,7 +94,8 @@ def count_section_tokens(
     section that one of the `CROSSING_RULES` picks, and on a tie for the one listed first. `n_crossing` says how many
     of a section's tokens reach beyond it. Tokens that no section claims get a row whose section is null, as does a
     document without sections. Null texts, and sections that are empty or have a null bound, count 0. Repeated rows
-    and null ids are counted like any others, and other columns are ignored.
+    and null ids are counted like any others, and a long text is encoded whole. Other columns are ignored, and no rows
+    give no rows.
     """
     if rule not in CROSSING_RULES:
         raise InvalidRequest(f"the rule must be one of {', '.join(CROSSING_RULES)}")

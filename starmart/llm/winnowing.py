@@ -49,7 +49,8 @@ def winnowed(text: Column | str, gram: int = 16, window: int = 49) -> Column:
     """A text's fingerprint: a struct of the chosen `hashes` and their `positions` in code points, from 0.
 
     A null or empty text has none. One shorter than a gram is hashed whole, and one shorter than a window is a
-    single window, so any other text has at least one hash. Of equal minima the rightmost is chosen.
+    single window, so any other text has at least one hash. Of equal minima the rightmost is chosen. A long text is
+    taken whole. The result depends on nothing but the text, so repeated rows agree and other columns play no part.
     """
     if min(gram, window) < 1:
         raise InvalidRequest("gram and window must be positive")
