@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of the source
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, extra ones of any name included. Texts are taken
+whole however long they are, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +17,44 @@ from starmart.sources.folders import materialize, scratch_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    A null language or source is a group of its own, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null ids come last, ties go by the text's hash, repeated rows become one, and texts without words form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove every passage of 20 words or more from all but its first place, and correct `n_chars`."""
+    """Remove every passage of 20 words or more from all but its first place, and correct `n_chars`.
+
+    Every row stays, even if its text is or becomes empty. Null ids come last, and repeated rows are one document.
+    """
     cut = remove_repeated_spans(docs, window=20)
     return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cut
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents until each source has its target size. Copies keep their id."""
+    """Repeat and sample documents until each source has its target size.
+
+    Copies keep their id, and rows with an equal or null id share their draw. A null source is the last source, and
+    a null or empty text has size 0.
+    """
     return mix_sources(docs, source_rates(docs, **MIX))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a training sequence."""
+    """Give every piece of every copy its place in a training sequence.
+
+    Every row is packed, whatever its id, and a null or empty text is one end token. Ties in length go by a hash.
+    """
     return packing_manifest(docs)
 
 
