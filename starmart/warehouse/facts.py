@@ -41,9 +41,9 @@ def selling_headers(extracts: Extracts) -> DataFrame:
     return extracts.read("order_header").where("seller_id is not null").drop("recorded_at")
 
 
-def with_rate(headers: DataFrame, extracts: Extracts, settings: Settings) -> DataFrame:
-    """Add the currency and the rate that each order names, or else the base currency at par."""
-    rated = headers.join(extracts.read("currency_rate"), "rate_id", "left")
+def with_rate(rows: DataFrame, extracts: Extracts, settings: Settings) -> DataFrame:
+    """Give headers or their lines the currency and the rate that the order names, or else the base currency at par."""
+    rated = rows.join(extracts.read("currency_rate"), "rate_id", "left")
     defaulted = {
         "currency_id": F.coalesce("to_currency", F.lit(settings.base_currency)),
         "rate": F.coalesce("average_rate", F.lit(1)),
@@ -71,8 +71,8 @@ def price_gaps(extracts: Extracts, settings: Settings) -> DataFrame:
 
 def currency_sales(extracts: Extracts, settings: Settings) -> DataFrame:
     """One row per line with a seller, valued in its order's currency at the rate that the order names."""
-    headers = with_rate(selling_headers(extracts), extracts, settings)
-    return conform(lines_of(headers, extracts), schema.FACT_CURRENCY_SALES)
+    lines = lines_of(selling_headers(extracts), extracts)
+    return conform(with_rate(lines, extracts, settings), schema.FACT_CURRENCY_SALES)
 
 
 def sales_with_gaps(extracts: Extracts, settings: Settings) -> DataFrame:
