@@ -21,6 +21,8 @@ from starmart.sources.folders import Keep, materialize, scratch_tables
 
 ALLOW, BLOCK = VERDICTS = "allow", "block"
 
+COMMON_GRAMS = 100_000
+
 _START, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
 _CALIBRATION_FOLDS = 5
@@ -88,7 +90,7 @@ class MarkovModels(NamedTuple):
         counted = join_lookup(_by_context(grams, self.order), self.events, ["event"])
         counted = join_lookup(counted, self.contexts, ["context"]).fillna(0)
         numbers = [f"{name}_{number}" for name in VERDICTS for number in ("count", "total", "kinds")]
-        chains = counted.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("depth", *numbers))).alias("chain"))
+        chain = F.sort_array(F.collect_list(F.struct("depth", *numbers))).alias("chain")
 
         def log_probability(name: str) -> Column:
             def interpolate(shorter: Column, level: Column) -> Column:
@@ -97,15 +99,21 @@ class MarkovModels(NamedTuple):
 
             return F.log(F.aggregate("chain", F.lit(_UNSEEN_CHARACTER), interpolate))
 
-        return chains.select("gram", (log_probability(ALLOW) - log_probability(BLOCK)).alias("log_ratio"))
+        log_ratio = (log_probability(ALLOW) - log_probability(BLOCK)).alias("log_ratio")
+        return counted.groupBy(grams.columns).agg(chain).select(*grams.columns, log_ratio)
 
     def scores(self, addresses: DataFrame, keep: Keep = materialize) -> DataFrame:
-        """For each `address_id`, the log-likelihood difference of its `address` per character, as `score`."""
+        """For each `address_id`, the log-likelihood difference of its `address` per character, as `score`.
+
+        The `COMMON_GRAMS` most frequent grams, which include all hot ones, are broadcast. Only the others are shuffled.
+        """
         grams = addresses.select("address_id", _grams(self.order))
-        ratios = keep(self._log_ratios(grams.select("gram").distinct()))
+        ratios = keep(self._log_ratios(grams.groupBy("gram").count()))
+        common = F.broadcast(keep(ratios.orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS).drop("count")))
+        rare = join_skewed(grams.join(common, "gram", "left_anti"), ratios.drop("count"), ["gram"])
         # Decimals add up to the same in any order, so a verdict cannot depend on the partitioning.
         mean = F.sum(F.col("log_ratio").cast("decimal(8,5)")).cast("double") / F.count("*")
-        return join_lookup(grams, ratios, ["gram"]).groupBy("address_id").agg(mean.alias("score"))
+        return grams.join(common, "gram").unionByName(rare).groupBy("address_id").agg(mean.alias("score"))
 
 
 def _allow_probability(scored: DataFrame) -> Column:
@@ -128,10 +136,11 @@ def _allow_probability(scored: DataFrame) -> Column:
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = 5, min_probability: float = 0.5) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, `score` and `allow_probability` to each row with a `url`.
 
-    The longest fitting rule decides. Without one, a page is allowed if its probability reaches `min_probability`,
-    and always if either model had nothing to learn from. With too few held-out addresses the score is taken as the
+    The longest fitting rule decides, and on a tie one that blocks. Otherwise a page is allowed if its probability
+    reaches `min_probability`, or if either model had nothing to learn from. Uncalibrated, the score is taken as the
     log-odds. A null url, or one without `://`, has an empty host and path and is left to the models. A repeated
-    address teaches once. All rows and columns stay, except earlier columns of those six names.
+    address teaches once, and a long one is scored whole. All rows and columns stay, except earlier columns of those
+    six names, so no rows give no rows.
     """
     if any(rule.verdict not in VERDICTS for rule in rules):
         raise InvalidRequest(f"a rule's verdict must be {ALLOW} or {BLOCK}")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.errors import InvalidRequest
-from starmart.llm import frames
+from starmart.llm import frames, urls
 from starmart.llm.jobs import URL_RULES, url_verdicts
 from starmart.llm.urls import ALLOW, BLOCK, MarkovModels, Rule, judge_urls
 from tests.comparing import assert_same_rows
@@ -34,8 +34,9 @@ def plain_log_likelihood(examples: list[str], address: str, order: int) -> float
     return total / (len(address) + 1)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, frames.BROADCAST_BYTES])
-def test_scores_match_brute_force(spark, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize(("broadcast_bytes", "common_grams"), [(0, 5), (frames.BROADCAST_BYTES, urls.COMMON_GRAMS)])
+def test_scores_match_brute_force(spark, monkeypatch, broadcast_bytes, common_grams):
+    monkeypatch.setattr(urls, "COMMON_GRAMS", common_grams)
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     good, bad = ["docs.test/guide", "docs.test/api", "news.test/é😀"], ["win-win.test/777", "pills.test/buy"]
     examples = [(address, ALLOW) for address in good] + [(address, BLOCK) for address in bad]
