@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from starmart.errors import InvalidRequest
 from starmart.llm.batches import Batches, rows_of
 from starmart.llm.frames import DOCUMENT_KEY, document_order, keyed, unboxed, utf8
-from starmart.operators.combine import join_skewed
+from starmart.operators.combine import join_null_safe, join_skewed
 from starmart.operators.components import connected_components
 from starmart.sources.folders import materialize, scratch_tables
 
@@ -174,8 +174,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     The row keeps all its columns, whatever their names.
     """
-    leaders = near_duplicate_groups(docs, shingle_words, max_distance).where("leads").select(*DOCUMENT_KEY).distinct()
-    key = F.struct(*DOCUMENT_KEY).alias("key")
-    # One struct key lets the join reuse the shuffle that drops repeated rows, so the texts move once.
-    once = keyed(docs).select("row", key).dropDuplicates(["key"])
-    return unboxed(once.join(leaders.select(key), "key", "left_semi"))
+    leaders = near_duplicate_groups(docs, shingle_words, max_distance).where("leads")
+    kept = join_null_safe(keyed(docs), materialize(leaders.groupBy(*DOCUMENT_KEY).count()), DOCUMENT_KEY, "inner")
+    # Both parts read the same shuffle of the texts, and only repeated rows go through a second one.
+    return unboxed(kept.where("count = 1").unionByName(kept.where("count > 1").dropDuplicates(DOCUMENT_KEY)))
