@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import DOCUMENT_KEY, WORD, bind, join_lookup, keyed, unboxed, words_of
+from starmart.operators.combine import join_null_safe
 from starmart.sources.folders import materialize
 
 SYMBOL = "[#*$%&|<>]"
@@ -168,4 +169,4 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     """The rows that `judge_quality` keeps, as often as they occur and with all their columns, whatever their names."""
     keys = [*DOCUMENT_KEY, *GROUP]
     rejected = materialize(judge_quality(docs, rules).where("not kept").select(keys).distinct())
-    return unboxed(join_lookup(_grouped(docs), rejected, keys, "left_anti"))
+    return unboxed(join_null_safe(_grouped(docs), rejected, keys, "left_anti"))
