@@ -84,6 +84,8 @@ class Encoder:
 
     def _encoded(self, fragments: pa.Array, offsets: bool) -> pa.ListArray:
         """For each fragment its ids, or else the start and stop of its tokens in turn."""
+        # Arrow would hold on to the hash table of the fragments for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         encode = self._tokenizer.encode_batch if offsets else self._tokenizer.encode_batch_fast
         sizes, values = [0], [np.empty(0, np.uint32)]
         step = _FRAGMENTS_AT_ONCE if self._can_cut else _TEXTS_AT_ONCE
