@@ -4,11 +4,11 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence. A `fallback` counts only in a file where nothing else matches."""
+    """One wording of a licence. It counts only in a file where nothing of a lower `rank` matches."""
 
     license: str
     text: str
-    fallback: bool = False
+    rank: int = 0
 
 
 # The names that one-line notices use for each licence.
@@ -37,6 +37,10 @@ _GNU_HEADER = (
     "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
     "option) any later version."
 )
+_BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met:"
+)
 
 # Titles, standard headers and granting paragraphs, as the licences themselves word them.
 _WORDINGS = (
@@ -48,6 +52,11 @@ _WORDINGS = (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ),
+    (
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-2.0", _GNU_HEADER.format("", "2")),
     ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
@@ -79,6 +88,7 @@ TEMPLATES = (
     *(Template(key, phrase.format(name)) for key, names in _NAMES.items() for name in names for phrase in _PHRASES),
     *(Template(key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
     *(Template(key, text) for key, text in _WORDINGS),
-    # Open licences often follow this line, so it decides only where it stands alone.
-    Template("LicenseRef-Proprietary", "All rights reserved.", fallback=True),
+    # Both BSD licences open with this paragraph, and often follow the line below, which decides only on its own.
+    Template("BSD-2-Clause", _BSD_GRANT, rank=1),
+    Template("LicenseRef-Proprietary", "All rights reserved.", rank=2),
 )

@@ -23,8 +23,8 @@ LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([._-][^/]*)?$"
 
 # Words, and version numbers without a trailing zero, so that "2.0" equals "2".
 _TERM = r"[a-zÀ-῿][a-z0-9À-῿]*|[1-9][0-9]*(?:\.[1-9][0-9]*)?"
-# A line with nothing but white space and comment marks.
-_PARAGRAPH_BREAK = r"\n[ \t\r#*/;%!-]*\n"
+# A line with nothing but white space and comment marks, or the start of a numbered or indented list item.
+_PARAGRAPH_BREAK = r"\n[ \t\r#*/;%!-]*+(\n|\d\. )|\n {2,}\* "
 _FILE = ("doc_id", "path")
 
 Vector = Mapping[str, float]
@@ -91,7 +91,7 @@ def match_templates(
     known = table([{"term": term, "idf": value} for term, value in idf.items()])
     postings = table(
         [
-            {"term": term, "template": number, "license": template.license, "fallback": template.fallback, "unit": unit}
+            {"term": term, "template": number, "license": template.license, "rank": template.rank, "unit": unit}
             for number, template in enumerate(templates)
             for term, unit in vectors[number].items()
         ]
@@ -104,10 +104,10 @@ def match_templates(
     weighted = frequencies.join(known, "term", "left").withColumn("weight", weight)
     normed = weighted.withColumn("norm", F.expr(f"sqrt(sum(weight * weight) over (partition by {', '.join(passage)}))"))
     cosine = F.round(F.sum(F.expr("weight / norm * unit")), 9).alias("similarity")
-    scored = normed.join(postings, "term").groupBy(*passage, "template", "license", "fallback").agg(cosine)
-    best = F.min(F.struct("fallback", -F.col("similarity"), "license", "similarity")).alias("best")
+    scored = normed.join(postings, "term").groupBy(*passage, "template", "license", "rank").agg(cosine)
+    best = F.min(F.struct("rank", -F.col("similarity"), "license", "similarity")).alias("best")
     matched = scored.where(F.col("similarity") >= min_similarity).groupBy(*_FILE).agg(best)
-    return matched.select(*_FILE, "best.license", "best.similarity", "best.fallback")
+    return matched.select(*_FILE, "best.license", "best.similarity", "best.rank")
 
 
 def _directory(path: str) -> Column:
@@ -117,7 +117,7 @@ def _directory(path: str) -> Column:
 
 def _nearest_licenses(files: DataFrame, matches: DataFrame) -> DataFrame:
     """For each `directory` under a recognised licence file, that file as `inherited`."""
-    best = F.min(F.struct("fallback", -F.col("similarity"), "license", "similarity", "path")).alias("grant")
+    best = F.min(F.struct("rank", -F.col("similarity"), "license", "similarity", "path")).alias("grant")
     license_files = matches.where(F.col("path").rlike(LICENSE_FILE))
     granting = license_files.groupBy(_directory("path").alias("ancestor")).agg(best)
     directories = files.select(_directory("path").alias("directory")).distinct()

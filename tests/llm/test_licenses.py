@@ -43,6 +43,19 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(spark):
     assert_same_rows(found, [(path, *expected) for path, (_, *expected) in tree.items()])
 
 
+def test_bsd_licences_are_told_apart_and_not_taken_for_proprietary(spark):
+    two = f"Copyright Ann Example\nAll rights reserved.\n\n{longest_wording('BSD-2-Clause')}\n1. This.\n2. That."
+    three = f"{two}\n3. {longest_wording('BSD-3-Clause').replace('the copyright holder', 'Example Works')}"
+    found = scan_licenses(spark.createDataFrame([(2, "a/LICENSE", two), (3, "b/LICENSE", three)], FILES))
+    assert_same_rows(found.select("doc_id", "license"), [(2, "BSD-2-Clause"), (3, "BSD-3-Clause")])
+
+
+def test_a_whole_licence_file_matches_a_full_text_that_no_paragraph_does(spark):
+    text = "\n\n".join(prose(seed, 60) for seed in range(5))
+    files = spark.createDataFrame([(1, "a/COPYING", f"By Ann Example\n\n{text}"), (2, "b/essay", text)], FILES)
+    assert_same_rows(scan_licenses(files, [Template("Own", text)]).select("doc_id", "license"), [(1, "Own"), (2, None)])
+
+
 def test_pruned_cosines_match_brute_force(spark):
     random = Random(0)
     texts = [" ".join(random.choices("abcdefgh", [9, 7, 5, 3, 2, 1, 1, 1], k=random.randint(1, 7))) for _ in range(300)]
