@@ -2,7 +2,9 @@
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -13,11 +15,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starmart.errors import InvalidRequest
+from starmart.llm.batches import rows_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _TEXTS_AT_ONCE = 128
-_FRAGMENTS_AT_ONCE = 2048
+# Such a fragment needs no splitting, so it can go straight to the merges, which spell a space as this symbol.
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+_SPACE_SYMBOL = "Ġ"
 
 
 def read_tokenizer(file: str | None = None) -> str:
@@ -37,6 +42,16 @@ class TokenSpans(NamedTuple):
     stops: np.ndarray
 
 
+def _tabulated(fragments: pa.Array, numbers_in: Callable[[str], Iterable[int]]) -> pa.ListArray:
+    # Arrow would hold on to the hash table that found the distinct fragments for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
+    numbers, ends = array("I"), array("i", [0])
+    for (fragment,) in rows_of(fragments):
+        numbers.extend(numbers_in(fragment))
+        ends.append(len(numbers))
+    return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(numbers))
+
+
 class Encoder:
     """Gives exactly the tokenizer's encoding of each whole text, without special tokens added.
 
@@ -45,16 +60,16 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
         is_plain = not (settings["normalizer"] or settings["post_processor"] or splitter.get("add_prefix_space"))
-        self._can_cut = is_plain and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
+        self._can_cut = is_plain and splits_words and not any(token.strip().isalpha() for token in self._added_tokens)
+        self._merge = self._tokenizer.model.tokenize
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The fragments of some texts, and at which fragment each text after the first begins."""
@@ -64,6 +79,8 @@ class Encoder:
         if self._can_cut and not any(token in joined for token in self._added_tokens):
             data = np.frombuffer(joined, np.uint8)
             letter, visible = (data | 32) - ord("a") < 26, data - ord("!") < 94
+            # No two-byte character from U+00C0 on is white space.
+            visible[1:] |= data[:-1] - 0xC3 <= 0xDF - 0xC3
             ends_word = letter[:-1] & ~letter[1:] & (data[1:] < 128)
             is_cut[1:-1] = ends_word | visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
         is_cut[borders] = True
@@ -82,31 +99,26 @@ class Encoder:
             start += len(fragments)
         return coded.chunks[-1].dictionary if coded.chunks else pa.array([], pa.string()), spelled
 
-    def _encoded(self, fragments: pa.Array, offsets: bool) -> pa.ListArray:
-        """For each fragment its ids, or else the start and stop of its tokens in turn."""
-        # Arrow would hold on to the hash table of the fragments for as long as the worker lives.
-        pa.default_memory_pool().release_unused()
-        encode = self._tokenizer.encode_batch if offsets else self._tokenizer.encode_batch_fast
-        sizes, values = [0], [np.empty(0, np.uint32)]
-        step = _FRAGMENTS_AT_ONCE if self._can_cut else _TEXTS_AT_ONCE
-        for start in range(0, len(fragments), step):
-            encodings = encode(fragments.slice(start, step).to_pylist(), add_special_tokens=False)
-            found = [list(chain.from_iterable(one.offsets)) if offsets else one.ids for one in encodings]
-            sizes += map(len, found)
-            values.append(np.fromiter(chain.from_iterable(found), np.uint32))
-        return pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), np.concatenate(values))
+    def _ids_in(self, fragment: str) -> Iterable[int]:
+        if self._can_cut and _PLAIN_WORD.fullmatch(fragment):
+            return [token.id for token in self._merge(fragment.replace(" ", _SPACE_SYMBOL))]
+        return self._tokenizer.encode(fragment, add_special_tokens=False).ids
+
+    def _offsets_in(self, fragment: str) -> Iterable[int]:
+        """The start and stop of each token in turn."""
+        return chain.from_iterable(self._tokenizer.encode(fragment, add_special_tokens=False).offsets)
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text; none for a null."""
         fragments, spelled = self._fragments(texts)
-        ids = self._encoded(fragments, offsets=False)
+        ids = _tabulated(fragments, self._ids_in)
         for numbers in spelled:
             yield ids.take(numbers).values.to_numpy()
 
     def spans(self, texts: pa.Array) -> Iterator[TokenSpans]:
         """The offsets of each text's tokens. Tokens that split a character each span all of it."""
         fragments, spelled = self._fragments(texts)
-        offsets = self._encoded(fragments, offsets=True)
+        offsets = _tabulated(fragments, self._offsets_in)
         widths, counts = pc.utf8_length(fragments).to_numpy(), offsets.value_lengths().to_numpy() // 2
         for numbers in spelled:
             within = offsets.take(numbers).values.to_numpy()

@@ -15,7 +15,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD, frame, prose, stored_texts
 
 # Made-up scraps around which a byte-level tokenizer's splitting rule changes its mind.
-SCRAPS = [*"ab sdtZ'.,!1 9\n\t\r\x1c\x85\xa0 éß中😀", "'ll", "  ", "\n\n", " the", "ing"]
+SCRAPS = [*"ab sdtZ'.,!1 9\n\t\r\x1c\x85\xa0 éàÅß×Жא中😀", "'ll", "  ", "\n\n", " the", "ing"]
 
 
 @pytest.fixture(scope="module")
