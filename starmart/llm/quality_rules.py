@@ -1,9 +1,9 @@
 """Quality rules whose limits follow each language and source.
 
 What is normal for one source is junk in another, so apart from two base rules no cutoff is fixed. Mergeable
-quantile sketches (Greenwald and Khanna, 2001) give the quartiles of each signal per language and source, and a
-document fails if it lies far outside them. Tasks sketch their own rows and only sketches are shuffled, so a
-dominant source costs no more than any other. Everything runs in Spark's own functions.
+quantile sketches give the quartiles of each signal per language and source, and a document fails if it lies far
+outside them. Tasks sketch their own rows and only sketches are shuffled, so a dominant source costs no more than
+any other, and reruns agree. Everything runs in Spark's own functions.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import DOCUMENT_KEY, WORD, bind, join_lookup, keyed, unboxed, words_of
+from starmart.llm.sketches import merge_upwards, quantiles, sketch
 from starmart.operators.combine import join_null_safe
 from starmart.sources.folders import materialize
 
@@ -60,7 +61,7 @@ class QualityRules:
     min_group: int = 100
     min_words: int = 50
     max_repeat_percent: int = 50
-    sketch_accuracy: int = 2000
+    sketch_error: float = 0.01
 
 
 def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
@@ -124,16 +125,19 @@ def text_statistics(text: Column | str) -> Column:
 
 def adaptive_limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """A struct `limits` per language and source, per language and for the corpus: at `depth` 2, 1 and 0."""
-    limits = []
-    for signal in rules.signals:
-        quartiles = F.percentile_approx(F.expr(signal.ratio), [0.25, 0.75], rules.sketch_accuracy)
-        reach = F.greatest(quartiles[1] - quartiles[0], F.lit(signal.least_spread)) * rules.reach
-        low = quartiles[0] - reach if signal.two_sided else F.lit(0.0)
-        limits.append(F.struct(low.alias("low"), (quartiles[1] + reach).alias("high")).alias(signal.name))
-    depth = len(GROUP) - F.bit_count(F.grouping_id())
-    summary = [depth.alias("depth"), F.count("*").alias("n"), F.struct(*limits).alias("limits")]
-    groups = measured.rollup(*GROUP).agg(*summary)
-    return groups.where((F.col("n") >= rules.min_group) | (F.col("depth") == 0))
+    ratios = [F.expr(signal.ratio).cast("double").alias(signal.name) for signal in rules.signals]
+    values = measured.unpivot(list(GROUP), ratios, "signal", "value")
+    sketches = merge_upwards(sketch(values, [*GROUP, "signal"], "value", rules.sketch_error), GROUP)
+    quartiles = quantiles(sketches, {"lower": 0.25, "upper": 0.75})
+    trusted = quartiles.where((F.col("n") >= rules.min_group) | (F.col("depth") == 0))
+
+    def limits_of(signal: Signal) -> Column:
+        lower, upper = (F.min(F.when(F.col("signal") == signal.name, F.col(name))) for name in ("lower", "upper"))
+        reach = F.greatest(upper - lower, F.lit(signal.least_spread)) * rules.reach
+        low = lower - reach if signal.two_sided else F.lit(0.0)
+        return F.struct(low.alias("low"), (upper + reach).alias("high")).alias(signal.name)
+
+    return trusted.groupBy("depth", *GROUP).agg(F.struct(*map(limits_of, rules.signals)).alias("limits"))
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
