@@ -66,15 +66,17 @@ def catch_up(
             store.publish(tables, **{note: {"backlog": backlog, "batch": number}})
 
 
+def applied_changes(consumer: str) -> TableSpec:
+    """What a consumer has applied. Deletes are listed too, so that a late, older change cannot bring an order back."""
+    columns = "order_id bigint, changed_at timestamp_ntz, change_id bigint"
+    return TableSpec.of(f"changes_applied_to_{consumer}", columns, BY_ORDER_RANGE)
+
+
 def apply_new_changes(
     store: Store, extracts: Extracts, consumer: str, write_changes: ChangeWriter, borders: Sequence[datetime]
 ) -> None:
-    """Catch up, passing on only each order's winning change, and only if no applied one has overtaken it.
-
-    Deletes are remembered too, so that an older change which arrives later cannot bring an order back.
-    """
-    columns = "order_id bigint, changed_at timestamp_ntz, change_id bigint"
-    versions = TableSpec.of(f"changes_applied_to_{consumer}", columns, BY_ORDER_RANGE)
+    """Catch up, passing on only each order's winning change, and only if no applied one has overtaken it."""
+    versions = applied_changes(consumer)
 
     def write_batch(changes: DataFrame) -> Mapping[TableSpec, Folders]:
         with scratch_tables(store.spark) as keep:

@@ -56,6 +56,8 @@ SNAPSHOT_TABLES = tuple(name for name in SOURCE_TABLES if name != "order_change"
 
 FILE_COLUMNS = "path string, length bigint, modified bigint"
 
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
 
 def _require_declared_types(table: str, found: Mapping[str, str], where: str = "") -> None:
     """Spark would read an absent column as all nulls, and fail on a mistyped one only once a job reaches it."""
@@ -88,11 +90,13 @@ class Extracts:
             return self.origin.read(self.spark, SOURCE_TABLES[table])
         return self._read_paths(table, [f"{self.origin}/{table}.parquet"])
 
-    def _read_paths(self, table: str, paths: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(SOURCE_TABLES[table].ddl).parquet(*paths)
+    def _read_paths(self, table: str, paths: Sequence[str], **options: str) -> DataFrame:
+        spec = SOURCE_TABLES[table]
+        rows = self.spark.read.schema(spec.ddl).options(**options).parquet(*paths)
         if files := sorted(set(rows.inputFiles()) - self._verified_files):
             for file, found in stored_types(self.spark, files):
-                _require_declared_types(table, found, f" in {file}")
+                in_folder_names = {column.name: column.type for column in spec.fields if f"/{column.name}=" in file}
+                _require_declared_types(table, in_folder_names | found, f" in {file}")
             self._verified_files.update(files)
         return rows
 
@@ -105,7 +109,9 @@ class Extracts:
 
     def read_files(self, table: str, paths: Sequence[str]) -> DataFrame:
         """The rows in some of a table's `files`."""
-        return self._read_paths(table, [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths])
+        is_partitioned = any("=" in path.rpartition(f"/{table}.parquet")[2] for path in paths)
+        options = {"basePath": f"{self.origin}/{table}.parquet"} if is_partitioned else {}
+        return self._read_paths(table, [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths], **options)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and those that arrive later."""

@@ -55,10 +55,9 @@ def stream_currency_sales(
 ) -> DataFrame:
     """Append arriving lines to the currency sales fact, and keep its totals per order date and currency."""
     build, store = WarehouseBuild.of(spark, source), Store(spark, location)
-    static = build.replacing(**{table: build.extracts.read(table) for table in ("order_header", "currency_rate")})
 
     def write_batch(lines: DataFrame) -> dict[TableSpec, Folders]:
-        added = store.write(FACT_CURRENCY_SALES, _for_batch(static, lines).read(FACT_CURRENCY_SALES))
+        added = store.write(FACT_CURRENCY_SALES, _for_batch(build, lines).read(FACT_CURRENCY_SALES))
         sales = store.read_folders(FACT_CURRENCY_SALES, added).selectExpr(
             "date_id", "currency_id", "1 as line_count", "quantity as units", "amount as currency_sales"
         )
@@ -82,10 +81,9 @@ def stream_price_gap_alerts(
     The price periods are worked out once when the stream starts, and a batch takes those of its own products.
     """
     build, store = WarehouseBuild.of(spark, source), Store(spark, location)
-    static = build.replacing(order_header=build.extracts.read("order_header"))
 
     def write_batch(periods: DataFrame, lines: DataFrame) -> dict[TableSpec, Folders]:
-        extracts, prices = _for_batch(static, lines).extracts, KeySet.of(lines.select("product_id")).matching(periods)
+        extracts, prices = _for_batch(build, lines).extracts, KeySet.of(lines.select("product_id")).matching(periods)
         gaps = facts.at_list_price(facts.lines_of(facts.selling_headers(extracts), extracts), prices, build.settings)
         alerts = gaps.where("list_price > 0 and net_price * 2 <= list_price")
         return {PRICE_GAP_ALERTS: store.write_compacted(PRICE_GAP_ALERTS, alerts)}

@@ -19,6 +19,7 @@ from starmart.plans.process import write_cube
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.rejection import load_report, read_rejected
 from starmart.plans.table_loads import dim_order, fact_currency_sales, fact_price_gap
+from starmart.reports.across_facts import yearly_summary
 from starmart.sources.extracts import SOURCE_TABLES
 from starmart.sources.spec import TableSpec
 from starmart.sources.store import Store
@@ -190,6 +191,15 @@ def test_a_late_repeat_rejects_the_loaded_line_and_a_stop_before_the_cube_is_mad
     assert Store(spark, cube).folders(CUBE_FACTS["fact_price_gap"]) == untouched
 
 
+def test_a_product_that_comes_with_a_later_delivery_releases_the_lines_that_named_it(spark, shop, tmp_path):
+    warehouse, cube = str(tmp_path / "warehouse"), str(tmp_path / "cube")
+    first = made_up.SHOP | {"product": made_up.SHOP["product"][1:]}
+    second = made_up.SHOP | {"order_header": [], "price_history": [], "order_line": []}
+    for number, tables in enumerate([first, second, first]):
+        load_delivery(spark, made_up.write_tables(tmp_path / str(number), **tables), warehouse, cube)
+    assert_as_defined(yearly_summary(spark, cube), shop, "refresh_and_report")
+
+
 def test_lines_with_tied_or_older_times_or_a_late_header_are_appended_once(spark, tmp_path, location):
     headers, lines = made_up.SHOP["order_header"], made_up.SHOP["order_line"]
     source = made_up.write_tables(tmp_path, **made_up.SHOP | {"order_header": headers[1:]})

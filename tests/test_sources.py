@@ -158,6 +158,16 @@ def test_a_wrong_file_that_arrives_later_stops_a_stream(spark, tmp_path, locatio
     assert Store(spark, location).read(schema.FACT_CURRENCY_SALES).count() == 4
 
 
+def test_lines_in_a_folder_per_quantity_and_oddly_named_files_are_loaded_whole(spark, shop, tmp_path, location):
+    source = tmp_path / "source"
+    for table in ("order_header", "currency_rate"):
+        made_up.add_file(source, table, made_up.SHOP[table])
+    lines = pq.read_table(f"{shop}/order_line.parquet")
+    pq.write_to_dataset(lines, source / "order_line.parquet", ["quantity"], basename_template="a b[{i}]%.parquet")
+    append_currency_sales(spark, str(source), location)
+    assert_as_defined(Store(spark, location).read(schema.FACT_CURRENCY_SALES), shop, "fact_currency_sales")
+
+
 def test_the_fingerprint_follows_the_files(spark, tmp_path):
     extracts = Extracts(spark, made_up.write_tables(tmp_path))
     before = extracts.fingerprint()
