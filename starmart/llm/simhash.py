@@ -121,8 +121,8 @@ def link_fingerprints(
 ) -> DataFrame:
     """Edges `one` and `other` that connect the distinct fingerprints just as all links within `max_distance` would.
 
-    The other arguments only affect speed. With three `shard_bytes`, a fingerprint meets about five unrelated ones
-    per billion in the corpus, and with four it meets 180 times fewer for twice the shuffle.
+    The other arguments only affect speed. With three `shard_bytes`, a fingerprint meets about ten unrelated ones
+    per billion in the corpus. With four it meets some 200 times fewer, for less than twice the shuffle.
     """
     if not 0 <= max_distance < _BYTES:
         raise InvalidRequest(f"the distance must be below {_BYTES}, or linked fingerprints need not share a byte")
