@@ -6,8 +6,9 @@ each attribute that it totals over, which keeps a subtotal apart from the null m
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,38 +43,42 @@ class Cells:
     def _of_kind(self, kind: type) -> list:
         return [measure for measure in self.measures if isinstance(measure, kind)]
 
-    def facts_by_reach(self) -> dict[Grouping, list[str]]:
-        """The facts in play, by the attributes of `by` that they are related to."""
-        facts = defaultdict(list)
-        for fact in dict.fromkeys(measure.fact for measure in self._of_kind(Sum)):
-            facts[self.star.model.reached(fact, self.by)].append(fact)
-        return facts
+    def _reach(self, fact: str) -> Grouping:
+        return self.star.model.reached(fact, self.by)
 
     def _filters(self, fact: str) -> dict[str, Selection]:
         return {name: self.where[name] for name in self.star.model.reached(fact, self.where)}
 
-    def _sources(self, facts: Sequence[str]) -> Iterator[tuple[DataFrame, Mapping[str, str]]]:
-        """Tables that hold the facts, with the condition for each fact's rows. Facts filtered alike may share one."""
-        alike = defaultdict(list)
-        for fact in facts:
-            alike[tuple(self._filters(fact))].append(fact)
-        for group in alike.values():
-            if shared := self.star.tables.together(group):
-                yield shared
-            for fact in (fact for fact in group if not shared or fact not in shared[1]):
-                yield self.star.tables.fact(fact, self.star.key_ranges(self._filters(fact))), {fact: "true"}
+    @cached_property
+    def _guests(self) -> dict[str, list[str]]:
+        """The facts to read, each with those that come along in its rows: filtered alike, and split no further."""
+        facts = {measure.fact: [] for measure in self._of_kind(Sum)}
+        for fact in list(facts):
+            host = self.star.tables.host_of(fact)
+            filtered_alike = host in facts and self._filters(host) == self._filters(fact)
+            if filtered_alike and set(self._reach(fact)) <= set(self._reach(host)):
+                facts[host] += [fact, *facts.pop(fact)]
+        return facts
 
-    def _addends(self, rows: DataFrame, facts: Mapping[str, str], attributes: Grouping) -> DataFrame:
-        """The attributes, and one column to add up for each base and over-all measure of the facts in a table.
+    def facts_by_reach(self) -> dict[Grouping, list[str]]:
+        """The facts to read, by the attributes of `by` that they are related to."""
+        facts = defaultdict(list)
+        for fact in self._guests:
+            facts[self._reach(fact)].append(fact)
+        return facts
+
+    def _addends(self, fact: str, attributes: Grouping) -> DataFrame:
+        """The attributes, and one column to add up for each base and over-all measure of a fact and its guests.
 
         A filter that an over-all measure must ignore drops no rows. It blanks the other measures instead.
         """
-        own = [measure for measure in self._of_kind(Sum) if measure.fact in facts]
-        sums = {m.name: F.expr(f"if({facts[m.fact]}, {m.value}, null)").cast(m.type) for m in own}
+        belongs = {fact: "true"} | {guest: f"in_{guest}" for guest in self._guests[fact]}
+        own = [measure for measure in self._of_kind(Sum) if measure.fact in belongs]
+        sums = {m.name: F.expr(f"if({belongs[m.fact]}, {m.value}, null)").cast(m.type) for m in own}
         for measure in (measure for measure in self._of_kind(OnMember) if measure.measure in sums):
             sums[f"_others_{measure.name}"] = (~F.col(measure.attribute).eqNullSafe(measure.member)).cast("bigint")
         overall = [measure for measure in self._of_kind(OverAll) if measure.measure in sums]
-        filters = self._filters(next(iter(facts)))
+        filters = self._filters(fact)
         ignored = {measure.attribute for measure in overall}
         blanking = {name: filters.pop(name) for name in list(filters) if name in ignored}
 
@@ -81,6 +86,7 @@ class Cells:
             conditions = [selection.holds(name) for name, selection in blanking.items() if name != ignoring]
             return F.when(all_of(conditions), F.col(measure)) if conditions else F.col(measure)
 
+        rows = self.star.tables.fact(fact, self.star.key_ranges(filters), self._guests[fact])
         texts = (F.expr(f"coalesce(string({name}), '{UNKNOWN}') as {name}") for name in attributes)
         return self.star.describe(rows.withColumns(sums), [*attributes, *blanking], filters, sums).select(
             *(texts if self.as_text else attributes),
@@ -91,7 +97,7 @@ class Cells:
     def _totals(self, facts: Sequence[str], attributes: Grouping, wanted: Collection[Grouping]) -> DataFrame:
         """The cells of facts that are related to the same attributes."""
         groupings = sorted({tuple(name for name in attributes if name in grouping) for grouping in wanted})
-        rows = stack(self._addends(table, held, attributes) for table, held in self._sources(facts))
+        rows = stack(self._addends(fact, attributes) for fact in facts)
         sums = rows.columns[len(attributes) :]
         if len(groupings) > 1:
             rows = sum_by(rows, attributes, sums)
@@ -104,6 +110,13 @@ class Cells:
             level.alias("_level"), *(F.expr(f"sum({name}) as {name}") for name in sums)
         )
 
+    def _repeat_guests(self, cells: DataFrame, attributes: Grouping) -> DataFrame:
+        """Total a guest's measures across the attributes that only its host is related to."""
+        for measure in (measure for measure in self._of_kind(Sum) if measure.name in cells.columns):
+            if (reach := self._reach(measure.fact)) != attributes:
+                cells = cells.withColumn(measure.name, F.sum(measure.name).over(Window.partitionBy("_level", *reach)))
+        return cells
+
     def _spread_over_members(self, cells: DataFrame, attributes: Grouping) -> DataFrame:
         """Total each over-all measure across its attribute, and only then drop the filtered-out members."""
         overall = [m for m in self._of_kind(OverAll) if m.name in cells.columns and m.attribute in attributes]
@@ -124,10 +137,8 @@ class Cells:
         facts = self.facts_by_reach()
         widest = [reach for reach in facts if not any(set(reach) < set(other) for other in facts)]
         wanted = {tuple(a for a in reach if a in grouping) for reach in widest for grouping in self.groupings}
-        totals = {
-            reach: self._spread_over_members(self._totals(facts[reach], reach, wanted), reach)
-            for reach in facts
-        }
+        totals = {reach: self._repeat_guests(self._totals(facts[reach], reach, wanted), reach) for reach in facts}
+        totals = {reach: self._spread_over_members(cells, reach) for reach, cells in totals.items()}
         if len(widest) == 1:
             cells = totals.pop(widest[0])
         else:

@@ -116,15 +116,16 @@ KeyRanges = Mapping[str, Sequence[tuple[Any, Any]]]
 class CubeTables(Protocol):
     """Where a cube's rows come from."""
 
-    def fact(self, name: str, key_ranges: KeyRanges | None = None) -> DataFrame:
+    def host_of(self, name: str) -> str | None:
+        """Another fact that has a row for each of this one's, if reading the two together saves work."""
+
+    def fact(self, name: str, key_ranges: KeyRanges | None = None, guests: Collection[str] = ()) -> DataFrame:
         """A fact with the keys of its roles. An attribute that it holds itself is never joined for.
 
-        Rows outside the `key_ranges` are not wanted, and may be left out where that saves reading them.
+        Rows outside the `key_ranges` are not wanted, and may be left out where that saves reading them. Each of the
+        `guests` that it hosts adds its columns, and `in_<guest>`, which is true in the rows that belong to it.
         """
 
-    def together(self, names: Collection[str]) -> tuple[DataFrame, Mapping[str, str]] | None:
-        """One table for several of the facts where that saves work, with the SQL condition for the rows of each."""
-
     def dimension(self, name: str, attributes: Collection[str]) -> DataFrame:
         """One row per key of a dimension, with at least the given attributes."""
 

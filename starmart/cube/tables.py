@@ -4,7 +4,7 @@ The order dimension is as large as the order fact, so joining it at query time w
 Each fact therefore carries its order's status, channel, date key and seller key.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -158,18 +158,17 @@ class DerivedTables:
             calculated["foreign_amount"] = foreign_amount("amount", "currency_id", base_currency)
         return calculated
 
-    def fact(self, name: str, key_ranges: KeyRanges | None = None) -> DataFrame:
-        spec = schema.TABLES[name]
-        return self._with_order(spec).withColumns(self._calculated(spec)).select(CUBE_FACTS[name].columns)
-
-    def together(self, names: Collection[str]) -> tuple[DataFrame, Mapping[str, str]] | None:
+    def host_of(self, name: str) -> str | None:
         """From the source, both line facts come from one scan of the lines and one join with their headers."""
-        members = {schema.FACT_CURRENCY_SALES.name: "true", schema.FACT_PRICE_GAP.name: "is_listed"}
-        if self.warehouse or not members.keys() <= set(names):
-            return None
-        lines = self._with_own_order(sales_with_gaps(self.build.extracts, self.settings))
-        columns = dict.fromkeys(column for name in members for column in CUBE_FACTS[name].columns)
-        return lines.withColumns(self._calculated(schema.FACT_CURRENCY_SALES)).select(*columns, "is_listed"), members
+        return schema.FACT_CURRENCY_SALES.name if name == schema.FACT_PRICE_GAP.name and not self.warehouse else None
+
+    def fact(self, name: str, key_ranges: KeyRanges | None = None, guests: Collection[str] = ()) -> DataFrame:
+        spec = schema.TABLES[name]
+        if not guests:
+            return self._with_order(spec).withColumns(self._calculated(spec)).select(CUBE_FACTS[name].columns)
+        (gaps,), lines = guests, self._with_own_order(sales_with_gaps(self.build.extracts, self.settings))
+        columns = dict.fromkeys([*CUBE_FACTS[name].columns, *CUBE_FACTS[gaps].columns])
+        return lines.withColumns(self._calculated(spec)).selectExpr(*columns, f"is_listed as in_{gaps}")
 
 
 @dataclass(frozen=True)
@@ -181,11 +180,11 @@ class ProcessedTables:
     def dimension(self, name: str, attributes: Collection[str]) -> DataFrame:
         return self.store.read(CUBE_DIMENSIONS[name])
 
-    def fact(self, name: str, key_ranges: KeyRanges | None = None) -> DataFrame:
+    def host_of(self, name: str) -> None:
+        """Each stored fact is cheapest to read on its own."""
+
+    def fact(self, name: str, key_ranges: KeyRanges | None = None, guests: Collection[str] = ()) -> DataFrame:
         spec = CUBE_FACTS[name]
         if (dates := (key_ranges or {}).get("date_id")) is None:
             return self.store.read(spec)
         return self.store.read(spec, {month for first, last in dates for month in range(first // 100, last // 100 + 1)})
-
-    def together(self, names: Collection[str]) -> None:
-        """Each stored fact is cheapest to read on its own."""

@@ -111,6 +111,14 @@ def test_unrelated_measures_line_up_with_every_subtotal(cube):
     )
 
 
+def test_the_gap_repeats_along_currencies_whether_or_not_they_are_filtered(cube):
+    by, measures = ["year", "currency_name"], ["currency_lines", "gap_lines"]
+    rows = [(2011, "US Dollar", 2, 1), (2012, "Euro", 1, 2), (None, "US Dollar", 2, 3), (None, "Euro", 1, 3)]
+    canadian = [(2012, "Canadian Dollar", 1, 2), (None, "Canadian Dollar", 1, 3)]
+    for where, expected in [(None, rows + canadian), ({"currency_id": excluding("CAD")}, rows)]:
+        assert_same_rows(cube.query(measures, by, where, totals=[by, by[1:]]).select(*by, *measures), expected)
+
+
 def test_attributes_that_share_no_fact_are_listed_apart_and_not_paired(cube):
     assert_same_rows(
         cube.query(["gap_lines", "currency_lines"], by=["color", "currency_id"]),

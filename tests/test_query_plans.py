@@ -12,7 +12,6 @@ from starmart.incremental.feed import winning_changes
 from starmart.operators.asof import BUSY_KEYS
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.rejection import judge
-from starmart.reports.across_facts import adhoc_cube_query, drill_across_seller_month, measures_by_attribute
 from starmart.sources.extracts import SOURCE_TABLES, Extracts
 from starmart.sources.folders import materialize
 from starmart.warehouse import schema
@@ -23,6 +22,14 @@ LAZY_JOBS = {
     for name, job in jobs().items()
     if job.__module__.startswith(("starmart.reports", "starmart.quality.checks", "starmart.quality.audits"))
 }
+OF_BOTH_LINE_FACTS = (
+    "adhoc_cube_query",
+    "drill_across_seller_month",
+    "drill_across_unrelated",
+    "formatted_measures",
+    "measures_by_attribute",
+    "order_date_role",
+)
 
 
 @pytest.fixture(autouse=True)
@@ -74,9 +81,9 @@ def test_checking_the_line_facts_adds_no_shuffle_or_scan_of_the_lines(spark, sho
         assert shuffles_above(plan, lines) == shuffles
 
 
-@pytest.mark.parametrize("report", [drill_across_seller_month, measures_by_attribute, adhoc_cube_query])
-def test_both_line_facts_come_from_one_scan_of_the_lines(spark, shop, capsys, report):
-    assert len(scans_of(plan_of(report(spark, shop), capsys), "order_line")) == 1
+@pytest.mark.parametrize("name", OF_BOTH_LINE_FACTS)
+def test_both_line_facts_come_from_one_scan_of_the_lines(spark, shop, capsys, name):
+    assert len(scans_of(plan_of(LAZY_JOBS[name](spark, shop), capsys), "order_line")) == 1
 
 
 def test_a_question_reads_only_the_tables_it_needs(spark, shop, capsys):
