@@ -14,6 +14,10 @@ from starmart.sources.spec import TableSpec
 from starmart.sources.store import Folders, Store
 
 
+def file_log(reader: str) -> TableSpec:
+    return TableSpec.of(f"files_read_by_{reader}", FILE_COLUMNS)
+
+
 @dataclass(frozen=True)
 class Arrivals:
     """The `rows` in the new or rewritten files of a table, and a `digest` that names exactly those files.
@@ -32,7 +36,7 @@ class Arrivals:
         """What the named reader has not yet logged in the store, or None if that is nothing."""
         if (files := extracts.files(table)) is None:
             return cls(extracts.read(table))
-        log = TableSpec.of(f"files_read_by_{reader}", FILE_COLUMNS)
+        log = file_log(reader)
         files = keep(files.join(store.read(log), log.columns, "left_anti") if store.has(log) else files)
         if not (listed := sorted(files.collect())):
             return None

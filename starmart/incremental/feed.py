@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import moment
-from starmart.incremental.arrivals import Arrivals
+from starmart.incremental.arrivals import Arrivals, file_log
 from starmart.operators.keys import KeySet
 from starmart.operators.latest import latest_per_key
 from starmart.sources.extracts import SOURCE_TABLES, Extracts
@@ -43,6 +43,10 @@ def surviving_headers(winners: DataFrame) -> DataFrame:
     return kept.select(SOURCE_TABLES["order_header"].columns)
 
 
+def _progress_note(consumer: str) -> str:
+    return f"{consumer}_feed_progress"
+
+
 def catch_up(
     store: Store, extracts: Extracts, consumer: str, write_batch: BatchWriter, borders: Sequence[datetime]
 ) -> None:
@@ -51,7 +55,7 @@ def catch_up(
     Each batch is published together with its number, so a restart on the same files resumes after it, and the last
     one also logs the files as read. A replayed change must do no harm.
     """
-    note, borders = f"{consumer}_feed_progress", sorted(borders)
+    note, borders = _progress_note(consumer), sorted(borders)
     batch_number = sum(((F.col("published_at") >= moment(border)).cast("int") for border in borders), F.lit(0))
     with scratch_tables(store.spark) as keep:
         if not (arrivals := Arrivals.find(store, extracts, "order_change", consumer, keep)):
@@ -72,6 +76,12 @@ def applied_changes(consumer: str) -> TableSpec:
     return TableSpec.of(f"changes_applied_to_{consumer}", columns, BY_ORDER_RANGE)
 
 
+def publish_rewound(store: Store, tables: Mapping[TableSpec, Folders], consumers: Sequence[str]) -> None:
+    """Publish tables that hold no changes yet, and send their consumers back to the start of the feed."""
+    forgotten = dict.fromkeys(spec for name in consumers for spec in (file_log(name), applied_changes(name)))
+    store.publish({**tables, **forgotten}, **{_progress_note(name): {} for name in consumers})
+
+
 def apply_new_changes(
     store: Store, extracts: Extracts, consumer: str, write_changes: ChangeWriter, borders: Sequence[datetime]
 ) -> None:

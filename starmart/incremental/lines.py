@@ -16,6 +16,7 @@ from starmart.operators.combine import join_skewed, stack
 from starmart.operators.conform import conform
 from starmart.operators.diff import diff_rows
 from starmart.operators.keys import KeySet
+from starmart.operators.latest import latest_per_key
 from starmart.session import run_together
 from starmart.sources.extracts import SOURCE_TABLES
 from starmart.sources.folders import Keep, materialize, scratch_tables
@@ -62,8 +63,8 @@ def append_new_lines(build: WarehouseBuild, store: Store) -> None:
         store.create_missing([APPENDED_SALES, LINES_WITHOUT_HEADER])
         lines, log = store.read(LINES_WITHOUT_HEADER), {}
         if arrivals:
-            waiting = KeySet.of(lines.select("line_id"))
-            lines, log = stack([lines, waiting.others(arrivals.rows)]), arrivals.write_log(store)
+            lines = keep(latest_per_key(stack([lines, arrivals.rows]), ["line_id"], ["recorded_at"]))
+            log = arrivals.write_log(store)
         store.publish(_write_unloaded(build, store, lines, run, keep) | log, append_runs=run)
 
 

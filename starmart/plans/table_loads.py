@@ -6,6 +6,7 @@ Use the refresh jobs to load all tables with their keys and limits enforced.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.incremental.feed import publish_rewound
 from starmart.sources.store import Store
 from starmart.warehouse import schema
 from starmart.warehouse.build import Source, WarehouseBuild
@@ -13,8 +14,11 @@ from starmart.warehouse.build import Source, WarehouseBuild
 
 def load_table(spark: SparkSession, source: Source, table: str, location: str | None = None) -> DataFrame:
     """Load any of the twelve tables by name, the calendar included."""
-    spec = schema.table(table)
-    return Store(spark, location).replace(spec, WarehouseBuild.of(spark, source).read(spec))
+    spec, store = schema.table(table), Store(spark, location)
+    folders = store.write(spec, WarehouseBuild.of(spark, source).read(spec))
+    following_the_feed = [other.name for other in schema.ORDER_TABLES] if spec in schema.ORDER_TABLES else []
+    publish_rewound(store, {spec: folders}, following_the_feed)
+    return store.read(spec)
 
 
 def dim_country(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:

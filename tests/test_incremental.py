@@ -117,6 +117,12 @@ def test_refreshing_changed_orders_equals_a_full_refresh_of_the_changed_headers(
     assert folders_at(spark, location) == before
 
 
+def test_a_table_that_was_loaded_anew_gets_the_whole_feed_again(spark, odd, location):
+    propagate_order_changes(spark, odd, location)
+    fact_currency_sales(spark, odd, location)
+    assert_as_defined(propagate_order_changes(spark, odd, location), odd, "propagate_order_changes")
+
+
 def test_one_changed_order_rewrites_only_its_months(spark, tmp_path, location):
     source = made_up.write_tables(tmp_path, **made_up.SHOP)
     refresh_changed_orders(spark, source, location)
@@ -208,7 +214,7 @@ def test_lines_with_tied_or_older_times_or_a_late_header_are_appended_once(spark
     made_up.add_file(source, "order_line", [tied, older])
     made_up.add_file(source, "order_header", headers[:1])
     expected = defined_rows(source, "fact_currency_sales")
-    made_up.add_file(source, "order_line", lines)
+    made_up.add_file(source, "order_line", [*lines, tied])
     for _ in range(2):
         report = append_currency_sales(spark, source, location)
         assert_same_rows(Store(spark, location).read(schema.FACT_CURRENCY_SALES), expected)
