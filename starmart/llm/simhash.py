@@ -6,8 +6,8 @@ reach that minimum, and the exact bit distance verifies them.
 
 One index over everything would have only 2,048 posting lists, each with 1/256 of the corpus. So it is sharded by
 the bytes at a few positions, in several layouts of which any d differing bytes leave one untouched. A crowded
-shard is cut into blocks that meet two at a time. No link is lost, no task holds an unbounded group, and tasks
-pass on a spanning forest instead of their pairs.
+shard is cut into cells by parity bits, and only blocks of neighbouring cells meet, two at a time. No link is lost, no
+task holds an unbounded group, and tasks pass on a spanning forest instead of their pairs.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ from starmart.llm.batches import Batches, rows_of
 from starmart.llm.frames import DOCUMENT_KEY, document_order, keyed, unboxed, utf8
 from starmart.operators.combine import join_null_safe, join_skewed
 from starmart.operators.components import connected_components
-from starmart.sources.folders import materialize, scratch_tables
+from starmart.sources.folders import Keep, materialize, scratch_tables
 
 HASH_SEED = 42
 
@@ -63,17 +63,39 @@ def shard_masks(shard_bytes: int, max_distance: int) -> list[int]:
     return masks
 
 
-def _tiles(prints: DataFrame, masks: list[int], block_size: int) -> DataFrame:
+def _crowded_tiles(members: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Each member of a crowded shard in a `tile` with every block of that shard that can hold a link of it.
+
+    Folding a fingerprint by XOR into a few `bits` gives its cell, and linked fingerprints lie in cells that differ in
+    at most `max_distance` of them. At three, a cell meets 176 of 1,024 cells, and 1,351 of a million.
+    """
+    folded = "aggregate(sequence(0, 63, bits), 0L, (folded, shift) -> folded ^ shiftrightunsigned(fingerprint, shift))"
+    folding = members.withColumn("bits", F.ceil(F.log2(F.col("count") / block_size)).cast("int"))
+    placed = folding.withColumn("cell", F.expr(f"{folded} & (shiftleft(1L, bits) - 1)"))
+    cells = placed.groupBy("shard", "bits", "cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+
+    flipped = f"transform(filter(near, one -> bit_count(one ^ cell) < {max_distance}), one -> one ^ shiftleft(1L, at))"
+    near = F.explode(F.expr(f"aggregate(sequence(0, bits - 1), array(cell), (near, at) -> near || {flipped})"))
+    others = cells.toDF("shard", "bits", "other_cell", "other_blocks")
+    neighbours = join_skewed(cells.withColumn("other_cell", near), others, ["shard", "bits", "other_cell"], "inner")
+    met = join_skewed(placed, neighbours, ["shard", "bits", "cell"], "inner")
+    met = met.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+    own = F.xxhash64("cell", F.pmod(F.xxhash64("fingerprint"), "blocks"))
+    other = F.xxhash64("other_cell", "other_block")
+    return met.withColumn("tile", F.xxhash64("shard", F.least(own, other), F.greatest(own, other)))
+
+
+def index_tiles(
+    prints: DataFrame, shard_bytes: int, max_distance: int, block_size: int, keep: Keep = materialize
+) -> DataFrame:
     """Each fingerprint in every `tile` that it has to be indexed in: a small shard, or two blocks of a crowded one."""
-    members = prints.select("fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
+    masks = F.lit(shard_masks(shard_bytes, max_distance)).cast("array<bigint>")
+    members = prints.select("fingerprint", F.explode(masks).alias("mask"))
     members = members.withColumn("shard", F.expr("xxhash64(mask, fingerprint & mask)"))
-    sizes = members.groupBy("shard").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / block_size)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    met = join_skewed(members, sizes, ["shard"], "inner").withColumn("other", every_block)
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
-    tile = F.xxhash64("shard", F.least(own, "other"), F.greatest(own, "other"))
-    return met.select(tile.alias("tile"), "mask", "fingerprint")
+    sized = keep(join_skewed(members, members.groupBy("shard").count().where("count > 1"), ["shard"], "inner"))
+    is_small = F.col("count") <= block_size
+    small = sized.where(is_small).selectExpr("shard as tile", "mask", "fingerprint")
+    return small.union(_crowded_tiles(sized.where(~is_small), max_distance, block_size).select(small.columns))
 
 
 def _whole_tiles(batches: Batches) -> Iterator[np.ndarray]:
@@ -117,7 +139,7 @@ def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def link_fingerprints(
-    prints: DataFrame, max_distance: int = 3, shard_bytes: int = 3, block_size: int = 1024
+    prints: DataFrame, max_distance: int = 3, shard_bytes: int = 3, block_size: int = 1024, keep: Keep = materialize
 ) -> DataFrame:
     """Edges `one` and `other` that connect the distinct fingerprints just as all links within `max_distance` would.
 
@@ -140,7 +162,7 @@ def link_fingerprints(
             one, other = values.view(np.int64), values.view(np.int64)[roots]
             yield pa.record_batch({"one": one[one != other], "other": other[one != other]})
 
-    tiled = _tiles(prints, shard_masks(shard_bytes, max_distance), block_size)
+    tiled = index_tiles(prints, shard_bytes, max_distance, block_size, keep)
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, "one bigint, other bigint")
 
 
@@ -158,7 +180,7 @@ def near_duplicate_groups(
     prints = materialize(keyed(docs).select(*DOCUMENT_KEY, fingerprint))
     with scratch_tables(docs.sparkSession) as keep:
         distinct = keep(prints.groupBy("fingerprint").agg(F.min(document_order()).alias("first")))
-        links = link_fingerprints(distinct, max_distance, shard_bytes)
+        links = link_fingerprints(distinct, max_distance, shard_bytes, keep=keep)
         linked = connected_components(links, "one", "other").withColumnRenamed("node", "fingerprint")
         component = F.coalesce("component", "fingerprint")
         members = distinct.join(linked, "fingerprint", "left").withColumn("component", component)

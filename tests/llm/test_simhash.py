@@ -3,6 +3,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starmart.errors import InvalidRequest
@@ -65,6 +66,22 @@ def test_crowded_shards_lose_no_link(spark, session_conf, monkeypatch, max_dista
     assert smallest_reachable(prints, found) == smallest_reachable(prints, expected)
 
 
+def test_a_crowded_shard_is_not_compared_with_all_of_itself(spark):
+    prints = spark.range(8192).select(F.xxhash64("id").alias("fingerprint"))
+    tiles = simhash.index_tiles(prints, shard_bytes=0, max_distance=3, block_size=8).groupBy("tile").count()
+    largest, pairs = tiles.selectExpr("max(count)", "sum(count * (count - 1) / 2)").first()
+    assert largest <= 4 * 8 and pairs < 0.4 * 8192 * 8191 / 2
+
+
+def test_fingerprints_of_one_cell_are_split_into_blocks(spark):
+    # Both halves are equal, so every fingerprint folds to cell 0 of 16.
+    prints = spark.range(1024).selectExpr("shiftleft(id, 32) + id as fingerprint")
+    tiles = simhash.index_tiles(prints, shard_bytes=0, max_distance=3, block_size=64).groupBy("tile").count()
+    assert tiles.select(F.max("count")).first()[0] <= 3 * 64
+    found = rows_of(link_fingerprints(prints, shard_bytes=0, block_size=64))
+    assert set(smallest_reachable([row[0] for row in prints.collect()], found).values()) == {0}
+
+
 def test_odd_rows_get_fingerprints_and_groups(odd_docs):
     groups = near_duplicate_groups(odd_docs).select("doc_id", "fingerprint", "component_id")
     first = {2: 1, 3: 1, 7: 6}
