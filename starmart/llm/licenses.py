@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.errors import InvalidRequest
 from starmart.llm.license_templates import TEMPLATES, Template
 from starmart.operators.combine import join_null_safe, join_skewed
-from starmart.sources.folders import materialize
+from starmart.sources.folders import Keep, materialize, scratch_tables
 
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([._-][^/]*)?$"
 
@@ -34,11 +34,10 @@ def _terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 
 
-def _inverse_frequencies(files: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
-    """The smoothed IDF over all files of each term of the templates, the only terms that can add to a dot product."""
-    used = F.explode(F.array_intersect(_terms("text"), F.split(F.lit(" ".join(vocabulary)), " ")))
-    counts, total = dict(files.select(used).groupBy("col").count().collect()), files.count()
-    return {term: 1 + log((1 + total) / (1 + counts.get(term, 0))) for term in vocabulary}
+def _inverse_frequencies(files: DataFrame, unseen: float) -> DataFrame:
+    """The smoothed `idf` of every `term` of the files, given that of a term which none of them has."""
+    used = files.select(F.explode(F.array_distinct(_terms("text"))).alias("term"))
+    return used.groupBy("term").agg((unseen - F.log1p(F.count("*"))).alias("idf"))
 
 
 def _unit_vector(counts: Mapping[str, int], idf: Vector) -> dict[str, float]:
@@ -72,36 +71,32 @@ def _passages(files: DataFrame, telling: Sequence[str]) -> DataFrame:
 
 
 def match_templates(
-    files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.8
+    files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.8, keep: Keep = materialize
 ) -> DataFrame:
     """`doc_id`, `path`, `license` and `similarity` of each file's best match, if it reaches `min_similarity`.
 
-    A term that no template has counts against a match with the templates' mean IDF. Of equal matches the first licence
-    by name wins. Only the templates' terms are collected or broadcast, whatever the size of the corpus.
+    Every term weighs by its IDF over all files, so a rare word that no template has counts more against a match than a
+    common one. Of equal matches the first licence by name wins. Only the templates' terms are collected or broadcast.
     """
     counts = [Counter(re.findall(_TERM, template.text.lower())) for template in templates]
     if not counts or not all(counts) or not 0 < min_similarity <= 1:
         raise InvalidRequest("a scan needs templates with words in them, and a similarity above 0 and up to 1")
-    idf = _inverse_frequencies(files, sorted(set().union(*counts)))
+    vocabulary, unseen = sorted(set().union(*counts)), 1 + log(1 + files.count())
+    corpus_idf = keep(_inverse_frequencies(files, unseen))
+    idf = dict.fromkeys(vocabulary, unseen) | dict(corpus_idf.where(F.col("term").isin(vocabulary)).collect())
     vectors = [_unit_vector(terms, idf) for terms in counts]
-
-    def table(rows: list[dict]) -> DataFrame:
-        return F.broadcast(files.sparkSession.createDataFrame(pa.Table.from_pylist(rows)))
-
-    known = table([{"term": term, "idf": value} for term, value in idf.items()])
-    postings = table(
-        [
-            {"term": term, "template": number, "license": template.license, "rank": template.rank, "unit": unit}
-            for number, template in enumerate(templates)
-            for term, unit in vectors[number].items()
-        ]
-    )
+    entries = [
+        {"term": term, "template": number, "license": template.license, "rank": template.rank, "unit": unit}
+        for number, template in enumerate(templates)
+        for term, unit in vectors[number].items()
+    ]
+    postings = F.broadcast(files.sparkSession.createDataFrame(pa.Table.from_pylist(entries)))
 
     passage = [*_FILE, "text_hash", "passage"]
     passages = _passages(files, telling_terms(vectors, min_similarity)).dropDuplicates(passage)
     frequencies = passages.select(*passage, F.explode("terms").alias("term")).groupBy(*passage, "term").count()
-    weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(sum(idf.values()) / len(idf)))
-    weighted = frequencies.join(known, "term", "left").withColumn("weight", weight)
+    weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(unseen))
+    weighted = join_skewed(frequencies, corpus_idf, ["term"]).withColumn("weight", weight)
     normed = weighted.withColumn("norm", F.expr(f"sqrt(sum(weight * weight) over (partition by {', '.join(passage)}))"))
     cosine = F.round(F.sum(F.expr("weight / norm * unit")), 9).alias("similarity")
     scored = normed.join(postings, "term").groupBy(*passage, "template", "license", "rank").agg(cosine)
@@ -139,7 +134,8 @@ def scan_licenses(
     and no rows give no rows.
     """
     files = files.select(*_FILE, "text")
-    matches = materialize(match_templates(files, templates, min_similarity))
+    with scratch_tables(files.sparkSession) as keep:
+        matches = materialize(match_templates(files, templates, min_similarity, keep))
     own = matches.select(*_FILE, F.struct("license", "similarity", "path").alias("own"))
     matched = join_null_safe(files.select(*_FILE, _directory("path").alias("directory")), own, _FILE)
     covered = join_skewed(matched.fillna({"directory": "?"}), _nearest_licenses(files, matches), ["directory"])

@@ -60,11 +60,10 @@ def test_pruned_cosines_match_brute_force(spark):
     random = Random(0)
     texts = [" ".join(random.choices("abcdefgh", [9, 7, 5, 3, 2, 1, 1, 1], k=random.randint(1, 7))) for _ in range(300)]
     templates = [Template("one", "a a b f"), Template("two", "a c d g")]
-    idf = {term: 1 + log(301 / (1 + sum(term in text for text in texts))) for term in "abcdfg"}
+    idf = {term: 1 + log(301 / (1 + sum(term in text for text in texts))) for term in "abcdefgh"}
 
     def vector(text: str) -> Counter:
-        mean = sum(idf.values()) / len(idf)
-        weights = {term: (1 + log(count)) * idf.get(term, mean) for term, count in Counter(text.split()).items()}
+        weights = {term: (1 + log(count)) * idf[term] for term, count in Counter(text.split()).items()}
         return Counter({term: weight / hypot(*weights.values()) for term, weight in weights.items()})
 
     known = [vector(template.text) for template in templates]
