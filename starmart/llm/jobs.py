@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import join_lookup, words_of
-from starmart.llm.mixing import mix_sources, source_rates
+from starmart.llm.mixing import mix_sources, source_rates, with_closest_seeds
 from starmart.llm.packing import pack_pieces, token_pieces
 from starmart.llm.quality_model import score_quality
 from starmart.llm.quality_rules import judge_quality
@@ -59,12 +59,24 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) as fingerprint", "component_id")
 
 
+def _word_counts(docs: DataFrame) -> DataFrame:
+    size = F.size(words_of("text")).cast("bigint").alias("size")
+    return materialize(docs.select("doc_id", "source", size, F.monotonically_increasing_id().alias("serial")))
+
+
+def _seeded_rates(sized: DataFrame) -> DataFrame:
+    return with_closest_seeds(sized, source_rates(sized, size=F.col("size"), **MIX), size=F.col("size"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents, each as often as it takes to give the sources their `MIX` of words."""
+    return mix_sources(docs, _seeded_rates(_word_counts(docs)))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
-    size = F.size(words_of("text")).cast("bigint").alias("size")
-    serial = F.monotonically_increasing_id().alias("serial")
-    sized = materialize(read_table(spark, folder).select("doc_id", "source", size, serial))
-    rates = source_rates(sized, size=F.col("size"), **MIX)
+    sized = _word_counts(read_table(spark, folder))
+    rates = _seeded_rates(sized)
     taken = mix_sources(sized, rates).groupBy("serial").agg(F.sum("size").alias("taken"))
     reported = join_lookup(sized, rates, ["source"]).join(taken, "serial", "left")
     return reported.select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source")

@@ -1,7 +1,8 @@
 """Mixing sources to target weights, by repeating and sampling their documents.
 
 Only sums per source are shuffled. Each document then decides its own number of copies from its source's rate and
-a hash, so a dominant source needs no task of its own, and a retried task emits the same rows.
+a hash, so a dominant source needs no task of its own, and a retried task emits the same rows. Such draws can miss a
+small source's target by a fifth, so each source may take the best of several seeds.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,12 +12,23 @@ from pyspark.sql import functions as F
 
 from starmart.errors import InvalidRequest
 from starmart.llm.frames import boxed, join_lookup, unboxed, words_of
+from starmart.operators.combine import join_null_safe
 from starmart.operators.sliced import SlicedRows, row_number
 from starmart.sources.folders import materialize, scratch_tables
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
+def _tokens(size: Column | None) -> Column:
+    return (F.size(words_of("text")) if size is None else F.zeroifnull(size)).alias("tokens")
+
+
+def _copies() -> Column:
+    """How often to emit a row, by its source's `rate` and `seed` and the hash of its `identity`."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.col("seed").cast("bigint"), "identity"), 11) / float(1 << 53)
+    return F.floor("rate") + (draw < F.col("rate") % 1).cast("int")
+
+
 def _weighted(sizes: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
@@ -51,24 +63,47 @@ def source_rates(
     """
     if not weights or min(share, max_epochs, *(weights.values() if isinstance(weights, Mapping) else weights)) < 0:
         raise InvalidRequest("a mix needs weights, and no weight, share or number of epochs may be negative")
-    tokens = F.size(words_of("text")) if size is None else F.zeroifnull(size)
     ceiling = F.col("source_size") * float(max_epochs)
     with scratch_tables(docs.sparkSession) as keep:
-        sizes = keep(docs.groupBy(F.col("source").cast("string")).agg(F.sum(tokens).alias("source_size")))
+        sizes = keep(docs.groupBy(F.col("source").cast("string")).agg(F.sum(_tokens(size)).alias("source_size")))
         sources = keep(_weighted(sizes, weights))
         target = F.least(F.col("weight") * _size_per_weight(sources, share, ceiling), ceiling)
         rate = F.zeroifnull(F.try_divide(target, "source_size"))
         return materialize(sources.withColumns({"target": target, "rate": rate}))
 
 
+def with_closest_seeds(
+    docs: DataFrame,
+    rates: DataFrame,
+    seeds: Sequence[int] = range(32),
+    identity: Sequence[str] = ("doc_id",),
+    size: Column | None = None,
+) -> DataFrame:
+    """The `source_rates` with a `seed` for each source: the one under which `mix_sources` comes closest to its target.
+
+    One pass adds up what every seed would take, and n seeds leave about 1/n of the usual miss. The choice shifts the
+    odds of a document only if it is large enough to decide its source's miss alone. Of seeds that tie the lowest
+    wins. Sizes and sources are read as in `source_rates`, and a source without rows is left out.
+    """
+    if not seeds:
+        raise InvalidRequest("there must be a seed to choose")
+    sized = docs.select(F.col("source").cast("string"), _tokens(size), F.xxhash64(*identity).alias("identity"))
+    rated = join_lookup(sized, rates.select("source", "rate", "target"), ["source"], "inner")
+    tried = rated.withColumn("seed", F.explode(F.lit(list(seeds))))
+    miss = F.abs(F.sum(_copies() * F.col("tokens")) - F.max("target")).alias("miss")
+    best = F.min(F.struct("miss", "seed"))["seed"].alias("seed")
+    chosen = tried.groupBy("source", "seed").agg(miss).groupBy("source").agg(best)
+    return materialize(join_null_safe(rates.drop("seed"), chosen, ["source"], "inner"))
+
+
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, identity: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Each row floor(rate) times, and once more with the rate's fraction as its probability.
 
-    The draw is a hash of `seed` and the `identity` columns, so rows that are equal or null in those share it, and
-    each of them is copied. Copies are whole, however long or empty, and have exactly the input's columns, whatever
-    their names. A source that `rates` lacks is left out.
+    The draw is a hash of the `identity` columns and the source's seed, or `seed` if `rates` has no such column. Rows
+    that are equal or null in those columns share it, and each of them is copied. Copies are whole, however long or
+    empty, and have exactly the input's columns, whatever their names. A source that `rates` lacks is left out.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(1 << 53)
-    rated = join_lookup(boxed(docs, "source", draw.alias("draw")), rates.select("source", "rate"), ["source"], "inner")
-    copies = F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("int")
-    return unboxed(rated.select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))))
+    seeded = rates if "seed" in rates.columns else rates.withColumn("seed", F.lit(seed))
+    rows = boxed(docs, F.col("source").cast("string"), F.xxhash64(*identity).alias("identity"))
+    rated = join_lookup(rows, seeded.select("source", "rate", "seed"), ["source"], "inner")
+    return unboxed(rated.select("row", F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))))

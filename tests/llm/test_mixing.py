@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starmart.errors import InvalidRequest
 from starmart.llm import frames
 from starmart.llm.jobs import source_mix
-from starmart.llm.mixing import mix_sources, source_rates
+from starmart.llm.mixing import mix_sources, source_rates, with_closest_seeds
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD, stored_texts
 from tests.llm.stated import assert_as_stated
@@ -40,6 +40,24 @@ def test_copies_meet_the_targets_however_the_rows_are_joined(spark, monkeypatch)
     assert not mix_sources(docs, rates, seed=1).exceptAll(mixed).isEmpty()
 
 
+def test_each_source_takes_the_seed_that_misses_least(spark):
+    docs = spark.range(90).selectExpr("id as doc_id", "array('a', 'b', null)[id % 3] as source", "id * id as n")
+    rates = source_rates(docs, {"a": 5, "b": 2, None: 3}, size=F.col("n"))
+    targets = dict(rates.select("source", "target").collect())
+
+    def misses(mixed) -> dict:
+        return {source: abs(taken - targets[source]) for source, taken in mixed.groupBy("source").sum("n").collect()}
+
+    tried = [misses(mix_sources(docs, rates, seed)) for seed in range(4)]
+    chosen = with_closest_seeds(docs.repartition(5), rates, range(4), size=F.col("n"))
+    assert misses(mix_sources(docs, chosen)) == {source: min(one[source] for one in tried) for source in targets}
+
+
+def test_seeds_that_tie_give_the_lowest(odd_docs):
+    chosen = with_closest_seeds(odd_docs, source_rates(odd_docs, [1], share=2), [7, 3, 5])
+    assert_same_rows(chosen.select("source", "seed"), [("books", 3), ("web", 3), (None, 3)])
+
+
 def test_the_sample_corpus_has_the_stated_targets(spark, medium):
     mix, texts = source_mix(spark, medium), stored_texts(medium)
     assert_as_stated(mix.select("source", "source_size", "target").distinct(), medium, "source_targets")
@@ -47,6 +65,8 @@ def test_the_sample_corpus_has_the_stated_targets(spark, medium):
         rate = row.target / row.source_size
         assert row.size == len(re.findall(r"[^\x20\x09-\x0D]+", texts[row.doc_id] or ""))
         assert row.taken in (rate // 1 * row.size, -(-rate // 1) * row.size)
+    for _, target, taken in mix.groupBy("source", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.05)
 
 
 def test_odd_rows_are_all_doubled_at_two_epochs(odd_docs):
@@ -59,3 +79,5 @@ def test_an_empty_table_and_wrong_weights(no_docs):
     assert mix_sources(no_docs, source_rates(no_docs, [1])).count() == 0
     with pytest.raises(InvalidRequest):
         source_rates(no_docs, {"a": -1})
+    with pytest.raises(InvalidRequest):
+        with_closest_seeds(no_docs, no_docs, seeds=[])
