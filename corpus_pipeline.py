@@ -8,8 +8,7 @@ whole however long they are, and an empty table gives an empty one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.jobs import MIX, packing_manifest, read_table
-from starmart.llm.mixing import mix_sources, source_rates
+from starmart.llm.jobs import mixed_documents, packing_manifest, read_table
 from starmart.llm.quality_rules import drop_low_quality
 from starmart.llm.simhash import drop_near_duplicates
 from starmart.llm.substrings import remove_repeated_spans
@@ -47,7 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Copies keep their id, and rows with an equal or null id share their draw. A null source is the last source, and
     a null or empty text has size 0.
     """
-    return mix_sources(docs, source_rates(docs, **MIX))
+    return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
