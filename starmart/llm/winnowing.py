@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.errors import InvalidRequest
 from starmart.llm.batches import list_array, rows_of
+from starmart.llm.frames import bind
 
 BASE = 0x9E3779B97F4A7C15
 SCRAMBLER = 0xBF58476D1CE4E5B9
@@ -80,14 +81,23 @@ def resemblance(one: Column, other: Column) -> Column:
 
 
 def matches(one: Column, other: Column) -> Column:
-    """For each hash that two fingerprints share, its first `position` in one and `other_position` in the other."""
+    """For each hash that two fingerprints share, its first `position` in one and `other_position` in the other.
 
-    def first_position(fingerprint: Column, shared: Column) -> Column:
-        return F.element_at(fingerprint["positions"], F.array_position(fingerprint["hashes"], shared).cast("int"))
+    They come in the order of the first text. One sort finds them, however long the texts: with the positions of `one`
+    mirrored below zero, a hash's two first positions end up side by side.
+    """
+
+    def entry(value: Column, place: Column) -> Column:
+        return F.struct(value.alias("hash"), place.alias("place"))
+
+    def paired(entries: Column) -> Column:
+        def pair(here: Column, at: Column) -> Column:
+            before = F.get(entries, at - 1)
+            meet = (before["hash"] == here["hash"]) & (before["place"] < 0) & (here["place"] >= 0)
+            position = (-1 - before["place"]).alias("position")
+            return F.when(meet, F.struct(position, here["place"].alias("other_position")))
+
+        return F.sort_array(F.array_compact(F.transform(entries, pair)))
 
-    return F.transform(
-        F.array_intersect(one["hashes"], other["hashes"]),
-        lambda shared: F.struct(
-            first_position(one, shared).alias("position"), first_position(other, shared).alias("other_position")
-        ),
-    )
+    mirrored = F.zip_with(one["hashes"], one["positions"], lambda value, place: entry(value, -1 - place))
+    return bind(F.sort_array(F.concat(mirrored, F.zip_with(other["hashes"], other["positions"], entry))), paired)

@@ -50,6 +50,15 @@ def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
         assert found and all(one[here : here + 16] == other[there : there + 16] for here, there in found)
 
 
+def test_matches_are_the_first_places_of_each_shared_hash(spark):
+    text, refrain = prose(1, 60_000), prose(2, 40)
+    rows = [(f"{refrain} {text} {refrain}", f"{text[999:]} {refrain} {refrain}"), (None, text), ("a", "b")]
+    printed = spark.createDataFrame(rows, "a string, b string").select(winnowed("a"), winnowed("b")).toDF("a", "b")
+    for one, other, found in printed.withColumn("found", matches(F.col("a"), F.col("b"))).collect():
+        here, there = (dict(zip(side.hashes[::-1], side.positions[::-1], strict=True)) for side in (one, other))
+        assert found == sorted((here[value], there[value]) for value in here.keys() & there.keys())
+
+
 def test_resemblance_follows_the_shared_part(spark):
     text, other = prose(1, 2000), prose(2, 2000)
     pairs = [(text, text), (text, text[:8000] + other[8000:]), (text, other), (None, ""), ("", "a")]
