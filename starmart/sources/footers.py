@@ -1,21 +1,60 @@
 """The columns that each of a table's Parquet files really has.
 
 Spark takes a table's schema from one file, and merging schemas hides a column that only some files lack. So
-every footer is read, many at once and without its row groups. No rows are read.
+every footer is read, and no rows. Executors sort many files by layout, and Spark's own converter then names the
+types of one file for each.
 """
 
+import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from itertools import islice
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _FOOTERS_AT_ONCE = 1000
 _READERS = 64
 
 
+def one_file_per_layout(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """The first of each set of files that have the same columns, in their footers and in their folders' names.
+
+    A file that Arrow cannot read, as on a file system that only Hadoop knows, is a set of its own.
+    """
+
+    @F.arrow_udf("string")
+    def layouts(uris: pa.Array) -> pa.Array:
+        opened = cache(FileSystem.from_uri)
+
+        def layout(uri: str) -> str:
+            folder, _, name = uri.rpartition("/")
+            try:
+                file_system, path = opened(re.sub("^s3a:", "s3:", folder))
+                columns = pq.read_metadata(f"{path}/{unquote(name)}", filesystem=file_system).schema
+            except (OSError, pa.ArrowException):
+                return uri
+            stored = [(one.path, one.physical_type, str(one.logical_type), one.max_repetition_level) for one in columns]
+            return repr((stored, re.findall("/([^/=]+)=", uri)))
+
+        with ThreadPoolExecutor(_READERS) as pool:
+            return pa.array(pool.map(layout, uris.to_pylist()), pa.string())
+
+    listed = spark.createDataFrame(pa.table({"file": files})).repartition(len(files) // _FOOTERS_AT_ONCE + 1)
+    firsts = listed.withColumn("layout", layouts("file")).groupBy("layout").agg(F.min("file").alias("file"))
+    return sorted(row.file for row in firsts.select("file").collect())
+
+
 def stored_types(spark: SparkSession, files: Sequence[str]) -> Iterator[tuple[str, dict[str, str]]]:
     """For each distinct layout among the files, one of them and the type of each of its columns."""
+    if len(files) > _READERS:
+        files = one_file_per_layout(spark, files)
     java, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
     settings.setInt("parquet.metadata.read.parallelism", _READERS)
     converter_class = getattr(java, "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter")

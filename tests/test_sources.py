@@ -19,6 +19,7 @@ from starmart.plans.table_loads import fact_currency_sales, fact_price_gap
 from starmart.sources.database import Database
 from starmart.sources.extracts import SOURCE_TABLES, Extracts
 from starmart.sources.folders import materialize, scratch_tables, shared_folder
+from starmart.sources.footers import one_file_per_layout
 from starmart.sources.spec import BY_MONTH, TableSpec
 from starmart.sources.store import Store
 from starmart.streaming.lines import stream_currency_sales
@@ -149,6 +150,23 @@ def test_one_wrong_file_stops_a_job_before_it_publishes(spark, tmp_path, locatio
     assert Store(spark, location).table_names == []
 
 
+@pytest.mark.parametrize(("discount", "problem"), [(None, "absent"), (pa.decimal128(11, 4), r"decimal\(11,4\)")])
+def test_executors_find_the_one_wrong_file_among_many(spark, shop, tmp_path, discount, problem):
+    folder, lines = tmp_path / "a b%" / "order_line.parquet", pq.read_table(f"{shop}/order_line.parquet")
+    folder.mkdir(parents=True)
+    for number in range(200):
+        pq.write_table(lines, folder / f"part {number}%.parquet")
+    assert len(one_file_per_layout(spark, Extracts(spark, str(folder.parent)).read("order_line").inputFiles())) == 1
+    add_damaged_lines(str(folder.parent), discount)
+    with pytest.raises(SchemaMismatch, match=f"order_line.discount is {problem}.*part-9999"):
+        Extracts(spark, str(folder.parent)).read("order_line")
+
+
+def test_files_that_arrow_cannot_open_are_all_left_to_spark(spark):
+    files = ["madeup://host/a.parquet", "madeup://host/b.parquet"]
+    assert one_file_per_layout(spark, files) == files
+
+
 def test_a_wrong_file_that_arrives_later_stops_a_stream(spark, tmp_path, location):
     source = made_up.write_tables(tmp_path, **made_up.SHOP)
     stream_currency_sales(spark, source, location)
