@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from importlib import import_module
 from pathlib import Path
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.errors import AnalysisException
@@ -36,17 +36,24 @@ _HELP = {
 }
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that takes a session first and returns a DataFrame."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        takes_session = list(signature.parameters)[:1] == ["spark"]
+        if is_own and takes_session and signature.return_annotation is DataFrame:
+            found[name] = function
+    return found
+
+
 def jobs() -> dict[str, Job]:
-    """Every public function of the job packages that takes a session first and returns a DataFrame."""
+    """The jobs of all modules in the job packages."""
     found = {}
     for package in (import_module(f"starmart.{name}") for name in _JOB_PACKAGES):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                is_own = function.__module__ == entry.name and not name.startswith("_")
-                takes_session = list(signature.parameters)[:1] == ["spark"]
-                if is_own and takes_session and signature.return_annotation is DataFrame:
-                    found[name] = function
+            found |= jobs_in(import_module(entry.name))
     return found
 
 
@@ -98,10 +105,10 @@ def _job_parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="starmart", description="Load, check and query the sales warehouse.")
+def command_parser(program: str, description: str, offered: Mapping[str, Job]) -> ArgumentParser:
+    parser = ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job, settings=None)
@@ -114,6 +121,10 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def build_parser() -> ArgumentParser:
+    return command_parser("starmart", "Load, check and query the sales warehouse.", jobs())
+
+
 def _source(spark: SparkSession, options: Namespace) -> CubeSource:
     is_database = options.source.startswith("jdbc:") or options.source.endswith(".json")
     origin = _database(options.source) if is_database else options.source
@@ -132,9 +143,8 @@ def _arguments(spark: SparkSession, options: Namespace) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if the job refused its input, and 2 for a wrong command."""
-    options = build_parser().parse_args(argv)
+def run_command(options: Namespace) -> int:
+    """Run the job that a `command_parser` has read. The exit status is 1 if the job refused its input."""
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = options.job(spark, **_arguments(spark, options))
@@ -148,3 +158,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     else:
         result.show(options.show, truncate=False)
     return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one warehouse job. The exit status is 1 if the job refused its input, and 2 for a wrong command."""
+    return run_command(build_parser().parse_args(argv))
