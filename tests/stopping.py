@@ -1,10 +1,13 @@
 """Ways to stop a job at its most awkward moment."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from starmart.sources.store import Store
 
@@ -39,3 +42,29 @@ def stopped_at_publish(moment: str) -> Iterator[None]:
 
     with patch.object(Store, "publish", stop), pytest.raises(Exception, match="stopped at publish"):
         yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession, jobs_apart: int = 7) -> Iterator[None]:
+    """Have Spark forget all shuffle output now and then during the block, as it does when it loses an executor.
+
+    Losses are some jobs apart and wait for the jobs that they hit, since Spark gives up on a stage that keeps failing.
+    """
+    outputs, status, done = spark._jsc.sc().env().mapOutputTracker(), spark.sparkContext.statusTracker(), Event()
+
+    def lose() -> int:
+        losses, hit = 0, set()
+        while not done.wait(0.01):
+            running = set(status.getActiveJobsIds())
+            if running and running.isdisjoint(hit) and max(running) >= max(hit, default=0) + jobs_apart:
+                outputs.removeOutputsOnExecutor("driver")
+                losses, hit = losses + 1, running
+        return losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    assert losing.result() > 0
