@@ -5,13 +5,19 @@ tables. All but the last return the columns that they were given, extra ones of
 whole however long they are, and an empty table gives an empty one.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.jobs import mixed_documents, packing_manifest, read_table
+from starmart.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from starmart.llm.quality_rules import drop_low_quality
 from starmart.llm.simhash import drop_near_duplicates
+from starmart.llm.stages import run_stages
 from starmart.llm.substrings import remove_repeated_spans
+from starmart.session import build_session
 from starmart.sources.folders import materialize, scratch_tables
 
 
@@ -57,6 +63,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing_manifest(docs)
 
 
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the rows by the rules of `pack_sequences`, and return the sequences themselves, with their token ids."""
+    return assemble_sequences(pack_pieces(token_pieces(docs)))
+
+
 STAGES = [
     ("quality_rules", filter_quality),
     ("simhash_near_dedup", keep_one_per_group),
@@ -74,3 +85,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparing:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(finish(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a folder's documents. Run it again to go on after a failure."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--folder", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--location", required=True, help="folder that keeps the result of every stage")
+    parser.add_argument("--manifest", action="store_true", help="end with each piece's place instead of the sequences")
+    options = parser.parse_args(argv)
+    stages = STAGES if options.manifest else [*STAGES[:-1], ("sequences", fill_sequences)]
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    for result in run_stages(spark, stages, options.folder, options.location):
+        print(result.name, "reused" if result.reused else "written", result.rows, result.path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

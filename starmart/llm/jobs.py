@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import join_lookup, words_of
+from starmart.llm.licenses import scan_licenses
 from starmart.llm.mixing import mix_sources, source_rates, with_closest_seeds
 from starmart.llm.packing import pack_pieces, token_pieces
 from starmart.llm.quality_model import score_quality
@@ -12,6 +13,7 @@ from starmart.llm.simhash import near_duplicate_groups
 from starmart.llm.substrings import remove_repeated_spans
 from starmart.llm.token_counts import count_section_tokens, prose_sections
 from starmart.llm.urls import ALLOW, BLOCK, Rule, judge_urls
+from starmart.llm.winnowing import winnowed
 from starmart.sources.folders import materialize
 
 MIX = {"weights": (5, 2, 1), "share": 1.5, "max_epochs": 2.0}
@@ -26,6 +28,7 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
+    """One of the folder's tables, as it is stored."""
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
@@ -59,6 +62,16 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) as fingerprint", "component_id")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's winnowed hashes, with the positions at which they were found."""
+    return read_table(spark, folder).select("doc_id", winnowed("text").alias("fingerprint"))
+
+
+def file_licenses(spark: SparkSession, folder: str, table: str = "files") -> DataFrame:
+    """The licence of each file in a table of `doc_id`, `path` and `text`, and the file that shows it."""
+    return scan_licenses(read_table(spark, folder, table))
+
+
 def _word_counts(docs: DataFrame) -> DataFrame:
     size = F.size(words_of("text")).cast("bigint").alias("size")
     return materialize(docs.select("doc_id", "source", size, F.monotonically_increasing_id().alias("serial")))

@@ -1,14 +1,19 @@
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from starmart.llm.jobs import read_table
+from starmart.llm.tokens import read_tokenizer
 from starmart.sources.folders import materialize
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import frame, prose
+from tests.stopping import losing_shuffles
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_takes_effect_on_what_the_one_before_kept_even_if_shuffles_are_lost(spark, tmp_path):
     passage, long_text = prose(100, 60), prose(101, 4000)
     # Made-up faults: a stub, symbol junk, two copies and a shared passage.
     faulty = [(40, "too short"), (41, prose(41, 90).replace(" ", "### ")), (42, long_text), (43, long_text)]
@@ -27,7 +32,26 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert shortened == [(46, prose(46, 70), len(prose(46, 70)))]
     copies = Counter(row.doc_id for row in mixed)
     assert set(mixed) <= set(cut) and all(copies[seed] == 2 for seed in range(40))
-    assert Counter(row.doc_id for row in run(spark, str(tmp_path)).where("piece = 0").collect()) == copies
+
+    with losing_shuffles(spark):
+        packed = run(spark, str(tmp_path))
+    assert Counter(row.doc_id for row in packed.where("piece = 0").collect()) == copies
+    assert_same_rows(packed, STAGES[-1][1](spark, results[-1], str(tmp_path)).collect())
+
+
+def test_the_command_writes_sequences_that_decode_to_the_mix_and_a_rerun_reuses_them(spark, tmp_path, capsys):
+    frame(spark, [(seed, prose(seed % 10, 100)) for seed in range(12)]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def report() -> list[list[str]]:
+        main(["--folder", str(tmp_path), "--location", f"{tmp_path}/prepared"])
+        return [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+
+    first, tokenizer = report(), Tokenizer.from_str(read_tokenizer())
+    assert [rows for _, _, rows, _ in first[:3]] == ["12", "10", "10"]
+    mixed, sequences = (spark.read.parquet(path).collect() for *_, path in first[-2:])
+    pieces = [ids for row in sequences for ids in np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])]
+    assert sorted(tokenizer.decode(ids[:-1].tolist()) for ids in pieces) == sorted(row.text for row in mixed)
+    assert report() == [[name, "reused", rows, path] for name, _, rows, path in first]
 
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
