@@ -4,11 +4,11 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence. It counts only in a file where nothing of a lower `rank` matches."""
+    """One wording of a licence. If it is ambiguous, a `lag` lets a match in the next paragraphs go first."""
 
     license: str
     text: str
-    rank: int = 0
+    lag: int = 0
 
 
 # The names that one-line notices use for each licence.
@@ -52,11 +52,29 @@ _WORDINGS = (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ),
+    ("Artistic-1.0", 'The "Artistic License"'),
+    ("Artistic-2.0", "The Artistic License 2.0"),
+    (
+        "BSD-3-Clause",
+        "The name of the author may not be used to endorse or promote products derived from this software without "
+        "specific prior written permission.",
+    ),
     (
         "BSD-3-Clause",
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission.",
     ),
+    # One line of that clause, for where a rare name outweighs the rest of it.
+    ("BSD-3-Clause", "contributors may be used to endorse or promote products derived"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("CDDL-1.0", "Common Development and Distribution License (CDDL) Version 1.0"),
+    ("CDDL-1.1", "Common Development and Distribution License (CDDL) Version 1.1"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989"),
+    ("GPL-1.0", _GNU_HEADER.format("", "1")),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-2.0", _GNU_HEADER.format("", "2")),
     ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
@@ -66,7 +84,11 @@ _WORDINGS = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.0", _GNU_HEADER.format("Library ", "2")),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
     ("LGPL-2.1", _GNU_HEADER.format("Lesser ", "2.1")),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser ", "3")),
     (
         "MIT",
@@ -76,11 +98,14 @@ _WORDINGS = (
         "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
         "conditions:",
     ),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at",
     ),
+    ("PSF-2.0", "Python Software Foundation License Version 2"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
@@ -88,7 +113,10 @@ TEMPLATES = (
     *(Template(key, phrase.format(name)) for key, names in _NAMES.items() for name in names for phrase in _PHRASES),
     *(Template(key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
     *(Template(key, text) for key, text in _WORDINGS),
-    # Both BSD licences open with this paragraph, and often follow the line below, which decides only on its own.
-    Template("BSD-2-Clause", _BSD_GRANT, rank=1),
-    Template("LicenseRef-Proprietary", "All rights reserved.", rank=2),
+    # Both BSD licences open with this paragraph, so it waits for a third clause.
+    Template("BSD-2-Clause", _BSD_GRANT, lag=5),
+    # A bare name may be a mere mention, so any full wording goes first.
+    *(Template(key, names[0], lag=2**30) for key, names in _NAMES.items()),
+    # Open licences often carry this line too, so it decides only on its own.
+    Template("LicenseRef-Proprietary", "All rights reserved.", lag=2**31),
 )

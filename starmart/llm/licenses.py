@@ -2,7 +2,8 @@
 
 Headers and other notices are the lines and paragraphs of a text, wherever they stand, and a licence file is also
 taken whole. Each becomes a sparse TF-IDF vector, one row per term, and a join with the templates' terms gives its
-cosines. A file without a match inherits from the licence file in the nearest directory above it.
+cosines. A file states its own licence before those of the parts that it bundles, so its first match decides. A file
+without a match inherits from the licence file in the nearest directory above it.
 """
 
 import re
@@ -23,9 +24,10 @@ LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([._-][^/]*)?$"
 
 # Words, and version numbers without a trailing zero, so that "2.0" equals "2".
 _TERM = r"[a-zÀ-῿][a-z0-9À-῿]*|[1-9][0-9]*(?:\.[1-9][0-9]*)?"
-# A line with nothing but white space and comment marks, or the start of a numbered or indented list item.
-_PARAGRAPH_BREAK = r"\n[ \t\r#*/;%!-]*+(\n|\d\. )|\n {2,}\* "
+# A line with nothing but white space and comment marks, or the start of a numbered, indented or hanging list item.
+_PARAGRAPH_BREAK = r"\n[ \t\r#*/;%!-]*+(\n|\d\. )|\n {2,}\* |\n ?[*-] (?=[^\n]*+\n {2,}+\w)"
 _FILE = ("doc_id", "path")
+_FINDING = ("license", "similarity", "path", "other_licenses")
 
 Vector = Mapping[str, float]
 
@@ -58,23 +60,43 @@ def telling_terms(vectors: Sequence[Vector], min_similarity: float) -> list[str]
 
 
 def _passages(files: DataFrame, telling: Sequence[str]) -> DataFrame:
-    """The `terms` of each line, paragraph and licence file that could match, numbered as `passage`."""
+    """The `terms` of each `passage` that could match: a `paragraph` or a line of it. A licence file is paragraph 0."""
 
     def could_match(terms: Column) -> Column:
         return F.exists(terms, lambda term: term.isin(*telling))
 
+    suspects = files.where(could_match(_terms("text"))).withColumn("text_hash", F.xxhash64("text"))
     whole = F.array(F.when(F.col("path").rlike(LICENSE_FILE), F.col("text")))
-    texts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", _PARAGRAPH_BREAK), whole))
+    parts = F.posexplode(F.concat(whole, F.split("text", _PARAGRAPH_BREAK))).alias("paragraph", "part")
+    paragraphs = suspects.select(*_FILE, "text_hash", parts)
+    lines = F.when(F.col("paragraph") > 0, F.split("part", "\n")).otherwise(F.array())
+    texts = F.array_union(F.array("part"), lines)
     candidates = F.posexplode(F.filter(F.transform(texts, lambda text: _terms(text)), could_match))
-    suspects = files.where(could_match(_terms("text")))
-    return suspects.select(*_FILE, F.xxhash64("text").alias("text_hash"), candidates.alias("passage", "terms"))
+    return paragraphs.select(*_FILE, "text_hash", "paragraph", candidates.alias("passage", "terms"))
+
+
+def _first_licenses(matches: DataFrame) -> DataFrame:
+    """Of the best match in each paragraph of a file, the licence that comes first, and the others beside it."""
+    best = F.min(F.struct("lag", -F.col("similarity"), "license", "similarity")).alias("best")
+    stated = matches.groupBy(*_FILE, "paragraph").agg(best)
+    named = stated.groupBy(*_FILE, "best.license").agg(
+        F.min(F.col("paragraph") + F.col("best.lag")).alias("place"),
+        F.max("best.similarity").alias("similarity"),
+        F.min("best.lag").alias("lag"),
+    )
+    first = F.min(F.struct("place", -F.col("similarity"), "license", "similarity", "lag")).alias("first")
+    outright = F.sort_array(F.collect_set(F.when(F.col("lag") == 0, F.col("license")))).alias("outright")
+    others = F.array_remove("outright", F.col("first.license")).alias("other_licenses")
+    decided = named.groupBy(*_FILE).agg(first, outright)
+    return decided.select(*_FILE, "first.license", "first.similarity", "first.lag", others)
 
 
 def match_templates(
     files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.8, keep: Keep = materialize
 ) -> DataFrame:
-    """`doc_id`, `path`, `license` and `similarity` of each file's best match, if it reaches `min_similarity`.
+    """`doc_id`, `path`, `license`, `similarity` and `other_licenses` of each file with a match of `min_similarity`.
 
+    Each paragraph counts for its best match, and the earliest decides. `similarity` is the best for that licence.
     Every term weighs by its IDF over all files, so a rare word that no template has counts more against a match than a
     common one. Of equal matches the first licence by name wins. Only the templates' terms are collected or broadcast.
     """
@@ -86,23 +108,21 @@ def match_templates(
     idf = dict.fromkeys(vocabulary, unseen) | dict(corpus_idf.where(F.col("term").isin(vocabulary)).collect())
     vectors = [_unit_vector(terms, idf) for terms in counts]
     entries = [
-        {"term": term, "template": number, "license": template.license, "rank": template.rank, "unit": unit}
+        {"term": term, "template": number, "license": template.license, "lag": template.lag, "unit": unit}
         for number, template in enumerate(templates)
         for term, unit in vectors[number].items()
     ]
     postings = F.broadcast(files.sparkSession.createDataFrame(pa.Table.from_pylist(entries)))
 
-    passage = [*_FILE, "text_hash", "passage"]
+    passage = [*_FILE, "text_hash", "paragraph", "passage"]
     passages = _passages(files, telling_terms(vectors, min_similarity)).dropDuplicates(passage)
     frequencies = passages.select(*passage, F.explode("terms").alias("term")).groupBy(*passage, "term").count()
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(unseen))
     weighted = join_skewed(frequencies, corpus_idf, ["term"]).withColumn("weight", weight)
     normed = weighted.withColumn("norm", F.expr(f"sqrt(sum(weight * weight) over (partition by {', '.join(passage)}))"))
     cosine = F.round(F.sum(F.expr("weight / norm * unit")), 9).alias("similarity")
-    scored = normed.join(postings, "term").groupBy(*passage, "template", "license", "rank").agg(cosine)
-    best = F.min(F.struct("rank", -F.col("similarity"), "license", "similarity")).alias("best")
-    matched = scored.where(F.col("similarity") >= min_similarity).groupBy(*_FILE).agg(best)
-    return matched.select(*_FILE, "best.license", "best.similarity", "best.rank")
+    scored = normed.join(postings, "term").groupBy(*passage, "template", "license", "lag").agg(cosine)
+    return _first_licenses(scored.where(F.col("similarity") >= min_similarity))
 
 
 def _directory(path: str) -> Column:
@@ -112,7 +132,7 @@ def _directory(path: str) -> Column:
 
 def _nearest_licenses(files: DataFrame, matches: DataFrame) -> DataFrame:
     """For each `directory` under a recognised licence file, that file as `inherited`."""
-    best = F.min(F.struct("rank", -F.col("similarity"), "license", "similarity", "path")).alias("grant")
+    best = F.min(F.struct("lag", -F.col("similarity"), *_FINDING)).alias("grant")
     license_files = matches.where(F.col("path").rlike(LICENSE_FILE))
     granting = license_files.groupBy(_directory("path").alias("ancestor")).agg(best)
     directories = files.select(_directory("path").alias("directory")).distinct()
@@ -127,19 +147,21 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row of `doc_id`, `path` and `text`: `license`, `similarity`, `origin` and the `evidence_path`.
 
-    `origin` is 'license_file' or 'notice' for a match in the file itself and 'inherited' otherwise. All four are null
-    where nothing applies. Paths are separated by '/', and a licence file that matches no template is passed over. A
-    null or empty text can only inherit, and a null path never does. Rows equal in id and path are one file, and each
-    gets its result. Long texts are searched whole, ties go to the first licence by name, other columns are ignored,
-    and no rows give no rows.
+    `origin` is 'license_file' or 'notice' for a match in the file itself and 'inherited' otherwise. `other_licenses`
+    lists what else the evidence matches in a wording without a `lag`. These are leads to look into: bundled code or a
+    choice of licences shows there, but so may a mention or a similar clause. All five are null where nothing applies.
+
+    Paths are separated by '/', and a licence file that matches no template is passed over. A null or empty text can
+    only inherit, and a null path never does. Rows equal in id and path are one file, and each gets its result. Long
+    texts are searched whole, ties go to the first licence by name, other columns are ignored, and no rows give no rows.
     """
     files = files.select(*_FILE, "text")
     with scratch_tables(files.sparkSession) as keep:
         matches = materialize(match_templates(files, templates, min_similarity, keep))
-    own = matches.select(*_FILE, F.struct("license", "similarity", "path").alias("own"))
+    own = matches.select(*_FILE, F.struct(*_FINDING).alias("own"))
     matched = join_null_safe(files.select(*_FILE, _directory("path").alias("directory")), own, _FILE)
     covered = join_skewed(matched.fillna({"directory": "?"}), _nearest_licenses(files, matches), ["directory"])
-    found = {name: F.coalesce(f"own.{name}", f"inherited.{name}") for name in ("license", "similarity", "path")}
+    found = {name: F.coalesce(f"own.{name}", f"inherited.{name}") for name in _FINDING}
     own_origin = F.when(F.col("path").rlike(LICENSE_FILE), "license_file").otherwise("notice")
     origin = F.when(F.isnotnull("own"), own_origin).when(F.isnotnull("inherited"), "inherited")
     return covered.select(
@@ -148,4 +170,5 @@ def scan_licenses(
         found["similarity"].alias("similarity"),
         origin.alias("origin"),
         found["path"].alias("evidence_path"),
+        found["other_licenses"].alias("other_licenses"),
     )

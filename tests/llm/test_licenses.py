@@ -50,6 +50,22 @@ def test_bsd_licences_are_told_apart_and_not_taken_for_proprietary(spark):
     assert_same_rows(found.select("doc_id", "license"), [(2, "BSD-2-Clause"), (3, "BSD-3-Clause")])
 
 
+def test_a_file_has_the_licence_that_it_states_first_and_lists_those_that_it_bundles(spark):
+    two = f"{longest_wording('BSD-2-Clause')}\n\n* This,\n  and more.\n* That,\n  and more."
+    clause = longest_wording("BSD-3-Clause").replace("the copyright holder", "Example Works").replace("\n", "\n  ")
+    bundled = f"\n\nNo warranty.\n\nBundled:\n\n{longest_wording('GPL-3.0')}\n\n{longest_wording('Apache-2.0')}"
+    files = [(1, "a/LICENSE", two + bundled), (2, "b/LICENSE", f"{two}\n* {clause}{bundled}"), (3, "b/code.py", "")]
+    found = scan_licenses(spark.createDataFrame(files, FILES)).collect()
+    assert {row.doc_id: row.license for row in found} == {1: "BSD-2-Clause", 2: "BSD-3-Clause", 3: "BSD-3-Clause"}
+    assert all(row.other_licenses == ["Apache-2.0", "GPL-3.0"] for row in found)
+
+
+def test_every_wording_finds_its_own_licence_among_its_relatives(spark):
+    files = [(number, f"{number}/LICENSE", template.text.upper()) for number, template in enumerate(TEMPLATES)]
+    found = scan_licenses(spark.createDataFrame(files, FILES)).selectExpr("doc_id", "license", "size(other_licenses)")
+    assert_same_rows(found, [(number, template.license, 0) for number, template in enumerate(TEMPLATES)])
+
+
 def test_a_whole_licence_file_matches_a_full_text_that_no_paragraph_does(spark):
     text = "\n\n".join(prose(seed, 60) for seed in range(5))
     files = spark.createDataFrame([(1, "a/COPYING", f"By Ann Example\n\n{text}"), (2, "b/essay", text)], FILES)
