@@ -8,7 +8,7 @@ without a match inherits from the licence file in the nearest directory above it
 
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from math import hypot, log
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import InvalidRequest
+from starmart.llm.frames import bind
 from starmart.llm.license_templates import TEMPLATES, Template
 from starmart.operators.combine import join_null_safe, join_skewed
 from starmart.sources.folders import Keep, materialize, scratch_tables
@@ -59,13 +60,27 @@ def telling_terms(vectors: Sequence[Vector], min_similarity: float) -> list[str]
     return sorted(telling)
 
 
-def _passages(files: DataFrame, telling: Sequence[str]) -> DataFrame:
-    """The `terms` of each `passage` that could match: a `paragraph` or a line of it. A licence file is paragraph 0."""
+def _match_bound(vectors: Sequence[Vector], min_similarity: float) -> Callable[[Column], Column]:
+    """A test of a text's terms that every match passes, and so does any text that holds one.
+
+    A cosine is at most the length of the part of the template that the text shares (Cauchy and Schwarz). Taking each
+    term at its heaviest bounds that for all templates at once.
+    """
+    telling, vocabulary = telling_terms(vectors, min_similarity), sorted(set().union(*vectors))
+    heaviest = [max(vector.get(term, 0.0) for vector in vectors) ** 2 for term in vocabulary]
+    squares = F.map_from_arrays(F.lit(vocabulary), F.lit(heaviest))
 
     def could_match(terms: Column) -> Column:
-        return F.exists(terms, lambda term: term.isin(*telling))
+        shared = F.array_distinct(F.filter(terms, lambda term: term.isin(*vocabulary)))
+        reach = F.sqrt(F.aggregate(shared, F.lit(0.0), lambda total, term: total + squares[term]))
+        return F.exists(terms, lambda term: term.isin(*telling)) & (reach >= min_similarity - 1e-6)
 
-    suspects = files.where(could_match(_terms("text"))).withColumn("text_hash", F.xxhash64("text"))
+    return could_match
+
+
+def _passages(files: DataFrame, could_match: Callable[[Column], Column]) -> DataFrame:
+    """The `terms` of each `passage` that could match: a `paragraph` or a line of it. A licence file is paragraph 0."""
+    suspects = files.where(bind(_terms("text"), could_match)).withColumn("text_hash", F.xxhash64("text"))
     whole = F.array(F.when(F.col("path").rlike(LICENSE_FILE), F.col("text")))
     parts = F.posexplode(F.concat(whole, F.split("text", _PARAGRAPH_BREAK))).alias("paragraph", "part")
     paragraphs = suspects.select(*_FILE, "text_hash", parts)
@@ -115,7 +130,7 @@ def match_templates(
     postings = F.broadcast(files.sparkSession.createDataFrame(pa.Table.from_pylist(entries)))
 
     passage = [*_FILE, "text_hash", "paragraph", "passage"]
-    passages = _passages(files, telling_terms(vectors, min_similarity)).dropDuplicates(passage)
+    passages = _passages(files, _match_bound(vectors, min_similarity)).dropDuplicates(passage)
     frequencies = passages.select(*passage, F.explode("terms").alias("term")).groupBy(*passage, "term").count()
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(unseen))
     weighted = join_skewed(frequencies, corpus_idf, ["term"]).withColumn("weight", weight)
