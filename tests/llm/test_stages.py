@@ -33,7 +33,8 @@ def test_a_run_that_stopped_in_a_write_goes_on_after_its_last_finished_stage(spa
 
 def test_a_stage_runs_again_when_its_input_has_changed(spark, folder, location):
     earlier = run_stages(spark, STAGES[:2], folder, location)
-    assert outcomes(spark, [("odd", keeping("doc_id % 2 = 1")), STAGES[1]], folder, location) == [(5, False), (2, False)]
+    odd = ("odd", keeping("doc_id % 2 = 1"))
+    assert outcomes(spark, [odd, STAGES[1]], folder, location) == [(5, False), (2, False)]
     frame(spark, [(-2, "one more")]).write.mode("append").parquet(f"{folder}/documents.parquet")
     assert outcomes(spark, STAGES[:2], folder, location) == [(6, False), (4, False)]
     assert spark.read.parquet(earlier[-1].path).count() == 3
