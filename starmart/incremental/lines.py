@@ -14,10 +14,12 @@ from starmart.incremental.arrivals import Arrivals
 from starmart.incremental.checked import rebuilt, stored, with_stored_orders, write_rejected, write_replaced
 from starmart.operators.combine import join_skewed, stack
 from starmart.operators.conform import conform
+from starmart.operators.constraints import broken_keys
 from starmart.operators.diff import diff_rows
 from starmart.operators.keys import KeySet
 from starmart.operators.latest import latest_per_key
 from starmart.session import run_together
+from starmart.sources.database import Database
 from starmart.sources.extracts import SOURCE_TABLES
 from starmart.sources.folders import Keep, materialize, scratch_tables
 from starmart.sources.spec import Field, TableSpec
@@ -32,17 +34,30 @@ APPENDED_SALES = replace(
 LINES_WITHOUT_HEADER = replace(SOURCE_TABLES["order_line"], name="lines_without_header")
 
 
+def _each_line_once(lines: DataFrame, keep: Keep) -> DataFrame:
+    """The latest row of each line. Only the ids are shuffled, and the whole rows of those that repeat."""
+    if not (repeated := KeySet.of(keep(broken_keys(lines, ["line_id"]).select("line_id")))):
+        return lines
+    doubtful = stack([repeated.matching(lines), lines.where("line_id is null")])
+    latest = keep(latest_per_key(doubtful, ["line_id"], ["recorded_at"]))
+    return stack([repeated.others(lines.where("line_id is not null")), latest])
+
+
 def _write_unloaded(
     build: WarehouseBuild, store: Store, lines: DataFrame, run: int, keep: Keep
 ) -> dict[TableSpec, Folders]:
     """Write the sales of those lines whose id is not stored yet, and set aside the ones that have no header so far."""
-    headers = keep(KeySet.of(lines.select("order_id")).matching(build.extracts.read("order_header")))
-    sales = build.replacing(order_line=lines, order_header=headers).detail(FACT_CURRENCY_SALES)
-    sales = keep(sales.withColumn("load_run", F.lit(run)).select(APPENDED_SALES.columns))
-    loaded = KeySet.of(sales.select("line_id")).matching(store.read(APPENDED_SALES))
+    orders = KeySet.of(keep(lines.select("order_id").distinct()))
+    headers = build.extracts.read("order_header").select("order_id", "order_date", "seller_id", "rate_id")
+    headers = keep(orders.matching(headers))
+    awaited = KeySet.of(keep(orders.keys.join(headers, "order_id", "left_anti")))
+    waiting = stack([awaited.matching(lines), lines.where("order_id is null")])
+    loaded = KeySet.of(KeySet.of(lines.select("line_id")).near(store.read(APPENDED_SALES).select("line_id")))
+    unloaded = build.replacing(order_line=loaded.others_of_unique(lines), order_header=headers)
+    sales = unloaded.detail(FACT_CURRENCY_SALES).withColumn("load_run", F.lit(run))
     writes = {
-        APPENDED_SALES: partial(store.write_compacted, APPENDED_SALES, sales.join(loaded, "line_id", "left_anti")),
-        LINES_WITHOUT_HEADER: partial(store.write, LINES_WITHOUT_HEADER, lines.join(headers, "order_id", "left_anti")),
+        APPENDED_SALES: partial(store.write_compacted, APPENDED_SALES, sales),
+        LINES_WITHOUT_HEADER: partial(store.write, LINES_WITHOUT_HEADER, waiting),
     }
     return run_together(store.spark, writes)
 
@@ -63,7 +78,9 @@ def append_new_lines(build: WarehouseBuild, store: Store) -> None:
         store.create_missing([APPENDED_SALES, LINES_WITHOUT_HEADER])
         lines, log = store.read(LINES_WITHOUT_HEADER), {}
         if arrivals:
-            lines = keep(latest_per_key(stack([lines, arrivals.rows]), ["line_id"], ["recorded_at"]))
+            # The lines are read several times, and a database may change in between.
+            offered = keep(arrivals.rows) if isinstance(build.extracts.origin, Database) else arrivals.rows
+            lines = _each_line_once(stack([lines, offered]), keep)
             log = arrivals.write_log(store)
         store.publish(_write_unloaded(build, store, lines, run, keep) | log, append_runs=run)
 

@@ -36,11 +36,15 @@ def narrow(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumns(converted) if converted else rows
 
 
+def with_computed(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give the table's computed columns the values of their formulas."""
+    computed = {field.name: F.expr(field.formula).cast(field.type) for field in spec.fields if field.formula}
+    return rows.withColumns(computed) if computed else rows
+
+
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Narrow the table's columns, then add its computed ones from the rounded values. Other columns stay."""
-    computed = {field.name: F.expr(field.formula).cast(field.type) for field in spec.fields if field.formula}
-    narrowed = narrow(rows, spec)
-    return narrowed.withColumns(computed) if computed else narrowed
+    return with_computed(narrow(rows, spec), spec)
 
 
 def inline_rows(spark: SparkSession, spec: TableSpec, rows: Sequence[Mapping[str, object]]) -> DataFrame:

@@ -5,9 +5,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.combine import join_skewed
+from starmart.operators.combine import join_skewed, stack
 
 BROADCAST_KEYS = 1_000_000
+_FILTER_WORDS = 1 << 20
+
+
+def mark_candidates(rows: DataFrame, keys: DataFrame, mark: str) -> DataFrame:
+    """Add `mark`, which is true for every row with one of the keys, and false for most other rows.
+
+    Each key sets one hashed bit in a table of bounded size, which is broadcast, so the rows are not shuffled.
+    """
+    types = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'try_cast({key} as {types[key]})' for key in keys.columns)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 6), {_FILTER_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    return probed.select(*rows.columns, (F.zeroifnull("_bits").bitwiseAND(bit) != 0).alias(mark))
 
 
 @dataclass(frozen=True)
@@ -15,7 +30,8 @@ class KeySet:
     """Numeric keys, with their number and the range of their first column.
 
     The range lets a scan skip row groups. Up to `BROADCAST_KEYS` keys go to the rows, which then need no shuffle,
-    so a small batch costs little however large the table is. More keys than that are joined by a shuffle.
+    so a small batch costs little however large the table is. More keys than that are joined by a shuffle, which
+    only the rows that pass `mark_candidates` enter.
     """
 
     keys: DataFrame
@@ -32,12 +48,34 @@ class KeySet:
         return self.size
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self.size <= BROADCAST_KEYS:
-            return rows.join(F.broadcast(self.keys), self.keys.columns, how).select(rows.columns)
-        return join_skewed(rows, self.keys.distinct(), self.keys.columns, how)
+        return rows.join(F.broadcast(self.keys), self.keys.columns, how).select(rows.columns)
+
+    def _join_candidates(self, marked: DataFrame, how: str) -> DataFrame:
+        return join_skewed(marked.where("_candidate").drop("_candidate"), self.keys.distinct(), self.keys.columns, how)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys, or if those are too many to broadcast, all rows in their range."""
+        rows = rows.where(F.col(self.keys.columns[0]).between(self.lowest, self.highest))
+        return self._join(rows, "left_semi") if self.size <= BROADCAST_KEYS else rows
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows.where(F.col(self.keys.columns[0]).between(self.lowest, self.highest)), "left_semi")
+        if self.size <= BROADCAST_KEYS:
+            return self.near(rows)
+        return self._join_candidates(mark_candidates(self.near(rows), self.keys, "_candidate"), "left_semi")
+
+    def others_in_parts(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows without one of the keys: those that are found without a shuffle, and the rest."""
+        if self.size <= BROADCAST_KEYS:
+            return self._join(rows, "left_anti"), rows.where("false")
+        marked = mark_candidates(rows, self.keys, "_candidate")
+        return marked.where("not _candidate").drop("_candidate"), self._join_candidates(marked, "left_anti")
 
     def others(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_anti")
+        return stack(self.others_in_parts(rows))
+
+    def others_of_unique(self, rows: DataFrame) -> DataFrame:
+        """`others` in one plain join, for when no key repeats and most rows may have one of them."""
+        if self.size <= BROADCAST_KEYS:
+            return self._join(rows, "left_anti")
+        # Going by the size of their compressed files, Spark would broadcast several million keys.
+        return rows.join(self.keys.hint("merge"), self.keys.columns, "left_anti").select(rows.columns)

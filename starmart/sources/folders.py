@@ -15,6 +15,8 @@ from starmart.errors import InvalidRequest
 
 Keep = Callable[[DataFrame], DataFrame]
 
+COMPRESSION = "zstd"
+
 
 class Folder:
     """Listings and small JSON documents in one folder, through Hadoop's file system layer."""
@@ -103,7 +105,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once into a written table, which outlives any executor, and read them from there."""
     spark = rows.sparkSession
     path = f"{folder}/{uuid4().hex}" if folder else new_location(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -64,6 +64,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def computed(self) -> list[str]:
+        return [field.name for field in self.fields if field.formula]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

@@ -13,8 +13,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import ConcurrentPublish, MissingTable
+from starmart.operators.conform import with_computed
 from starmart.operators.keys import KeySet
-from starmart.sources.folders import Folder, new_location
+from starmart.sources.folders import COMPRESSION, Folder, new_location
 from starmart.sources.spec import Field, TableSpec
 
 Folders = list[str]
@@ -32,6 +33,10 @@ def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _with_levels(rows: DataFrame, spec: TableSpec, levels: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*spec.columns, *(f"{value} as {level}" for level, value in levels.items()))
+
+
 def partitions_of(rows: DataFrame, spec: TableSpec) -> set[int]:
     """The partitions of `spec`, such as months, that the rows fall in."""
     return {row[0] for row in rows.selectExpr(spec.partitioning.expression).distinct().collect()}
@@ -74,6 +79,9 @@ class Store:
             return list(folders)
         return [folder for folder in folders if _partition_of(folder) in partitions]
 
+    def folders_outside(self, spec: TableSpec, partitions: Collection[int]) -> Folders:
+        return [folder for folder in self.folders(spec) if _partition_of(folder) not in partitions]
+
     def read(self, spec: TableSpec, partitions: Collection[int] | None = None) -> DataFrame:
         """A published table with its declared schema."""
         return self.read_folders(spec, self.folders(spec, partitions))
@@ -114,12 +122,24 @@ class Store:
     def write(self, spec: TableSpec, rows: DataFrame, split_by: str | None = None) -> Folders:
         """Write rows to new, unpublished folders. `split_by` puts a folder per value of a column on top."""
         levels = ({split_by: split_by} if split_by else {}) | (spec.partitioning.levels if spec.partitioning else {})
-        rows = rows.selectExpr(*spec.columns, *(f"{value} as {level}" for level, value in levels.items()))
+        rows = _with_levels(rows, spec, levels)
         if spec.partitioning:
             # Gives each partition a few well-sized files, and not a small one from every task.
-            rows = rows.hint("rebalance", *levels)
+            rows = rows.drop(*spec.computed).hint("rebalance", *levels)
+            if "order_id" in spec.columns:
+                # The rows of an order share most of their keys, so side by side they compress well.
+                rows = rows.sortWithinPartitions(*levels, "order_id")
+            rows = with_computed(rows, spec)
+        return self._write_files(spec, rows, levels)
+
+    def write_grouped(self, spec: TableSpec, rows: DataFrame) -> Folders:
+        """Write rows without a shuffle. Those of a partition should lie together, as they do when read from a store."""
+        return self._write_files(spec, _with_levels(rows, spec, spec.partitioning.levels), spec.partitioning.levels)
+
+    def _write_files(self, spec: TableSpec, rows: DataFrame, levels: Collection[str]) -> Folders:
         top = f"{spec.name}/{uuid4().hex}"
-        rows.write.partitionBy(*levels).parquet(f"{self.location}/{top}")
+        writer = rows.select(*spec.columns, *levels).write.partitionBy(*levels)
+        writer.parquet(f"{self.location}/{top}", compression=COMPRESSION)
         return self._root.paths("/".join([top, *(f"{level}=*" for level in levels)]))
 
     def write_compacted(
@@ -155,8 +175,7 @@ class Store:
 
     def write_partitions(self, spec: TableSpec, rows: DataFrame, partitions: Collection[int]) -> Folders:
         """Write rows, and return the folders of the table with them in place of some partitions."""
-        replaced = set(self.folders(spec, partitions))
-        return [folder for folder in self.folders(spec) if folder not in replaced] + self.write(spec, rows)
+        return self.folders_outside(spec, partitions) + self.write(spec, rows)
 
     def write_merged(
         self, spec: TableSpec, keys: KeySet, rows: DataFrame, partitions: Collection[int] | None = None

@@ -4,18 +4,23 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.cli import jobs
 from starmart.cube.sales import open_cube
 from starmart.incremental.checked import stored
 from starmart.incremental.feed import winning_changes
+from starmart.incremental.lines import append_currency_sales
+from starmart.operators import keys as key_sets
 from starmart.operators.asof import BUSY_KEYS
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.rejection import judge
 from starmart.sources.extracts import SOURCE_TABLES, Extracts
 from starmart.sources.folders import materialize
+from starmart.sources.store import Store
 from starmart.warehouse import schema
 from starmart.warehouse.build import WarehouseBuild
+from tests.comparing import assert_as_defined, assert_same_rows, defined_rows
 
 LAZY_JOBS = {
     name: job
@@ -117,3 +122,26 @@ def test_a_date_filter_opens_only_its_folders_of_a_processed_cube(spark, shop_cu
     cube = open_cube(spark, shop_cube)
     for rows in (cube.query(["total_gap"], ["channel"], where), cube.rows_behind("total_gap", where)):
         assert sorted(re.findall(r"month=(\d+)", " ".join(rows.inputFiles()))) == months
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan behind each Parquet folder that the test writes."""
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, key_sets.BROADCAST_KEYS])
+def test_appending_windows_no_line_that_comes_once(spark, shop, location, monkeypatch, written_plans, broadcast_keys):
+    monkeypatch.setattr(key_sets, "BROADCAST_KEYS", broadcast_keys)
+    build = WarehouseBuild.of(spark, shop)
+    for source in (build.replacing(order_line=build.extracts.read("order_line").where("line_id % 2 = 1")), build):
+        append_currency_sales(spark, source, location)
+    assert_same_rows(Store(spark, location).read(schema.FACT_CURRENCY_SALES), defined_rows(shop, "fact_currency_sales"))
+    assert not any("Window" in plan for plan in written_plans.values())
