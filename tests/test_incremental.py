@@ -281,3 +281,13 @@ def test_backdated_prices_add_remove_and_reprice_lines(spark, tmp_path):
 
 def test_status_history_is_the_same_when_an_order_spans_many_slices(spark, odd):
     assert_as_defined(status_periods(WarehouseBuild.of(spark, odd), slices=40), odd, "order_status_history")
+
+
+def test_a_price_that_reaches_only_orders_without_a_seller_rewrites_no_order(spark, shop, tmp_path):
+    warehouse, cube = str(tmp_path / "warehouse"), str(tmp_path / "cube")
+    load_delivery(spark, shop, warehouse, cube)
+    before = Store(spark, warehouse)
+    late = {"order_header": [], "order_line": [], "price_history": [(1, "2012-07-01", "70")]}
+    load_delivery(spark, made_up.write_tables(tmp_path / "late", **made_up.SHOP | late), warehouse, cube)
+    for spec in schema.ORDER_TABLES:
+        assert Store(spark, warehouse).folders(spec) == before.folders(spec)
