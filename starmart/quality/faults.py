@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact_sum
-from starmart.operators.combine import join_skewed, stack
+from starmart.operators.combine import any_of, join_skewed, stack
 from starmart.operators.constraints import Screening, broken_keys, fit_rules, required_rules
+from starmart.operators.keys import mark_candidates
+from starmart.operators.spread import spread
+from starmart.quality.checks import primary_keys
 from starmart.session import run_together
-from starmart.sources.folders import materialize, scratch_tables
+from starmart.sources.folders import Keep, materialize, scratch_tables
 from starmart.sources.spec import TableSpec
 from starmart.warehouse import schema
 from starmart.warehouse.build import Source, WarehouseBuild
@@ -19,11 +22,12 @@ _FAULT = ("table_name", "key_text")
 _FACT_KEYS = sorted({key for fact in schema.FACTS for key in fact.foreign_keys})
 
 
-def faulty_keys(build: WarehouseBuild, spec: TableSpec) -> DataFrame:
+def faulty_keys(build: WarehouseBuild, spec: TableSpec, keep: Keep = materialize) -> DataFrame:
     """The keys of a dimension with a row that breaks a rule itself, whatever is wrong with its parents."""
     rows, key = build.detail(spec), list(spec.primary_key)
     screening = Screening(rows, required_rules(spec) | fit_rules(spec))
-    screening = screening.with_broken_keys(broken_keys(rows, key).select(key))
+    broken = broken_keys(primary_keys(build, spec), key).select(key)
+    screening = screening.with_broken_keys(keep(broken) if spec in schema.ORDER_TABLES else broken)
     for column, parent in spec.foreign_keys.items():
         screening = screening.with_parent_keys(build.read(schema.TABLES[parent]).select(column).distinct())
     return screening.rows.where(screening.has()).select(key).distinct()
@@ -32,7 +36,7 @@ def faulty_keys(build: WarehouseBuild, spec: TableSpec) -> DataFrame:
 def _blockers(build: WarehouseBuild) -> DataFrame:
     """For each `member` of each dimension, known by its `key_name`, the distinct faults at or above it."""
     with scratch_tables(build.spark) as keep:
-        finding = {spec: partial(keep, faulty_keys(build, spec)) for spec in schema.DIMENSIONS}
+        finding = {spec: partial(keep, faulty_keys(build, spec, keep)) for spec in schema.DIMENSIONS}
         faulty = run_together(build.spark, finding)
 
         @cache
@@ -52,8 +56,18 @@ def _blockers(build: WarehouseBuild) -> DataFrame:
         return materialize(stack(members))
 
 
+def _possibly_blocked(build: WarehouseBuild, spec: TableSpec, blockers: DataFrame) -> DataFrame:
+    """Every row of a fact that a fault blocks, and few others, so that no totals are kept for sound members."""
+    rows, marks = build.read(spec), []
+    for field in (field for field in spec.fields if field.parent):
+        member = F.col("member").try_cast(field.type).alias(field.name)
+        marks.append(f"_blocked_{field.name}")
+        rows = mark_candidates(rows, blockers.where(F.col("key_name") == field.name).select(member), marks[-1])
+    return rows.where(any_of(map(F.col, marks))).drop(*marks)
+
+
 def _orders_with_fault_counts(build: WarehouseBuild, blockers: DataFrame) -> DataFrame:
-    orders = build.read(schema.FACT_ORDERS).withColumn("faults", F.lit(0))
+    orders = _possibly_blocked(build, schema.FACT_ORDERS, blockers).withColumn("faults", F.lit(0))
     for field in (field for field in schema.FACT_ORDERS.fields if field.parent):
         member = F.col("member").try_cast(field.type).alias(field.name)
         counts = blockers.where(F.col("key_name") == field.name).groupBy(member).count()
@@ -70,9 +84,11 @@ def source_fault_impact(spark: SparkSession, source: Source) -> DataFrame:
     """
     build = WarehouseBuild.of(spark, source)
     blockers = _blockers(build)
+    lines = build.extracts.read("order_line")
+    build = build.replacing(order_line=spread(lines, ["order_id"], lines.count()))
     facts = [
-        build.read(schema.FACT_PRICE_GAP).withColumn("is_gap", F.lit(True)),
-        build.read(schema.FACT_CURRENCY_SALES).withColumn("is_sale", F.lit(True)),
+        _possibly_blocked(build, schema.FACT_PRICE_GAP, blockers).withColumn("is_gap", F.lit(True)),
+        _possibly_blocked(build, schema.FACT_CURRENCY_SALES, blockers).withColumn("is_sale", F.lit(True)),
         _orders_with_fault_counts(build, blockers).withColumn("is_order", F.col("order_id") >= 0),
     ]
     measures = {

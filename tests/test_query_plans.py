@@ -12,9 +12,11 @@ from starmart.incremental.checked import stored
 from starmart.incremental.feed import winning_changes
 from starmart.incremental.lines import append_currency_sales
 from starmart.operators import keys as key_sets
+from starmart.operators import spread
 from starmart.operators.asof import BUSY_KEYS
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.rejection import judge
+from starmart.quality.faults import source_fault_impact
 from starmart.sources.extracts import SOURCE_TABLES, Extracts
 from starmart.sources.folders import materialize
 from starmart.sources.store import Store
@@ -145,3 +147,12 @@ def test_appending_windows_no_line_that_comes_once(spark, shop, location, monkey
         append_currency_sales(spark, source, location)
     assert_same_rows(Store(spark, location).read(schema.FACT_CURRENCY_SALES), defined_rows(shop, "fact_currency_sales"))
     assert not any("Window" in plan for plan in written_plans.values())
+
+
+def test_fault_totals_are_kept_only_for_rows_that_may_be_blocked(spark, odd, capsys, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
+    impact = source_fault_impact(spark, odd)
+    plan = plan_of(impact, capsys)
+    assert len(re.findall("Filter .*_bits", plan.partition("Expand")[2])) == len(schema.FACTS)
+    assert "REPARTITION_BY_NUM" in plan
+    assert_as_defined(impact, odd, "source_fault_impact")
