@@ -14,6 +14,7 @@ from starmart.incremental.lines import append_currency_sales
 from starmart.operators import keys as key_sets
 from starmart.operators import spread
 from starmart.operators.asof import BUSY_KEYS
+from starmart.plans import process
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.rejection import judge
 from starmart.quality.faults import source_fault_impact
@@ -156,3 +157,21 @@ def test_fault_totals_are_kept_only_for_rows_that_may_be_blocked(spark, odd, cap
     assert len(re.findall("Filter .*_bits", plan.partition("Expand")[2])) == len(schema.FACTS)
     assert "REPARTITION_BY_NUM" in plan
     assert_as_defined(impact, odd, "source_fault_impact")
+
+
+def test_processing_shuffles_each_fact_once(spark, shop, written_plans, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 4)
+    assert_as_defined(process.process_cube(spark, shop), shop, "process_cube")
+    for spec in schema.FACTS:
+        (plan,) = (plan for path, plan in written_plans.items() if f"/cube_{spec.name}/" in path)
+        assert [shuffles_above(plan, scan) for scan in scans_of(plan, spec.name)] == [1]
+
+
+def test_processing_finds_an_order_outside_the_month_of_its_facts(spark, shop, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 4)
+    store = refresh_warehouse(spark, shop)
+    store.replace(schema.DIM_ORDER, store.read(schema.DIM_ORDER).replace(20110601, 20141201, "date_id"))
+    cube = open_cube(spark, process.write_cube(spark, shop, store.location).location)
+    for spec in schema.FACTS:
+        rows = cube.tables.fact(spec.name).where("order_id = 10").select("date_id", "order_date_id", "status")
+        assert_same_rows(rows.distinct(), [(20110601, 20141201, "Enviado")])
