@@ -175,3 +175,9 @@ def test_processing_finds_an_order_outside_the_month_of_its_facts(spark, shop, m
     for spec in schema.FACTS:
         rows = cube.tables.fact(spec.name).where("order_id = 10").select("date_id", "order_date_id", "status")
         assert_same_rows(rows.distinct(), [(20110601, 20141201, "Enviado")])
+
+
+def test_the_whole_load_copies_the_orders_into_the_cube_without_a_shuffle(spark, shop, written_plans):
+    assert_as_defined(process.refresh_and_report(spark, shop), shop, "refresh_and_report")
+    (plan,) = (plan for path, plan in written_plans.items() if "/cube_order/" in path)
+    assert "Exchange" not in plan
