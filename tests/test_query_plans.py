@@ -17,6 +17,7 @@ from starmart.operators.asof import BUSY_KEYS
 from starmart.plans import process
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.rejection import judge
+from starmart.quality.checks import check_primary_keys
 from starmart.quality.faults import source_fault_impact
 from starmart.sources.extracts import SOURCE_TABLES, Extracts
 from starmart.sources.folders import materialize
@@ -181,3 +182,10 @@ def test_the_whole_load_copies_the_orders_into_the_cube_without_a_shuffle(spark,
     assert_as_defined(process.refresh_and_report(spark, shop), shop, "refresh_and_report")
     (plan,) = (plan for path, plan in written_plans.items() if "/cube_order/" in path)
     assert "Exchange" not in plan
+
+
+def test_order_keys_are_counted_in_as_many_tasks_as_their_rows_need(spark, odd, capsys, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
+    violations, tasks = check_primary_keys(spark, odd), Extracts(spark, odd).read("order_line").count() // 100 + 1
+    assert re.search(rf"hashpartitioning\(product_id.*, {tasks}\), REPARTITION_BY_NUM", plan_of(violations, capsys))
+    assert_as_defined(violations, odd, "check_primary_keys")
