@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.cube.sales import PRICE_GAP, CubeSource, open_cube
-from starmart.functions.money import exact_sum, ratio
+from starmart.functions.money import exact_sum, net_price, ratio
 from starmart.operators import sliced
 from starmart.operators.combine import all_of
 from starmart.operators.latest import top_per_key
@@ -89,14 +89,17 @@ def price_gap_star(spark: SparkSession, source: CubeSource, location: str | None
 def price_gap_decomposition(spark: SparkSession, source: Source) -> DataFrame:
     """Split each seller's yearly gap into what came from pricing below list and what from discounts."""
     build = WarehouseBuild.of(spark, source)
-    lines = build.detail(FACT_PRICE_GAP).where("total_gap is not null")
-    asked, quantity = F.round("unit_price", 2), F.col("quantity")
-    return lines.groupBy("seller_id", build.settings.calendar.year_of().alias("year")).agg(
+    # The joins carry the discount in cents, which is narrower than the unit price and 0 wherever none was given.
+    discount = F.round("unit_price", 2) - net_price("unit_price", "discount").try_cast("decimal(10,2)")
+    offered = build.extracts.read("order_line").withColumn("unit_discount", discount.cast("decimal(18,2)"))
+    lines = build.replacing(order_line=offered).detail(FACT_PRICE_GAP).where("total_gap is not null")
+    totals = lines.groupBy("seller_id", build.settings.calendar.year_of().alias("year")).agg(
         F.count("*").alias("line_count"),
-        exact_sum((F.col("list_price") - asked) * quantity).alias("pricing_gap"),
-        exact_sum((asked - F.col("net_price")) * quantity).alias("discount_gap"),
+        exact_sum(F.col("unit_discount") * F.col("quantity")).alias("discount_gap"),
         exact_sum("total_gap").alias("total_gap"),
     )
+    pricing_gap = (F.col("total_gap") - F.col("discount_gap")).alias("pricing_gap")
+    return totals.select("seller_id", "year", "line_count", pricing_gap, "discount_gap", "total_gap")
 
 
 def aggregate_table_answers(

@@ -60,8 +60,9 @@ def lines_of(headers: DataFrame, extracts: Extracts) -> DataFrame:
 def at_list_price(lines: DataFrame, periods: DataFrame, settings: Settings, how: str = "inner") -> DataFrame:
     """Add the gap of each line that `is_listed`: whose list price on the order date is above 0 before rounding."""
     prices = narrow(periods.where("list_price > 0"), schema.FACT_PRICE_GAP).withColumn("is_listed", F.lit(True))
-    priced = join_periods(lines, prices, ["product_id"], "order_date", settings.calendar, how)
-    return conform(priced, schema.FACT_PRICE_GAP)
+    # The date key follows from the date, so it need not be shuffled along with it.
+    priced = join_periods(lines.drop("date_id"), prices, ["product_id"], "order_date", settings.calendar, how)
+    return conform(priced.withColumn("date_id", date_key("order_date")), schema.FACT_PRICE_GAP)
 
 
 def price_gaps(extracts: Extracts, settings: Settings) -> DataFrame:

@@ -19,6 +19,7 @@ from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.rejection import judge
 from starmart.quality.checks import check_primary_keys
 from starmart.quality.faults import source_fault_impact
+from starmart.reports import price_gap
 from starmart.sources.extracts import SOURCE_TABLES, Extracts
 from starmart.sources.folders import materialize
 from starmart.sources.store import Store
@@ -189,3 +190,15 @@ def test_order_keys_are_counted_in_as_many_tasks_as_their_rows_need(spark, odd,
     violations, tasks = check_primary_keys(spark, odd), Extracts(spark, odd).read("order_line").count() // 100 + 1
     assert re.search(rf"hashpartitioning\(product_id.*, {tasks}\), REPARTITION_BY_NUM", plan_of(violations, capsys))
     assert_as_defined(violations, odd, "check_primary_keys")
+
+
+def shuffled_with(column, rows, capsys):
+    """The names of the columns in each shuffle that carries a column, first shuffle first."""
+    rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#", listed)) for listed in inputs if f"{column}#" in listed]
+
+
+def test_splitting_the_gap_shuffles_neither_the_unit_price_nor_the_date_key(spark, shop, capsys):
+    to_headers, to_prices = shuffled_with("quantity", price_gap.price_gap_decomposition(spark, shop), capsys)
+    assert not (to_headers | to_prices) & {"unit_price", "date_id"}
