@@ -202,3 +202,24 @@ def shuffled_with(column, rows, capsys):
 def test_splitting_the_gap_shuffles_neither_the_unit_price_nor_the_date_key(spark, shop, capsys):
     to_headers, to_prices = shuffled_with("quantity", price_gap.price_gap_decomposition(spark, shop), capsys)
     assert not (to_headers | to_prices) & {"unit_price", "date_id"}
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, key_sets.BROADCAST_KEYS])
+def test_a_merge_copies_staying_rows_without_a_shuffle(spark, shop, monkeypatch, written_plans, broadcast_keys):
+    monkeypatch.setattr(key_sets, "BROADCAST_KEYS", broadcast_keys)
+    store, spec = Store(spark), schema.FACT_ORDERS
+    orders = store.replace(spec, WarehouseBuild.of(spark, shop).read(spec))
+    changed = orders.where("order_id = 12")
+    store.publish({spec: store.write_merged(spec, key_sets.KeySet.of(spark.range(12, 13).toDF("order_id")), changed)})
+    path, plan = written_plans.popitem()
+    assert [shuffles_above(plan, scan) for scan in scans_of(plan, spec.name)] == [0]
+    assert_same_rows(spark.read.parquet(path).select("order_id"), [(13,)])
+    assert_as_defined(store.read(spec), shop, spec.name)
+
+
+def test_rows_that_only_share_a_bit_with_a_key_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(key_sets, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(key_sets, "_FILTER_WORDS", 1)
+    keys, rows = key_sets.KeySet.of(spark.range(0, 200, 5)), spark.range(201).selectExpr("nullif(id, 200) as id")
+    assert_same_rows(keys.matching(rows), [(key,) for key in range(0, 200, 5)])
+    assert_same_rows(keys.others(rows), [(None,), *((key,) for key in range(200) if key % 5)])
