@@ -17,6 +17,19 @@ def sum_by(rows: DataFrame, keys: Collection[str], sums: Collection[str]) -> Dat
     return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) as {name}") for name in sums))
 
 
+def _in_detail_order(roles: Sequence[Role], attributes: Sequence[str], filtered: Collection[str]) -> list[Role]:
+    """The roles that filter, then the growing ones in the order of their attributes, then those of a fixed size.
+
+    Each join widens the rows for all later shuffles, so those that need no shuffle themselves come last.
+    """
+    filtering = [role for role in roles if role.attributes.keys() & filtered]
+
+    def place(role: Role) -> tuple[bool, int]:
+        return not role.dimension.grows, min(map(attributes.index, role.attributes.keys() & attributes))
+
+    return filtering + sorted((role for role in roles if role not in filtering), key=place)
+
+
 @dataclass(frozen=True)
 class Star:
     """Joins facts to their dimensions. No fact row is lost or multiplied.
@@ -77,6 +90,8 @@ class Star:
         for key, ranges in self.key_ranges(where).items():
             rows = rows.where(any_of(F.col(key).between(*limits) for limits in ranges))
         roles = self._roles_to_join(rows, wanted)
+        if not sums:
+            roles = _in_detail_order(roles, attributes, where)
         pending = dict(where)
         while True:
             awaited = {name for role in roles for name in role.attributes}

@@ -11,7 +11,7 @@ from starmart.operators import sliced
 from starmart.operators.combine import all_of
 from starmart.operators.latest import top_per_key
 from starmart.operators.totals import distinct_rollup
-from starmart.sources.folders import new_location
+from starmart.sources.folders import COMPRESSION, new_location
 from starmart.sources.spec import TableSpec
 from starmart.sources.store import Store
 from starmart.warehouse.build import Source, WarehouseBuild
@@ -80,9 +80,11 @@ def price_gap_star(spark: SparkSession, source: CubeSource, location: str | None
     keys = ["order_id", "product_id", "seller_id"]
     attributes = ["product_name", "color", "seller_name", "territory_name", "status", "channel"]
     columns = [*keys, *attributes, "year", "month_name", "quantity", "total_gap"]
-    rows = open_cube(spark, source).drill_through(PRICE_GAP, columns)
+    # Sellers are flattened from several tables, so their join is planned as a shuffle. The rows enter it still narrow.
+    sellers_first = list(dict.fromkeys(["seller_name", *columns]))
+    rows = open_cube(spark, source).drill_through(PRICE_GAP, sellers_first).select(columns)
     folder = location or new_location(spark, "export")
-    rows.write.parquet(folder, mode="errorifexists")
+    rows.write.parquet(folder, mode="errorifexists", compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

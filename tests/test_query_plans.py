@@ -223,3 +223,10 @@ def test_rows_that_only_share_a_bit_with_a_key_are_told_apart(spark, monkeypatch
     keys, rows = key_sets.KeySet.of(spark.range(0, 200, 5)), spark.range(201).selectExpr("nullif(id, 200) as id")
     assert_same_rows(keys.matching(rows), [(key,) for key in range(0, 200, 5)])
     assert_same_rows(keys.others(rows), [(None,), *((key,) for key in range(200) if key % 5)])
+
+
+def test_the_wide_export_adds_calendar_texts_after_the_growing_dimensions(spark, shop, capsys):
+    wanted = ["month_name", "product_name", "seller_name", "total_gap"]
+    shuffles = shuffled_with("total_gap", open_cube(spark, shop).drill_through("fact_price_gap", wanted), capsys)
+    texts = {"month_name", "product_name", "seller_name"}
+    assert [columns & texts for columns in shuffles] == [set(), {"product_name"}, {"product_name", "seller_name"}]
