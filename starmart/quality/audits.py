@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from starmart.cube.sales import CubeSource, open_cube
 from starmart.functions.money import exact_sum, net_price, ratio
 from starmart.operators import sliced
-from starmart.operators.asof import join_periods
-from starmart.operators.combine import stack
+from starmart.operators.asof import BUSY_KEYS, join_periods
+from starmart.operators.combine import join_skewed, stack
 from starmart.operators.conform import inline_rows
 from starmart.operators.constraints import key_values, value_counts
+from starmart.sources.folders import materialize
 from starmart.sources.spec import TableSpec
 from starmart.warehouse.build import Source, WarehouseBuild
 from starmart.warehouse.facts import list_price_periods
@@ -110,7 +111,8 @@ def unit_price_outliers(spark: SparkSession, source: Source, factor: int = 5, mi
     """The lines priced more than `factor` times above or below their product's lower median price.
 
     The median is exact. It is found among the counts of each distinct price, ordered in slices, so no task
-    ever holds all the prices of a popular product.
+    ever holds all the prices of a popular product. The medians of the most sold products are broadcast, so their
+    lines are judged where they are read and never meet in one task.
     """
     lines = WarehouseBuild.of(spark, source).extracts.read("order_line").where("unit_price > 0")
     prices = lines.groupBy("product_id", F.col("unit_price").alias("median_price")).count()
@@ -118,10 +120,14 @@ def unit_price_outliers(spark: SparkSession, source: Source, factor: int = 5, mi
         through=sliced.running_sum("count"), product_lines=sliced.total("count")
     )
     medians = positions.rows.where("product_lines between 2 * (through - count) + 1 and 2 * through")
+    medians = medians.where(F.col("product_lines") >= min_lines).select("product_id", "median_price", "product_lines")
+    medians = materialize(medians)
+    most_sold = F.broadcast(medians.orderBy(F.desc("product_lines"), "product_id").limit(BUSY_KEYS))
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
+    others = join_skewed(lines.join(most_sold, "product_id", "left_anti"), medians, ["product_id"], "inner")
     return (
-        lines.join(medians.where(F.col("product_lines") >= min_lines), "product_id")
+        stack([lines.join(most_sold, "product_id"), others])
         .withColumn("direction", direction)
         .where("direction is not null")
         .select("line_id", "product_id", "unit_price", "median_price", "product_lines", "direction")

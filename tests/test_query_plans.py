@@ -17,6 +17,7 @@ from starmart.operators.asof import BUSY_KEYS
 from starmart.plans import process
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.rejection import judge
+from starmart.quality import audits
 from starmart.quality.checks import check_primary_keys
 from starmart.quality.faults import source_fault_impact
 from starmart.reports import price_gap
@@ -230,3 +231,11 @@ def test_the_wide_export_adds_calendar_texts_after_the_growing_dimensions(spark,
     shuffles = shuffled_with("total_gap", open_cube(spark, shop).drill_through("fact_price_gap", wanted), capsys)
     texts = {"month_name", "product_name", "seller_name"}
     assert [columns & texts for columns in shuffles] == [set(), {"product_name"}, {"product_name", "seller_name"}]
+
+
+def test_lines_of_the_most_sold_products_meet_their_median_without_a_shuffle(spark, medium, capsys, monkeypatch):
+    monkeypatch.setattr(audits, "BUSY_KEYS", 20)
+    outliers = audits.unit_price_outliers(spark, medium)
+    plan = plan_of(outliers, capsys)
+    assert [shuffles_above(plan, scan) for scan in scans_of(plan, "order_line")] == [0, 1]
+    assert_as_defined(outliers, medium, "unit_price_outliers")
